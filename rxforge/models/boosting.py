@@ -1,34 +1,55 @@
-"""MLlib's gradient-boosted regression trees, made repeatable and tolerant of null features."""
+"""MLlib's gradient-boosted regression trees, made repeatable and fit for nulls and long tails."""
 
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxforge.models.layout import training_partitions
-from rxforge.session import shared_folder
+from rxforge.session import checkpoint
 from rxforge.sources import filesystem
 
 # Stands in for null. It lies below every real value, so one split can set the nulls apart.
 MISSING = -1e15
 
+# The grid for long-tailed features has this many steps from any value to its double.
+_STEPS_PER_DOUBLING = 4
+
+
+class Features(NamedTuple):
+    """The columns that a model learns from, and those among them that have a long tail.
+
+    MLlib splits at quantiles, so the largest percent of values share one bin although they may
+    hold most of the variance. A long-tailed column is therefore offered a second time, on a
+    logarithmic grid with so few steps that each gets a bin of its own.
+    """
+
+    names: Sequence[str]
+    long_tailed: Sequence[str] = ()
+
+    def vector(self) -> Column:
+        steps = [F.floor(F.log2(name) * _STEPS_PER_DOUBLING) for name in self.long_tailed]
+        values = [value.cast("double") for value in (*map(F.col, self.names), *steps)]
+        return array_to_vector(F.array(*(F.coalesce(value, F.lit(MISSING)) for value in values)))
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """A model over named feature columns. Without training rows it has no trees and predicts 0."""
 
-    features: Sequence[str]
+    features: Features
     trees: GBTRegressionModel | None
 
     @classmethod
     def fit(
         cls,
         examples: DataFrame,
-        features: Sequence[str],
+        features: Features,
         label: str,
         key: Sequence[str],
         row_count: int,
@@ -41,37 +62,35 @@ class BoostedTrees:
         """
         if not row_count:
             return cls(features, None)
-        # With a checkpoint folder in place, MLlib cuts the lineage of its residuals as it goes.
-        shared_folder(examples.sparkSession)
         laid_out = examples.repartition(training_partitions(row_count), *key)
-        vectors = _with_vector(laid_out.sortWithinPartitions(*key), features)
-        return cls(features, GBTRegressor(labelCol=label, **settings).fit(vectors))
+        vectors = laid_out.sortWithinPartitions(*key).withColumn("features", features.vector())
+        # Every level of every tree is a job whose tasks carry the lineage, so it is cut first.
+        return cls(features, GBTRegressor(labelCol=label, **settings).fit(checkpoint(vectors)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the model's output as `prediction`."""
         if self.trees is None:
             return rows.withColumn("prediction", F.lit(0.0))
-        return self.trees.transform(_with_vector(rows, self.features)).drop("features")
+        vectors = rows.withColumn("features", self.features.vector())
+        return self.trees.transform(vectors).drop("features")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the error reduction that all splits gained."""
-        if self.trees is None:
-            return dict.fromkeys(self.features, 0.0)
-        return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
+        names, long_tailed = self.features
+        shares = dict.fromkeys(names, 0.0)
+        if self.trees is not None:
+            for name, share in zip([*names, *long_tailed], self.trees.featureImportances.toArray()):
+                shares[name] += float(share)
+        return shares
 
     def save(self, spark: SparkSession, path: str) -> None:
         if self.trees is not None:
             self.trees.write().overwrite().save(f"{path}/trees")
-        summary = {"features": list(self.features), "has_trees": self.trees is not None}
+        summary = {"features": self.features._asdict(), "has_trees": self.trees is not None}
         filesystem.write_text(spark, f"{path}/model.json", json.dumps(summary, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BoostedTrees":
         summary = json.loads(filesystem.read_text(spark, f"{path}/model.json"))
         trees = GBTRegressionModel.load(f"{path}/trees") if summary["has_trees"] else None
-        return cls(summary["features"], trees)
-
-
-def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    values = [F.coalesce(F.col(name).cast("double"), F.lit(MISSING)) for name in features]
-    return rows.withColumn("features", array_to_vector(F.array(*values)))
+        return cls(Features(**summary["features"]), trees)

@@ -14,28 +14,31 @@ from pyspark.sql import functions as F
 
 from rxforge.functions.errors import ForecastErrors
 from rxforge.functions.numbers import money, money_total, total
-from rxforge.models.boosting import BoostedTrees
+from rxforge.models.boosting import BoostedTrees, Features
 from rxforge.operators.demand import PANEL_KEY, SERIES
 from rxforge.operators.frames import last_per_key, small_frame
 from rxforge.operators.ordering import number_rows, with_rank
 from rxforge.session import checkpoint
 from rxforge.sources.datasets import FEATURE_IMPORTANCE
 
-FEATURES = (
-    "month",
-    "quarter",
-    "year",
-    "day_of_week",
-    "is_quarter_end",
-    "lag_1",
-    "lag_3",
-    "lag_6",
-    "rolling_mean_3",
-    "rolling_std_3",
-    "drug_encoded",
-    "territory_encoded",
-    "avg_unit_price",
-    "n_transactions",
+FEATURES = Features(
+    names=(
+        "month",
+        "quarter",
+        "year",
+        "day_of_week",
+        "is_quarter_end",
+        "lag_1",
+        "lag_3",
+        "lag_6",
+        "rolling_mean_3",
+        "rolling_std_3",
+        "drug_encoded",
+        "territory_encoded",
+        "avg_unit_price",
+        "n_transactions",
+    ),
+    long_tailed=("lag_1", "rolling_mean_3", "rolling_std_3"),
 )
 
 # The model's hyperparameters, under MLlib's names.

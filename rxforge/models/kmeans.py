@@ -8,7 +8,7 @@ points then finish the starts together and decide which is best.
 """
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +24,12 @@ MAX_PASSES = 300
 # A start has converged once a pass lowers its inertia by less than this share.
 TOLERANCE = 1e-4
 
-# Sums differ in their last bits with the order of rows; rounding keeps that from deciding ties.
+# On the table, a start is given up if this many passes at its pace would not reach the best one.
+CATCH_UP_PASSES = 10
+
+# Sums differ in their last bits with the order of rows, which must not decide a tie.
 _CENTRE_DIGITS = 12
+_NOISE = 1e-10
 
 
 class Clustering(NamedTuple):
@@ -44,6 +48,11 @@ class Refinement(NamedTuple):
     rounds: int
 
 
+class _Start(NamedTuple):
+    cluster_count: int
+    number: int
+
+
 def fit(
     points: Points, cluster_counts: Sequence[int], starts: int, seed: int
 ) -> dict[int, Clustering]:
@@ -52,17 +61,15 @@ def fit(
     `points` must be distinct, standardised and tagged with a uniform draw.
     """
     coreset = _coreset(points)
-    seeded = [
-        _seed(coreset, count, np.random.default_rng([seed, count, start]))
+    seeded = {
+        _Start(count, start): _seed(coreset, count, np.random.default_rng([seed, count, start]))
         for count in cluster_counts
         for start in range(starts)
-    ]
-    settled = _converge(seeded, lambda measure: measure(coreset))
-    finished = _converge([start.centres for start in settled], points.total)
-    return {
-        count: _best(finished[index * starts : (index + 1) * starts])
-        for index, count in enumerate(cluster_counts)
     }
+    settled = _converge(seeded, lambda measure: measure(coreset), patience=MAX_PASSES)
+    centres = {start: clustering.centres for start, clustering in settled.items()}
+    finished = _converge(centres, points.total, patience=CATCH_UP_PASSES)
+    return {count: _in_order(best) for count, best in _leaders(finished).items()}
 
 
 def refine(points: Points, cluster_count: int, max_rounds: int) -> Refinement:
@@ -123,31 +130,43 @@ def _seed(block: Block, count: int, random: np.random.Generator) -> np.ndarray:
     return points[chosen]
 
 
-def _converge(starts: Sequence[np.ndarray], total: Callable) -> list[Clustering]:
+def _converge(
+    moving: Mapping[_Start, np.ndarray], total: Callable, patience: int
+) -> dict[_Start, Clustering]:
     """Run Lloyd passes on all starts at once; `total` sums a measure over the points."""
-    results = [Clustering(centres, np.zeros(len(centres))) for centres in starts]
-    moving = dict(enumerate(starts))
+    results = {}
     for _ in range(MAX_PASSES):
-        bounds = np.cumsum([len(centres) for centres in moving.values()])
-        all_sums = total(_lloyd_measure(list(moving.values()))).reshape(bounds[-1], -1)
-        for index, sums in zip(list(moving), np.split(all_sums, bounds[:-1])):
-            centres = moving.pop(index)
-            sizes, inertia = sums[:, 0], float(sums[:, 1].sum())
-            if inertia < results[index].inertia * (1 - TOLERANCE):
-                moving[index] = centres.copy()
-                moving[index][sizes > 0] = _means(sums[sizes > 0])
-            results[index] = Clustering(centres, sizes, inertia)
+        before = {start: result.inertia for start, result in results.items()}
+        sums = dict(zip(moving, _lloyd_pass(list(moving.values()), total)))
+        for start, centres in moving.items():
+            results[start] = Clustering(centres, sums[start][:, 0], float(sums[start][:, 1].sum()))
+        leaders, moving = _leaders(results), {}
+        for start in sums:
+            centres, sizes, inertia = results[start]
+            gain = before.get(start, np.inf) - inertia
+            behind = inertia - leaders[start.cluster_count].inertia
+            if gain > inertia * TOLERANCE and gain * patience > behind:
+                moving[start] = centres.copy()
+                moving[start][sizes > 0] = _means(sums[start][sizes > 0])
         if not moving:
             break
     return results
 
 
-def _lloyd_measure(starts: Sequence[np.ndarray]) -> Callable[[Block], np.ndarray]:
-    def sums_for(block: Block, centres: np.ndarray) -> np.ndarray:
-        gaps = squared_distances(block.coordinates, centres)
-        return _cluster_sums(block, gaps.argmin(axis=1), len(centres), gaps.min(axis=1))
+def _lloyd_pass(starts: Sequence[np.ndarray], total: Callable) -> list[np.ndarray]:
+    """For the centres of each start, `_cluster_sums` with the points' squared distances."""
 
-    return lambda block: np.concatenate([sums_for(block, centres) for centres in starts])
+    def measure(block: Block) -> np.ndarray:
+        norms, sums = (block.coordinates**2).sum(axis=1), []
+        for centres in starts:
+            # A point's own norm is the same for all centres, and can be added afterwards.
+            gaps = -2 * centres @ block.coordinates.T + (centres**2).sum(axis=1, keepdims=True)
+            distances = np.maximum(gaps.min(axis=0) + norms, 0)
+            sums.append(_cluster_sums(block, gaps.argmin(axis=0), len(centres), distances))
+        return np.concatenate(sums)
+
+    bounds = np.cumsum([len(centres) for centres in starts])
+    return np.split(total(measure).reshape(bounds[-1], -1), bounds[:-1])
 
 
 def _cluster_sums(block: Block, labels: np.ndarray, count: int, extra: np.ndarray) -> np.ndarray:
@@ -160,8 +179,17 @@ def _means(sums: np.ndarray) -> np.ndarray:
     return (sums[:, 2:] / sums[:, :1]).round(_CENTRE_DIGITS)
 
 
-def _best(starts: Sequence[Clustering]) -> Clustering:
-    """The start with the lowest inertia, its clusters numbered by their centres, not by chance."""
-    centres, sizes, inertia = min(starts, key=lambda start: start.inertia)
+def _leaders(results: Mapping[_Start, Clustering]) -> dict[int, Clustering]:
+    """For each number of clusters, the first start with the lowest inertia."""
+    leaders = {}
+    for (count, _), result in results.items():
+        if count not in leaders or result.inertia < leaders[count].inertia * (1 - _NOISE):
+            leaders[count] = result
+    return leaders
+
+
+def _in_order(clustering: Clustering) -> Clustering:
+    """The non-empty clusters, numbered by their centres rather than by chance."""
+    centres, sizes, inertia = clustering
     order = [index for index in np.lexsort(centres.T[::-1]) if sizes[index] > 0]
     return Clustering(centres[order], sizes[order], inertia)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxforge.functions.dates import month_number
-from rxforge.models.boosting import BoostedTrees
+from rxforge.models.boosting import BoostedTrees, Features
 from rxforge.operators.demand import PANEL_KEY, SERIES
 from rxforge.operators.frames import look_up
 from rxforge.session import checkpoint_and_measure
@@ -54,7 +54,7 @@ def backtest(panel: DataFrame, months: int = 3) -> DataFrame:
     examples, counts = checkpoint_and_measure(examples, training=F.count_if(~is_tested))
     model = BoostedTrees.fit(
         examples.where(~is_tested),
-        (*_HISTORY_FEATURES, "month", "months_ahead"),
+        Features([*_HISTORY_FEATURES, "month", "months_ahead"]),
         "log_factor",
         PANEL_KEY,
         counts["training"],
@@ -75,14 +75,13 @@ def outlook(panel: DataFrame, territories: DataFrame, months: int = 3) -> DataFr
     origins, counts = checkpoint_and_measure(
         _forecast_origins(panel, months), training=F.count("actual")
     )
-    features = (*_HISTORY_FEATURES, "idle", "horizon", "month")
     # Weighting by level makes the errors in units, not in factors, cancel out.
     training = origins.where(F.col("actual").isNotNull()).withColumn(
         "departure", F.col("actual") / F.col("level") - 1
     )
     model = BoostedTrees.fit(
         training,
-        features,
+        Features([*_HISTORY_FEATURES, "idle", "horizon", "month"]),
         "departure",
         (*SERIES, "forecast_month", "horizon"),
         counts["training"],
@@ -91,7 +90,8 @@ def outlook(panel: DataFrame, territories: DataFrame, months: int = 3) -> DataFr
     )
     units = F.greatest(F.col("level") * (1 + F.col("prediction")), F.lit(0.0))
     forecasts = model.predict(origins.where("is_current")).withColumn("forecast_units", units)
-    return look_up(forecasts, territories.select("territory_id", "region"), ["territory_id"]).select(
+    regions = territories.select("territory_id", "region")
+    return look_up(forecasts, regions, ["territory_id"]).select(
         *SERIES,
         "region",
         "horizon",

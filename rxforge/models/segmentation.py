@@ -212,9 +212,8 @@ def migration(model: SegmentModel, earlier_rfm: DataFrame, rfm: DataFrame) -> Da
     current = model.assign(rfm).select("hcp_id", F.col("segment").alias("current_segment"))
     ranking = F.lit(list(SEGMENT_NAMES))
     then, now = (F.array_position(ranking, F.col(f"{t}_segment")) for t in ("earlier", "current"))
-    movement = (
-        F.when(then.isNull(), "new").when(now < then, "up").when(now > then, "down").otherwise("same")
-    )
+    direction = F.when(now < then, "up").when(now > then, "down").otherwise("same")
+    movement = F.when(then.isNull(), "new").otherwise(direction)
     return earlier.join(current, "hcp_id", "right").withColumn("movement", movement)
 
 
@@ -266,8 +265,8 @@ def _value(feature: str) -> Column:
 def _distinct_points(rfm: DataFrame, scaling: Scaling) -> Points:
     """Prescribers with equal features as one weighted point."""
     distinct = rfm.groupBy(*(_value(name).alias(name) for name in FEATURES)).count()
-    draw = uniform_draw(*FEATURES, F.lit(SEED))
-    return Points(distinct, list(scaling.scores().values()), F.col("count"), draw, scaling.hcp_count)
+    scores, draw = list(scaling.scores().values()), uniform_draw(*FEATURES, F.lit(SEED))
+    return Points(distinct, scores, F.col("count"), draw, scaling.hcp_count)
 
 
 def _with_cluster(rfm: DataFrame, scaling: Scaling, centres: list[list[float]]) -> DataFrame:
