@@ -27,7 +27,7 @@ from rxforge.plans import (
     warehouse,
 )
 from rxforge.session import build_session
-from rxforge.sources.folders import READ_OPTIONS, Folder
+from rxforge.sources.folders import READ_OPTIONS, output_folder
 
 _MODULES = (
     batch,
@@ -66,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options.sort:
         result = result.orderBy(*map(_sort_order, options.sort))
     if options.save_to:
-        Folder(spark, options.save_to).export(options.command, result, options.save_as)
+        output_folder(spark, options.save_to).export(options.command, result, options.save_as)
     else:
         result.show(options.show, truncate=False)
 
@@ -76,7 +76,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in _parameters(function):
             _add_argument(command, parameter)
         result = command.add_argument_group("result")

@@ -125,7 +125,8 @@ def _grouped_totals(
 
 
 def _selected(selections: Selections, attributes: Collection[str]) -> Column:
-    return all_of(*(is_selected(name, selections[name]) for name in selections if name in attributes))
+    names = [name for name in selections if name in attributes]
+    return all_of(*(is_selected(name, selections[name]) for name in names))
 
 
 def _require_known(names: Sequence[str], known: Collection[str], kind: str) -> None:

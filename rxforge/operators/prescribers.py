@@ -1,13 +1,15 @@
 """Prescriber behaviour: recency, frequency and value, concentration, reach and room to grow."""
 
 from collections.abc import Collection
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxforge.functions.columns import all_of, is_selected
 from rxforge.functions.numbers import money, money_total, ratio, rounded_mean, total
-from rxforge.operators.frames import look_up, overall, union_all
+from rxforge.operators.frames import look_up, union_all
 from rxforge.operators.ordering import accumulate, exact_quantiles, number_rows
 from rxforge.session import checkpoint, checkpoint_and_measure
 
@@ -18,21 +20,26 @@ PEER_GROUP = ("specialty", "tier")
 _SKETCH_BITS = 14
 
 
-def rfm(prescriptions: DataFrame, days_ago: int = 0) -> DataFrame:
-    """Recency, frequency and monetary features per prescriber.
+class Snapshot(NamedTuple):
+    features: DataFrame
+    day: date | None
 
-    They describe the day `days_ago` days before the latest prescription; what was prescribed
-    after that day is left out.
-    """
-    if days_ago:
-        as_of = F.date_sub(overall(prescriptions, F.max("prescription_date")), days_ago)
-        history = _history(prescriptions.where(F.col("prescription_date") <= as_of))
-    else:
-        history, latest = checkpoint_and_measure(_history(prescriptions), day=F.max("last_date"))
-        as_of = F.lit(latest["day"])
+
+def current_rfm(prescriptions: DataFrame) -> Snapshot:
+    """Recency, frequency and monetary features per prescriber, on the latest prescription day."""
+    history, latest = checkpoint_and_measure(_history(prescriptions), day=F.max("last_date"))
+    return Snapshot(_rfm(history, F.lit(latest["day"])), latest["day"])
+
+
+def earlier_rfm(prescriptions: DataFrame, day: Column) -> DataFrame:
+    """The same features as they stood at the end of an earlier `day`."""
+    return _rfm(_history(prescriptions.where(F.col("prescription_date") <= day)), day)
+
+
+def _rfm(history: DataFrame, day: Column) -> DataFrame:
     return history.select(
         "hcp_id",
-        F.datediff(as_of, "last_date").alias("recency"),
+        F.datediff(day, "last_date").alias("recency"),
         "frequency",
         "monetary",
         "avg_rx_value",

@@ -9,7 +9,7 @@ from rxforge.measures import definitions
 from rxforge.measures.evaluation import LEVEL, evaluate
 from rxforge.measures.release import Bound, release_checks
 from rxforge.operators import profiling
-from rxforge.plans.tables import Tables
+from rxforge.plans.tables import SOURCES, Tables
 
 OVERVIEW_MEASURES = (
     "total_revenue",
@@ -36,6 +36,15 @@ def ad_hoc_measures(
     return evaluate(Tables(spark, data_dir), measures, by, where)
 
 
+def ad_hoc_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Any Spark SQL `statement` over the cleaned tables, under the names of their sources."""
+    tables = Tables(spark, data_dir)
+    for name, source in SOURCES.items():
+        if tables.folder.locate(source.raw):
+            tables.cleaned(name).createOrReplaceTempView(name)
+    return spark.sql(statement)
+
+
 def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap-free date table that dashboards filter by, with the number of facts on each day."""
     tables = Tables(spark, data_dir)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rxforge.models import demand_model, outlook
 from rxforge.operators import demand
 from rxforge.plans.ingestion import melt_monthly_units
-from rxforge.plans.tables import Tables, output_folder
+from rxforge.plans.tables import Tables
+from rxforge.sources.folders import output_folder
 
 
 def monthly_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def demand_three_month_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, months: int = 3
 ) -> DataFrame:
     """Forecast each drug in each territory for the next `months`; store it and regional totals."""
-    tables, output = Tables(spark, data_dir), output_folder(spark, data_dir, output_dir)
+    tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
     panel = demand.monthly_panel(tables.sales)
     forecasts = output.export("demand_outlook", outlook.outlook(panel, tables.territories, months))
     output.export("demand_outlook_by_region", outlook.regional_totals(forecasts), "csv")

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxforge.plans.tables import output_folder
 from rxforge.session import checkpoint, run_all
 from rxforge.sources import datasets, distributor_files, outlet_units, registry_pages
-from rxforge.sources.folders import Folder
+from rxforge.sources.folders import Folder, output_folder
+from rxforge.sources.landed_files import read_feed
 
 
 def ingest_drug_reference(
@@ -15,8 +15,8 @@ def ingest_drug_reference(
 
     Pages that cannot be read do not stop the job; they are listed in `unreadable_pages`.
     """
-    output = output_folder(spark, data_dir, output_dir)
-    landed = Folder(spark, data_dir).read(datasets.REGISTRY_PAGES)
+    output = output_folder(spark, output_dir)
+    landed = read_feed(Folder(spark, data_dir), datasets.REGISTRY_PAGES)
     pages = checkpoint(registry_pages.parse_pages(landed))
     catalog, _ = run_all(
         spark,
@@ -33,10 +33,10 @@ def read_sales_files(
 
     Malformed lines are flagged, and kept with their raw text in `malformed_sales_lines`.
     """
-    files = Folder(spark, data_dir).read(datasets.DISTRIBUTOR_FILES)
+    files = read_feed(Folder(spark, data_dir), datasets.DISTRIBUTOR_FILES)
     lines = checkpoint(distributor_files.parse_lines(files))
     malformed = lines.where("malformed").select("file_id", "line_no", "raw_line")
-    output_folder(spark, data_dir, output_dir).export_problems("malformed_sales_lines", malformed)
+    output_folder(spark, output_dir).export_problems("malformed_sales_lines", malformed)
     return lines.drop("raw_line", "layout")
 
 
@@ -47,8 +47,8 @@ def standardize_sales_files(
 
     Files that lack a required column are taken as they are, and listed in `incomplete_files`.
     """
-    sources, output = Folder(spark, data_dir), output_folder(spark, data_dir, output_dir)
-    files = sources.read(datasets.DISTRIBUTOR_FILES)
+    sources, output = Folder(spark, data_dir), output_folder(spark, output_dir)
+    files = read_feed(sources, datasets.DISTRIBUTOR_FILES)
 
     def store_sales() -> DataFrame:
         sales = distributor_files.standardize(distributor_files.parse_lines(files))

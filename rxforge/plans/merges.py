@@ -14,12 +14,12 @@ from rxforge.operators import merging
 from rxforge.operators.cleaning import SALE_IDENTITY, clean_drug_catalog, clean_sales
 from rxforge.operators.demand import PANEL_KEY, monthly_panel
 from rxforge.operators.frames import matching, union_all
-from rxforge.plans.tables import output_folder
 from rxforge.session import materialize, run_all
 from rxforge.sources import datasets, distributor_files, registry_pages
 from rxforge.sources.datasets import Dataset
-from rxforge.sources.folders import Folder
+from rxforge.sources.folders import Folder, output_folder
 from rxforge.sources.incremental import AppendTable, UpsertTable
+from rxforge.sources.landed_files import read_feed
 
 DRUG_CATALOG = Dataset("drug_catalog", datasets.DRUG_REFERENCE.columns)
 MERGED_SALES = Dataset(
@@ -34,13 +34,13 @@ def merge_drug_reference(
 ) -> DataFrame:
     """Upsert landed registry pages into the drug catalog; list every brand with its `action`."""
     sources = Folder(spark, data_dir)
-    catalog = UpsertTable(output_folder(spark, data_dir, store_dir), DRUG_CATALOG, ["brand_name"])
+    catalog = UpsertTable(output_folder(spark, store_dir), DRUG_CATALOG, ["brand_name"])
     original = sources.read(datasets.DRUG_REFERENCE)
     if catalog.latest_batch() < 0:
         catalog.upsert(clean_drug_catalog(original), 0)
 
     stored, batch = catalog.read(), catalog.latest_batch() + 1
-    pages = registry_pages.parse_pages(sources.read(datasets.REGISTRY_PAGES))
+    pages = registry_pages.parse_pages(read_feed(sources, datasets.REGISTRY_PAGES))
     incoming = registry_pages.catalog_entries(pages)
     catalog.upsert(merging.catalog_changes(stored, incoming, union_all([stored, original])), batch)
     return merging.catalog_actions(stored, catalog.changes.read([batch]))
@@ -95,8 +95,8 @@ def merge_late_sales(spark: SparkSession, data_dir: str, store_dir: str | None =
     A sale that is already stored is not inserted again, so files can safely be merged twice.
     """
     sources = Folder(spark, data_dir)
-    store = SalesStore(output_folder(spark, data_dir, store_dir))
-    lines = distributor_files.parse_lines(sources.read(datasets.DISTRIBUTOR_FILES))
+    store = SalesStore(output_folder(spark, store_dir))
+    lines = distributor_files.parse_lines(read_feed(sources, datasets.DISTRIBUTOR_FILES))
     incoming, _ = run_all(
         spark,
         lambda: materialize(merging.mergeable_sales(distributor_files.standardize(lines))),

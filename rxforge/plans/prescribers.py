@@ -7,11 +7,13 @@ On raw sources, a report about segments fits them first. On the output folder of
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxforge.models import segmentation
 from rxforge.models.segmentation import SegmentModel
 from rxforge.operators import prescribers
-from rxforge.plans.tables import SEGMENT_MODEL, Tables, output_folder
+from rxforge.plans.tables import SEGMENT_MODEL, Tables
+from rxforge.sources.folders import output_folder
 
 
 def hcp_rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +86,13 @@ def segment_migration(
     The model is loaded from `model_dir`. If that holds none yet, the model of `data_dir` is saved
     there first, so later runs with the same `model_dir` measure by the same yardstick.
     """
-    tables, models = Tables(spark, data_dir), output_folder(spark, data_dir, model_dir)
+    tables, models = Tables(spark, data_dir), output_folder(spark, model_dir)
     if not models.has(SEGMENT_MODEL):
         tables.segment_model.save(spark, models.path(SEGMENT_MODEL))
     model = SegmentModel.load(spark, models.path(SEGMENT_MODEL))
-    return segmentation.migration(model, prescribers.rfm(tables.prescriptions, days), tables.rfm)
+    cutoff = F.date_sub(F.lit(tables.latest_rx_date), days)
+    earlier = prescribers.earlier_rfm(tables.prescriptions, cutoff)
+    return segmentation.migration(model, earlier, tables.rfm)
 
 
 def hcp_profile_slice(

@@ -24,7 +24,7 @@ from rxforge.plans.tables import DEMAND_MODEL, SEGMENT_MODEL, SOURCES, Tables
 from rxforge.session import run_all, run_concurrently
 from rxforge.sources import datasets, filesystem
 from rxforge.sources.datasets import Dataset
-from rxforge.sources.folders import Folder
+from rxforge.sources.folders import Folder, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -56,11 +56,15 @@ def _marker(output: Folder, stage: str) -> str:
     return output.path(f"_finished/{stage}")
 
 
-def clean(sources: Folder, output: Folder, names: Iterable[str] = SOURCES) -> DataFrame:
+def clean(
+    sources: Folder, output: Folder, names: Iterable[str] = SOURCES, file_format: str = "parquet"
+) -> DataFrame:
     """Clean and store the named sources, and report the rows that each one lost.
 
     A source that is missing is skipped with a warning, and has no row in the report.
     """
+    if sources.is_output:
+        raise ValueError(f"{sources.root} holds the output of earlier jobs, not raw sources")
     _reopen(output, "clean")
 
     def clean_one(name: str) -> tuple | None:
@@ -73,7 +77,8 @@ def clean(sources: Folder, output: Folder, names: Iterable[str] = SOURCES) -> Da
         collapsed = cleaner.collapse(sources.read(raw)).observe(
             distinct, total("copies").alias("delivered"), F.count("*").alias("rows")
         )
-        output.write(cleaned, cleaner.repair(collapsed).observe(kept, F.count("*").alias("rows")))
+        repaired = cleaner.repair(collapsed).observe(kept, F.count("*").alias("rows"))
+        output.write(cleaned.stored_as(file_format), repaired)
         before, unique, after = distinct.get["delivered"], distinct.get["rows"], kept.get["rows"]
         return name, before, before - unique, unique - after, after
 
@@ -91,7 +96,8 @@ def build_features(
         if dataset == datasets.DEMAND_FEATURES:
             return demand.demand_features(tables.sales)
         if dataset == datasets.RFM_FEATURES:
-            return prescribers.with_profile(prescribers.rfm(tables.prescriptions), tables.hcps)
+            rfm = prescribers.current_rfm(tables.prescriptions).features
+            return prescribers.with_profile(rfm, tables.hcps)
         return reps.features(tables.activities, tables.prescriptions, tables.hcps)
 
     run_concurrently(output.spark, lambda dataset: output.write(dataset, build(dataset)), features)
@@ -161,7 +167,7 @@ def generate_kpis(tables: Tables, output: Folder) -> None:
 
 def validate(tables: Tables, output: Folder) -> DataFrame:
     """Store the sections of the validation report under `validation/`, and return its figures."""
-    report = Folder(output.spark, output.path("validation"))
+    report = output_folder(output.spark, output.path("validation"))
     cleaned = tables.all_cleaned()
 
     def figures() -> DataFrame:

@@ -1,24 +1,21 @@
 """All tables that reports build on, for one data folder."""
 
-import logging
 from collections.abc import Callable
+from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxforge.models import demand_model, segmentation
 from rxforge.models.boosting import BoostedTrees
 from rxforge.models.segmentation import SegmentModel
 from rxforge.operators import cleaning, demand, prescribers, rep_scores, reps
-from rxforge.session import new_run_folder
-from rxforge.sources import datasets, filesystem
+from rxforge.sources import datasets
 from rxforge.sources.datasets import Dataset
 from rxforge.sources.folders import Folder
 
-log = logging.getLogger(__name__)
-
-OUTPUT_MARK = "_OUTPUT_FOLDER"
 SEGMENT_MODEL = "segment_model.json"
 DEMAND_MODEL = "demand_model"
 
@@ -53,7 +50,7 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.folder = Folder(spark, data_dir)
-        self.is_output = self.folder.has(OUTPUT_MARK)
+        self.is_output = self.folder.is_output
 
     def cleaned(self, name: str) -> DataFrame:
         raw, cleaned, cleaner = SOURCES[name]
@@ -103,12 +100,20 @@ class Tables:
             datasets.REP_SCORECARD, lambda: rep_scores.with_tiers(self.scored_reps)
         )
 
+    @cached_property
+    def _current_rfm(self) -> prescribers.Snapshot:
+        return prescribers.current_rfm(self.prescriptions)
+
+    @cached_property
+    def latest_rx_date(self) -> date | None:
+        if self.is_output:
+            return self.prescriptions.agg(F.max("prescription_date")).first()[0]
+        return self._current_rfm.day
+
     @cached_property
     def rfm(self) -> DataFrame:
         """The RFM features that come from prescriptions alone."""
-        features = self._stored_or(
-            datasets.RFM_FEATURES, lambda: prescribers.rfm(self.prescriptions)
-        )
+        features = self._stored_or(datasets.RFM_FEATURES, lambda: self._current_rfm.features)
         return features.drop(*prescribers.PROFILE_ATTRIBUTES)
 
     @cached_property
@@ -160,14 +165,3 @@ class Tables:
     def _stored_or(self, dataset: Dataset, compute: Callable[[], DataFrame]) -> DataFrame:
         is_stored = self.is_output and self.folder.locate(dataset)
         return self.folder.read(dataset) if is_stored else compute()
-
-
-def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> Folder:
-    """The folder that a job writes to: `output_dir`, or else a new one in the shared folder."""
-    output = Folder(spark, output_dir or new_run_folder(spark))
-    if not output.has(OUTPUT_MARK):
-        if output.is_same_as(Folder(spark, data_dir)):
-            raise ValueError(f"Output must not be written among the raw sources in {data_dir}")
-        filesystem.write_text(spark, output.path(OUTPUT_MARK), "")
-    log.info("Writing to %s", output.root)
-    return output

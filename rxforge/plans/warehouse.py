@@ -4,7 +4,7 @@ The warehouse is the catalog database `database`, with its tables under `warehou
 """
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from rxforge.session import run_concurrently
 from rxforge.sources import datasets, filesystem
 from rxforge.sources.datasets import Dataset
 from rxforge.sources.folders import Folder
+from rxforge.sources.jdbc import JdbcDatabase
 from rxforge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -84,7 +85,7 @@ def warehouse_load(
     files, warehouse = Folder(spark, data_dir), Warehouse(spark, database, warehouse_dir)
 
     def load(table: str) -> DataFrame:
-        dataset = RAW_TABLES[table].stored_as("csv")
+        dataset = RAW_TABLES[table]
         if _load(files, dataset, warehouse, table, replace):
             return warehouse.read(table)
         nothing = quality.with_typed_dates(small_frame(spark, [], dataset.schema))
@@ -236,7 +237,7 @@ def reconcile_row_counts(
 
     def compare(table: str) -> tuple:
         files = Folder(spark, catalog_dir if catalog_dir and table in _CATALOG else data_dir)
-        dataset = CLEANED_TABLES[table].stored_as("csv")
+        dataset = CLEANED_TABLES[table]
         in_file = files.read(dataset).count() if files.locate(dataset) else None
         in_table = warehouse.count(table)
         if in_file is None or in_table is None:
@@ -250,6 +251,31 @@ def reconcile_row_counts(
     return small_frame(spark, rows, schema).withColumn("all_match", F.lit(all_match))
 
 
+def warehouse_export(
+    spark: SparkSession,
+    warehouse_dir: str,
+    jdbc_url: str,
+    database: str = DEFAULT_DATABASE,
+    tables: Sequence[str] = (),
+    connections: int = 8,
+) -> DataFrame:
+    """Copy the named warehouse `tables`, or all, to a relational database, and recount them there.
+
+    A task that is retried after its commit inserts its rows twice, which shows as a MISMATCH;
+    exporting that table again repairs it.
+    """
+    warehouse = Warehouse(spark, database, warehouse_dir)
+    target = JdbcDatabase(spark, jdbc_url, connections)
+
+    def export(table: str) -> tuple:
+        target.replace(table, warehouse.read(table))
+        sent, arrived = warehouse.count(table), target.count(table)
+        return table, sent, arrived, "MATCH" if sent == arrived else "MISMATCH"
+
+    schema = "table_name string, table_rows bigint, exported_rows bigint, status string"
+    return small_frame(spark, map(export, tables or warehouse.table_names()), schema)
+
+
 def _load(
     files: Folder, dataset: Dataset, warehouse: Warehouse, table: str, replace: bool
 ) -> str | None:

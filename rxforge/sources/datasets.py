@@ -4,18 +4,22 @@ Schemas are always declared: inferring them would cost a pass over the data, and
 money into floats and dates into text.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """`columns` maps each column's name to its Spark SQL type, in order."""
+    """`columns` maps each column's name to its Spark SQL type, in order.
+
+    `defaults` has a SQL expression for each column that a delivered CSV file may lack.
+    """
 
     name: str
     columns: dict[str, str]
     file_format: str = "parquet"
+    defaults: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def like(cls, frame: DataFrame, name: str, file_format: str = "parquet") -> "Dataset":
@@ -36,9 +40,14 @@ class Dataset:
         return replace(self, file_format=file_format)
 
 
+def _in_arrival_order(name: str, columns: dict[str, str]) -> Dataset:
+    """A source whose first column orders its rows. In a file without it, their place does."""
+    return Dataset(name, columns, defaults={next(iter(columns)): "monotonically_increasing_id()"})
+
+
 # Sources, as delivered. Dates are text, because many of them are not valid.
 
-RAW_SALES = Dataset(
+RAW_SALES = _in_arrival_order(
     "pharma_sales",
     {
         "sale_id": "bigint",
@@ -50,7 +59,7 @@ RAW_SALES = Dataset(
         "revenue": "decimal(14,2)",
     },
 )
-RAW_PRESCRIPTIONS = Dataset(
+RAW_PRESCRIPTIONS = _in_arrival_order(
     "prescriptions",
     {
         "line_no": "bigint",
@@ -64,7 +73,7 @@ RAW_PRESCRIPTIONS = Dataset(
         "total_value": "decimal(14,2)",
     },
 )
-RAW_ACTIVITIES = Dataset(
+RAW_ACTIVITIES = _in_arrival_order(
     "rep_activity",
     {
         "activity_id": "bigint",
@@ -79,7 +88,7 @@ RAW_ACTIVITIES = Dataset(
         "outcome": "string",
     },
 )
-RAW_HCPS = Dataset(
+RAW_HCPS = _in_arrival_order(
     "hcp_master",
     {
         "line_no": "bigint",
@@ -96,7 +105,7 @@ RAW_HCPS = Dataset(
         "npi_number": "bigint",
     },
 )
-RAW_TERRITORIES = Dataset(
+RAW_TERRITORIES = _in_arrival_order(
     "territories",
     {
         "line_no": "bigint",
@@ -129,7 +138,7 @@ RAW_CAMPAIGNS = Dataset(
 )
 
 DRUG_ATTRIBUTES = ("generic_name", "manufacturer", "product_type", "route", "pharm_class")
-DRUG_REFERENCE = Dataset(
+DRUG_REFERENCE = _in_arrival_order(
     "drug_reference",
     {"drug_id": "bigint", "brand_name": "string", **dict.fromkeys(DRUG_ATTRIBUTES, "string")},
 )
@@ -143,16 +152,17 @@ DRUG_CLASSES = ("m01ab", "m01ae", "n02ba", "n02be", "n05b", "n05c", "r03", "r06"
 OUTLET_MONTHLY_UNITS = Dataset(
     "outlet_monthly_units",
     {"outlet_id": "bigint", "datum": "string", **dict.fromkeys(DRUG_CLASSES, "double")},
+    defaults={"outlet_id": "0"},
 )
-OUTLET_WEEKLY_UNITS = Dataset("outlet_weekly_units", OUTLET_MONTHLY_UNITS.columns)
+OUTLET_WEEKLY_UNITS = replace(OUTLET_MONTHLY_UNITS, name="outlet_weekly_units")
 
 
 def _cleaned(raw: Dataset, **retyped: str) -> Dataset:
     columns = {name: kind for name, kind in raw.columns.items() if name != "line_no"}
-    return Dataset(raw.name, columns | retyped, "csv")
+    return Dataset(raw.name, columns | retyped)
 
 
-# Cleaned sources. They are CSV because other teams take them over.
+# Cleaned sources.
 
 SALES = _cleaned(RAW_SALES, sale_date="date")
 PRESCRIPTIONS = _cleaned(RAW_PRESCRIPTIONS, prescription_date="date", total_value="decimal(24,2)")

@@ -14,6 +14,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(target)
 
 
+def is_empty(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at a path, or only an empty directory."""
+    storage, target = _resolve(spark, path)
+    return not storage.exists(target) or len(storage.listStatus(target)) == 0
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    storage, target = _resolve(spark, path)
+    return storage.getFileStatus(target).getModificationTime()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path with its scheme, under which two spellings compare equal."""
     storage, target = _resolve(spark, path)

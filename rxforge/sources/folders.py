@@ -5,11 +5,14 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rxforge.session import new_run_folder
 from rxforge.sources import filesystem
 from rxforge.sources.datasets import Dataset
 
 log = logging.getLogger(__name__)
 
+OUTPUT_MARK = "_OUTPUT_FOLDER"
+
 # Standard CSV, in which an empty field is null and a quoted empty field is empty text.
 _WRITE_OPTIONS = {
     "parquet": {},
@@ -49,20 +52,25 @@ class Folder:
     def has(self, name: str) -> bool:
         return filesystem.exists(self.spark, self.path(name))
 
+    @property
+    def is_output(self) -> bool:
+        """Whether jobs have written this folder, rather than sources being delivered to it."""
+        return self.has(OUTPUT_MARK)
+
     def is_same_as(self, other: "Folder") -> bool:
         own, others = (filesystem.qualified(self.spark, each.root) for each in (self, other))
         return own == others
 
     def locate(self, dataset: Dataset) -> str | None:
-        """The dataset's path in its declared format or else another; None if it is missing.
+        """The dataset's path, in the format that was written last; None if it is missing.
 
         What a stopped job left half written counts as missing.
         """
-        for file_format in dict.fromkeys([dataset.file_format, *READ_OPTIONS]):
-            name = f"{dataset.name}.{file_format}"
-            if self.has(name) and not self.has(f"{name}/_temporary"):
-                return self.path(name)
-        return None
+        names = [f"{dataset.name}.{file_format}" for file_format in READ_OPTIONS]
+        whole = [name for name in names if self.has(name) and not self.has(f"{name}/_temporary")]
+        if len(whole) > 1:
+            whole.sort(key=self._written_at)
+        return self.path(whole[-1]) if whole else None
 
     def require(self, dataset: Dataset) -> str:
         """`locate` for a dataset that must be there."""
@@ -72,23 +80,22 @@ class Folder:
         return path
 
     def read(self, dataset: Dataset) -> DataFrame:
-        """Read with the declared schema. A CSV header or value that does not fit it is an error."""
+        """Read with the declared schema. A value that does not fit its type is an error."""
         path = self.require(dataset)
-        file_format = path.rpartition(".")[2]
-        return self.spark.read.load(path, file_format, dataset.schema, **READ_OPTIONS[file_format])
+        if path.endswith(".csv") and not self.is_output:
+            return self._load_by_header(path, dataset)
+        return self._load(path, dataset)
 
     def write(self, dataset: Dataset, frame: DataFrame) -> DataFrame:
         """Store the declared columns of `frame` in place of any earlier version.
 
         Returns the stored rows, so that further work does not compute `frame` again.
         """
-        dataset.conform(frame).write.save(
-            self.path(f"{dataset.name}.{dataset.file_format}"),
-            dataset.file_format,
-            "overwrite",
-            **_WRITE_OPTIONS[dataset.file_format],
-        )
-        return self.read(dataset)
+        file_format = dataset.file_format
+        path = self.path(f"{dataset.name}.{file_format}")
+        writer = dataset.conform(frame).write.options(**_WRITE_OPTIONS[file_format])
+        writer.save(path, file_format, "overwrite")
+        return self._load(path, dataset)
 
     def export(self, name: str, frame: DataFrame, file_format: str = "parquet") -> DataFrame:
         """`write` for an end product that no other job reads, and that needs no declaration."""
@@ -100,3 +107,38 @@ class Folder:
         self.export(name, problems.observe(written, F.count("*").alias("rows")), "csv")
         if written.get["rows"]:
             log.warning("Found %d %s; see %s", written.get["rows"], name, self.path(f"{name}.csv"))
+
+    def _load(self, path: str, dataset: Dataset) -> DataFrame:
+        file_format = path.rpartition(".")[2]
+        return self.spark.read.load(path, file_format, dataset.schema, **READ_OPTIONS[file_format])
+
+    def _load_by_header(self, path: str, dataset: Dataset) -> DataFrame:
+        """Read delivered CSV, whose columns may come in any order and case, among others."""
+        header = [name.lower() for name in self.spark.read.csv(path, header=True).columns]
+        absent = [name for name in dataset.columns if name not in header]
+        if required := [name for name in absent if name not in dataset.defaults]:
+            raise ValueError(f"{path} lacks the columns {', '.join(required)}")
+        layout = {name: dataset.columns.get(name, "string") for name in header}
+        rows = self._load(path, Dataset(dataset.name, layout))
+        defaults = {name: F.expr(dataset.defaults[name]) for name in absent}
+        return dataset.conform(rows.withColumns(defaults))
+
+    def _written_at(self, name: str) -> int:
+        # Object stores keep no time for a directory, but do for the mark that Spark leaves in it.
+        mark = f"{name}/_SUCCESS"
+        return filesystem.modified_at(self.spark, self.path(mark if self.has(mark) else name))
+
+
+def output_folder(spark: SparkSession, output_dir: str | None = None) -> Folder:
+    """The folder that a job writes to: `output_dir`, or else a new one in the shared folder.
+
+    It must be new, empty or the output of earlier jobs. A rerun then replaces only what jobs have
+    written, and never a source or anybody else's file.
+    """
+    output = Folder(spark, output_dir or new_run_folder(spark))
+    if not output.is_output:
+        if not filesystem.is_empty(spark, output.root):
+            raise FileExistsError(f"{output.root} holds other files; choose a new or empty folder")
+        filesystem.write_text(spark, output.path(OUTPUT_MARK), "")
+        log.info("Writing to %s", output.root)
+    return output

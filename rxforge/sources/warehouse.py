@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxforge.session import checkpoint
 from rxforge.sources import filesystem
+from rxforge.sources.folders import output_folder
 
 LOAD_COLUMN = "load_id"
 
@@ -21,9 +21,12 @@ class Warehouse:
             raise ValueError(f"Not a valid database name: {name!r}")
         self.spark = spark
         self.name = name
-        self._location = filesystem.qualified(spark, str(location))
+        self._location = filesystem.qualified(spark, output_folder(spark, location).root)
         quoted_location = self._location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{quoted_location}'")
+        known_location = spark.catalog.getDatabase(name).locationUri
+        if filesystem.qualified(spark, known_location) != self._location:
+            raise ValueError(f"The database {name} is kept in {known_location}, not in {location}")
         self._register_stored_tables()
 
     def table_names(self) -> list[str]:
@@ -65,7 +68,7 @@ class Warehouse:
         """Make `rows`, with their columns, the table's whole content."""
         if self.has(table):
             # Input that cannot be read must fail before the old rows are given up.
-            rows = checkpoint(rows)
+            rows.write.format("noop").mode("overwrite").save()
         rows.withColumn(LOAD_COLUMN, F.lit(load_id)).write.saveAsTable(
             self._qualified(table),
             "parquet",

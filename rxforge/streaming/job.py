@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxforge.sources.datasets import Dataset
-from rxforge.sources.folders import READ_OPTIONS, Folder
+from rxforge.sources.folders import READ_OPTIONS, output_folder
 
 FILES_PER_BATCH = 1_000
 
@@ -37,7 +37,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, store_dir: str):
         self.spark = spark
-        self.store = Folder(spark, store_dir)
+        self.store = output_folder(spark, store_dir)
 
     @abstractmethod
     def changes(self, arrivals: DataFrame) -> DataFrame:
@@ -93,7 +93,8 @@ def first_arrivals(arrivals: DataFrame, identity: Sequence[str]) -> DataFrame:
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
 
     events = arrivals.select(*identity)
     return events.mapInArrow(thin_out, events.schema).dropDuplicates()

@@ -49,8 +49,8 @@ class PrescriberRfm(StreamJob):
             F.min("arrived").alias("first_arrival"),
             F.max("arrived").alias("last_arrival"),
         )
-        displaces = (F.col("first_arrival") < F.col("last_arrival")).alias("displaces")
-        took_the_lead = F.col("line.arrived") == F.col("last_arrival")
+        displaces = (F.col("first_arrival") != F.col("last_arrival")).alias("displaces")
+        took_the_lead = F.col("line.arrived") == F.current_timestamp()
         return leaders.where(took_the_lead).select("line.*", displaces)
 
     def write_batch(self, changes: DataFrame, batch: int) -> None:
