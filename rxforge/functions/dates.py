@@ -20,7 +20,8 @@ class Period(NamedTuple):
     end: date
 
     def contains(self, day: ColumnOrName) -> Column:
-        return (as_column(day) >= self.start) & (as_column(day) < self.end)
+        """Also works on unparsed dates, whose valid values sort the same way as text."""
+        return (as_column(day) >= str(self.start)) & (as_column(day) < str(self.end))
 
 
 def parse_iso_date(text: ColumnOrName) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from rxforge.functions.columns import ColumnOrName, as_column
 from rxforge.functions.dates import calendar_parts
-from rxforge.functions.numbers import percent
 from rxforge.operators import campaigns, reps, sales
-from rxforge.operators.frames import as_rows, overall, row_counts, union_all
+from rxforge.operators.frames import as_rows, row_counts, union_all
+from rxforge.sources.datasets import FACT_DATES
 
 CATEGORIES = {
     "pharma_sales": ("drug_name",),
@@ -23,11 +23,6 @@ CATEGORIES = {
     "promotion_campaigns": ("channel",),
     "reps": ("territory_id",),
 }
-FACT_DATES = {
-    "pharma_sales": "sale_date",
-    "prescriptions": "prescription_date",
-    "rep_activity": "activity_date",
-}
 _DAILY_COUNTS = {
     "pharma_sales": "sale_count",
     "prescriptions": "prescription_count",
@@ -92,8 +87,7 @@ def validation_figures(tables: Mapping[str, DataFrame], key_checks: DataFrame) -
     """
     hcps, sold = tables["hcp_master"], tables["pharma_sales"]
     month = F.date_format("sales_month", "yyyy-MM")
-    contacted = tables["rep_activity"].agg(F.count_distinct("hcp_id").alias("contacted"))
-    penetration = percent("contacted", overall(hcps, F.count("*")), digits=1)
+    penetration = reps.hcp_penetration(tables["rep_activity"], hcps)
     return union_all(
         [
             _sections(row_counts(tables), "table_name", rows="row_count"),
@@ -110,9 +104,7 @@ def validation_figures(tables: Mapping[str, DataFrame], key_checks: DataFrame) -
                 territory_share_pct="revenue_share_pct",
             ),
             _sections(hcps.groupBy("tier").count(), "tier", hcp_tier="count"),
-            _sections(
-                contacted.withColumn("pct", penetration), F.lit("all"), hcp_penetration_pct="pct"
-            ),
+            _sections(penetration, F.lit("all"), hcp_penetration_pct="penetration_pct"),
             _sections(
                 campaigns.status_counts(tables["promotion_campaigns"]),
                 "status",

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxforge.functions.columns import first_present
-from rxforge.functions.dates import Period
 from rxforge.functions.numbers import (
     clip,
     exact,
@@ -16,9 +15,9 @@ from rxforge.functions.numbers import (
     rounded_ratio,
     total,
 )
-from rxforge.operators.frames import look_up, union_all
+from rxforge.operators.frames import look_up, side_by_side, union_all
 from rxforge.operators.ordering import exact_quantiles
-from rxforge.operators.territories import DEFAULT_PERIOD, hcp_base, period_revenue
+from rxforge.operators.territories import hcp_base
 from rxforge.sources.datasets import REP_FEATURES
 
 # Contact types and outcomes, spelt as the field force reports them.
@@ -68,17 +67,13 @@ def productivity(activities: DataFrame) -> DataFrame:
 
 
 def territory_value(
-    activities: DataFrame,
-    sales: DataFrame,
-    hcps: DataFrame,
-    prescriptions: DataFrame,
-    period: Period = DEFAULT_PERIOD,
+    activities: DataFrame, sales: DataFrame, hcps: DataFrame, prescriptions: DataFrame
 ) -> DataFrame:
-    """Effort per assignment, beside the territory's sales in `period` and its prescriptions."""
+    """Effort per assignment, beside the value of its territory's sales and prescriptions."""
     effort = activities.groupBy(*ASSIGNMENT).agg(
         F.count("*").alias("total_activities"), _positive_pct().alias("positive_outcome_rate_pct")
     )
-    sold = period_revenue(sales, period, "territory_sales_revenue")
+    sold = sales.groupBy("territory_id").agg(F.sum("revenue").alias("territory_sales_revenue"))
     prescribed = hcp_base(hcps, prescriptions).select(
         "territory_id", F.col("prescription_value").alias("territory_rx_value")
     )
@@ -120,6 +115,13 @@ def hcp_coverage(activities: DataFrame, hcps: DataFrame) -> DataFrame:
     )
 
 
+def hcp_penetration(activities: DataFrame, hcps: DataFrame) -> DataFrame:
+    """One row with the HCPs that any rep contacted, known or not, against all known HCPs."""
+    contacted = activities.agg(F.count_distinct("hcp_id").alias("contacted_hcps"))
+    counts = side_by_side([contacted, hcps.agg(F.count("*").alias("total_hcps"))])
+    return counts.withColumn("penetration_pct", percent("contacted_hcps", "total_hcps", digits=1))
+
+
 def variation(activities: DataFrame) -> DataFrame:
     """The lowest, median and highest volume, reach and positive rate among all reps."""
     metrics = {

@@ -4,19 +4,15 @@ Every fact is reduced to one row per join key before it meets a dimension, so a
 prescriber with a large share of the rows never makes a join lopsided.
 """
 
-from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxforge.functions.dates import Period
 from rxforge.functions.numbers import clip, money, money_total, percent, ratio, rounded_ratio, total
 from rxforge.operators.ordering import exact_quantiles, with_rank
 from rxforge.session import checkpoint, checkpoint_and_measure
 
-DEFAULT_PERIOD = Period(date(2024, 1, 1), date(2026, 1, 1))
-
 # Attainment bands, and the share of the quota from which a territory counts as near it.
 AT_QUOTA, NEAR_QUOTA, BELOW_QUOTA = "At/Above Quota", "Near Quota", "Below Quota"
 NEAR_QUOTA_SHARE = Decimal("0.9")
@@ -33,12 +29,6 @@ def attainment_band(revenue: str, quota: str = "annual_quota") -> Column:
     )
 
 
-def period_revenue(sales: DataFrame, period: Period, name: str) -> DataFrame:
-    """Each selling territory's revenue within `period`."""
-    in_period = sales.where(period.contains("sale_date"))
-    return in_period.groupBy("territory_id").agg(F.sum("revenue").alias(name))
-
-
 def hcp_base(hcps: DataFrame, prescriptions: DataFrame, *by: str) -> DataFrame:
     """HCPs, prescribing or not, and their prescriptions, by territory and further attributes."""
     per_hcp = prescriptions.groupBy("hcp_id").agg(
@@ -55,11 +45,9 @@ def hcp_base(hcps: DataFrame, prescriptions: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def quota_attainment(
-    sales: DataFrame, territories: DataFrame, period: Period = DEFAULT_PERIOD
-) -> DataFrame:
-    """Every territory's revenue within `period` against its quota."""
-    revenue = period_revenue(sales, period, "actual_revenue")
+def quota_attainment(sales: DataFrame, territories: DataFrame) -> DataFrame:
+    """Every territory's revenue against its quota, given the `sales` of the period that counts."""
+    revenue = sales.groupBy("territory_id").agg(F.sum("revenue").alias("actual_revenue"))
     return _with_totals(territories, revenue).select(
         *_LABELS,
         "actual_revenue",
@@ -97,12 +85,10 @@ def yearly_attainment(daily_revenue: DataFrame, territories: DataFrame) -> DataF
     )
 
 
-def busy_below_quota(
-    sales: DataFrame, territories: DataFrame, activities: DataFrame, period: Period = DEFAULT_PERIOD
-) -> DataFrame:
+def busy_below_quota(sales: DataFrame, territories: DataFrame, activities: DataFrame) -> DataFrame:
     """Flag the territories that miss their quota although they see more contacts than most."""
-    effort = _field_effort(activities.where(period.contains("activity_date")))
-    combined = checkpoint(_with_totals(quota_attainment(sales, territories, period), effort))
+    attainment = quota_attainment(sales, territories)
+    combined = checkpoint(_with_totals(attainment, _field_effort(activities)))
     median = exact_quantiles(combined, "activity_count", {"median": 0.5}).scalar()
     busy = F.col("activity_count") > F.col("median_activity_count")
     missed = (F.col("attainment_band") == BELOW_QUOTA) & F.col("annual_quota").isNotNull()

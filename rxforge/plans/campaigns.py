@@ -31,6 +31,11 @@ def campaign_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.outcomes(Tables(spark, data_dir).campaigns)
 
 
+def campaign_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many campaigns were a success, neutral or failed."""
+    return campaigns.status_counts(Tables(spark, data_dir).campaigns)
+
+
 def campaign_observed_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cross-check of the agencies' figures: recorded demand during and before each campaign."""
     tables = Tables(spark, data_dir)

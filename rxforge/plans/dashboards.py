@@ -10,6 +10,7 @@ from rxforge.measures.evaluation import LEVEL, evaluate
 from rxforge.measures.release import Bound, release_checks
 from rxforge.operators import profiling
 from rxforge.plans.tables import SOURCES, Tables
+from rxforge.sources.datasets import FACT_DATES
 
 OVERVIEW_MEASURES = (
     "total_revenue",
@@ -48,7 +49,7 @@ def ad_hoc_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
 def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap-free date table that dashboards filter by, with the number of facts on each day."""
     tables = Tables(spark, data_dir)
-    return profiling.calendar({name: tables.cleaned(name) for name in profiling.FACT_DATES})
+    return profiling.calendar({name: tables.cleaned(name) for name in FACT_DATES})
 
 
 def executive_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxforge.functions.dates import Period
 from rxforge.operators import rep_scores, reps
-from rxforge.operators.territories import DEFAULT_PERIOD
-from rxforge.plans.tables import Tables
+from rxforge.plans.tables import QUOTA_PERIOD, Tables
 
 
 def rep_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,17 +25,16 @@ def rep_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def rep_territory_value(
     spark: SparkSession,
     data_dir: str,
-    start: date = DEFAULT_PERIOD.start,
-    end: date = DEFAULT_PERIOD.end,
+    start: date = QUOTA_PERIOD.start,
+    end: date = QUOTA_PERIOD.end,
 ) -> DataFrame:
     """Effort and outcomes per assignment, beside what the territory sells and prescribes.
 
     Sales count from `start` up to but excluding `end`.
     """
     tables = Tables(spark, data_dir)
-    return reps.territory_value(
-        tables.activities, tables.sales, tables.hcps, tables.prescriptions, Period(start, end)
-    )
+    sold = tables.cleaned("pharma_sales", Period(start, end))
+    return reps.territory_value(tables.activities, sold, tables.hcps, tables.prescriptions)
 
 
 def rep_sample_drops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +48,12 @@ def rep_hcp_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reps.hcp_coverage(tables.activities, tables.hcps)
 
 
+def hcp_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row that says how much of the HCP base the whole field force has reached."""
+    tables = Tables(spark, data_dir)
+    return reps.hcp_penetration(tables.activities, tables.hcps)
+
+
 def rep_variation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely reps differ in contacts, HCP reach and positive outcomes."""
     return reps.variation(Tables(spark, data_dir).activities)

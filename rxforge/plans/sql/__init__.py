@@ -2,12 +2,16 @@
 
 The statements are written to be obviously right rather than fast, and the tests compare the
 Spark plans with them. A file builds on others by naming them in a line `-- uses: a, b`.
+
+SQL cannot state what a model learns, so the statements in `on_models` read an output folder
+instead: the cleaned tables, and the segments and forecasts that are stored beside them.
 """
 
 import re
 from pathlib import Path
 
 FOLDER = Path(__file__).parent
+ON_MODELS = FOLDER / "on_models"
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxforge.functions.dates import Period
 from rxforge.models import demand_model, segmentation
 from rxforge.models.boosting import BoostedTrees
 from rxforge.models.segmentation import SegmentModel
@@ -16,6 +17,9 @@ from rxforge.sources import datasets
 from rxforge.sources.datasets import Dataset
 from rxforge.sources.folders import Folder
 
+# The sales that count towards quotas, unless a report is given another period.
+QUOTA_PERIOD = Period(date(2024, 1, 1), date(2026, 1, 1))
+
 SEGMENT_MODEL = "segment_model.json"
 DEMAND_MODEL = "demand_model"
 
@@ -52,9 +56,14 @@ class Tables:
         self.folder = Folder(spark, data_dir)
         self.is_output = self.folder.is_output
 
-    def cleaned(self, name: str) -> DataFrame:
+    def cleaned(self, name: str, period: Period | None = None) -> DataFrame:
+        """A cleaned table, or only the facts that are dated within `period`."""
         raw, cleaned, cleaner = SOURCES[name]
-        return self.folder.read(cleaned) if self.is_output else cleaner(self.folder.read(raw))
+        rows = self.folder.read(cleaned if self.is_output else raw)
+        if period:
+            # Ahead of cleaning, because a filter on the parsed date could not reach the scan.
+            rows = rows.where(period.contains(datasets.FACT_DATES[name]))
+        return rows if self.is_output else cleaner(rows)
 
     def all_cleaned(self) -> dict[str, DataFrame]:
         return {name: self.cleaned(name) for name in SOURCES}

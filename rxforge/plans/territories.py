@@ -6,32 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxforge.functions.dates import Period
 from rxforge.operators import sales, territories
-from rxforge.operators.territories import DEFAULT_PERIOD
-from rxforge.plans.tables import Tables
+from rxforge.plans.tables import QUOTA_PERIOD, Tables
 
 
 def quota_attainment(
     spark: SparkSession,
     data_dir: str,
-    start: date = DEFAULT_PERIOD.start,
-    end: date = DEFAULT_PERIOD.end,
+    start: date = QUOTA_PERIOD.start,
+    end: date = QUOTA_PERIOD.end,
 ) -> DataFrame:
     """Each territory's revenue in the period against its annual quota, with an attainment band."""
     tables = Tables(spark, data_dir)
-    return territories.quota_attainment(tables.sales, tables.territories, Period(start, end))
+    sold = tables.cleaned("pharma_sales", Period(start, end))
+    return territories.quota_attainment(sold, tables.territories)
 
 
 def busy_territories_below_quota(
     spark: SparkSession,
     data_dir: str,
-    start: date = DEFAULT_PERIOD.start,
-    end: date = DEFAULT_PERIOD.end,
+    start: date = QUOTA_PERIOD.start,
+    end: date = QUOTA_PERIOD.end,
 ) -> DataFrame:
     """All territories, flagged where more contacts than the median still fall short of quota."""
-    tables = Tables(spark, data_dir)
-    return territories.busy_below_quota(
-        tables.sales, tables.territories, tables.activities, Period(start, end)
-    )
+    tables, period = Tables(spark, data_dir), Period(start, end)
+    sold, contacts = tables.cleaned("pharma_sales", period), tables.cleaned("rep_activity", period)
+    return territories.busy_below_quota(sold, tables.territories, contacts)
 
 
 def territory_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,6 +137,13 @@ RAW_CAMPAIGNS = Dataset(
     },
 )
 
+# The fact tables, with the column that dates their rows.
+FACT_DATES = {
+    "pharma_sales": "sale_date",
+    "prescriptions": "prescription_date",
+    "rep_activity": "activity_date",
+}
+
 DRUG_ATTRIBUTES = ("generic_name", "manufacturer", "product_type", "route", "pharm_class")
 DRUG_REFERENCE = _in_arrival_order(
     "drug_reference",

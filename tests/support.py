@@ -1,28 +1,41 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from rxforge.plans import sql
 from rxforge.sources.datasets import Dataset
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_: object) -> None:
+    raise Stopped
+
+
 def sample_data(scale: str = "sf0.001") -> str:
     """The folder with the sample tables of one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def cents(amount: Decimal) -> Decimal:
+    """Round to two decimals, halves away from zero."""
+    return amount.quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
 def arrow_table(dataset: Dataset, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """Rows of a dataset, given as tuples or as dicts that leave out their null columns."""
 
@@ -33,10 +46,17 @@ def arrow_table(dataset: Dataset, rows: Iterable[Mapping | Sequence]) -> pa.Tabl
     records = [row if isinstance(row, Mapping) else dict(zip(dataset.columns, row)) for row in rows]
     return pa.Table.from_pylist(
         [{name: typed(row[name], dataset.columns[name]) for name in row} for row in records],
-        to_arrow_schema(StructType.fromDDL(dataset.schema)),
+        pa.schema({name: _arrow_type(data_type) for name, data_type in dataset.columns.items()}),
     )
 
 
+def _arrow_type(data_type: str) -> pa.DataType:
+    if data_type.startswith("decimal"):
+        return pa.decimal128(*map(int, re.findall(r"\d+", data_type)))
+    aliases = {"bigint": "int64", "int": "int32", "date": "date32"}
+    return pa.type_for_alias(aliases.get(data_type, data_type))
+
+
 def frame(spark: SparkSession, dataset: Dataset, rows: Iterable[Mapping | Sequence]) -> DataFrame:
     return spark.createDataFrame(arrow_table(dataset, rows))
 
@@ -46,11 +66,25 @@ def write_source(folder: Path, dataset: Dataset, rows: Iterable[Mapping | Sequen
     pq.write_table(arrow_table(dataset, rows), folder / f"{dataset.name}.parquet")
 
 
+def source_rows(data_dir: str, dataset: Dataset) -> list[dict]:
+    return pq.read_table(Path(data_dir) / f"{dataset.name}.parquet").to_pylist()
+
+
+def csv_records(folder: Path) -> list[tuple[str, ...]]:
+    """The records that Spark wrote, less each file's header, as another program reads them."""
+    records = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            records += list(map(tuple, csv.reader(file)))[1:]
+    return records
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB statement over the Parquet tables in a folder."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 
