@@ -17,7 +17,7 @@ Selections = Mapping[str, Collection]
 
 
 def evaluate(
-    tables: object,
+    tables: star.Frames,
     measures: Sequence[str],
     by: Sequence[str] = (),
     where: Selections | None = None,
@@ -25,11 +25,9 @@ def evaluate(
 ) -> DataFrame:
     """One row per occurring combination of the attributes `by`, with a column per measure.
 
-    `tables` has the frames of the star schema as attributes, such as `sales` and `hcps`; only
-    those in use are touched. `where` maps attributes to the values that they may have. An
-    attribute that a measure's table cannot reach has no effect on that measure. Each of
-    `subtotals` is a subset of `by` for which further rows are added; a `level` column then numbers
-    the groupings, from 0 for `by` itself.
+    `where` maps attributes to the values that they may have. An attribute that a measure's table
+    cannot reach has no effect on that measure. Each of `subtotals` is a subset of `by` for which
+    further rows are added; a `level` column then numbers the groupings, from 0 for `by` itself.
     """
     where = where or {}
     _require_known(measures, MEASURES, "measure")
@@ -71,7 +69,7 @@ def evaluate(
 
 
 def _partial_totals(
-    tables: object,
+    tables: star.Frames,
     scope: Scope,
     totals: Mapping[str, Total],
     keys: Sequence[str],

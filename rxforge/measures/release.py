@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxforge.functions.numbers import percent, round_float, rounded_mean
 from rxforge.measures.evaluation import evaluate
+from rxforge.measures.star import Frames
 from rxforge.operators import campaigns
 from rxforge.operators.frames import as_rows, side_by_side
 
@@ -28,11 +29,11 @@ DEFAULT_BOUNDS: dict[str, tuple[Bound, Bound]] = {
 
 
 def release_checks(
-    tables: object, bounds: Mapping[str, tuple[Bound, Bound]] | None = None
+    tables: Frames, bounds: Mapping[str, tuple[Bound, Bound]] | None = None
 ) -> DataFrame:
     """One row per rule with its figure, its bounds and whether it `passed`.
 
-    `tables` is as for `evaluate`, and `bounds` replaces the default bounds of the rules it names.
+    `bounds` replaces the default bounds of the rules that it names.
     """
     bounds = DEFAULT_BOUNDS | dict(bounds or {})
     if unknown := bounds.keys() - DEFAULT_BOUNDS.keys():
@@ -49,7 +50,7 @@ def release_checks(
     return _figures(tables).select(rules).withColumn("passed", F.coalesce(within, F.lit(False)))
 
 
-def _figures(tables: object) -> DataFrame:
+def _figures(tables: Frames) -> DataFrame:
     """One row with every rule's figure and every expectation."""
     rep_durations = tables.activities.groupBy("rep_id").agg(
         rounded_mean("duration_minutes").alias("duration")

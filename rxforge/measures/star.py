@@ -4,13 +4,29 @@ Filters and groupings pass from dimensions to the tables that refer to them, nev
 and never from one fact to another.
 """
 
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
+
+from pyspark.sql import DataFrame
 
 CALENDAR_ATTRIBUTES = frozenset(
     {"calendar_date", "year", "quarter", "month", "day_of_week", "month_start", "quarter_start"}
 )
 
 
+class Frames(Protocol):
+    """The rows behind the schema. Only the frames that a measure needs are ever asked for."""
+
+    sales: DataFrame
+    prescriptions: DataFrame
+    activities: DataFrame
+    campaigns: DataFrame
+    hcps: DataFrame
+    territories: DataFrame
+    segments: DataFrame
+    territory_forecasts: DataFrame
+    demand_forecasts: DataFrame
+
+
 class Table(NamedTuple):
     """`source` names the frame. `date` is the column that ties it to the calendar."""
 

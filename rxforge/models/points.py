@@ -16,6 +16,9 @@ from rxforge.session import checkpoint_and_measure
 # Tasks receive this module's functions by value, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The sums of up to this many partitions are collected as they are, which saves a shuffle per pass.
+MAX_COLLECTED_PARTITIONS = 64
+
 
 class Block(NamedTuple):
     """A batch of points: their coordinates, the rows each stands for, and a number of its own."""
@@ -46,7 +49,8 @@ class Points:
     ):
         values = [*coordinates, weight, tag]
         doubles = [value.cast("double").alias(f"v{index}") for index, value in enumerate(values)]
-        spread = frame.select(*doubles).repartition(training_partitions(row_count))
+        self._partitions = training_partitions(row_count)
+        spread = frame.select(*doubles).repartition(self._partitions)
         self._table, stored = checkpoint_and_measure(spread, points=F.count("*"))
         self.point_count = stored["points"]
         self.row_count = row_count
@@ -59,8 +63,9 @@ class Points:
             yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
 
         partial_sums = self._table.mapInArrow(measure_partition, "cell bigint, value double")
-        cells = partial_sums.groupBy("cell").agg(F.sum("value")).collect()
-        return np.array([value for _, value in sorted(cells)])
+        if self._partitions > MAX_COLLECTED_PARTITIONS:
+            partial_sums = partial_sums.groupBy("cell").agg(F.sum("value"))
+        return np.bincount(*(column.to_numpy() for column in partial_sums.toArrow().columns))
 
     def sample(self, chance: Callable[[Block], np.ndarray]) -> Block:
         """Collect the points whose tag, a uniform draw from 0..1, is below their `chance`.

@@ -14,6 +14,7 @@ from rxforge.functions.errors import ForecastErrors
 from rxforge.functions.numbers import mean, money_total, or_zero, ratio, round_float, total
 from rxforge.operators.ordering import with_category_codes
 from rxforge.session import checkpoint
+from rxforge.sources.datasets import DEMAND_FEATURES
 
 SERIES = ("drug_name", "territory_id")
 PANEL_KEY = (*SERIES, "year_month")
@@ -39,17 +40,14 @@ def monthly_panel(sales: DataFrame) -> DataFrame:
 def demand_features(sales: DataFrame) -> DataFrame:
     """The panel with calendar, lag, rolling and category features, less each first month."""
     panel = checkpoint(monthly_panel(sales))
+    codes = {"drug_name": "drug_encoded", "territory_id": "territory_encoded"}
     month = F.col("year_month")
     ends_quarter = F.quarter(F.date_add(month, 1)) != F.quarter(month)
-    dated = panel.withColumns(
-        {
-            **calendar_parts(month, "month", "quarter", "year", "day_of_week"),
-            "is_quarter_end": ends_quarter.cast("int"),
-        }
-    )
-    features = with_history(dated, SERIES)
-    return with_category_codes(
-        features, panel, {"drug_name": "drug_encoded", "territory_id": "territory_encoded"}
+    return (
+        with_history(with_category_codes(panel, codes), SERIES)
+        .withColumns(calendar_parts(month, "month", "quarter", "year", "day_of_week"))
+        .withColumn("is_quarter_end", ends_quarter.cast("int"))
+        .select(*DEMAND_FEATURES.columns)
     )
 
 

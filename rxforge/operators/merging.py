@@ -10,19 +10,32 @@ from pyspark.sql import functions as F
 from rxforge.functions.columns import all_present
 from rxforge.functions.numbers import or_zero
 from rxforge.operators.cleaning import SALE_IDENTITY, clip_returns
-from rxforge.operators.frames import matching, not_matching, overall, union_all
+from rxforge.operators.frames import matching, not_matching, union_all
 from rxforge.operators.ordering import number_rows
 from rxforge.session import checkpoint
 from rxforge.sources.datasets import DRUG_ATTRIBUTES
 
+_MAX_ID = 2**63 - 1
+
 
 def with_new_ids(
     rows: DataFrame, order: Sequence[str], id_column: str, taken: DataFrame
 ) -> DataFrame:
-    """Number `rows` by their unique `order`, beginning above the highest id in `taken`."""
-    highest = overall(taken, or_zero(F.max(id_column)))
-    numbered = number_rows(rows, order, id_column).rows
-    return numbered.withColumn(id_column, F.col(id_column) + highest)
+    """Number `rows` by their unique `order`, with consecutive ids that `taken` does not use."""
+    numbered, count = number_rows(rows, order, id_column, start=0)
+    first_id = _first_of_free_ids(taken.select(F.col(id_column).alias("id")), max(count, 1))
+    return numbered.withColumn(id_column, F.col(id_column) + first_id)
+
+
+def _first_of_free_ids(taken: DataFrame, count: int) -> int:
+    """Where `count` unused ids begin: above the highest one, or else in the first empty block."""
+    (highest,) = taken.agg(or_zero(F.max("id"))).first()
+    if highest + count <= _MAX_ID:
+        return highest + 1
+    bits = count.bit_length()
+    occupied = taken.where("id >= 0").select(F.shiftright("id", bits).alias("block"))
+    following = occupied.select(F.pmod(F.col("block") + 1, (_MAX_ID >> bits) + 1).alias("block"))
+    return following.subtract(occupied).agg(F.min("block")).first()[0] << bits
 
 
 def catalog_changes(stored: DataFrame, incoming: DataFrame, taken_ids: DataFrame) -> DataFrame:

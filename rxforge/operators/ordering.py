@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rxforge.functions.columns import ColumnOrName
 from rxforge.operators.frames import look_up
-from rxforge.session import checkpoint, run_concurrently
+from rxforge.session import checkpoint, materialize, run_concurrently
 
 _SLICE = "_slice"
 
@@ -88,15 +88,16 @@ def with_rank(frame: DataFrame, value: str, name: str, dense: bool = False) -> D
     return look_up(frame, ranks, [value])
 
 
-def with_category_codes(frame: DataFrame, domain: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Code categories by their place, from 0, among the sorted distinct values in `domain`.
+def with_category_codes(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Code categories by their place, from 0, among their sorted distinct values; null gets -1.
 
-    `names` maps each category column to its code column. A null or unseen value gets -1.
+    `names` maps each category column to its code column. The code tables are written out, so that
+    Spark knows their size, and spares `frame` a shuffle for those that are small.
     """
 
     def codes_of(category: str) -> DataFrame:
-        values = domain.select(category).dropna().distinct()
-        return number_rows(values, [category], names[category], start=0).rows
+        values = frame.select(category).dropna().distinct()
+        return materialize(number_rows(values, [category], names[category], start=0).rows)
 
     for category, codes in zip(names, run_concurrently(frame.sparkSession, codes_of, names)):
         frame = look_up(frame, codes, [category])

@@ -34,20 +34,18 @@ def value_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """How often each category value occurs, and each fact's first and last date."""
     tables = {**tables, "reps": reps.directory(tables["rep_activity"])}
 
-    def cells(table: str) -> DataFrame:
-        dates = [FACT_DATES[table]] if table in FACT_DATES else []
-        return tables[table].select(
-            as_rows(
-                {"attribute": F.lit(f"{table}.{name}"), "value": F.col(name).cast("string")}
-                for name in (*CATEGORIES[table], *dates)
-            )
+    def counts_in(table: str) -> DataFrame:
+        names = [*CATEGORIES[table], *([FACT_DATES[table]] if table in FACT_DATES else [])]
+        attributes = [F.when(F.grouping(name) == 0, f"{table}.{name}") for name in names]
+        value = F.coalesce(*(F.col(name).cast("string") for name in names))
+        return (
+            tables[table]
+            .groupingSets([[name] for name in names], *names)
+            .agg(F.coalesce(*attributes).alias("attribute"), F.count("*").alias("occurrences"))
+            .select("attribute", value.alias("value"), "occurrences")
         )
 
-    counts = (
-        union_all(cells(table) for table in CATEGORIES)
-        .groupBy("attribute", "value")
-        .agg(F.count("*").alias("occurrences"))
-    )
+    counts = union_all(map(counts_in, CATEGORIES))
     # The days of a date attribute share one window; every category value is alone in its own.
     is_date = F.col("attribute").isin([f"{table}.{name}" for table, name in FACT_DATES.items()])
     value = F.col("value")

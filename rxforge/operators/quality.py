@@ -21,6 +21,10 @@ class ForeignKey(NamedTuple):
     column: str
     parent: str
 
+    @property
+    def domain(self) -> str:
+        return f"{self.parent}.{self.column}"
+
 
 FOREIGN_KEYS = {
     "sales_territory": ForeignKey("pharma_sales", "territory_id", "territories"),
@@ -163,26 +167,20 @@ def _key_usage(tables: Mapping[str, DataFrame], checks: Sequence[str]) -> DataFr
     """
     keys = {name: FOREIGN_KEYS[name] for name in checks}
 
-    def key_value(parent: str, column: str) -> dict[str, Column]:
-        return {"domain": F.lit(f"{parent}.{column}"), "value": F.col(column)}
+    def values_in(child: str) -> DataFrame:
+        columns = {name: F.col(key.column) for name, key in keys.items() if key.child == child}
+        return tables[child].withColumns(columns).unpivot([], list(columns), "check_name", "value")
 
-    used = union_all(
-        tables[child].select(
-            as_rows(
-                {"check_name": F.lit(name), **key_value(key.parent, key.column)}
-                for name, key in keys.items()
-                if key.child == child
-            )
-        )
-        for child in sorted({key.child for key in keys.values()})
-    )
+    domain = F.create_map(*(F.lit(text) for name in keys for text in (name, keys[name].domain)))
     defined = union_all(
-        tables[parent].withColumns(key_value(parent, column)).select("domain", "value")
-        for parent, column in sorted({(key.parent, key.column) for key in keys.values()})
+        tables[key.parent].select(F.lit(key.domain), key.column).toDF("domain", "value")
+        for key in {key.domain: key for key in keys.values()}.values()
     )
     return (
-        used.groupBy("check_name", "domain", "value")
+        union_all(map(values_in, sorted({key.child for key in keys.values()})))
+        .groupBy("check_name", "value")
         .agg(F.count("*").alias("child_rows"))
+        .withColumn("domain", domain[F.col("check_name")])
         .join(defined.distinct().withColumn("found", F.lit(True)), ["domain", "value"], "left")
         .fillna({"found": False})
     )

@@ -149,13 +149,15 @@ def features(activities: DataFrame, prescriptions: DataFrame, hcps: DataFrame) -
         count_type(PHONE_CALL).alias("total_calls"),
         count_type(VIRTUAL_MEETING).alias("total_meetings"),
         count_type(SAMPLE_DROP).alias("total_sample_drops"),
-        F.count_distinct("hcp_id").alias("unique_hcps_covered"),
         rounded_mean("duration_minutes", digits=1).alias("avg_duration"),
         total("samples_left").alias("total_samples"),
         count_outcome(POSITIVE).alias("positive_outcomes"),
         count_outcome(FOLLOW_UP).alias("followup_outcomes"),
-        # The calendar bounds this set, and a second distinct count would triple the rows.
-        F.size(F.collect_set("activity_date")).cast("bigint").alias("active_days"),
+    )
+    # Counted apart, because two distinct counts would drag every other column along thrice.
+    reach = activities.groupBy("rep_id").agg(
+        F.count_distinct("hcp_id").alias("unique_hcps_covered"),
+        F.count_distinct("activity_date").alias("active_days"),
     )
     base = hcp_base(hcps, prescriptions).select(
         "territory_id",
@@ -165,7 +167,7 @@ def features(activities: DataFrame, prescriptions: DataFrame, hcps: DataFrame) -
     positive_rate = or_zero(rounded_ratio("positive_outcomes", "total_activities", digits=4))
     influenced_revenue = F.col("territory_rx_revenue") * exact(positive_rate, digits=4)
     return (
-        look_up(effort, base, ["territory_id"])
+        look_up(effort.join(reach, "rep_id"), base, ["territory_id"])
         .fillna(0, ["territory_rx_revenue", "territory_total_hcps"])
         .withColumns(
             {

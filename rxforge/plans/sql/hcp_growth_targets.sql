@@ -4,8 +4,8 @@ WITH valued AS (
            coalesce(sum(total_value), 0)::DECIMAL(24, 2) AS rx_value
     FROM clean_hcps LEFT JOIN clean_prescriptions USING (hcp_id) GROUP BY ALL
 ), compared AS (
-    SELECT *, median((100 * rx_value)::BIGINT) OVER (PARTITION BY specialty, tier) AS median_cents,
-           median_cents - (100 * rx_value)::BIGINT AS headroom_cents
+    SELECT *, median((100 * rx_value)::HUGEINT) OVER (PARTITION BY specialty, tier) AS median_cents,
+           median_cents - (100 * rx_value)::HUGEINT AS headroom_cents
     FROM valued
 )
 SELECT territory_id,

@@ -79,8 +79,9 @@ def warehouse_load(
 ) -> DataFrame:
     """Load the seven raw sources, uncleaned but with typed dates, and check their foreign keys.
 
-    Rows are appended unless `replace` is set, and files that were loaded before are not appended
-    twice. A missing file is skipped with a warning and reported with 0 rows.
+    Rows are appended unless `replace` is set. A source's files together are one delivery, and the
+    same delivery is never appended twice. A missing source is skipped with a warning and reported
+    with 0 rows.
     """
     files, warehouse = Folder(spark, data_dir), Warehouse(spark, database, warehouse_dir)
 

@@ -5,30 +5,25 @@ from pyspark.sql import functions as F
 
 from rxforge.functions.numbers import total
 from rxforge.operators.cleaning import ACTIVITY_IDENTITY, repair_activities
+from rxforge.operators.frames import union_all
 from rxforge.operators.reps import POSITIVE, VISIT, count_outcome, count_type
 from rxforge.sources.datasets import RAW_ACTIVITIES, Dataset
 from rxforge.sources.incremental import UpsertTable
 from rxforge.streaming.job import StreamJob, first_arrivals
 
 WEEK_KEY = ("rep_id", "week_start")
-_COUNTS = ("activities", "visits", "positive_outcomes")
-_AMOUNTS = ("total_minutes", "total_samples")
 
-WEEKLY_CONTACTS = Dataset(
-    "rep_weekly_contacts",
-    {
-        "rep_id": "string",
-        "week_start": "date",
-        "hcp_id": "string",
-        **dict.fromkeys([*_COUNTS, *_AMOUNTS], "bigint"),
-    },
-)
 WEEKLY_ACTIVITY = Dataset(
     "rep_weekly_activity",
     {
         "rep_id": "string",
         "week_start": "date",
-        **dict.fromkeys([*_COUNTS, "unique_hcps", *_AMOUNTS], "bigint"),
+        "activities": "bigint",
+        "visits": "bigint",
+        "positive_outcomes": "bigint",
+        "unique_hcps": "bigint",
+        "total_minutes": "bigint",
+        "total_samples": "bigint",
     },
 )
 
@@ -36,37 +31,38 @@ WEEKLY_ACTIVITY = Dataset(
 class RepWeeklyActivity(StreamJob):
     """Keeps each rep's activity, reach and outcomes per week, Monday to Sunday, current.
 
-    State is kept per rep, week and HCP. The exact number of HCPs is then a count of rows, and no
-    state entry has to hold a set that could grow without bound.
+    A stream cannot count distinct values. Each HCP is therefore let through once per rep and week,
+    and counted as a row, so that no state entry holds a set that could grow without bound.
     """
 
     source = RAW_ACTIVITIES
 
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
-        self.contacts = UpsertTable(self.store, WEEKLY_CONTACTS, [*WEEK_KEY, "hcp_id"])
         self.weeks = UpsertTable(self.store, WEEKLY_ACTIVITY, WEEK_KEY)
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        activities = repair_activities(first_arrivals(arrivals, ACTIVITY_IDENTITY))
-        week_start = F.trunc("activity_date", "week").alias("week_start")
-        return activities.groupBy("rep_id", week_start, "hcp_id").agg(
-            F.count("*").alias("activities"),
-            count_type(VISIT).alias("visits"),
-            count_outcome(POSITIVE).alias("positive_outcomes"),
-            total("duration_minutes").alias("total_minutes"),
-            total("samples_left").alias("total_samples"),
+        activities = _by_week(first_arrivals(arrivals, ACTIVITY_IDENTITY))
+        newly_reached = first_arrivals(_by_week(arrivals), [*WEEK_KEY, "hcp_id"])
+        return (
+            union_all([activities.drop("hcp_id"), newly_reached])
+            .groupBy(*WEEK_KEY)
+            .agg(
+                F.count("activity_date").alias("activities"),
+                count_type(VISIT).alias("visits"),
+                count_outcome(POSITIVE).alias("positive_outcomes"),
+                F.count("hcp_id").alias("unique_hcps"),
+                total("duration_minutes").alias("total_minutes"),
+                total("samples_left").alias("total_samples"),
+            )
         )
 
     def write_batch(self, changes: DataFrame, batch: int) -> None:
-        self.contacts.upsert(changes, batch)
-        sums = [F.sum(name).alias(name) for name in (*_COUNTS, *_AMOUNTS)]
-        weeks = (
-            self.contacts.groups_changed_by(batch, WEEK_KEY)
-            .groupBy(*WEEK_KEY)
-            .agg(*sums, F.count("hcp_id").alias("unique_hcps"))
-        )
-        self.weeks.upsert(weeks, batch)
+        self.weeks.upsert(changes, batch)
 
     def result(self) -> DataFrame:
         return self.weeks.read()
+
+
+def _by_week(reports: DataFrame) -> DataFrame:
+    return repair_activities(reports).withColumn("week_start", F.trunc("activity_date", "week"))

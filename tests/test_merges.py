@@ -6,6 +6,8 @@ import pytest
 
 from rxforge.operators.cleaning import SALE_IDENTITY
 from rxforge.operators.demand import monthly_panel
+from rxforge.operators.frames import small_frame
+from rxforge.operators.merging import with_new_ids
 from rxforge.plans import ingestion, merges
 from rxforge.sources import datasets
 from rxforge.sources.datasets import DRUG_ATTRIBUTES, Dataset
@@ -88,6 +90,15 @@ def test_a_merge_stopped_between_its_two_tables_is_completed(
     assert_tables_agree(merges.SalesStore(Folder(spark, tmp_path)))
 
 
+@pytest.mark.parametrize(
+    ("taken", "first_id"), [([], 1), ([7, -3], 8), ([2**63 - 1], 0), ([2**63 - 1, 1, 5], 8)]
+)
+def test_new_ids_avoid_those_in_use(spark, taken, first_id):
+    used = small_frame(spark, [(number,) for number in taken], "number bigint")
+    numbered = with_new_ids(spark.range(3), ["id"], "number", used)
+    assert dict(numbered.collect()) == {index: first_id + index for index in range(3)}
+
+
 def test_a_batch_counts_once_and_only_when_it_is_complete(spark, tmp_path):
     table = AppendTable(Folder(spark, tmp_path), STOCK)
     for batch in (0, 0, 1):

@@ -63,7 +63,6 @@ def test_quantiles_are_interpolated_within_each_group(table):
 
 def test_categories_are_coded_in_code_point_order(spark):
     names = ["", "B", "a", WIDE_LETTER, PILL]
-    domain = small_frame(spark, [(name,) for name in [*names, *names, None]], "name string")
-    rows = small_frame(spark, [(name,) for name in [*names, "unseen", None]], "name string")
-    codes = dict(ordering.with_category_codes(rows, domain, {"name": "code"}).collect())
-    assert codes == {name: code for code, name in enumerate(names)} | {"unseen": -1, None: -1}
+    rows = small_frame(spark, [(name,) for name in [*names, *names, None]], "name string")
+    codes = dict(ordering.with_category_codes(rows, {"name": "code"}).collect())
+    assert codes == {name: code for code, name in enumerate(names)} | {None: -1}

@@ -103,7 +103,8 @@ def test_the_sweep_matches_independent_fits(spark, sample_dir):
         assert row.inertia == pytest.approx(best_inertia(points, row.k), rel=0.1)
 
 
-def test_a_table_far_larger_than_its_summaries_is_clustered_and_scored_well(spark):
+def test_a_table_far_larger_than_its_summaries_is_clustered_and_scored_well(spark, monkeypatch):
+    monkeypatch.setattr("rxforge.models.points.MAX_COLLECTED_PARTITIONS", 1)
     random = np.random.default_rng(5)
     values = random.lognormal(random.integers(0, 3, (20_000, 1)), 0.5, (20_000, 3))
     values[0] *= 500

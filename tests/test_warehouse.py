@@ -65,7 +65,7 @@ def test_a_load_types_dates_and_reports_missing_files_and_orphans(spark, deliver
     assert "FAIL; orphan rows by check: {'sales_territory': 1}" in caplog.text
 
 
-def test_only_new_files_add_rows_and_replace_mode_starts_over(spark, delivery, target, monkeypatch):
+def test_only_new_deliveries_add_rows_and_replace_restarts(spark, delivery, target, monkeypatch):
     def load(**options):
         warehouse.warehouse_load(spark, str(delivery), **target, **options)
         return [table(spark, target, name).count() for name in ("territories", "pharma_sales")]
