@@ -12,7 +12,7 @@ from rxforge.operators import cleaning, ordering
 from rxforge.operators.frames import look_up
 from rxforge.session import CHECKPOINT_SETTING, checkpoint, shared_folder
 from rxforge.sources import datasets
-from tests.support import settings
+from tests.support import assert_same_rows, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -98,6 +98,17 @@ def test_checkpoints_are_files_in_the_shared_folder(spark):
     assert rows.count() == 10
 
 
+@pytest.mark.parametrize("name", ["prescriber_concentration", "territory_kpis", "top_reps"])
+def test_a_report_survives_the_loss_of_all_that_executors_hold(spark, sample_dir, name):
+    report = COMMANDS[name](spark, sample_dir)
+    before = report.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+    assert_same_rows(report.collect(), before)
+
+
 def test_a_cluster_is_never_given_a_local_temporary_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
