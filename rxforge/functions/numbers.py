@@ -53,6 +53,14 @@ def mean(value: ColumnOrName) -> Column:
     return ratio(F.sum(value), F.count(value))
 
 
+def variance(value: ColumnOrName) -> Column:
+    """Aggregate: the population variance, which is exactly 0 unless some values differ.
+
+    The built-in one leaves rounding noise when it merges tasks, which must not be divided by.
+    """
+    return F.when(F.min(value) < F.max(value), F.var_pop(value)).otherwise(0.0)
+
+
 def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName, digits: int = 2) -> Column:
     """The quotient of counts, money or rounded figures, itself rounded; null for divisor 0."""
     quotient = F.try_divide(as_column(dividend).cast(_DIVIDEND), money(divisor))

@@ -125,7 +125,7 @@ def feature_importance(spark: SparkSession, model: BoostedTrees) -> DataFrame:
     percents = {name: round(100 * share, 2) for name, share in model.importances().items()}
     ranking = sorted(percents, key=lambda name: (-percents[name], name))
     rows = [(name, percents[name], position) for position, name in enumerate(ranking, start=1)]
-    return small_frame(spark, rows, FEATURE_IMPORTANCE.schema)
+    return small_frame(spark, rows, FEATURE_IMPORTANCE.schema).orderBy("position")
 
 
 def territory_forecasts(model: BoostedTrees, features: DataFrame) -> DataFrame:

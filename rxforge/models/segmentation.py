@@ -11,7 +11,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxforge.functions.numbers import exact, money_total, or_zero, percent, ratio, rounded_mean
+from rxforge.functions.numbers import (
+    exact,
+    money_total,
+    or_zero,
+    percent,
+    ratio,
+    rounded_mean,
+    variance,
+)
 from rxforge.models import kmeans
 from rxforge.models.points import Points, nearest_centre, uniform_draw
 from rxforge.models.silhouette import mean_silhouettes
@@ -53,7 +61,7 @@ class Scaling:
     def fit(cls, rfm: DataFrame) -> "Scaling":
         values = [_value(name) for name in FEATURES]
         means = F.array(*(or_zero(F.avg(value)) for value in values))
-        deviations = F.array(*(or_zero(F.stddev_pop(value)) for value in values))
+        deviations = F.array(*(F.sqrt(variance(value)) for value in values))
         return cls(*rfm.agg(means, deviations, F.count("*")).first())
 
     def scores(self) -> dict[str, Column]:
@@ -66,11 +74,15 @@ class Scaling:
 
 @dataclass(frozen=True)
 class SegmentModel:
-    """Everything needed to put any prescriber into a segment: scaling, centres and names."""
+    """Everything needed to put any prescriber into a segment: scaling, centres and names.
+
+    There are `segment_count` centres, or fewer if there were too few different prescribers.
+    """
 
     scaling: Scaling
     centres: list[list[float]]
     names: list[str]
+    segment_count: int
 
     def assign(self, rfm: DataFrame) -> DataFrame:
         """Add each prescriber's `cluster` and `segment`."""
@@ -82,18 +94,18 @@ class SegmentModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SegmentModel":
         saved = json.loads(filesystem.read_text(spark, path))
-        return cls(Scaling(**saved["scaling"]), saved["centres"], saved["names"])
+        return cls(Scaling(**saved.pop("scaling")), **saved)
 
 
 def fit_segments(rfm: DataFrame, segment_count: int = len(SEGMENT_NAMES)) -> SegmentModel:
     """Cluster the prescribers by k-means, and name the clusters by what they are worth."""
     scaling = Scaling.fit(rfm)
     if not scaling.hcp_count:
-        return SegmentModel(scaling, [[0.0] * len(FEATURES)], [SEGMENT_NAMES[0]])
+        return SegmentModel(scaling, [[0.0] * len(FEATURES)], [SEGMENT_NAMES[0]], segment_count)
     clusterings = kmeans.fit(_distinct_points(rfm, scaling), [segment_count], STARTS, SEED)
     centres = clusterings[segment_count].centres.tolist()
     names = name_clusters(_with_cluster(rfm, scaling, centres), len(centres))
-    return SegmentModel(scaling, centres, names)
+    return SegmentModel(scaling, centres, names, segment_count)
 
 
 def standard_scores(rfm: DataFrame) -> DataFrame:
@@ -199,7 +211,8 @@ def metrics(segments: DataFrame, model: SegmentModel) -> DataFrame:
         clustering = kmeans.Clustering(np.array(model.centres), np.array(cluster_sizes))
         points = _distinct_points(segments, model.scaling)
         silhouette = round(mean_silhouettes(points, [clustering])[0], 4)
-    row = (len(sizes), silhouette, sum(sizes.values()), *(sizes.get(n, 0) for n in SEGMENT_NAMES))
+    named_sizes = [sizes.get(name, 0) for name in SEGMENT_NAMES]
+    row = (model.segment_count, silhouette, sum(sizes.values()), *named_sizes)
     return small_frame(segments.sparkSession, [row], SEGMENTATION_METRICS.schema)
 
 

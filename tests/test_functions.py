@@ -97,3 +97,8 @@ def test_forecast_errors(spark):
     errors = ForecastErrors(F.col("actual"), F.col("predicted"))
     measured = rows.agg(errors.mae(), errors.mape(), errors.mape_nonzero(), errors.r2()).first()
     assert tuple(measured) == pytest.approx((7 / 3, 0.15, 0.225, 1 - 29 / 200))
+
+
+def test_constant_actuals_have_no_r2_however_many_tasks_measure_them(spark):
+    rows = spark.range(0, 3 * 49, numPartitions=3)
+    assert rows.agg(ForecastErrors(F.lit(1), F.col("id")).r2()).first()[0] is None

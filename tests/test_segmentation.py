@@ -139,12 +139,19 @@ def test_there_are_no_more_segments_than_distinct_prescribers(spark, distinct):
     model = segmentation.fit_segments(rfm)
     sizes = Counter(row.segment for row in model.assign(rfm).collect())
     assert sizes == dict.fromkeys(SEGMENT_NAMES[:distinct], 4)
-    score = segmentation.metrics(model.assign(rfm), model).first().silhouette_score
-    assert score == (1.0 if distinct > 1 else None)
+    metrics = segmentation.metrics(model.assign(rfm), model).first()
+    assert metrics[:3] == (5, 1.0 if distinct > 1 else None, len(rows))
     swept = [row.k for row in segmentation.sweep_segment_counts(rfm).collect()]
     assert swept == list(range(2, distinct))
 
 
+def test_a_constant_feature_scores_zero_however_many_tasks_measure_it(spark):
+    constants = [f"1 AS {name}" for name in FEATURES]
+    rfm = spark.range(0, 3 * 49, numPartitions=3).selectExpr("id AS hcp_id", *constants)
+    assert segmentation.Scaling.fit(rfm).deviations == [0] * 6
+    assert segmentation.standard_scores(rfm).drop("hcp_id").distinct().collect() == [(0,) * 6]
+
+
 def test_segments_beyond_the_fifth_are_numbered(spark):
     rfm = frame(spark, datasets.RFM_FEATURES, [(f"H{n}", 0, 10 * n, 0) for n in range(1, 7)])
     segments = segmentation.fit_segments(rfm, 6).assign(rfm).orderBy(F.desc("frequency"))
