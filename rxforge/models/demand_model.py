@@ -41,10 +41,10 @@ FEATURES = Features(
     long_tailed=("lag_1", "rolling_mean_3", "rolling_std_3"),
 )
 
-# The model's hyperparameters, under MLlib's names.
+# The number of trees, and the other hyperparameters under MLlib's names.
+TREES = 200
 TREE_SETTINGS = {
     "lossType": "squared",
-    "maxIter": 200,
     "maxDepth": 6,
     "stepSize": 0.1,
     "subsamplingRate": 0.8,
@@ -78,9 +78,10 @@ def split_by_position(features: DataFrame, holdout_share: Fraction = HOLDOUT_SHA
     return Split(shifted, training_rows)
 
 
-def train(split: Split) -> BoostedTrees:
+def train(split: Split, trees: int = TREES) -> BoostedTrees:
+    settings = {**TREE_SETTINGS, "maxIter": trees}
     return BoostedTrees.fit(
-        split.training, FEATURES, "units_sold", PANEL_KEY, split.training_rows, **TREE_SETTINGS
+        split.training, FEATURES, "units_sold", PANEL_KEY, split.training_rows, **settings
     )
 
 

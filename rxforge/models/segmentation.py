@@ -37,6 +37,7 @@ FREQUENCY_WEIGHT = 0.3
 MONETARY_WEIGHT = 0.4
 RECENCY_WEIGHT = -0.3
 
+SEGMENT_COUNT = len(SEGMENT_NAMES)
 STARTS = 10
 SEED = 42
 
@@ -97,7 +98,7 @@ class SegmentModel:
         return cls(Scaling(**saved.pop("scaling")), **saved)
 
 
-def fit_segments(rfm: DataFrame, segment_count: int = len(SEGMENT_NAMES)) -> SegmentModel:
+def fit_segments(rfm: DataFrame, segment_count: int = SEGMENT_COUNT) -> SegmentModel:
     """Cluster the prescribers by k-means, and name the clusters by what they are worth."""
     scaling = Scaling.fit(rfm)
     if not scaling.hcp_count:
@@ -113,6 +114,12 @@ def standard_scores(rfm: DataFrame) -> DataFrame:
     return rfm.withColumns(Scaling.fit(rfm).scores()).select("hcp_id", *SCORES)
 
 
+def segment_names(count: int) -> list[str]:
+    """Names from the best segment to the worst; those beyond the named ones are numbered."""
+    numbered = (f"Segment {place + 1}" for place in range(len(SEGMENT_NAMES), count))
+    return [*SEGMENT_NAMES[:count], *numbered]
+
+
 def name_clusters(clustered: DataFrame, cluster_count: int) -> list[str | None]:
     """The segment name of each cluster number; None for a cluster without members.
 
@@ -134,9 +141,8 @@ def name_clusters(clustered: DataFrame, cluster_count: int) -> list[str | None]:
             + RECENCY_WEIGHT * relative(cluster, "recency")
         )
 
-    spare_names = (f"Segment {place + 1}" for place in range(len(SEGMENT_NAMES), cluster_count))
     ranking = sorted(clusters, key=lambda row: (-score(row), row.cluster))
-    names = dict(zip((row.cluster for row in ranking), [*SEGMENT_NAMES, *spare_names]))
+    names = dict(zip((row.cluster for row in ranking), segment_names(cluster_count)))
     return [names.get(cluster) for cluster in range(cluster_count)]
 
 
@@ -157,9 +163,10 @@ def sweep_segment_counts(rfm: DataFrame, counts: Sequence[int] = range(2, 10)) -
     return small_frame(rfm.sparkSession, rows, schema)
 
 
-def seedless_segments(rfm: DataFrame, max_rounds: int = 20) -> DataFrame:
+def seedless_segments(
+    rfm: DataFrame, count: int = SEGMENT_COUNT, max_rounds: int = 20
+) -> DataFrame:
     """Segments that need no random seed: k-means started from equally large groups by value."""
-    count = len(SEGMENT_NAMES)
     scaling = Scaling.fit(rfm)
     refined = kmeans.Refinement([0], np.zeros((1, len(FEATURES))), 0)
     if scaling.hcp_count:
@@ -223,7 +230,7 @@ def migration(model: SegmentModel, earlier_rfm: DataFrame, rfm: DataFrame) -> Da
         "hcp_id", *(F.col(name).alias(f"earlier_{name}") for name in compared)
     )
     current = model.assign(rfm).select("hcp_id", F.col("segment").alias("current_segment"))
-    ranking = F.lit(list(SEGMENT_NAMES))
+    ranking = F.lit(segment_names(model.segment_count))
     then, now = (F.array_position(ranking, F.col(f"{t}_segment")) for t in ("earlier", "current"))
     direction = F.when(now < then, "up").when(now > then, "down").otherwise("same")
     movement = F.when(then.isNull(), "new").otherwise(direction)

@@ -34,10 +34,10 @@ def read_sales_files(
     Malformed lines are flagged, and kept with their raw text in `malformed_sales_lines`.
     """
     files = read_feed(Folder(spark, data_dir), datasets.DISTRIBUTOR_FILES)
-    lines = checkpoint(distributor_files.parse_lines(files))
+    lines = checkpoint(distributor_files.parse_lines(files).drop("layout"))
     malformed = lines.where("malformed").select("file_id", "line_no", "raw_line")
     output_folder(spark, output_dir).export_problems("malformed_sales_lines", malformed)
-    return lines.drop("raw_line", "layout")
+    return lines.drop("raw_line")
 
 
 def standardize_sales_files(

@@ -8,7 +8,8 @@ WITH cells (table_name, column_name, value) AS (
     UNION ALL SELECT 'hcp_master', 'npi_number', npi_number::TEXT FROM hcp_master
     UNION ALL SELECT 'pharma_sales', 'sale_id', sale_id::TEXT FROM pharma_sales
     UNION ALL SELECT 'pharma_sales', 'sale_date',
-        try_cast(if(sale_date >= '0001', regexp_extract(sale_date, '^\d{4}-\d\d-\d\d$'), NULL) AS DATE)::TEXT
+        try_cast(if(sale_date >= '0001',
+                   regexp_extract(sale_date, '^\d{4}-\d\d-\d\d$'), NULL) AS DATE)::TEXT
         FROM pharma_sales
     UNION ALL SELECT 'rep_activity', 'activity_id', activity_id::TEXT FROM rep_activity
     UNION ALL SELECT 'rep_activity', 'rep_id', rep_id FROM rep_activity

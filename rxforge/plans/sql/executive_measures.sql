@@ -1,7 +1,8 @@
 -- uses: clean_sales
 WITH cells AS (
     SELECT date_trunc('month', sale_date)::DATE AS sales_month, drug_name,
-           sum(revenue)::DECIMAL(24, 2) AS total_revenue, sum(units_sold)::BIGINT AS total_units_sold,
+           sum(revenue)::DECIMAL(24, 2) AS total_revenue,
+           sum(units_sold)::BIGINT AS total_units_sold,
            avg(revenue) AS avg_transaction, count(DISTINCT [territory_id]) AS active_territories,
            count(DISTINCT drug_name) AS active_brands, count(*) AS sales_transactions
     FROM clean_sales GROUP BY GROUPING SETS ((sales_month, drug_name), (sales_month))

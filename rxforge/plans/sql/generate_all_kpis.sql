@@ -10,7 +10,8 @@ WITH all_months AS (
     FROM all_months LEFT JOIN monthly_sales_trend USING (sales_month)
 )
 SELECT coalesce(sum(revenue), 0)::DECIMAL(24, 2) AS total_revenue,
-       (SELECT coalesce(round((avg(change))::DECIMAL(38, 9), 2)::DOUBLE, 0) FROM steps) AS revenue_growth_pct,
+       (SELECT coalesce(round((avg(change))::DECIMAL(38, 9), 2)::DOUBLE, 0) FROM steps)
+           AS revenue_growth_pct,
        (SELECT count(DISTINCT hcp_id) FROM clean_prescriptions) AS active_hcps,
        (SELECT count(*) FROM clean_hcps) AS total_hcps,
        (SELECT count(*) FROM clean_prescriptions) AS total_prescriptions,

@@ -1,5 +1,6 @@
 WITH long AS (
-    SELECT outlet_id, try_cast(if(datum >= '0001', regexp_extract(datum, '^\d{4}-\d\d-\d\d$'), NULL) AS DATE) AS sale_date,
+    SELECT outlet_id, try_cast(if(datum >= '0001',
+                   regexp_extract(datum, '^\d{4}-\d\d-\d\d$'), NULL) AS DATE) AS sale_date,
            upper(drug_class) AS drug_name, 'KAGGLE-MONTHLY' AS territory_id,
            if(isnan(units), NULL, units) AS units_sold
     FROM outlet_monthly_units UNPIVOT INCLUDE NULLS (

@@ -5,8 +5,10 @@ WITH months AS (
     FROM clean_sales GROUP BY ALL
 )
 SELECT *,
-       round((100 * revenue / nullif(lag(revenue) OVER by_month, 0) - 100)::DECIMAL(38, 9), 2)::DOUBLE
+       round((100 * revenue / nullif(lag(revenue) OVER by_month, 0) - 100)
+             ::DECIMAL(38, 9), 2)::DOUBLE
            AS revenue_mom_growth_pct,
-       round((100 * units_sold / nullif(lag(units_sold) OVER by_month, 0) - 100)::DECIMAL(38, 9), 2)::DOUBLE
+       round((100 * units_sold / nullif(lag(units_sold) OVER by_month, 0) - 100)
+             ::DECIMAL(38, 9), 2)::DOUBLE
            AS units_mom_growth_pct
 FROM months WINDOW by_month AS (ORDER BY sales_month)

@@ -1,13 +1,15 @@
 -- uses: rep_features
 WITH metrics AS (
-    SELECT rep_id, unnest([1, 2, 3, 4, 5]) AS metric, unnest([0.15, 0.20, 0.20, 0.25, 0.20]) AS weight,
+    SELECT rep_id, unnest([1, 2, 3, 4, 5]) AS metric,
+           unnest([0.15, 0.20, 0.20, 0.25, 0.20]) AS weight,
            unnest([total_activities, unique_hcps_covered, positive_outcome_rate,
                    est_rx_lift_per_visit, territory_rx_revenue]::DOUBLE[]) AS value
     FROM rep_features
 ), ranges AS (
     SELECT metric, min(value) AS low, max(value) AS high FROM metrics GROUP BY ALL
 ), scaled AS (
-    SELECT *, round(if(low = high, 50, 100 * (value - low) / (high - low))::DECIMAL(18, 9), 2) AS score
+    SELECT *, round(if(low = high, 50, 100 * (value - low) / (high - low))::DECIMAL(18, 12), 2)
+               AS score
     FROM metrics JOIN ranges USING (metric)
 ), scored AS (
     SELECT rep_id, list(score::DOUBLE ORDER BY metric) AS scores,

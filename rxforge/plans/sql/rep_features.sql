@@ -17,13 +17,16 @@ WITH effort AS (
     FROM clean_hcps LEFT JOIN clean_prescriptions USING (hcp_id) GROUP BY ALL
 )
 SELECT * EXCLUDE (hcps, value),
-       round((coalesce(positive_outcomes / nullif(total_activities, 0), 0))::DECIMAL(38, 9), 4)::DOUBLE
+       round((coalesce(positive_outcomes / nullif(total_activities, 0), 0))
+             ::DECIMAL(38, 9), 4)::DOUBLE
            AS positive_outcome_rate,
        round((total_activities / active_days)::DECIMAL(38, 9), 2)::DOUBLE AS avg_activities_per_day,
        coalesce(value, 0)::DECIMAL(24, 2) AS territory_rx_revenue,
-       round((territory_rx_revenue / greatest(total_visits, 1) * positive_outcome_rate)::DECIMAL(38, 9), 2)::DOUBLE
+       round((territory_rx_revenue / greatest(total_visits, 1) * positive_outcome_rate)
+             ::DECIMAL(38, 9), 2)::DOUBLE
            AS est_rx_lift_per_visit,
        coalesce(hcps, 0) AS territory_total_hcps,
-       round((100 * unique_hcps_covered / greatest(territory_total_hcps, 1))::DECIMAL(38, 9), 2)::DOUBLE
+       round((100 * unique_hcps_covered / greatest(territory_total_hcps, 1))
+             ::DECIMAL(38, 9), 2)::DOUBLE
            AS hcp_coverage_pct
 FROM rep_directory JOIN effort USING (rep_id) LEFT JOIN base USING (territory_id)

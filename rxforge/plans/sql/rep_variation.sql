@@ -1,6 +1,7 @@
 -- uses: clean_rep_activity
 WITH per_rep AS (
-    SELECT count(activity_type)::DOUBLE AS activities, count(DISTINCT hcp_id)::DOUBLE AS unique_hcps,
+    SELECT count(activity_type)::DOUBLE AS activities,
+           count(DISTINCT hcp_id)::DOUBLE AS unique_hcps,
            count(*) FILTER (outcome = 'Positive') / count(*) AS positive_rate
     FROM clean_rep_activity GROUP BY rep_id
 )

@@ -11,5 +11,6 @@ WITH all_months AS (
     WINDOW by_month AS (PARTITION BY drug_name, territory_id ORDER BY year_month)
 )
 SELECT drug_name, territory_id, count(*) AS months, count(*) - count(revenue) AS empty_months,
-       count(change) AS changes, coalesce(round((avg(change))::DECIMAL(38, 9), 2)::DOUBLE, 0) AS avg_growth_pct
+       count(change) AS changes,
+       coalesce(round((avg(change))::DECIMAL(38, 9), 2)::DOUBLE, 0) AS avg_growth_pct
 FROM steps GROUP BY ALL

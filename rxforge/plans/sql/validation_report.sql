@@ -11,7 +11,8 @@ UNION ALL SELECT 'territory_share_pct', territory_id, revenue_share_pct FROM ter
 UNION ALL SELECT 'hcp_tier', tier, count(*) FROM clean_hcps GROUP BY tier
 UNION ALL
 SELECT 'hcp_penetration_pct', 'all',
-       round((100 * count(DISTINCT hcp_id) / nullif((SELECT count(*) FROM clean_hcps), 0))::DECIMAL(38, 9), 1)::DOUBLE
+       round((100 * count(DISTINCT hcp_id) / nullif((SELECT count(*) FROM clean_hcps), 0))
+             ::DECIMAL(38, 9), 1)::DOUBLE
 FROM clean_rep_activity
 UNION ALL
 SELECT 'campaign_status', status, count(campaign_id)

@@ -78,6 +78,9 @@ def clean(
             distinct, total("copies").alias("delivered"), F.count("*").alias("rows")
         )
         repaired = cleaner.repair(collapsed).observe(kept, F.count("*").alias("rows"))
+        if file_format == "parquet" and name in datasets.FACT_DATES:
+            # Reports on a period can then skip the rest of each file by its statistics.
+            repaired = repaired.sortWithinPartitions(datasets.FACT_DATES[name])
         output.write(cleaned.stored_as(file_format), repaired)
         before, unique, after = distinct.get["delivered"], distinct.get["rows"], kept.get["rows"]
         return name, before, before - unique, unique - after, after
@@ -103,11 +106,11 @@ def build_features(
     run_concurrently(output.spark, lambda dataset: output.write(dataset, build(dataset)), features)
 
 
-def segment_hcps(output: Folder) -> None:
+def segment_hcps(output: Folder, segment_count: int = segmentation.SEGMENT_COUNT) -> None:
     """From the stored RFM features, store segments, their summary and metrics, and the model."""
     _reopen(output, "segments")
     rfm = output.read(datasets.RFM_FEATURES)
-    model = segmentation.fit_segments(rfm)
+    model = segmentation.fit_segments(rfm, segment_count)
     model.save(output.spark, output.path(SEGMENT_MODEL))
     segments = output.write(datasets.HCP_SEGMENTS, model.assign(rfm))
     run_all(
@@ -117,12 +120,12 @@ def segment_hcps(output: Folder) -> None:
     )
 
 
-def forecast_demand(output: Folder) -> None:
+def forecast_demand(output: Folder, trees: int = demand_model.TREES) -> None:
     """From the stored demand features, store forecasts, metrics, importances and the model."""
     _reopen(output, "forecast")
     spark = output.spark
     split = demand_model.split_by_position(output.read(datasets.DEMAND_FEATURES))
-    model = demand_model.train(split)
+    model = demand_model.train(split, trees)
     run_all(
         spark,
         lambda: model.save(spark, output.path(DEMAND_MODEL)),

@@ -30,8 +30,8 @@ _LINE_BREAK = r"\r?\n"
 def parse_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty line after a file's header, with the standard columns typed.
 
-    A line is `malformed`, and has no values, if its quoting is broken or its fields do not
-    match the header in number. Rows keep their `raw_line` and their file's `layout`.
+    A line is `malformed` if its quoting is broken or its fields do not match the header in number.
+    It then has no values, but keeps its `raw_line`. All rows carry their file's `layout`.
     """
     lines = (
         _with_layout(files)
@@ -53,6 +53,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
     )
     return texts.drop("fields").withColumns(
         {
+            "raw_line": F.when(F.col("malformed"), F.col("raw_line")),
             "sale_date": parse_iso_date("sale_date"),
             "units_sold": parse_integer("units_sold"),
             "unit_price": parse_amount("unit_price", SALES.columns["unit_price"]),

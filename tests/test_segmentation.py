@@ -152,10 +152,13 @@ def test_a_constant_feature_scores_zero_however_many_tasks_measure_it(spark):
     assert segmentation.standard_scores(rfm).drop("hcp_id").distinct().collect() == [(0,) * 6]
 
 
-def test_segments_beyond_the_fifth_are_numbered(spark):
+def test_segments_beyond_the_fifth_are_numbered_and_rank_last(spark):
     rfm = frame(spark, datasets.RFM_FEATURES, [(f"H{n}", 0, 10 * n, 0) for n in range(1, 7)])
-    segments = segmentation.fit_segments(rfm, 6).assign(rfm).orderBy(F.desc("frequency"))
+    model = segmentation.fit_segments(rfm, 6)
+    segments = model.assign(rfm).orderBy(F.desc("frequency"))
     assert [row.segment for row in segments.collect()] == [*SEGMENT_NAMES, "Segment 6"]
+    moves = segmentation.migration(model, rfm.withColumn("frequency", F.lit(10)), rfm)
+    assert Counter(row.movement for row in moves.collect()) == {"same": 1, "up": 5}
 
 
 def test_migration_scores_an_earlier_snapshot_with_the_saved_model(spark, data_dir, tmp_path):
