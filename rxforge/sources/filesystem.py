@@ -20,6 +20,12 @@ def is_empty(spark: SparkSession, path: str) -> bool:
     return not storage.exists(target) or len(storage.listStatus(target)) == 0
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    storage, target = _resolve(spark, path)
+    return storage.getContentSummary(target).getLength()
+
+
 def modified_at(spark: SparkSession, path: str) -> int:
     storage, target = _resolve(spark, path)
     return storage.getFileStatus(target).getModificationTime()

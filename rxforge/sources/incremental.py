@@ -2,7 +2,7 @@
 
 Each batch is a partition directory that counts only once Spark has marked it as complete, and
 writing a batch again replaces it. A job that is stopped and repeated therefore neither loses nor
-doubles rows, and a batch costs what it changes rather than what the table holds.
+doubles rows, and writing a batch costs what it changes rather than what the table holds.
 """
 
 from collections.abc import Iterable, Sequence
@@ -33,16 +33,20 @@ class AppendTable:
 
     def partition_values(self, batches: Iterable[int]) -> list[str]:
         """The values of the partition column in the given batches, from their directory names."""
-        patterns = [f"{self._root}/batch={batch}/{self._partition_by}=*" for batch in batches]
+        patterns = [f"{self._path(batch)}/{self._partition_by}=*" for batch in batches]
         paths = [path for pattern in patterns for path in filesystem.glob(self._spark, pattern)]
         return sorted({path.rpartition("=")[2] for path in paths})
 
+    def size(self, batches: Iterable[int]) -> int:
+        """The bytes that the given batches take up."""
+        return sum(filesystem.size(self._spark, self._path(batch)) for batch in batches)
+
     def append(self, rows: DataFrame, batch: int) -> None:
         rows = self._dataset.conform(rows)
         if self._partition_by:
             rows = rows.hint("rebalance", self._partition_by)
         writer = rows.write.options(**_MARK_SUCCESS)
-        writer.parquet(f"{self._root}/batch={batch}", "overwrite", self._partition_by)
+        writer.parquet(self._path(batch), "overwrite", self._partition_by)
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
@@ -51,18 +55,22 @@ class AppendTable:
     def read_numbered(self, batches: Iterable[int]) -> DataFrame:
         """The rows of the given batches, each with the number of its `batch`."""
         schema = f"{self._dataset.schema}, batch bigint"
-        paths = [f"{self._root}/batch={batch}" for batch in batches]
+        paths = [self._path(batch) for batch in batches]
         if not paths:
             return small_frame(self._spark, [], schema)
         rows = self._spark.read.schema(schema).option("basePath", self._root).parquet(*paths)
         return rows.select(*self._dataset.columns, "batch")
 
+    def _path(self, batch: int) -> str:
+        return f"{self._root}/batch={batch}"
+
 
 class UpsertTable:
     """A table with one row per key, in which the row of the latest batch wins.
 
-    Every `snapshot_interval` batches the current rows are written out together, so that a read
-    never has to go further back than that.
+    A read begins at the latest snapshot of all rows. Every `snapshot_interval` batches a new one is
+    written if the changes since then have reached half its size, so that both reading and
+    rewriting stay in proportion to the rows that there are.
     """
 
     def __init__(
@@ -81,18 +89,17 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace `rows`, which must not repeat a key."""
         self.changes.append(rows, batch)
-        if batch - max(self._snapshots.batches(), default=0) >= self._snapshot_interval:
-            self._snapshots.append(self.read(as_of=batch), batch)
+        if batch and batch % self._snapshot_interval == 0:
+            snapshot, changes = self._batches_behind(batch)
+            if self.changes.size(changes) > self._snapshots.size(snapshot) / 2:
+                self._snapshots.append(self.read(as_of=batch), batch)
 
     def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were after batch `as_of`.
 
         `among` holds values of some key columns, and narrows the read to the rows that have them.
         """
-        last = self.latest_batch() if as_of is None else as_of
-        snapshot = [batch for batch in self._snapshots.batches() if batch <= last][-1:]
-        since = max(snapshot, default=-1)
-        changes = [batch for batch in self.changes.batches() if since < batch <= last]
+        snapshot, changes = self._batches_behind(self.latest_batch() if as_of is None else as_of)
         rows = union_all(
             [self._snapshots.read_numbered(snapshot), self.changes.read_numbered(changes)]
         )
@@ -105,3 +112,9 @@ class UpsertTable:
     def groups_changed_by(self, batch: int, group: Sequence[str]) -> DataFrame:
         """After `batch`, all rows that agree with one it changed in the key columns `group`."""
         return self.read(as_of=batch, among=self.changes.read([batch]).select(*group))
+
+    def _batches_behind(self, last: int) -> tuple[list[int], list[int]]:
+        """The snapshot, if any, and the later changes that make up the table after batch `last`."""
+        snapshot = [batch for batch in self._snapshots.batches() if batch <= last][-1:]
+        since = max(snapshot, default=-1)
+        return snapshot, [batch for batch in self.changes.batches() if since < batch <= last]

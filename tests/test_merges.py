@@ -115,3 +115,11 @@ def test_the_latest_row_of_a_key_wins_across_snapshots(spark, tmp_path):
         versions.append(versions[-1] | dict.fromkeys(items, batch))
     assert [dict(table.read(as_of=batch).collect()) for batch in range(-1, 6)] == versions
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=4", "batch=5"}
+
+
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = UpsertTable(Folder(spark, tmp_path), STOCK, ["item"], snapshot_interval=1)
+    for batch, items in [(0, 50_000), (1, 1), (1, 1), (2, 1), (3, 50_000)]:
+        table.upsert(spark.range(items).selectExpr("id AS item", f"{batch} AS units"), batch)
+    snapshots = {path.name for path in (tmp_path / "stock" / "snapshots").iterdir()}
+    assert snapshots == {"batch=1", "batch=3"}
