@@ -26,7 +26,7 @@ from rxforge.plans import (
     territories,
     warehouse,
 )
-from rxforge.session import build_session
+from rxforge.session import build_session, checkpoint
 from rxforge.sources.folders import READ_OPTIONS, output_folder
 
 _MODULES = (
@@ -62,13 +62,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     command = COMMANDS[options.command]
     arguments = {each.name: getattr(options, each.name) for each in _parameters(command)}
-    result = command(spark, **arguments)
+    try:
+        target = output_folder(spark, options.save_to) if options.save_to else None
+        result = command(spark, **arguments)
+    except (FileExistsError, FileNotFoundError) as error:
+        raise SystemExit(f"rxforge: {error}") from error
+    if options.require:
+        result = checkpoint(result)
     if options.sort:
         result = result.orderBy(*map(_sort_order, options.sort))
-    if options.save_to:
-        output_folder(spark, options.save_to).export(options.command, result, options.save_as)
+    if target:
+        target.export(options.command, result, options.save_as)
     else:
         result.show(options.show, truncate=False)
+    if options.require and not result.where(~F.col(options.require).eqNullSafe(True)).isEmpty():
+        raise SystemExit(f"rxforge: {options.require} is not true in every row")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -85,6 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
         result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         result.add_argument("--save-to", metavar="FOLDER", help="store all rows instead")
         result.add_argument("--save-as", choices=list(READ_OPTIONS), default="csv")
+        result.add_argument("--require", metavar="COLUMN", help="fail unless it is always true")
     return parser
 
 

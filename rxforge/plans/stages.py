@@ -43,8 +43,10 @@ def run_once(output: Folder, stage: str, inputs: str, run: Callable[[], object])
         if filesystem.read_text(output.spark, marker) == inputs:
             log.info("Stage %s has already finished for these sources", stage)
             return
+    log.info("Stage %s starts", stage)
     run()
     filesystem.write_text(output.spark, marker, inputs)
+    log.info("Stage %s has finished", stage)
 
 
 def _reopen(output: Folder, stage: str) -> None:
@@ -83,6 +85,7 @@ def clean(
             repaired = repaired.sortWithinPartitions(datasets.FACT_DATES[name])
         output.write(cleaned.stored_as(file_format), repaired)
         before, unique, after = distinct.get["delivered"], distinct.get["rows"], kept.get["rows"]
+        log.info("Kept %d of the %d rows of %s", after, before, name)
         return name, before, before - unique, unique - after, after
 
     reports = run_concurrently(output.spark, clean_one, names)

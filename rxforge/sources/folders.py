@@ -13,6 +13,9 @@ log = logging.getLogger(__name__)
 
 OUTPUT_MARK = "_OUTPUT_FOLDER"
 
+# Has Spark leave a `_SUCCESS` file in each finished directory, whatever the cluster's default.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 # Standard CSV, in which an empty field is null and a quoted empty field is empty text.
 _WRITE_OPTIONS = {
     "parquet": {},
@@ -67,7 +70,7 @@ class Folder:
         What a stopped job left half written counts as missing.
         """
         names = [f"{dataset.name}.{file_format}" for file_format in READ_OPTIONS]
-        whole = [name for name in names if self.has(name) and not self.has(f"{name}/_temporary")]
+        whole = [name for name in names if self.has(name) and self._is_whole(name)]
         if len(whole) > 1:
             whole.sort(key=self._written_at)
         return self.path(whole[-1]) if whole else None
@@ -93,7 +96,7 @@ class Folder:
         """
         file_format = dataset.file_format
         path = self.path(f"{dataset.name}.{file_format}")
-        writer = dataset.conform(frame).write.options(**_WRITE_OPTIONS[file_format])
+        writer = dataset.conform(frame).write.options(**MARK_SUCCESS, **_WRITE_OPTIONS[file_format])
         writer.save(path, file_format, "overwrite")
         return self._load(path, dataset)
 
@@ -123,6 +126,12 @@ class Folder:
         defaults = {name: F.expr(dataset.defaults[name]) for name in absent}
         return dataset.conform(rows.withColumns(defaults))
 
+    def _is_whole(self, name: str) -> bool:
+        # Only jobs can be relied on to mark their work as finished; deliveries often do not.
+        if self.is_output:
+            return self.has(f"{name}/_SUCCESS")
+        return not self.has(f"{name}/_temporary")
+
     def _written_at(self, name: str) -> int:
         # Object stores keep no time for a directory, but do for the mark that Spark leaves in it.
         mark = f"{name}/_SUCCESS"

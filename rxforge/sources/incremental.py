@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame
 from rxforge.operators.frames import last_per_key, matching, small_frame, union_all
 from rxforge.sources import filesystem
 from rxforge.sources.datasets import Dataset
-from rxforge.sources.folders import Folder
-
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+from rxforge.sources.folders import MARK_SUCCESS, Folder
 
 
 class AppendTable:
@@ -45,7 +43,7 @@ class AppendTable:
         rows = self._dataset.conform(rows)
         if self._partition_by:
             rows = rows.hint("rebalance", self._partition_by)
-        writer = rows.write.options(**_MARK_SUCCESS)
+        writer = rows.write.options(**MARK_SUCCESS)
         writer.parquet(self._path(batch), "overwrite", self._partition_by)
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:

@@ -39,3 +39,14 @@ def test_a_report_is_saved_whole(spark, sample_dir, tmp_path):
     cli.main(["campaign_lift", sample_dir, "--show", "1", "--save-to", str(tmp_path)])
     saved = csv_records(tmp_path / "campaign_lift.csv")
     assert len(saved) == len(stated("campaign_lift", sample_dir))
+
+
+def test_a_gate_fails_the_command_only_if_a_check_fails(spark, empty_dir, awkward_dir):
+    cli.main(["orphan_row_checks", empty_dir, "--require", "passed"])
+    with pytest.raises(SystemExit, match="passed is not true"):
+        cli.main(["orphan_row_checks", awkward_dir, "--require", "passed"])
+
+
+def test_a_missing_source_is_named_without_a_traceback(spark, tmp_path):
+    with pytest.raises(SystemExit, match="holds no dataset pharma_sales"):
+        cli.main(["executive_scorecard", str(tmp_path)])

@@ -29,12 +29,21 @@ def test_the_version_written_last_is_the_one_read(spark, tmp_path, formats):
     assert folder.read(NOTES).collect() == [("new", 1)]
 
 
-def test_a_half_written_dataset_counts_as_missing(spark, tmp_path):
+def test_a_delivery_that_is_still_being_written_counts_as_missing(spark, tmp_path):
     (tmp_path / "notes.parquet" / "_temporary").mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="notes"):
         Folder(spark, tmp_path).read(NOTES)
 
 
+def test_a_failed_write_is_not_taken_for_an_empty_dataset(spark, tmp_path):
+    folder = output_folder(spark, tmp_path)
+    one_task = spark.range(0, 1, numPartitions=1)
+    failing = one_task.selectExpr("raise_error('task failed') AS text", "1 AS amount")
+    with pytest.raises(Exception, match="task failed"):
+        folder.write(NOTES, failing)
+    assert folder.locate(NOTES) is None
+
+
 def test_jobs_do_not_write_among_the_files_of_others(spark, tmp_path):
     (tmp_path / "notes.csv").write_text("text,amount\n")
     with pytest.raises(FileExistsError, match="other files"):

@@ -9,6 +9,7 @@ from rxforge.functions.columns import first_present, is_selected
 from rxforge.functions.errors import ForecastErrors
 from rxforge.operators.frames import small_frame
 from tests.awkward import BAD_DATES
+from tests.support import cents
 
 
 def apply(spark, expression, values, data_type="string"):
@@ -45,6 +46,14 @@ def test_halves_round_away_from_zero_even_where_a_float_cannot_hold_them(spark):
     assert halved == [1.01, -1.01, 0.13, None]
 
 
+def test_percentages_equal_exact_decimal_arithmetic(spark):
+    amounts = [Decimal(number) / 100 for number in (*range(-40, 41), 800, 1_600, 10**14 - 1)]
+    pairs = [(part, whole) for part in amounts for whole in amounts if whole]
+    rows = small_frame(spark, pairs, f"part {numbers.MONEY}, whole {numbers.MONEY}")
+    shares = [share for (share,) in rows.select(numbers.percent("part", "whole")).collect()]
+    assert shares == [float(cents(100 * part / whole)) for part, whole in pairs]
+
+
 def test_a_divisor_of_zero_gives_null(spark):
     quotients = F.array(numbers.ratio(F.lit(1), "value"), numbers.percent(F.lit(1), "value"))
     assert apply(spark, quotients, [0, 8], "int") == [[None, None], [0.125, 12.5]]

@@ -6,9 +6,13 @@ import re
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
+from rxforge.functions.csv_text import split_fields, unquote
+from rxforge.operators.frames import small_frame
 from rxforge.plans import ingestion
 from rxforge.sources import datasets
 from tests.support import assert_same_rows, cents, csv_records, source_rows, stated, write_source
@@ -73,6 +77,13 @@ def records(data_dir):
                 yield file["file_id"], line_no, line, values
 
 
+def test_every_short_line_is_split_as_by_the_plain_reader(spark):
+    lines = ["".join(letters) for size in range(8) for letters in product('a,"\r', repeat=size)]
+    fields = F.transform(split_fields("line"), lambda field: F.ifnull(unquote(field), F.lit("")))
+    parsed = small_frame(spark, [(line,) for line in lines], "line string").select("line", fields)
+    assert dict(parsed.collect()) == {line: split(line) for line in lines}
+
+
 def test_sales_files_are_read_and_broken_lines_quarantined(spark, data_dir, tmp_path):
     lines = ingestion.read_sales_files(spark, data_dir, str(tmp_path)).collect()
     expected = [
@@ -134,6 +145,23 @@ def test_the_registry_catalog_is_stored_as_csv(spark, awkward_dir, tmp_path):
     assert_same_rows(csv_records(tmp_path / "registry_catalog.csv"), expected)
 
 
+def test_parts_of_the_wrong_shape_do_not_take_their_page_along(spark, tmp_path):
+    results = [
+        None,
+        "text",
+        {"products": {"brand_name": "Not in a list"}},
+        {"openfda": [], "products": [None, 7, {"brand_name": "A", "route": [None, "ORAL"]}]},
+        {
+            "openfda": {"generic_name": ["b"], "pharm_class_epc": 3},
+            "products": [{"brand_name": "B"}],
+        },
+    ]
+    write_source(tmp_path, datasets.REGISTRY_PAGES, [(1, json.dumps({"results": results}))])
+    catalog = ingestion.ingest_drug_reference(spark, str(tmp_path))
+    entries = catalog.select("brand_name", "generic_name", "route", "pharm_class").collect()
+    assert_same_rows(entries, [("A", None, None, None), ("B", "b", None, None)])
+
+
 def test_landed_pages_are_taken_in_order_of_arrival_and_bad_ones_reported(spark, tmp_path):
     def page(form):
         return json.dumps({"results": [{"products": [{"brand_name": "É", "dosage_form": form}]}]})
