@@ -120,6 +120,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         f"--{parameter.name.replace('_', '-')}",
         default=parameter.default,
         help="default: %(default)s",
+        choices=list(READ_OPTIONS) if parameter.name == "file_format" else None,
         **parsing.get(kind, {}),
     )
 

@@ -238,7 +238,7 @@ def migration(model: SegmentModel, earlier_rfm: DataFrame, rfm: DataFrame) -> Da
 
 
 def drug_mix(segments: DataFrame, prescriptions: DataFrame) -> DataFrame:
-    """Prescriptions per therapeutic class and drug, with the value that each segment brings."""
+    """Prescriptions per therapeutic class and drug, with the value from each named segment."""
     drug = ("therapeutic_class", "drug_name")
     per_prescriber = prescriptions.groupBy(*drug, "hcp_id").agg(
         F.count("*").alias("lines"),

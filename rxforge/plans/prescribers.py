@@ -73,7 +73,7 @@ def segment_value_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_drug_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prescriptions per therapeutic class and drug, with the value that each segment brings."""
+    """Prescriptions per therapeutic class and drug, with the value from each named segment."""
     tables = Tables(spark, data_dir)
     return segmentation.drug_mix(tables.segments, tables.prescriptions)
 

@@ -20,8 +20,9 @@ def read_feed(sources: Folder, feed: Dataset) -> DataFrame:
     files = sources.spark.read.load(sources.path(feed.name), "binaryFile", recursiveFileLookup=True)
     arrival = ["modificationTime", "path"]
     numbers = number_rows(files.select(*arrival), arrival, number).rows
+    decoded = F.make_valid_utf8(F.col("content").cast("string"))
     contents = {
         "file_name": F.substring_index("path", "/", -1),
-        text: F.make_valid_utf8(F.col("content").cast("string")),
+        text: F.ltrim(decoded, F.lit("\N{BYTE ORDER MARK}")),
     }
     return feed.conform(files.join(numbers, "path").withColumns(contents))

@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxforge.sources import filesystem
+from rxforge.sources.datasets import Dataset
 from rxforge.sources.folders import output_folder
 
 LOAD_COLUMN = "load_id"
 
+# Each table's directory declares its columns in this file, since an empty table has no others.
+_SCHEMA_FILE = "_schema.ddl"
+
 
 class Warehouse:
     """The catalog database `name`, whose tables are kept under `location`.
@@ -49,11 +53,9 @@ class Warehouse:
 
     def create(self, table: str, like: DataFrame) -> None:
         """Create an empty table with the columns of `like`, unless the table exists."""
-        columns = ", ".join(f"`{name}` {data_type}" for name, data_type in like.dtypes)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} ({columns}, {LOAD_COLUMN} string)"
-            f" USING parquet PARTITIONED BY ({LOAD_COLUMN}) LOCATION '{table}'"
-        )
+        if not self.has(table):
+            self._declare(table, like)
+            self._register(table)
 
     def append(self, table: str, rows: DataFrame, load_id: str) -> None:
         """Add `rows` as one load, in place of an earlier attempt at the same load."""
@@ -77,15 +79,26 @@ class Warehouse:
             path=f"{self._location}/{table}",
             partitionOverwriteMode="static",
         )
+        self._declare(table, rows)
 
     def _qualified(self, table: str) -> str:
         return f"`{self.name}`.`{table}`"
 
+    def _declare(self, table: str, like: DataFrame) -> None:
+        schema = Dataset.like(like, table).schema
+        filesystem.write_text(self.spark, f"{self._location}/{table}/{_SCHEMA_FILE}", schema)
+
+    def _register(self, table: str) -> None:
+        schema = filesystem.read_text(self.spark, f"{self._location}/{table}/{_SCHEMA_FILE}")
+        self.spark.sql(
+            f"CREATE TABLE {self._qualified(table)} ({schema}, {LOAD_COLUMN} string)"
+            f" USING parquet PARTITIONED BY ({LOAD_COLUMN}) LOCATION '{table}'"
+        )
+
     def _register_stored_tables(self) -> None:
         """Pick up the tables of earlier runs, which a catalog without a metastore forgets."""
-        loads = filesystem.glob(self.spark, f"{self._location}/*/{LOAD_COLUMN}=*")
-        for table in {path.split("/")[-2] for path in loads}:
+        for path in filesystem.glob(self.spark, f"{self._location}/*/{_SCHEMA_FILE}"):
+            table = path.split("/")[-2]
             if not self.has(table):
-                stored = self.spark.read.parquet(f"{self._location}/{table}")
-                self.create(table, stored.drop(LOAD_COLUMN))
+                self._register(table)
                 self.spark.catalog.recoverPartitions(self._qualified(table))

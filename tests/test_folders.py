@@ -51,8 +51,9 @@ def test_jobs_do_not_write_among_the_files_of_others(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["notes.csv"]
 
 
-def test_delivered_csv_is_matched_by_its_header(spark, tmp_path):
-    (tmp_path / "notes.csv").write_text('Amount,remark,TEXT\r\n1.50,unused,"a,b"\r\n')
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
+def test_delivered_csv_is_matched_by_its_header(spark, tmp_path, encoding):
+    (tmp_path / "notes.csv").write_text('Amount,remark,TEXT\r\n1.50,unused,"a,b"\r\n', encoding)
     assert Folder(spark, tmp_path).read(NOTES).collect() == [("a,b", Decimal("1.50"))]
 
 

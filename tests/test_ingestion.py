@@ -171,7 +171,7 @@ def test_landed_pages_are_taken_in_order_of_arrival_and_bad_ones_reported(spark,
     landing = tmp_path / "in" / "drug_api_pages"
     landing.mkdir(parents=True)
     for arrival, (name, body) in enumerate(bodies.items(), start=1):
-        (landing / f"{name}.json").write_text(body, encoding="utf-8")
+        (landing / f"{name}.json").write_text(body, encoding="utf-8-sig")
         os.utime(landing / f"{name}.json", (arrival, arrival))
 
     catalog = ingestion.ingest_drug_reference(spark, str(landing.parent), str(tmp_path / "out"))

@@ -83,11 +83,15 @@ def test_only_new_deliveries_add_rows_and_replace_restarts(spark, delivery, targ
     assert load(replace=True) == [1, 2]
 
 
-def test_a_new_session_finds_the_tables_of_earlier_runs(spark, delivery, target):
-    warehouse.warehouse_load(spark, str(delivery), **target)
+@pytest.mark.parametrize("replace", [False, True])
+def test_a_new_session_finds_all_earlier_tables_even_empty_ones(spark, delivery, target, replace):
+    write_source(delivery, datasets.RAW_HCPS, [])
+    warehouse.warehouse_load(spark, str(delivery), replace=replace, **target)
+    before = warehouse.warehouse_audit(spark, **target).collect()
     for name in warehouse.RAW_TABLES:
         spark.sql(f"DROP TABLE {target['database']}.{name}")
-    assert ("table", "pharma_sales", 3) in warehouse.warehouse_audit(spark, **target).collect()
+    assert ("table", "pharma_sales", 3) in before
+    assert_same_rows(warehouse.warehouse_audit(spark, **target).collect(), before)
 
 
 def test_a_database_cannot_be_opened_at_another_location(spark, target, tmp_path):
