@@ -52,6 +52,8 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_CHOICES = {"file_format": {"choices": list(READ_OPTIONS)}}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print or save its result."""
@@ -120,8 +122,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         f"--{parameter.name.replace('_', '-')}",
         default=parameter.default,
         help="default: %(default)s",
-        choices=list(READ_OPTIONS) if parameter.name == "file_format" else None,
         **parsing.get(kind, {}),
+        **_CHOICES.get(parameter.name, {}),
     )
 
 

@@ -23,6 +23,7 @@ def test_every_command_is_listed_with_its_purpose(capsys):
         ("ad_hoc_measures raw --by region tier", "by", ["region", "tier"]),
         ('ad_hoc_measures raw --where {"year":[2025]}', "where", {"year": [2025]}),
         ("hcp_segmentation raw --output-dir out", "output_dir", "out"),
+        ("clean_all_sources raw --file-format parquet", "file_format", "parquet"),
     ],
 )
 def test_options_are_parsed_by_their_type(arguments, name, value):
