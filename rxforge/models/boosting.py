@@ -63,7 +63,10 @@ class BoostedTrees:
         if not row_count:
             return cls(features, None)
         laid_out = examples.repartition(training_partitions(row_count), *key)
-        vectors = laid_out.sortWithinPartitions(*key).withColumn("features", features.vector())
+        weight = [settings["weightCol"]] if "weightCol" in settings else []
+        vectors = laid_out.sortWithinPartitions(*key).select(
+            features.vector().alias("features"), label, *weight
+        )
         # Every level of every tree is a job whose tasks carry the lineage, so it is cut first.
         return cls(features, GBTRegressor(labelCol=label, **settings).fit(checkpoint(vectors)))
 
