@@ -8,7 +8,7 @@ import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxforge.plans import (
@@ -27,7 +27,7 @@ from rxforge.plans import (
     warehouse,
 )
 from rxforge.session import build_session, checkpoint
-from rxforge.sources.folders import READ_OPTIONS, output_folder
+from rxforge.sources.folders import READ_OPTIONS, Folder, output_folder
 
 _MODULES = (
     batch,
@@ -65,7 +65,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = COMMANDS[options.command]
     arguments = {each.name: getattr(options, each.name) for each in _parameters(command)}
     try:
-        target = output_folder(spark, options.save_to) if options.save_to else None
+        target = _save_folder(spark, options.save_to, arguments) if options.save_to else None
         result = command(spark, **arguments)
     except (FileExistsError, FileNotFoundError) as error:
         raise SystemExit(f"rxforge: {error}") from error
@@ -127,6 +127,14 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     )
 
 
-def _sort_order(spec: str):
+def _save_folder(spark: SparkSession, save_to: str, arguments: Mapping[str, object]) -> Folder:
+    """The folder for the result, where saving it cannot replace the rows that it is read from."""
+    in_use = [path for name, path in arguments.items() if name.endswith("_dir") and path]
+    if any(Folder(spark, path).is_same_as(Folder(spark, save_to)) for path in in_use):
+        raise FileExistsError(f"{save_to} is in use by this command; save to another folder")
+    return output_folder(spark, save_to)
+
+
+def _sort_order(spec: str) -> Column:
     name = spec.removesuffix(":desc")
     return F.asc_nulls_last(name) if name == spec else F.desc_nulls_last(name)

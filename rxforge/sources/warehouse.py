@@ -1,5 +1,7 @@
 """The warehouse that dashboards query: one database of Parquet tables in Spark's catalog."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ class Warehouse:
         self._location = filesystem.qualified(spark, output_folder(spark, location).root)
         quoted_location = self._location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{quoted_location}'")
-        known_location = spark.catalog.getDatabase(name).locationUri
+        known_location = unquote(spark.catalog.getDatabase(name).locationUri)
         if filesystem.qualified(spark, known_location) != self._location:
             raise ValueError(f"The database {name} is kept in {known_location}, not in {location}")
         self._register_stored_tables()

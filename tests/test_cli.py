@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 
 from rxforge import cli
+from rxforge.sources.folders import output_folder
 from tests.support import csv_records, stated
 
 
@@ -51,3 +52,9 @@ def test_a_gate_fails_the_command_only_if_a_check_fails(spark, empty_dir, awkwar
 def test_a_missing_source_is_named_without_a_traceback(spark, tmp_path):
     with pytest.raises(SystemExit, match="holds no dataset pharma_sales"):
         cli.main(["executive_scorecard", str(tmp_path)])
+
+
+def test_a_result_is_not_saved_over_the_rows_that_it_reads(spark, tmp_path):
+    output = output_folder(spark, tmp_path)
+    with pytest.raises(SystemExit, match="in use by this command"):
+        cli.main(["territory_forecasts", output.root, "--save-to", f"{output.root}/"])

@@ -91,10 +91,10 @@ def test_a_value_that_most_rows_share_does_not_gather_them_in_one_slice(spark):
 
 
 def test_checkpoints_are_files_in_the_shared_folder(spark):
-    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
-    before = set(shared.glob("*/rdd-*"))
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("rdd-*"))
     rows = checkpoint(spark.range(10))
-    assert set(shared.glob("*/rdd-*")) - before
+    assert set(shared.rglob("rdd-*")) - before
     assert rows.count() == 10
 
 

@@ -113,7 +113,7 @@ def test_a_resumed_stream_neither_loses_nor_doubles_rows(
     static = {"data_dir": awkward_dir} if job is QuotaAttainment else {}
 
     def run():
-        return command(spark, landing, tmp_path / "store", files_per_batch=1, **static)
+        return command(spark, landing, tmp_path / "live store", files_per_batch=1, **static)
 
     def stop_before_commit(self, changes, batch, write_batch=job.write_batch):
         write_batch(self, changes, batch)
@@ -133,7 +133,7 @@ def test_an_earlier_line_that_comes_late_takes_its_prescription_back(spark, land
     def after(*lines):
         rows = [(no, rx, hcp, "Alvora", None, day, 2, 10) for no, rx, hcp, day in lines]
         land(landing, datasets.RAW_PRESCRIPTIONS, rows)
-        prescribers = streams.stream_hcp_rfm(spark, landing, tmp_path / "store")
+        prescribers = streams.stream_hcp_rfm(spark, landing, tmp_path / "live store")
         return sorted(prescribers.select("hcp_id", "frequency", "last_rx_date").collect())
 
     assert after(
@@ -154,7 +154,7 @@ def test_a_running_intake_sorts_csv_rows_into_table_and_quarantine(spark, landin
         ["1,2024-03-05,Alvora,T1,-2,5.00,-10.00", "2,soon,,T1,1,5.00,5.00"],
         ["3,2024-03-05,Alvora,T1,-2,5.00,-10.00", "4,soon,Alvora,T1,1,5.00,5.00"],
     ]
-    intake = SalesIntake(spark, tmp_path / "store")
+    intake = SalesIntake(spark, tmp_path / "live store")
     query = intake.start(landing, "csv", interval="100 milliseconds")
     for number, lines in enumerate(deliveries):
         (tmp_path / "upload").write_text("\n".join([header, *lines]))

@@ -16,7 +16,8 @@ SALES = [(1, "2024-03-05", "Alvora", "T1")] * 2 + [(2, "soon", "", "T9")]
 @pytest.fixture
 def target(tmp_path):
     """The arguments that name a new warehouse."""
-    return {"warehouse_dir": str(tmp_path / "warehouse"), "database": f"test_{uuid.uuid4().hex}"}
+    location = tmp_path / "team's 100% warehouse"
+    return {"warehouse_dir": str(location), "database": f"test_{uuid.uuid4().hex}"}
 
 
 @pytest.fixture
