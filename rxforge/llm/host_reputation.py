@@ -67,6 +67,8 @@ def judge_urls(
     and path, and share one reputation. Outcomes that are null do not count, and repeated ones
     count each time. Without any outcome, whatever no rule blocks is allowed.
     """
+    if not (0 < max_bad_rate < 1 and 0.5 < confidence < 1):
+        raise ValueError("Need 0 < max_bad_rate < 1 and 0.5 < confidence < 1")
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     visits = salted(pages.select(F.struct("*").alias("page"), _site(host)), "page.url")
     labelled = outcomes.where(F.isnotnull("is_bad")).select(_site(host), "is_bad")
@@ -75,11 +77,11 @@ def judge_urls(
         .groupBy("site")
         .agg(F.count("is_bad").alias("pages"), F.count_if("is_bad").alias("bad"), salts_in_use())
     )
-    reputations = _shrink(_with_ancestors(sites, compound_suffixes)).select(
+    reputations = _shrink(_with_ancestors(sites, compound_suffixes), max_bad_rate).select(
         "site",
         "salts",
         (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("bad_rate"),
-        beta_quantile(F.col("alpha"), F.col("beta"), 1 - confidence).alias("bad_rate_low"),
+        beta_lower_bound(F.col("alpha"), F.col("beta"), confidence).alias("bad_rate_low"),
     )
 
     judged = (
@@ -126,21 +128,16 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
 
 
-def beta_quantile(alpha: Column, beta: Column, probability: float) -> Column:
-    """A quantile of a beta distribution, whose log-odds are taken to be normal.
+def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
+    """The value that a beta variable exceeds with a `confidence` above one half.
 
-    Their mean and variance are differences and sums of the digamma and trigamma functions.
+    Its odds are a ratio of two gamma variables, whose cube roots are nearly normal (Paulson, 1942).
     """
-
-    def digamma(x: Column) -> Column:
-        return F.log(x + 0.5) - 1 / x
-
-    def trigamma(x: Column) -> Column:
-        return 1 / (x + 0.5) + 1 / (x * x)
-
-    deviation = F.sqrt(trigamma(alpha) + trigamma(beta))
-    log_odds = digamma(alpha) - digamma(beta) + NormalDist().inv_cdf(probability) * deviation
-    return 1 / (1 + F.exp(-log_odds))
+    z, a, b = NormalDist().inv_cdf(confidence), 1 / (9 * alpha), 1 / (9 * beta)
+    above = (1 - a) ** 2 - z * z * a
+    below = (1 - a) * (1 - b) + z * F.sqrt(above * b + (1 - b) ** 2 * a)
+    odds_against = beta / alpha * F.greatest(below / above, F.lit(0)) ** 3
+    return F.when(1 - a > z * F.sqrt(a), 1 / (1 + odds_against)).otherwise(0.0)
 
 
 def _site(host: Column) -> Column:
@@ -166,8 +163,11 @@ def _with_ancestors(sites: DataFrame, compound_suffixes: Sequence[str]) -> DataF
     )
 
 
-def _shrink(sites: DataFrame) -> DataFrame:
-    """Add each site's posterior, `alpha` and `beta`, by way of its suffix and its domain."""
+def _shrink(sites: DataFrame, neutral_rate: float) -> DataFrame:
+    """Add each site's posterior, `alpha` and `beta`, by way of its suffix and its domain.
+
+    Before any outcome is known, all are believed to have the `neutral_rate`.
+    """
     counts = [F.sum("pages").alias("pages"), F.sum("bad").alias("bad")]
     sites = Stored(salted(sites, "site")).rows
     domains = salted(sites.groupBy("suffix", "domain").agg(*counts, salts_in_use()), "domain")
@@ -175,7 +175,8 @@ def _shrink(sites: DataFrame) -> DataFrame:
     suffixes = domains.groupBy("suffix").agg(*counts, salts_in_use())
 
     pages, bad = (count or 0 for count in suffixes.agg(*counts).first())
-    everything = {"parent_pages": pages, "parent_bad": bad, "prior": (bad + 0.5) / (pages + 1)}
+    overall_rate = (bad + neutral_rate) / (pages + 1)
+    everything = {"parent_pages": pages, "parent_bad": bad, "prior": overall_rate}
     level = _posteriors(suffixes.withColumns({k: F.lit(v) for k, v in everything.items()}))
     for parent, children in (("suffix", domains), ("domain", sites)):
         priors = level.select(
