@@ -48,9 +48,9 @@ class Matching:
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """Add `contaminated`, and `overlaps` with the items of a `benchmark` of `item_id` and `text`.
+    """Add `contaminated`, and as `leaks` the overlaps with a `benchmark` of `item_id` and `text`.
 
-    An overlap has the `item_id`, the `first_word` and `last_word` of the document that agree with
+    A leak has the `item_id`, the `first_word` and `last_word` of the document that agree with
     the item, from 0, and the most `matches` in one window. Every row is returned, repeated ones
     too. Null and empty texts overlap with nothing, on either side. Items that share an id, null
     included, are reported as one.
@@ -58,9 +58,9 @@ def find_overlaps(
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("doc"))
     found = keyed.join(_overlaps(docs, benchmark, matching), "key", "left")
     return found.select(
-        *(F.col("doc")[name].alias(name) for name in docs.drop("contaminated", "overlaps").columns),
-        F.isnotnull("overlaps").alias("contaminated"),
-        F.coalesce("overlaps", F.array()).alias("overlaps"),
+        *(F.col("doc")[name].alias(name) for name in docs.drop("contaminated", "leaks").columns),
+        F.isnotnull("leaks").alias("contaminated"),
+        F.coalesce("leaks", F.array()).alias("leaks"),
     )
 
 
@@ -99,7 +99,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
         )
     )
     overlap = F.struct("item_id", "first_word", "last_word", "matches")
-    listed = overlaps.groupBy("key").agg(F.sort_array(F.collect_list(overlap)).alias("overlaps"))
+    listed = overlaps.groupBy("key").agg(F.sort_array(F.collect_list(overlap)).alias("leaks"))
     return Stored(listed).for_join()
 
 
