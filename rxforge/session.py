@@ -1,9 +1,11 @@
 """The Spark session, its shared folder, and helpers that steer how jobs are run on it."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +27,10 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For each setting that `setting` has changed, the blocks that need it and its earlier value.
+_changed_settings: dict[tuple[SparkSession, str], tuple[int, str]] = {}
+_settings_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,6 +42,24 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting a value while the block, or one like it in another thread, runs."""
+    with _settings_lock:
+        users, before = _changed_settings.get((spark, name), (0, spark.conf.get(name)))
+        _changed_settings[spark, name] = users + 1, before
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            users, _ = _changed_settings.pop((spark, name))
+            if users > 1:
+                _changed_settings[spark, name] = users - 1, before
+            else:
+                spark.conf.set(name, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
