@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -10,8 +11,9 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxforge.functions.numbers import variance
 from rxforge.models.layout import training_partitions
-from rxforge.session import checkpoint
+from rxforge.session import checkpoint, new_run_folder
 from rxforge.sources import filesystem
 
 # Stands in for null. It lies below every real value, so one split can set the nulls apart.
@@ -20,6 +22,9 @@ MISSING = -1e15
 # The grid for long-tailed features has this many steps from any value to its double.
 _STEPS_PER_DOUBLING = 4
 
+# A column has a long tail if it is more than twice as skewed as an exponential distribution.
+_LONG_TAIL_SKEWNESS = 4
+
 
 class Features(NamedTuple):
     """The columns that a model learns from, and those among them that have a long tail.
@@ -32,6 +37,12 @@ class Features(NamedTuple):
     names: Sequence[str]
     long_tailed: Sequence[str] = ()
 
+    def with_long_tails_of(self, training: DataFrame) -> "Features":
+        """The same columns, with those marked that have a long tail among the `training` rows."""
+        skews = training.agg(*(F.when(variance(n) > 0, F.skewness(n)) for n in self.names)).first()
+        is_long = [(skew or 0) > _LONG_TAIL_SKEWNESS for skew in skews]
+        return Features(self.names, list(compress(self.names, is_long)))
+
     def vector(self) -> Column:
         steps = [F.floor(F.log2(name) * _STEPS_PER_DOUBLING) for name in self.long_tailed]
         values = [value.cast("double") for value in (*map(F.col, self.names), *steps)]
@@ -62,7 +73,7 @@ class BoostedTrees:
         """
         if not row_count:
             return cls(features, None)
-        laid_out = examples.repartition(training_partitions(row_count), *key)
+        laid_out = examples.repartition(training_partitions(examples.sparkSession, row_count), *key)
         weight = [settings["weightCol"]] if "weightCol" in settings else []
         vectors = laid_out.sortWithinPartitions(*key).select(
             features.vector().alias("features"), label, *weight
@@ -80,10 +91,10 @@ class BoostedTrees:
     def importances(self) -> dict[str, float]:
         """Each feature's share of the error reduction that all splits gained."""
         names, long_tailed = self.features
-        shares = dict.fromkeys(names, 0.0)
-        if self.trees is not None:
-            for name, share in zip([*names, *long_tailed], self.trees.featureImportances.toArray()):
-                shares[name] += float(share)
+        shares, inputs = dict.fromkeys(names, 0.0), [*names, *long_tailed]
+        reductions = {} if self.trees is None else _error_reductions(self.trees)
+        for index, reduction in reductions.items():
+            shares[inputs[index]] += reduction / sum(reductions.values())
         return shares
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -97,3 +108,20 @@ class BoostedTrees:
         summary = json.loads(filesystem.read_text(spark, f"{path}/model.json"))
         trees = GBTRegressionModel.load(f"{path}/trees") if summary["has_trees"] else None
         return cls(Features(**summary["features"]), trees)
+
+
+def _error_reductions(trees: GBTRegressionModel) -> dict[int, float]:
+    """The squared error that the splits on each input have removed, from the saved nodes.
+
+    MLlib's own importances add up raw gains, which overrates all trees but the first. That one
+    fits the labels and counts in full. A later one fits twice the residual and is added at step
+    size s, so it removes only s(1 - s) of what it gains.
+    """
+    spark = SparkSession.active()
+    saved, step = new_run_folder(spark), trees.getStepSize()
+    trees.save(saved)
+    nodes = spark.read.parquet(f"{saved}/data").select("treeID", "nodeData.*")
+    effect = F.when(F.col("treeID") == 0, 1).otherwise(step * (1 - step))
+    reduction = F.col("gain") * F.col("impurityStats")[0] * effect
+    splits = nodes.where(F.col("leftChild") >= 0).groupBy("split.featureIndex")
+    return dict(sorted(splits.agg(F.sum(reduction)).collect()))

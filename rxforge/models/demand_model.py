@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxforge.functions.errors import ForecastErrors
-from rxforge.functions.numbers import money, money_total, total
+from rxforge.functions.numbers import money, money_total, or_zero, total
 from rxforge.models.boosting import BoostedTrees, Features
 from rxforge.operators.demand import PANEL_KEY, SERIES
-from rxforge.operators.frames import last_per_key, small_frame
+from rxforge.operators.frames import last_per_key, small_frame, union_all
 from rxforge.operators.ordering import number_rows, with_rank
 from rxforge.session import checkpoint
 from rxforge.sources.datasets import FEATURE_IMPORTANCE
@@ -37,8 +37,7 @@ FEATURES = Features(
         "territory_encoded",
         "avg_unit_price",
         "n_transactions",
-    ),
-    long_tailed=("lag_1", "rolling_mean_3", "rolling_std_3"),
+    )
 )
 
 # The number of trees, and the other hyperparameters under MLlib's names.
@@ -80,8 +79,9 @@ def split_by_position(features: DataFrame, holdout_share: Fraction = HOLDOUT_SHA
 
 def train(split: Split, trees: int = TREES) -> BoostedTrees:
     settings = {**TREE_SETTINGS, "maxIter": trees}
+    features = FEATURES.with_long_tails_of(split.training)
     return BoostedTrees.fit(
-        split.training, FEATURES, "units_sold", PANEL_KEY, split.training_rows, **settings
+        split.training, features, "units_sold", PANEL_KEY, split.training_rows, **settings
     )
 
 
@@ -141,3 +141,20 @@ def territory_forecasts(model: BoostedTrees, features: DataFrame) -> DataFrame:
         total("units_sold").alias("latest_actual_units"),
     )
     return with_rank(checkpoint(territories), "total_forecasted_revenue", "rank", dense=True)
+
+
+def against_history(panel: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Each drug's monthly units, and the same line with the held-out rows as predicted."""
+    variance = F.sum("predicted") - F.sum("actual")
+    return (
+        union_all([panel, forecasts])
+        .groupBy("drug_name", "year_month")
+        .agg(
+            total("units_sold").alias("history_units"),
+            F.count("observation").alias("holdout_rows"),
+            F.sum("actual").alias("actual_units"),
+            F.sum("predicted").alias("predicted_units"),
+            variance.alias("variance_to_actuals"),
+            (total("units_sold") + or_zero(variance)).alias("forecast_line_units"),
+        )
+    )

@@ -1,10 +1,9 @@
 """K-means in which all starts, for all numbers of clusters, share each pass over the data.
 
 MLlib fits one start at a time, so the best of ten starts for eight values of k would read the
-table thousands of times, and it cannot begin from a given assignment. Here every start is first
-seeded with k-means++ (Arthur and Vassilvitskii, 2007) and settled on a small weighted summary of
-the table, a lightweight coreset (Bachem, Lucic and Krause, 2018). A few Lloyd passes over all
-points then finish the starts together and decide which is best.
+table thousands of times, and it cannot begin from a given assignment. Here every start is seeded
+with greedy k-means++ (Arthur and Vassilvitskii, 2007) and runs Lloyd's algorithm until it has
+converged, both over all points. Only centres and their sums ever leave the executors.
 """
 
 import sys
@@ -14,19 +13,15 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import cloudpickle
 
-from rxforge.models.points import Block, Points, nearest, squared_distances
+from rxforge.models.points import Block, Points, further_draws, nearest, squared_distances
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CORESET_SIZE = 2_000
 MAX_PASSES = 300
 
 # A start has converged once a pass lowers its inertia by less than this share.
 TOLERANCE = 1e-4
 
-# On the table, a start is given up if this many passes at its pace would not reach the best one.
-CATCH_UP_PASSES = 10
-
 # Sums differ in their last bits with the order of rows, which must not decide a tie.
 _CENTRE_DIGITS = 12
 _NOISE = 1e-10
@@ -60,15 +55,8 @@ def fit(
 
     `points` must be distinct, standardised and tagged with a uniform draw.
     """
-    coreset = _coreset(points)
-    seeded = {
-        _Start(count, start): _seed(coreset, count, np.random.default_rng([seed, count, start]))
-        for count in cluster_counts
-        for start in range(starts)
-    }
-    settled = _converge(seeded, lambda measure: measure(coreset), patience=MAX_PASSES)
-    centres = {start: clustering.centres for start, clustering in settled.items()}
-    finished = _converge(centres, points.total, patience=CATCH_UP_PASSES)
+    every_start = [_Start(count, number) for count in cluster_counts for number in range(starts)]
+    finished = _converge(points, _seed(points, every_start, seed))
     return {count: _in_order(best) for count, best in _leaders(finished).items()}
 
 
@@ -101,72 +89,101 @@ def _assigner(clusters: np.ndarray, centres: np.ndarray) -> Callable[[Block], np
     return lambda block: clusters[nearest(block.coordinates, centres)]
 
 
-def _coreset(points: Points) -> Block:
-    """Draw points by weight and by distance from the mean, so that no far outlier is missed."""
-    rate = CORESET_SIZE / 2 / points.row_count
-    floor = CORESET_SIZE / 2 / points.point_count
+def _seed(points: Points, starts: Sequence[_Start], seed: int) -> dict[_Start, np.ndarray]:
+    """Greedy k-means++: of a few far points drawn for each centre, take the most useful one."""
+    randoms = {start: np.random.default_rng([seed, *start]) for start in starts}
+    chosen: dict[_Start, list[np.ndarray]] = {start: [] for start in starts}
+    growing = chosen
+    while growing:
+        candidates = _draw_candidates(points, growing, randoms)
+        for start, inertias in _inertias_with(points, growing, candidates).items():
+            is_best = inertias <= inertias.min() * (1 + _NOISE)
+            chosen[start].append(candidates[start][is_best.argmax()])
+        growing = {s: chosen[s] for s in candidates if len(chosen[s]) < s.cluster_count}
+    return {start: np.array(centres) for start, centres in chosen.items()}
 
-    def chance(block: Block) -> np.ndarray:
-        importance = block.weights * (1 + (block.coordinates**2).mean(axis=1))
-        return np.maximum(rate * importance, floor)
 
-    drawn = points.sample(chance)
-    order = drawn.tags.argsort()
-    return Block(*(part[order] for part in drawn))
+def _gaps(block: Block, centres: Sequence[np.ndarray]) -> np.ndarray:
+    return squared_distances(block.coordinates, np.array(centres)).min(axis=1)
 
 
-def _seed(block: Block, count: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: of a few far points drawn for each centre, take the most useful one."""
-    points, weights = block.coordinates, block.weights
-    chosen = [random.choice(len(points), p=weights / weights.sum())]
-    gaps = squared_distances(points, points[chosen])[:, 0]
-    while len(chosen) < count and gaps.any():
-        pull = weights * gaps
-        candidates = random.choice(len(points), 2 + int(np.log(count)), p=pull / pull.sum())
-        outcomes = np.minimum(squared_distances(points, points[candidates]), gaps[:, None])
-        winner = (weights @ outcomes).argmin()
-        chosen.append(candidates[winner])
-        gaps = outcomes[:, winner]
-    return points[chosen]
-
-
-def _converge(
-    moving: Mapping[_Start, np.ndarray], total: Callable, patience: int
-) -> dict[_Start, Clustering]:
-    """Run Lloyd passes on all starts at once; `total` sums a measure over the points."""
+def _draw_candidates(
+    points: Points, chosen: Mapping[_Start, list], randoms: Mapping[_Start, np.random.Generator]
+) -> dict[_Start, np.ndarray]:
+    """Points drawn by weight and squared distance, for the starts that have points left.
+
+    Each point runs an exponential time at that rate, so that it wins with the right chance.
+    """
+    streams = {
+        start: randoms[start].bit_generator.random_raw(2 + int(np.log(start.cluster_count)))
+        for start in chosen
+    }
+
+    def times(block: Block) -> np.ndarray:
+        races = []
+        for start, centres in chosen.items():
+            rates = block.weights * (_gaps(block, centres) if centres else 1)
+            with np.errstate(divide="ignore"):
+                races.append(-np.log(further_draws(block.tags, streams[start])) / rates)
+        return np.vstack(races)
+
+    winners = _by_start(points.winners(times), streams)
+    # A first centre is taken as it is drawn, or all starts would begin near the middle.
+    return {
+        start: own[: None if chosen[start] else 1, 1:]
+        for start, own in winners.items()
+        if np.isfinite(own[0, 0])
+    }
+
+
+def _inertias_with(
+    points: Points, chosen: Mapping[_Start, list], candidates: Mapping[_Start, np.ndarray]
+) -> dict[_Start, np.ndarray]:
+    """The inertia that each candidate would leave, if it joined the centres of its start."""
+    options = [[*chosen[start], point] for start, own in candidates.items() for point in own]
+    if len(options) == len(candidates):
+        return dict.fromkeys(candidates, np.zeros(1))
+
+    def measure(block: Block) -> np.ndarray:
+        return np.array([block.weights @ _gaps(block, centres) for centres in options])
+
+    return _by_start(points.total(measure), candidates)
+
+
+def _by_start(rows: np.ndarray, like: Mapping[_Start, np.ndarray]) -> dict[_Start, np.ndarray]:
+    """Share out stacked `rows`, giving each start as many as it has in `like`."""
+    return dict(zip(like, np.split(rows, np.cumsum([len(own) for own in like.values()]))))
+
+
+def _converge(points: Points, moving: Mapping[_Start, np.ndarray]) -> dict[_Start, Clustering]:
+    """Run Lloyd passes on all starts at once, until every one of them has converged."""
     results = {}
     for _ in range(MAX_PASSES):
-        before = {start: result.inertia for start, result in results.items()}
-        sums = dict(zip(moving, _lloyd_pass(list(moving.values()), total)))
-        for start, centres in moving.items():
-            results[start] = Clustering(centres, sums[start][:, 0], float(sums[start][:, 1].sum()))
-        leaders, moving = _leaders(results), {}
-        for start in sums:
-            centres, sizes, inertia = results[start]
-            gain = before.get(start, np.inf) - inertia
-            behind = inertia - leaders[start.cluster_count].inertia
-            if gain > inertia * TOLERANCE and gain * patience > behind:
+        measured, moving = moving, {}
+        for start, sums in _lloyd_pass(points, measured).items():
+            centres, sizes, inertia = measured[start], sums[:, 0], float(sums[:, 1].sum())
+            if start not in results or results[start].inertia - inertia > inertia * TOLERANCE:
                 moving[start] = centres.copy()
-                moving[start][sizes > 0] = _means(sums[start][sizes > 0])
+                moving[start][sizes > 0] = _means(sums[sizes > 0])
+            results[start] = Clustering(centres, sizes, inertia)
         if not moving:
             break
     return results
 
 
-def _lloyd_pass(starts: Sequence[np.ndarray], total: Callable) -> list[np.ndarray]:
+def _lloyd_pass(points: Points, starts: Mapping[_Start, np.ndarray]) -> dict[_Start, np.ndarray]:
     """For the centres of each start, `_cluster_sums` with the points' squared distances."""
 
     def measure(block: Block) -> np.ndarray:
         norms, sums = (block.coordinates**2).sum(axis=1), []
-        for centres in starts:
+        for centres in starts.values():
             # A point's own norm is the same for all centres, and can be added afterwards.
             gaps = -2 * centres @ block.coordinates.T + (centres**2).sum(axis=1, keepdims=True)
             distances = np.maximum(gaps.min(axis=0) + norms, 0)
             sums.append(_cluster_sums(block, gaps.argmin(axis=0), len(centres), distances))
         return np.concatenate(sums)
 
-    bounds = np.cumsum([len(centres) for centres in starts])
-    return np.split(total(measure).reshape(bounds[-1], -1), bounds[:-1])
+    return _by_start(points.total(measure).reshape(sum(map(len, starts.values())), -1), starts)
 
 
 def _cluster_sums(block: Block, labels: np.ndarray, count: int, extra: np.ndarray) -> np.ndarray:

@@ -2,17 +2,19 @@
 
 import math
 
+from pyspark.sql import SparkSession
+
+ROWS_PER_TASK_SETTING = "spark.rxforge.training.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 20_000
+
 _MIN_PARTITIONS = 2
-_ROWS_WORTH_A_TASK = 2_500
-_MAX_ROWS_PER_PARTITION = 2_000_000
 
 
-def training_partitions(row_count: int) -> int:
+def training_partitions(spark: SparkSession, row_count: int) -> int:
     """The number of partitions for data that a trainer passes over many times.
 
-    Every pass pays for each task that it starts and waits for the rows of the fullest one, a sum
-    that is least at a square root. The number depends on the data alone, so that a seeded
-    trainer gives the same model on a cluster of any size.
+    It grows in proportion to the rows, by the session's `ROWS_PER_TASK_SETTING`. The cluster plays
+    no part, so that a seeded trainer gives the same model on any number of executors.
     """
-    balanced = math.sqrt(row_count / _ROWS_WORTH_A_TASK)
-    return math.ceil(max(_MIN_PARTITIONS, balanced, row_count / _MAX_ROWS_PER_PARTITION))
+    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    return max(math.ceil(row_count / rows_per_task), _MIN_PARTITIONS)

@@ -73,7 +73,7 @@ def outlook(panel: DataFrame, territories: DataFrame, months: int = 3) -> DataFr
     to stay so, and the forecasts add up to a realistic total.
     """
     origins, counts = checkpoint_and_measure(
-        _forecast_origins(panel, months), training=F.count("actual")
+        forecast_origins(panel, months), training=F.count("actual")
     )
     # Weighting by level makes the errors in units, not in factors, cancel out.
     training = origins.where(F.col("actual").isNotNull()).withColumn(
@@ -135,7 +135,7 @@ def _with_history(panel: DataFrame) -> DataFrame:
     )
 
 
-def _forecast_origins(panel: DataFrame, months: int) -> DataFrame:
+def forecast_origins(panel: DataFrame, months: int) -> DataFrame:
     """A row per series, month from which a forecast could be made, and horizon.
 
     `actual` holds the units that followed, or null where they lie beyond the panel, and
@@ -153,14 +153,10 @@ def _forecast_origins(panel: DataFrame, months: int) -> DataFrame:
     )
     silent_until = F.coalesce(F.add_months("later_1.year_month", -1), last_month)
     silence = month_number(silent_until) - month_number("year_month")
-    # The end of a long silence is kept, as that is where a dormant series is forecast from.
-    idle_months = F.array_union(
-        F.sequence(F.lit(0), F.least(silence, F.lit(MAX_IDLE_MONTHS))), F.array(silence)
-    )
     target = F.col("forecast_month")
     units = [F.when(F.col(n)["year_month"] == target, F.col(n)["units_sold"]) for n in later_sales]
     return (
-        rows.withColumn("idle", F.explode(idle_months))
+        rows.withColumn("idle", F.explode(F.sequence(F.lit(0), silence)))
         .withColumn("horizon", F.explode(F.lit(list(range(1, months + 1)))))
         .withColumn("forecast_month", F.add_months("year_month", F.col("idle") + F.col("horizon")))
         .select(

@@ -16,9 +16,6 @@ from rxforge.session import checkpoint_and_measure
 # Tasks receive this module's functions by value, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The sums of up to this many partitions are collected as they are, which saves a shuffle per pass.
-MAX_COLLECTED_PARTITIONS = 64
-
 
 class Block(NamedTuple):
     """A batch of points: their coordinates, the rows each stands for, and a number of its own."""
@@ -28,7 +25,7 @@ class Block(NamedTuple):
     tags: np.ndarray
 
 
-def _as_block(batch: pa.RecordBatch | pa.Table) -> Block:
+def _as_block(batch: pa.RecordBatch) -> Block:
     *axes, weights, tags = (column.to_numpy() for column in batch.columns)
     return Block(np.column_stack(axes), weights, tags)
 
@@ -37,6 +34,7 @@ class Points:
     """A checkpointed table of points, over which numpy functions run block by block.
 
     `row_count` is the number of rows that the points stand for, which is their total weight.
+    Within a `with` block the points are also held in memory.
     """
 
     def __init__(
@@ -49,12 +47,19 @@ class Points:
     ):
         values = [*coordinates, weight, tag]
         doubles = [value.cast("double").alias(f"v{index}") for index, value in enumerate(values)]
-        self._partitions = training_partitions(row_count)
-        spread = frame.select(*doubles).repartition(self._partitions)
+        partitions = training_partitions(frame.sparkSession, row_count)
+        spread = frame.select(*doubles).repartition(partitions)
         self._table, stored = checkpoint_and_measure(spread, points=F.count("*"))
         self.point_count = stored["points"]
         self.row_count = row_count
 
+    def __enter__(self) -> "Points":
+        self._table.persist()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._table.unpersist()
+
     def total(self, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
         """The sum of `measure` over all blocks, flattened; it must return arrays of one shape."""
 
@@ -63,26 +68,24 @@ class Points:
             yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
 
         partial_sums = self._table.mapInArrow(measure_partition, "cell bigint, value double")
-        if self._partitions > MAX_COLLECTED_PARTITIONS:
-            partial_sums = partial_sums.groupBy("cell").agg(F.sum("value"))
-        return np.bincount(*(column.to_numpy() for column in partial_sums.toArrow().columns))
+        sums = partial_sums.groupBy("cell").agg(F.sum("value")).toArrow()
+        return np.bincount(*(column.to_numpy() for column in sums.columns))
 
-    def sample(self, chance: Callable[[Block], np.ndarray]) -> Block:
-        """Collect the points whose tag, a uniform draw from 0..1, is below their `chance`.
+    def winners(self, times: Callable[[Block], np.ndarray]) -> np.ndarray:
+        """For each race, a row with the lowest time and the coordinates of the point that has it.
 
-        Weights are scaled up to stand for the points left out. The chances add up to the
-        expected size of the sample, which the caller must keep small.
+        `times` returns a row per race and a column per point.
         """
 
-        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                block = _as_block(batch)
-                chances = np.minimum(chance(block), 1.0)
-                columns = [*block.coordinates.T, block.weights / chances, block.tags]
-                drawn = block.tags < chances
-                yield pa.record_batch([column[drawn] for column in columns], batch.schema)
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in map(_as_block, batches):
+                own = times(block)
+                best = np.column_stack([own.min(axis=1), block.coordinates[own.argmin(axis=1)]])
+                yield pa.record_batch({"race": np.arange(len(best)), "entry": best.tolist()})
 
-        return _as_block(self._table.mapInArrow(draw, self._table.schema).toArrow())
+        entries = self._table.mapInArrow(run, "race bigint, entry array<double>")
+        fastest = entries.groupBy("race").agg(F.min("entry")).collect()
+        return np.array([entry for _, entry in sorted(fastest)])
 
 
 def uniform_draw(*identity: Column | str) -> Column:
@@ -90,6 +93,12 @@ def uniform_draw(*identity: Column | str) -> Column:
     return F.pmod(F.xxhash64(*identity), F.lit(2**52)) / 2**52
 
 
+def further_draws(draws: np.ndarray, streams: np.ndarray) -> np.ndarray:
+    """From each point's `uniform_draw`, a row of new ones for each random number in `streams`."""
+    products = (streams[:, None] | np.uint64(1)) * (draws * 2**52).astype(np.uint64)
+    return ((products >> np.uint64(12)) + 0.5) / 2**52
+
+
 def squared_distances(coordinates: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """A matrix with a row per point and a column per centre."""
     return sum((axis[:, None] - centre) ** 2 for axis, centre in zip(coordinates.T, centres.T))

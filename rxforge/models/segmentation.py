@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from rxforge.functions.numbers import (
     exact,
+    money,
     money_total,
     or_zero,
     percent,
     ratio,
     rounded_mean,
+    total,
     variance,
 )
 from rxforge.models import kmeans
@@ -103,7 +105,8 @@ def fit_segments(rfm: DataFrame, segment_count: int = SEGMENT_COUNT) -> SegmentM
     scaling = Scaling.fit(rfm)
     if not scaling.hcp_count:
         return SegmentModel(scaling, [[0.0] * len(FEATURES)], [SEGMENT_NAMES[0]], segment_count)
-    clusterings = kmeans.fit(_distinct_points(rfm, scaling), [segment_count], STARTS, SEED)
+    with _distinct_points(rfm, scaling) as points:
+        clusterings = kmeans.fit(points, [segment_count], STARTS, SEED)
     centres = clusterings[segment_count].centres.tolist()
     names = name_clusters(_with_cluster(rfm, scaling, centres), len(centres))
     return SegmentModel(scaling, centres, names, segment_count)
@@ -153,8 +156,9 @@ def sweep_segment_counts(rfm: DataFrame, counts: Sequence[int] = range(2, 10)) -
     feasible = [count for count in counts if 1 < count < points.point_count]
     rows = []
     if feasible:
-        clusterings = kmeans.fit(points, feasible, STARTS, SEED)
-        silhouettes = mean_silhouettes(points, list(clusterings.values()))
+        with points:
+            clusterings = kmeans.fit(points, feasible, STARTS, SEED)
+            silhouettes = mean_silhouettes(points, list(clusterings.values()))
         rows = [
             (count, scaling.hcp_count, clustering.inertia, round(silhouette, 4))
             for (count, clustering), silhouette in zip(clusterings.items(), silhouettes)
@@ -172,8 +176,9 @@ def seedless_segments(
     if scaling.hcp_count:
         ranked = number_rows(rfm, ["monetary", "hcp_id"], start=0).rows
         group = F.expr(f"position * {count} div {scaling.hcp_count}")
-        points = Points(ranked, list(scaling.scores().values()), F.lit(1), group, scaling.hcp_count)
-        refined = kmeans.refine(points, count, max_rounds)
+        scores = list(scaling.scores().values())
+        with Points(ranked, scores, F.lit(1), group, scaling.hcp_count) as points:
+            refined = kmeans.refine(points, count, max_rounds)
     clustered = (
         rfm.withColumns(scaling.scores())
         .withColumn("winner", nearest_centre(SCORES, refined.centres))
@@ -216,8 +221,8 @@ def metrics(segments: DataFrame, model: SegmentModel) -> DataFrame:
     if len(sizes) > 1:
         cluster_sizes = [sizes[name] for name in model.names]
         clustering = kmeans.Clustering(np.array(model.centres), np.array(cluster_sizes))
-        points = _distinct_points(segments, model.scaling)
-        silhouette = round(mean_silhouettes(points, [clustering])[0], 4)
+        with _distinct_points(segments, model.scaling) as points:
+            silhouette = round(mean_silhouettes(points, [clustering])[0], 4)
     named_sizes = [sizes.get(name, 0) for name in SEGMENT_NAMES]
     row = (model.segment_count, silhouette, sum(sizes.values()), *named_sizes)
     return small_frame(segments.sparkSession, [row], SEGMENTATION_METRICS.schema)
@@ -262,6 +267,44 @@ def drug_mix(segments: DataFrame, prescriptions: DataFrame) -> DataFrame:
     )
 
 
+def field_effort(segments: DataFrame, activities: DataFrame, territories: DataFrame) -> DataFrame:
+    """Each segment's share of its region's prescription value, beside its share of the contacts."""
+    effort = activities.groupBy("hcp_id").agg(
+        F.count("*").alias("contacts"), F.sum("duration_minutes").alias("minutes")
+    )
+    placed = look_up(segments, territories.select("territory_id", "region"), ["territory_id"])
+    cells = (
+        look_up(placed, effort, ["hcp_id"])
+        .groupBy("region", "segment")
+        .agg(
+            F.count("*").alias("hcp_count"),
+            F.count_if(F.isnull("contacts")).alias("uncontacted_hcps"),
+            F.sum("monetary").alias("rx_value"),
+            F.sum("contacts").alias("contacts"),
+            F.sum("minutes").alias("contact_minutes"),
+        )
+    )
+    # Every cell calls up all named segments of its region, but adds only to its own.
+    listed = F.explode(F.array_union(F.lit(list(SEGMENT_NAMES)), F.array("segment")))
+    is_own = F.col("segment") == F.col("listed")
+    filled = (
+        cells.withColumn("listed", listed)
+        .groupBy("region", F.col("listed").alias("segment"))
+        .agg(*(total(F.when(is_own, F.col(name))).alias(name) for name in cells.columns[2:]))
+    )
+    region = Window.partitionBy("region")
+    return filled.withColumns(
+        {
+            "rx_value": money("rx_value"),
+            "region_hcps": F.sum("hcp_count").over(region),
+            "region_rx_value": money(F.sum("rx_value").over(region)),
+            "region_contacts": F.sum("contacts").over(region),
+            "value_share": or_zero(ratio("rx_value", F.sum("rx_value").over(region))),
+            "effort_share": or_zero(ratio("contacts", F.sum("contacts").over(region))),
+        }
+    )
+
+
 def value_matrix(segments: DataFrame) -> DataFrame:
     """The frequency-by-value chart as counts in cells that double in width along both axes.
 

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from rxforge.models import demand_model, outlook
 from rxforge.models.boosting import BoostedTrees, Features
+from rxforge.models.layout import ROWS_PER_TASK_SETTING, training_partitions
 from rxforge.operators.demand import PANEL_KEY
 from rxforge.plans import demand
 from rxforge.plans.tables import Tables
 from rxforge.sources import datasets
-from tests.support import assert_same_rows, cents, csv_records, frame, stated
+from tests.support import assert_same_rows, cents, csv_records, frame, settings, stated
 
 QUICK = {"maxIter": 3, "maxDepth": 5, "seed": 1}
 
@@ -65,6 +66,54 @@ def test_trees_can_split_within_a_long_tail(spark):
     assert model.importances() == {"size": pytest.approx(1)}
 
 
+def test_importances_recover_the_known_effects_of_independent_features(spark):
+    # The first tree can split only once, so the weak effect is left to the small later steps.
+    rows = spark.range(400).selectExpr("id", "id % 2 AS strong", "id div 2 % 2 AS weak")
+    rows = rows.withColumn("y", 3 * F.col("strong") + F.col("weak"))
+    stumps = {"maxIter": 25, "maxDepth": 1, "stepSize": 0.1}
+    model = BoostedTrees.fit(rows, Features(["strong", "weak"]), "y", ["id"], 400, **stumps)
+    assert model.importances() == pytest.approx({"strong": 0.9, "weak": 0.1}, abs=0.001)
+
+
+def test_long_tails_are_recognised_on_the_rows_given(spark):
+    rows = spark.range(1_000).selectExpr("id AS even", "1e6 / (id + 1) AS long", "7 AS flat")
+    assert Features(rows.columns).with_long_tails_of(rows).long_tailed == ["long"]
+    assert Features(rows.columns).with_long_tails_of(rows.where("even > 500")).long_tailed == []
+
+
+def test_training_tasks_grow_in_proportion_to_the_rows(spark):
+    assert [training_partitions(spark, 10**power) for power in (6, 8, 10)] == [50, 5_000, 500_000]
+    with settings(spark, {ROWS_PER_TASK_SETTING: "1000000"}):
+        assert training_partitions(spark, 10**10) == 10_000
+
+
+def test_every_month_of_a_long_silence_is_an_origin(spark):
+    sold = [("Alvora", "T1", month, 7, 1, 1) for month in (date(2024, 1, 1), date(2025, 10, 1))]
+    origins = outlook.forecast_origins(frame(spark, datasets.DEMAND_PANEL, sold), months=1)
+    actuals = [row.actual for row in origins.orderBy("forecast_month").collect()]
+    assert actuals == [0] * 20 + [7, None]
+
+
+def test_percentage_errors_are_worked_out_on_the_held_out_rows(spark):
+    pairs = [(1, 99.0)] * 8 + [(10, 12.5), (40, 20.0)]
+    rows = [
+        {"drug_name": f"D{number}", "units_sold": actual, "rolling_mean_3": prediction}
+        for number, (actual, prediction) in enumerate(pairs)
+    ]
+    split = demand_model.split_by_position(frame(spark, datasets.DEMAND_FEATURES, rows))
+    assert demand_model.metrics(RepeatsRollingMean(), split).first().asDict() == {
+        "train_rows": 8,
+        "test_rows": 2,
+        "zero_actuals": 0,
+        "mae": 11.25,
+        "mape": 0.375,
+        "mape_pct": 37.5,
+        "mape_nonzero": 0.375,
+        "r2": 0.0972,
+        "forecast_accuracy_pct": 62.5,
+    }
+
+
 @pytest.fixture(scope="module")
 def features(medium_dir):
     return sorted(stated("demand_features", medium_dir), key=panel_key)

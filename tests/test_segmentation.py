@@ -45,13 +45,22 @@ def best_inertia(points, count):
     return min(inertias)
 
 
+def silhouettes(points, labellings):
+    scores = []
+    for index, point in enumerate(points):
+        gaps = np.linalg.norm(points - point, axis=1)
+        scores.append([point_silhouette(gaps, labels, labels[index]) for labels in labellings])
+    return np.mean(scores, axis=0)
+
+
+def point_silhouette(gaps, labels, label):
+    sizes, sums = np.bincount(labels), np.bincount(labels, gaps)
+    own, other = sums[label] / max(sizes[label] - 1, 1), np.delete(sums / sizes, label).min()
+    return (other - own) / max(own, other) if sizes[label] > 1 else 0
+
+
 def silhouette(points, labels):
-    sizes, scores = np.bincount(labels), []
-    for point, label in zip(points, labels):
-        sums = np.bincount(labels, np.linalg.norm(points - point, axis=1))
-        own, other = sums[label] / max(sizes[label] - 1, 1), np.delete(sums / sizes, label).min()
-        scores.append((other - own) / max(own, other) if sizes[label] > 1 else 0)
-    return np.mean(scores)
+    return silhouettes(points, [labels])[0]
 
 
 def names_by_score(features, labels):
@@ -103,22 +112,35 @@ def test_the_sweep_matches_independent_fits(spark, sample_dir):
         assert row.inertia == pytest.approx(best_inertia(points, row.k), rel=0.1)
 
 
-def test_a_table_far_larger_than_its_summaries_is_clustered_and_scored_well(spark, monkeypatch):
-    monkeypatch.setattr("rxforge.models.points.MAX_COLLECTED_PARTITIONS", 1)
+@pytest.mark.slow
+def test_clusters_of_thousands_are_found_and_scored_like_in_memory(spark):
     random = np.random.default_rng(5)
-    values = random.lognormal(random.integers(0, 3, (20_000, 1)), 0.5, (20_000, 3))
+    values = random.lognormal(random.integers(0, 3, (20_000, 1)), 0.5, (20_000, 6))
     values[0] *= 500
     coordinates = standardized(values)
-    table = small_frame(spark, coordinates.tolist(), "x double, y double, z double")
+    table = small_frame(spark, coordinates.tolist(), ", ".join(f"{n} double" for n in FEATURES))
     axes = [table[name] for name in table.columns]
-    points = Points(table, axes, F.lit(1), uniform_draw(*axes), len(coordinates))
-
-    clustering = kmeans.fit(points, [4], starts=10, seed=1)[4]
-    gaps = distances(coordinates, clustering.centres)
-    assert clustering.inertia == pytest.approx((gaps.min(axis=1) ** 2).sum())
-    assert clustering.inertia <= 1.02 * best_inertia(coordinates, 4)
-    exact = silhouette(coordinates, gaps.argmin(axis=1))
-    assert mean_silhouettes(points, [clustering]) == [pytest.approx(exact, abs=0.01)]
+    with Points(table, axes, F.lit(1), uniform_draw(*axes), len(coordinates)) as points:
+        clusterings = kmeans.fit(points, range(2, 10), starts=10, seed=1)
+        estimates = mean_silhouettes(points, list(clusterings.values()))
+
+    labellings = []
+    for count, clustering in clusterings.items():
+        gaps = distances(coordinates, clustering.centres)
+        assert len(clustering.centres) == count and clustering.sizes.max() > 2_000
+        assert clustering.inertia == pytest.approx((gaps.min(axis=1) ** 2).sum())
+        assert clustering.inertia <= 1.02 * best_inertia(coordinates, count)
+        labellings.append(gaps.argmin(axis=1))
+    assert estimates == pytest.approx(silhouettes(coordinates, labellings), abs=0.01)
+
+
+def test_the_sweep_and_the_metrics_report_the_silhouette_of_the_segments(spark, medium_dir):
+    rows = Tables(spark, medium_dir).segments.collect()
+    exact = silhouette(standardized(feature_matrix(rows)), np.array([row.cluster for row in rows]))
+    sizes, score = Counter(row.segment for row in rows), pytest.approx(exact, abs=0.002)
+    metrics = prescribers.segmentation_metrics(spark, medium_dir).collect()
+    assert metrics == [(5, score, len(rows), *(sizes[name] for name in SEGMENT_NAMES))]
+    assert prescribers.segment_count_sweep(spark, medium_dir, 5, 5).first().silhouette == score
 
 
 def test_seedless_segments_follow_lloyds_algorithm_exactly(spark, data_dir):
