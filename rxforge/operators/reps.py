@@ -153,11 +153,9 @@ def features(activities: DataFrame, prescriptions: DataFrame, hcps: DataFrame) -
         total("samples_left").alias("total_samples"),
         count_outcome(POSITIVE).alias("positive_outcomes"),
         count_outcome(FOLLOW_UP).alias("followup_outcomes"),
-    )
-    # Counted apart, because two distinct counts would drag every other column along thrice.
-    reach = activities.groupBy("rep_id").agg(
         F.count_distinct("hcp_id").alias("unique_hcps_covered"),
-        F.count_distinct("activity_date").alias("active_days"),
+        # The calendar bounds this set, and a second distinct count would triple the shuffle.
+        F.size(F.collect_set("activity_date")).cast("bigint").alias("active_days"),
     )
     base = hcp_base(hcps, prescriptions).select(
         "territory_id",
@@ -167,7 +165,7 @@ def features(activities: DataFrame, prescriptions: DataFrame, hcps: DataFrame) -
     positive_rate = or_zero(rounded_ratio("positive_outcomes", "total_activities", digits=4))
     influenced_revenue = F.col("territory_rx_revenue") * exact(positive_rate, digits=4)
     return (
-        look_up(effort.join(reach, "rep_id"), base, ["territory_id"])
+        look_up(effort, base, ["territory_id"])
         .fillna(0, ["territory_rx_revenue", "territory_total_hcps"])
         .withColumns(
             {
@@ -196,12 +194,13 @@ def visit_lift(activities: DataFrame, prescriptions: DataFrame, days: int = 30)
         "hcp_id", F.unix_date("prescription_date").alias("day"), F.lit(1).alias("rx"), "total_value"
     )
     timeline = (
-        union_all([prescribed, visits.select("hcp_id", "day")])
+        union_all([prescribed, visits.drop("rep_id")])
         .groupBy("hcp_id", "day")
         .agg(
             F.sum("rx").alias("rx"),
             F.sum("total_value").alias("value"),
-            F.bool_or(F.col("rx").isNull()).alias("visited"),
+            # Using the counts here too lets Spark compute `visits` once for both of its uses.
+            (F.sum("visits") > 0).alias("visited"),
         )
     )
     by_day = Window.partitionBy("hcp_id").orderBy("day")
