@@ -8,6 +8,9 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
+# As the default of a column: a number that grows with the place of the row in its delivery.
+ARRIVAL = "arrival_number"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -36,13 +39,21 @@ class Dataset:
             *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         )
 
+    def with_columns(self, columns: dict[str, str]) -> "Dataset":
+        return replace(self, columns=self.columns | columns)
+
+    def without_arrival_numbers(self) -> "Dataset":
+        """The same dataset, but files that lack arrival numbers get nulls instead."""
+        defaults = {name: "NULL" if sql == ARRIVAL else sql for name, sql in self.defaults.items()}
+        return replace(self, defaults=defaults)
+
     def stored_as(self, file_format: str) -> "Dataset":
         return replace(self, file_format=file_format)
 
 
 def _in_arrival_order(name: str, columns: dict[str, str]) -> Dataset:
     """A source whose first column orders its rows. In a file without it, their place does."""
-    return Dataset(name, columns, defaults={next(iter(columns)): "monotonically_increasing_id()"})
+    return Dataset(name, columns, defaults={next(iter(columns)): ARRIVAL})
 
 
 # Sources, as delivered. Dates are text, because many of them are not valid.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rxforge.session import new_run_folder
 from rxforge.sources import filesystem
 from rxforge.sources.datasets import Dataset
+from rxforge.sources.delivered_csv import FILE, read_by_header
 
 log = logging.getLogger(__name__)
 
@@ -84,10 +85,12 @@ class Folder:
 
     def read(self, dataset: Dataset) -> DataFrame:
         """Read with the declared schema. A value that does not fit its type is an error."""
-        path = self.require(dataset)
-        if path.endswith(".csv") and not self.is_output:
-            return self._load_by_header(path, dataset)
-        return self._load(path, dataset)
+        return self._read(dataset).drop(FILE)
+
+    def read_with_file(self, dataset: Dataset) -> DataFrame:
+        """`read`, with the path of each row's file as one more column, `FILE`."""
+        rows = self._read(dataset)
+        return rows if FILE in rows.columns else rows.withColumn(FILE, F.col("_metadata.file_path"))
 
     def write(self, dataset: Dataset, frame: DataFrame) -> DataFrame:
         """Store the declared columns of `frame` in place of any earlier version.
@@ -111,21 +114,16 @@ class Folder:
         if written.get["rows"]:
             log.warning("Found %d %s; see %s", written.get["rows"], name, self.path(f"{name}.csv"))
 
+    def _read(self, dataset: Dataset) -> DataFrame:
+        path = self.require(dataset)
+        if path.endswith(".csv") and not self.is_output:
+            return read_by_header(self.spark, path, dataset, READ_OPTIONS["csv"])
+        return self._load(path, dataset)
+
     def _load(self, path: str, dataset: Dataset) -> DataFrame:
         file_format = path.rpartition(".")[2]
         return self.spark.read.load(path, file_format, dataset.schema, **READ_OPTIONS[file_format])
 
-    def _load_by_header(self, path: str, dataset: Dataset) -> DataFrame:
-        """Read delivered CSV, whose columns may come in any order and case, among others."""
-        header = [name.lower() for name in self.spark.read.csv(path, header=True).columns]
-        absent = [name for name in dataset.columns if name not in header]
-        if required := [name for name in absent if name not in dataset.defaults]:
-            raise ValueError(f"{path} lacks the columns {', '.join(required)}")
-        layout = {name: dataset.columns.get(name, "string") for name in header}
-        rows = self._load(path, Dataset(dataset.name, layout))
-        defaults = {name: F.expr(dataset.defaults[name]) for name in absent}
-        return dataset.conform(rows.withColumns(defaults))
-
     def _is_whole(self, name: str) -> bool:
         # Only jobs can be relied on to mark their work as finished; deliveries often do not.
         if self.is_output:

@@ -1,3 +1,4 @@
+import os
 from decimal import Decimal
 
 import pytest
@@ -7,7 +8,7 @@ from rxforge.sources import datasets
 from rxforge.sources.datasets import Dataset
 from rxforge.sources.folders import Folder, output_folder
 from tests.awkward import TEXTS
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, settings
 
 NOTES = Dataset("notes", {"text": "string", "amount": "decimal(24,2)"})
 
@@ -73,6 +74,36 @@ def test_without_line_numbers_the_first_row_in_the_file_counts(spark, tmp_path):
     assert cleaned.collect() == [("T1", "First", None, None, 1, 5, Decimal("9.50"))]
 
 
+def test_files_of_a_folder_arrive_by_time_and_name_whatever_their_size_and_columns(spark, tmp_path):
+    def deliver(name, time, columns, territories):
+        rows = [{"territory_id": territory, "territory_name": name} for territory in territories]
+        lines = [columns, *([row.get(column, "") for column in columns] for row in rows)]
+        file = tmp_path / "territories.csv" / name
+        file.write_text("\n".join(map(",".join, lines)))
+        os.utime(file, (time, time))
+
+    (tmp_path / "territories.csv").mkdir()
+    columns = list(datasets.TERRITORIES.columns)
+    deliver("001 a.csv", 2_000, columns, ["T1", "T2"])
+    deliver("002.csv", 2_000, columns[::-1], [*["T3"] * 500, "T1", "T2"])
+    deliver("003.csv", 1_000, columns, ["T2"])
+    cleaned = quality.clean_territories(spark, str(tmp_path))
+    names = dict(cleaned.select("territory_id", "territory_name").collect())
+    assert names == {"T1": "001 a.csv", "T2": "003.csv", "T3": "002.csv"}
+
+
+@pytest.mark.parametrize(("last_drug", "is_shared"), [("Alvora", True), ('"two\nlines"', False)])
+def test_tasks_share_a_large_file_unless_a_value_spans_lines(spark, tmp_path, last_drug, is_shared):
+    drugs = [*["Alvora"] * 999, last_drug]
+    lines = [f"2024-01-01,{drug},T1,{number},1.00,1.00" for number, drug in enumerate(drugs)]
+    header = ",".join(list(datasets.RAW_SALES.columns)[1:])
+    (tmp_path / "pharma_sales.csv").write_text("\n".join([header, *lines]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        sales = Folder(spark, tmp_path).read(datasets.RAW_SALES)
+        assert (sales.rdd.getNumPartitions() > 1) == is_shared
+        assert [row.units_sold for row in sorted(sales.collect())] == list(range(1_000))
+
+
 def test_the_report_of_a_single_pharmacy_needs_no_outlet_column(spark, tmp_path):
     header = ",".join(["datum", *map(str.upper, datasets.DRUG_CLASSES)])
     (tmp_path / "outlet_monthly_units.csv").write_text(f"{header}\n2024-01-31,1,2,3,4,5,6,7,8.5\n")
