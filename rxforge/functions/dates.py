@@ -1,5 +1,6 @@
 """Strict date parsing and calendar arithmetic."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -10,6 +11,7 @@ from rxforge.functions.columns import ColumnOrName, as_column
 
 # A cast alone would also accept "2024", "2024-1-5", padding, a time of day and the year 0.
 _ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
+_TIME_AFTER_DAY = r"\A.{10}[ T]([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,9})?\z"
 _MONTH_FIRST_DAY = r"\A(\d{1,2})/(\d{1,2})/((?!0000)\d{4})\z"
 
 
@@ -37,6 +39,31 @@ def parse_month_first_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_MONTH_FIRST_DAY), year_first).try_cast("date")
 
 
+def parse_timestamp_date(text: ColumnOrName) -> Column:
+    """The day of a timestamp without zone, such as `2025-03-09 14:30:00`; else null."""
+    text = as_column(text)
+    return F.when(text.rlike(_TIME_AFTER_DAY), parse_iso_date(text.substr(1, 10)))
+
+
+DATE_FORMATS = {
+    "iso": parse_iso_date,
+    "timestamp": parse_timestamp_date,
+    "month_first": parse_month_first_date,
+}
+STRICT_DATES = ("iso",)
+
+
+def date_parsers(formats: Sequence[str]) -> dict[str, Callable[[ColumnOrName], Column]]:
+    if not formats or set(formats) - DATE_FORMATS.keys():
+        raise ValueError(f"Choose date formats from {', '.join(DATE_FORMATS)}, not {formats}")
+    return {name: DATE_FORMATS[name] for name in formats}
+
+
+def parse_date(text: ColumnOrName, formats: Sequence[str]) -> Column:
+    """A real day in one of the named `DATE_FORMATS`; null for anything else."""
+    return F.coalesce(*(parse(text) for parse in date_parsers(formats).values()))
+
+
 def month_start(day: ColumnOrName) -> Column:
     return F.trunc(day, "month")
 

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxforge.functions.dates import parse_iso_date
+from rxforge.functions.dates import STRICT_DATES, parse_date
 from rxforge.functions.numbers import total
 from rxforge.operators.frames import as_rows, small_frame, union_all
 
@@ -77,10 +77,10 @@ def applicable(checks: Mapping[str, bool], tables: Iterable[str]) -> dict[str, b
     return {name: checks[name] for name in checks if tables_of([name]) <= set(tables)}
 
 
-def with_typed_dates(frame: DataFrame) -> DataFrame:
+def with_typed_dates(frame: DataFrame, formats: Sequence[str] = STRICT_DATES) -> DataFrame:
     """Parse every text column that has "date" in its name; invalid days become null."""
     names = [name for name, kind in frame.dtypes if kind == "string" and "date" in name.lower()]
-    return frame.withColumns({name: parse_iso_date(name) for name in names})
+    return frame.withColumns({name: parse_date(name, formats) for name in names})
 
 
 def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,12 +1,27 @@
 """Jobs that take in outside feeds: registry pages, distributors' files and pharmacy reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rxforge.session import checkpoint, run_all
+from rxforge.functions.dates import DATE_FORMATS
+from rxforge.operators.frames import union_all
+from rxforge.operators.source_dates import date_readings, with_standard_dates
+from rxforge.session import checkpoint, run_all, run_concurrently
 from rxforge.sources import datasets, distributor_files, outlet_units, registry_pages
 from rxforge.sources.folders import Folder, output_folder
 from rxforge.sources.landed_files import read_feed
 
+DATED_SOURCES = (
+    datasets.RAW_SALES,
+    datasets.RAW_PRESCRIPTIONS,
+    datasets.RAW_ACTIVITIES,
+    datasets.RAW_CAMPAIGNS,
+    datasets.OUTLET_MONTHLY_UNITS,
+    datasets.OUTLET_WEEKLY_UNITS,
+)
+
 
 def ingest_drug_reference(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -17,7 +32,7 @@ def ingest_drug_reference(
     """
     output = output_folder(spark, output_dir)
     landed = read_feed(Folder(spark, data_dir), datasets.REGISTRY_PAGES)
-    pages = checkpoint(registry_pages.parse_pages(landed))
+    pages = registry_pages.parse_pages(landed)
     catalog, _ = run_all(
         spark,
         lambda: output.export("registry_catalog", registry_pages.catalog_entries(pages), "csv"),
@@ -74,3 +89,24 @@ def weekly_units_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pharmacies' wide weekly reports as monthly totals per outlet and drug class."""
     reports = Folder(spark, data_dir).read(datasets.OUTLET_WEEKLY_UNITS)
     return outlet_units.weekly_units_by_month(reports)
+
+
+def standardize_source_dates(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    date_formats: Sequence[str] = tuple(DATE_FORMATS),
+) -> DataFrame:
+    """Store all dated sources with their dates as yyyy-MM-dd, and report what was read as what.
+
+    A date in none of the `date_formats` becomes null. No row or other column changes.
+    """
+    sources, output = Folder(spark, data_dir), output_folder(spark, output_dir)
+
+    def standardize(dataset: datasets.Dataset) -> DataFrame:
+        rows = sources.read(dataset)
+        output.write(dataset, with_standard_dates(rows, date_formats))
+        readings = date_readings(rows, date_formats)
+        return readings.select(F.lit(dataset.name).alias("table_name"), "*")
+
+    return union_all(run_concurrently(spark, standardize, DATED_SOURCES))

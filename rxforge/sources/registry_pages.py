@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxforge.operators.frames import first_per_key
+from rxforge.session import checkpoint, setting
 from rxforge.sources.datasets import DRUG_ATTRIBUTES
 
 RESULTS_SCHEMA = """
@@ -26,7 +27,16 @@ _END_MARK = "end of the landed page"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Each `page_no` with its `results`, or else with the `problem` that makes it unreadable."""
+    """Each `page_no` with its `results`, or else with the `problem` that makes it unreadable.
+
+    An object may repeat a key, whose last value then counts. Spark allows that only by a session
+    setting, so the pages are parsed here and now.
+    """
+    with setting(pages.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return checkpoint(_parsed(pages))
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
     # The parser stops after the first JSON value and would accept anything behind it. A body is
     # wholly valid only if a mark that is put after it comes out as the very next list element.
     framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
@@ -49,14 +59,13 @@ def catalog_entries(parsed_pages: DataFrame) -> DataFrame:
     products = parsed_pages.select(
         "page_no", F.posexplode_outer("results").alias("result_no", "result")
     ).select("*", F.posexplode("result.products").alias("product_no", "product"))
-    route = F.col("product.route")
-    routes = F.try_variant_get(route, "$", "array<string>")
+    route = F.coalesce(F.try_variant_get("product.route", "$[0]", "variant"), "product.route")
     texts = {
         "brand_name": F.col("product.brand_name"),
         "generic_name": F.get("result.openfda.generic_name", 0),
         "manufacturer": F.get("result.openfda.manufacturer_name", 0),
         "product_type": F.col("product.dosage_form"),
-        "route": F.when(routes.isNull(), route.cast("string")).otherwise(F.get(routes, 0)),
+        "route": F.when(F.schema_of_variant(route) == "STRING", route.cast("string")),
         "pharm_class": F.get("result.openfda.pharm_class_epc", 0),
     }
     candidates = products.select(
