@@ -2,10 +2,12 @@
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rxforge.functions.dates import STRICT_DATES
 from rxforge.functions.numbers import total
 from rxforge.models import demand_model, segmentation
 from rxforge.operators import (
@@ -20,6 +22,8 @@ from rxforge.operators import (
     territories,
 )
 from rxforge.operators.frames import small_frame
+from rxforge.operators.source_dates import with_standard_dates
+from rxforge.plans import lineage
 from rxforge.plans.tables import DEMAND_MODEL, SEGMENT_MODEL, SOURCES, Tables
 from rxforge.session import run_all, run_concurrently
 from rxforge.sources import datasets, filesystem
@@ -54,12 +58,22 @@ def _reopen(output: Folder, stage: str) -> None:
     filesystem.write_text(output.spark, _marker(output, stage), "")
 
 
+def _rebuilding(output: Folder, stage: str) -> AbstractContextManager:
+    """Reopen a stage that works on one stored feature table, and pass on that table's stamp."""
+    _reopen(output, stage)
+    return lineage.stamping(output, stage, lineage.stamp_of(output, *lineage.INPUTS[stage]))
+
+
 def _marker(output: Folder, stage: str) -> str:
     return output.path(f"_finished/{stage}")
 
 
 def clean(
-    sources: Folder, output: Folder, names: Iterable[str] = SOURCES, file_format: str = "parquet"
+    sources: Folder,
+    output: Folder,
+    names: Iterable[str] = SOURCES,
+    file_format: str = "parquet",
+    date_formats: Sequence[str] = STRICT_DATES,
 ) -> DataFrame:
     """Clean and store the named sources, and report the rows that each one lost.
 
@@ -74,16 +88,20 @@ def clean(
         if not sources.locate(raw):
             log.warning("Skipping %s, which is missing from %s", name, sources.root)
             return None
+        rows, version = sources.read(raw), filesystem.fingerprint(output.spark, sources.locate(raw))
+        if tuple(date_formats) != STRICT_DATES:
+            rows, version = with_standard_dates(rows, date_formats), f"{version} {date_formats}"
         # Both counts are taken in the stage that writes, so they need no pass of their own.
         distinct, kept = Observation(), Observation()
-        collapsed = cleaner.collapse(sources.read(raw)).observe(
+        collapsed = cleaner.collapse(rows).observe(
             distinct, total("copies").alias("delivered"), F.count("*").alias("rows")
         )
         repaired = cleaner.repair(collapsed).observe(kept, F.count("*").alias("rows"))
         if file_format == "parquet" and name in datasets.FACT_DATES:
             # Reports on a period can then skip the rest of each file by its statistics.
             repaired = repaired.sortWithinPartitions(datasets.FACT_DATES[name])
-        output.write(cleaned.stored_as(file_format), repaired)
+        with lineage.stamping(output, name, {name: version}):
+            output.write(cleaned.stored_as(file_format), repaired)
         before, unique, after = distinct.get["delivered"], distinct.get["rows"], kept.get["rows"]
         log.info("Kept %d of the %d rows of %s", after, before, name)
         return name, before, before - unique, unique - after, after
@@ -106,55 +124,61 @@ def build_features(
             return prescribers.with_profile(rfm, tables.hcps)
         return reps.features(tables.activities, tables.prescriptions, tables.hcps)
 
-    run_concurrently(output.spark, lambda dataset: output.write(dataset, build(dataset)), features)
+    def store(dataset: Dataset) -> None:
+        with lineage.stamping(output, dataset.name, tables.versions(lineage.INPUTS[dataset.name])):
+            output.write(dataset, build(dataset))
+
+    run_concurrently(output.spark, store, features)
 
 
 def segment_hcps(output: Folder, segment_count: int = segmentation.SEGMENT_COUNT) -> None:
     """From the stored RFM features, store segments, their summary and metrics, and the model."""
-    _reopen(output, "segments")
-    rfm = output.read(datasets.RFM_FEATURES)
-    model = segmentation.fit_segments(rfm, segment_count)
-    model.save(output.spark, output.path(SEGMENT_MODEL))
-    segments = output.write(datasets.HCP_SEGMENTS, model.assign(rfm))
-    run_all(
-        output.spark,
-        lambda: output.write(datasets.SEGMENT_SUMMARY, segmentation.summary(segments)),
-        lambda: output.write(datasets.SEGMENTATION_METRICS, segmentation.metrics(segments, model)),
-    )
+    with _rebuilding(output, "segments"):
+        rfm = output.read(datasets.RFM_FEATURES)
+        model = segmentation.fit_segments(rfm, segment_count)
+        model.save(output.spark, output.path(SEGMENT_MODEL))
+        segments = output.write(datasets.HCP_SEGMENTS, model.assign(rfm))
+        run_all(
+            output.spark,
+            lambda: output.write(datasets.SEGMENT_SUMMARY, segmentation.summary(segments)),
+            lambda: output.write(
+                datasets.SEGMENTATION_METRICS, segmentation.metrics(segments, model)
+            ),
+        )
 
 
 def forecast_demand(output: Folder, trees: int = demand_model.TREES) -> None:
     """From the stored demand features, store forecasts, metrics, importances and the model."""
-    _reopen(output, "forecast")
-    spark = output.spark
-    split = demand_model.split_by_position(output.read(datasets.DEMAND_FEATURES))
-    model = demand_model.train(split, trees)
-    run_all(
-        spark,
-        lambda: model.save(spark, output.path(DEMAND_MODEL)),
-        lambda: output.write(
-            datasets.DEMAND_FORECASTS, demand_model.holdout_forecasts(model, split)
-        ),
-        lambda: output.write(
-            datasets.TERRITORY_FORECASTS, demand_model.territory_forecasts(model, split.rows)
-        ),
-        lambda: output.write(
-            datasets.FEATURE_IMPORTANCE, demand_model.feature_importance(spark, model)
-        ),
-        lambda: output.write(datasets.DEMAND_MODEL_METRICS, demand_model.metrics(model, split)),
-    )
+    with _rebuilding(output, "forecast"):
+        spark = output.spark
+        split = demand_model.split_by_position(output.read(datasets.DEMAND_FEATURES))
+        model = demand_model.train(split, trees)
+        run_all(
+            spark,
+            lambda: model.save(spark, output.path(DEMAND_MODEL)),
+            lambda: output.write(
+                datasets.DEMAND_FORECASTS, demand_model.holdout_forecasts(model, split)
+            ),
+            lambda: output.write(
+                datasets.TERRITORY_FORECASTS, demand_model.territory_forecasts(model, split.rows)
+            ),
+            lambda: output.write(
+                datasets.FEATURE_IMPORTANCE, demand_model.feature_importance(spark, model)
+            ),
+            lambda: output.write(datasets.DEMAND_MODEL_METRICS, demand_model.metrics(model, split)),
+        )
 
 
 def score_reps(output: Folder) -> None:
     """From the stored rep features, store the scorecard, a comparison and a summary."""
-    _reopen(output, "reps")
-    scored = rep_scores.with_scores(output.read(datasets.REP_FEATURES))
-    scorecard = output.write(datasets.REP_SCORECARD, rep_scores.with_tiers(scored))
-    run_all(
-        output.spark,
-        lambda: output.write(datasets.REP_TOP_VS_BOTTOM, rep_scores.top_vs_bottom(scorecard)),
-        lambda: output.write(datasets.REP_SCORE_SUMMARY, rep_scores.summary(scorecard)),
-    )
+    with _rebuilding(output, "reps"):
+        scored = rep_scores.with_scores(output.read(datasets.REP_FEATURES))
+        scorecard = output.write(datasets.REP_SCORECARD, rep_scores.with_tiers(scored))
+        run_all(
+            output.spark,
+            lambda: output.write(datasets.REP_TOP_VS_BOTTOM, rep_scores.top_vs_bottom(scorecard)),
+            lambda: output.write(datasets.REP_SCORE_SUMMARY, rep_scores.summary(scorecard)),
+        )
 
 
 def generate_kpis(tables: Tables, output: Folder) -> None:

@@ -1,6 +1,7 @@
 """All tables that reports build on, for one data folder."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple
@@ -13,10 +14,13 @@ from rxforge.models import demand_model, segmentation
 from rxforge.models.boosting import BoostedTrees
 from rxforge.models.segmentation import SegmentModel
 from rxforge.operators import cleaning, demand, prescribers, rep_scores, reps
-from rxforge.sources import datasets
+from rxforge.plans import lineage
+from rxforge.sources import datasets, filesystem
 from rxforge.sources.datasets import Dataset
 from rxforge.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 # The sales that count towards quotas, unless a report is given another period.
 QUOTA_PERIOD = Period(date(2024, 1, 1), date(2026, 1, 1))
 
@@ -42,13 +46,26 @@ SOURCES = {
     )
 }
 
+_FACTS = {"sales": "pharma_sales", "prescriptions": "prescriptions", "activities": "rep_activity"}
+
+# Results that share the stamp of the stage that stores them.
+_STAGES = {
+    SEGMENT_MODEL: "segments",
+    datasets.HCP_SEGMENTS.name: "segments",
+    DEMAND_MODEL: "forecast",
+    datasets.DEMAND_FORECASTS.name: "forecast",
+    datasets.TERRITORY_FORECASTS.name: "forecast",
+    datasets.REP_SCORECARD.name: "reps",
+}
+
 
 class Tables:
     """Cleaned tables, features and models, each worked out when it is first asked for.
 
     `data_dir` holds either the raw sources, which are then cleaned on the fly, or the output of
     earlier jobs. From an output folder everything that is stored there is read instead of
-    computed, so a report on it neither cleans nor trains again.
+    computed, so a report on it neither cleans nor trains again. Only a result that was built from
+    other data than the folder holds now is worked out afresh.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -65,6 +82,17 @@ class Tables:
             rows = rows.where(period.contains(datasets.FACT_DATES[name]))
         return rows if self.is_output else cleaner(rows)
 
+    def within(self, frame: str, period: Period) -> DataFrame:
+        """The `sales`, `prescriptions` or `activities` of a period; any other frame whole."""
+        return self.cleaned(_FACTS[frame], period) if frame in _FACTS else getattr(self, frame)
+
+    def versions(self, sources: Iterable[str]) -> dict[str, str]:
+        """What the named sources are known by in the stamps of `rxforge.plans.lineage`."""
+        if self.is_output:
+            return {name: lineage.stamp_of(self.folder, name).get(name, "") for name in sources}
+        paths = {name: self.folder.require(SOURCES[name].raw) for name in sources}
+        return {name: filesystem.fingerprint(self.spark, path) for name, path in paths.items()}
+
     def all_cleaned(self) -> dict[str, DataFrame]:
         return {name: self.cleaned(name) for name in SOURCES}
 
@@ -133,7 +161,7 @@ class Tables:
 
     @cached_property
     def segment_model(self) -> SegmentModel:
-        if self.is_output and self.folder.has(SEGMENT_MODEL):
+        if self.is_output and self.folder.has(SEGMENT_MODEL) and self._is_current(SEGMENT_MODEL):
             return SegmentModel.load(self.spark, self.folder.path(SEGMENT_MODEL))
         return segmentation.fit_segments(self.rfm)
 
@@ -153,7 +181,7 @@ class Tables:
 
     @cached_property
     def demand_model(self) -> BoostedTrees:
-        if self.is_output and self.folder.has(DEMAND_MODEL):
+        if self.is_output and self.folder.has(DEMAND_MODEL) and self._is_current(DEMAND_MODEL):
             return BoostedTrees.load(self.spark, self.folder.path(DEMAND_MODEL))
         return demand_model.train(self.demand_split)
 
@@ -172,5 +200,12 @@ class Tables:
         )
 
     def _stored_or(self, dataset: Dataset, compute: Callable[[], DataFrame]) -> DataFrame:
-        is_stored = self.is_output and self.folder.locate(dataset)
-        return self.folder.read(dataset) if is_stored else compute()
+        if self.is_output and self.folder.locate(dataset) and self._is_current(dataset.name):
+            return self.folder.read(dataset)
+        return compute()
+
+    def _is_current(self, name: str) -> bool:
+        is_current = lineage.is_current(self.folder, _STAGES.get(name, name))
+        if not is_current:
+            log.warning("The stored %s is out of date, and is worked out afresh", name)
+        return is_current

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from rxforge.functions.csv_text import split_fields, unquote
 from rxforge.operators.frames import small_frame
-from rxforge.plans import ingestion
+from rxforge.plans import batch, ingestion
+from rxforge.plans.tables import Tables
 from rxforge.sources import datasets
+from rxforge.sources.folders import Folder
 from tests.support import assert_same_rows, cents, csv_records, source_rows, stated, write_source
 
 SPELLINGS = {
@@ -180,3 +182,41 @@ def test_landed_pages_are_taken_in_order_of_arrival_and_bad_ones_reported(spark,
         csv_records(tmp_path / "out" / "unreadable_pages.csv"),
         [("2", "not valid JSON"), ("3", "no results list")],
     )
+
+
+def test_a_repeated_key_keeps_its_page_and_a_route_must_be_text(spark, tmp_path):
+    routes = {"A": "ORAL", "B": ["NASAL", "ORAL"], "C": {"x": 1}, "D": 7, "E": []}
+    products = [{"brand_name": brand, "route": route} for brand, route in routes.items()]
+    body = f'{{"meta": {{"a": 1, "a": 2}}, "results": {json.dumps([{"products": products}])}}}'
+    write_source(tmp_path, datasets.REGISTRY_PAGES, [(1, body)])
+    catalog = ingestion.ingest_drug_reference(spark, str(tmp_path)).select("brand_name", "route")
+    assert dict(catalog.collect()) == {"A": "ORAL", "B": "NASAL", "C": None, "D": None, "E": None}
+
+
+def test_dates_of_three_formats_are_standardized_and_cleaning_can_opt_in(spark, tmp_path):
+    day = date(2024, 3, 9)
+    readings = {
+        ("iso", day): ["2024-03-09"],
+        ("timestamp", day): ["2024-03-09 00:00:00", "2024-03-09T23:59:59.123456789"],
+        ("month_first", day): ["3/9/2024", "03/09/2024"],
+        ("missing", None): [None, ""],
+        ("invalid", None): ["2024-03-09 24:00:00", "2024-03-09T01:00:00Z", "13/1/2024", "3/9/24"],
+    }
+    texts = [(text, read) for (_, read), own in readings.items() for text in own]
+    for dataset in ingestion.DATED_SOURCES:
+        write_source(tmp_path / "raw", dataset, [])
+    sales = [(number, text, "Alvora", "T1", number, 1, 1) for number, (text, _) in enumerate(texts)]
+    write_source(tmp_path / "raw", datasets.RAW_SALES, sales)
+
+    raw, output = str(tmp_path / "raw"), str(tmp_path / "standard")
+    assert_same_rows(
+        ingestion.standardize_source_dates(spark, raw, output).collect(),
+        [("pharma_sales", "sale_date", *reading, len(own)) for reading, own in readings.items()],
+    )
+    stored = sorted(Folder(spark, output).read(datasets.RAW_SALES).collect())
+    assert [row.sale_date for row in stored] == [read and str(read) for _, read in texts]
+
+    for options, kept in [({}, 1), ({"date_formats": ["iso", "timestamp"]}, 3)]:
+        batch.clean_all_sources(spark, raw, str(tmp_path / "clean"), **options)
+        cleaned = Tables(spark, str(tmp_path / "clean")).sales.collect()
+        assert [row.sale_date for row in cleaned] == [day] * kept
