@@ -10,12 +10,15 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxforge.functions.dates import STRICT_DATES
+from rxforge.functions.numbers import total
 from rxforge.operators import quality
 from rxforge.operators.frames import row_counts, small_frame, union_all
 from rxforge.plans.tables import SOURCES
 from rxforge.session import run_concurrently
-from rxforge.sources import datasets, filesystem
+from rxforge.sources import datasets, deliveries
 from rxforge.sources.datasets import Dataset
+from rxforge.sources.delivered_csv import FILE
 from rxforge.sources.folders import Folder
 from rxforge.sources.jdbc import JdbcDatabase
 from rxforge.sources.warehouse import Warehouse
@@ -76,18 +79,19 @@ def warehouse_load(
     warehouse_dir: str,
     database: str = DEFAULT_DATABASE,
     replace: bool = False,
+    date_formats: Sequence[str] = STRICT_DATES,
 ) -> DataFrame:
     """Load the seven raw sources, uncleaned but with typed dates, and check their foreign keys.
 
-    Rows are appended unless `replace` is set. A source's files together are one delivery, and the
-    same delivery is never appended twice. A missing source is skipped with a warning and reported
-    with 0 rows.
+    Rows are appended unless `replace` is set. Each file is known by its content and never appended
+    twice. Dates in none of the `date_formats` become null. A missing source is skipped with a
+    warning and reported with 0 rows.
     """
     files, warehouse = Folder(spark, data_dir), Warehouse(spark, database, warehouse_dir)
 
     def load(table: str) -> DataFrame:
         dataset = RAW_TABLES[table]
-        if _load(files, dataset, warehouse, table, replace):
+        if _load(files, dataset, warehouse, table, replace, date_formats) is not None:
             return warehouse.read(table)
         nothing = quality.with_typed_dates(small_frame(spark, [], dataset.schema))
         warehouse.create(table, like=nothing)
@@ -159,7 +163,7 @@ def warehouse_sync_outputs(
         except Exception:
             log.exception("Could not publish %s", table)
             return table, "FAILED", None
-        return table, "SUCCESS" if loaded else "SKIPPED", warehouse.count(table)
+        return table, "SKIPPED" if loaded is None else "SUCCESS", warehouse.count(table)
 
     rows = run_concurrently(spark, publish, SYNCED_OUTPUTS)
     return small_frame(spark, rows, "table_name string, status string, row_count bigint")
@@ -168,13 +172,15 @@ def warehouse_sync_outputs(
 def warehouse_append_outputs(
     spark: SparkSession, data_dir: str, warehouse_dir: str, database: str = DEFAULT_DATABASE
 ) -> DataFrame:
-    """Append the forecasts, segments, rep scores and KPIs that exist in `data_dir`, each once."""
+    """Append the forecasts, segments, rep scores and KPIs that exist in `data_dir`, each once.
+
+    An output is known by its rows as a whole, so one that is generated again appends nothing.
+    """
     files, warehouse = Folder(spark, data_dir), Warehouse(spark, database, warehouse_dir)
 
     def append(dataset: Dataset) -> tuple:
-        load_id = _load(files, dataset, warehouse, dataset.name, replace=False)
-        added = warehouse.read(dataset.name, load_id).count() if load_id else 0
-        return dataset.name, APPENDED_OUTPUTS.index(dataset) + 1, load_id is None, added
+        loaded = _load(files, dataset, warehouse, dataset.name, replace=False, as_one_file=True)
+        return dataset.name, APPENDED_OUTPUTS.index(dataset) + 1, loaded is None, loaded or 0
 
     rows = run_concurrently(spark, append, APPENDED_OUTPUTS)
     schema = "table_name string, load_order int, skipped boolean, rows_loaded bigint"
@@ -278,20 +284,27 @@ def warehouse_export(
 
 
 def _load(
-    files: Folder, dataset: Dataset, warehouse: Warehouse, table: str, replace: bool
-) -> str | None:
-    """Load one dataset, and return the id of the load; None if its file is missing.
-
-    The id is a fingerprint of the files, so loading the same files again repeats the same load.
-    """
-    path = files.locate(dataset)
-    if path is None:
+    files: Folder,
+    dataset: Dataset,
+    warehouse: Warehouse,
+    table: str,
+    replace: bool,
+    date_formats: Sequence[str] = STRICT_DATES,
+    as_one_file: bool = False,
+) -> int | None:
+    """See that the table holds a dataset's rows, and return their number; None if it is missing."""
+    if files.locate(dataset) is None:
         log.warning("Skipping %s, which is missing from %s", dataset.name, files.root)
         return None
-    load_id = filesystem.fingerprint(files.spark, path)
-    store = warehouse.replace if replace else warehouse.append
-    store(table, quality.with_typed_dates(files.read(dataset)), load_id)
-    return load_id
+    rows = files.read_with_file(dataset)
+    # Arrival numbers that the reader makes up depend on the other files, and are no content.
+    as_sent = files.read_with_file(dataset.without_arrival_numbers()) if dataset.defaults else rows
+    if as_one_file:
+        rows = as_sent = rows.withColumn(FILE, F.lit(dataset.name))
+    digests = deliveries.digests(as_sent)
+    store = deliveries.replace_all if replace else deliveries.append_unseen
+    store(warehouse, table, quality.with_typed_dates(rows, date_formats), digests)
+    return digests.agg(total("row_count")).first()[0]
 
 
 def _in_waves(

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from rxforge.sources import filesystem
 from rxforge.sources.datasets import Dataset
-from rxforge.sources.folders import output_folder
+from rxforge.sources.folders import Folder, output_folder
+from rxforge.sources.incremental import AppendTable
 
 LOAD_COLUMN = "load_id"
 
+# What has been loaded: the digest of each file's rows, and a number among files that are equal.
+LEDGER = Dataset("loaded", {"digest": "string", "copy": "int"})
+
 # Each table's directory declares its columns in this file, since an empty table has no others.
 _SCHEMA_FILE = "_schema.ddl"
 
@@ -18,8 +22,9 @@ _SCHEMA_FILE = "_schema.ddl"
 class Warehouse:
     """The catalog database `name`, whose tables are kept under `location`.
 
-    Tables are partitioned by the load that brought their rows. Repeating a load overwrites its
-    own partition, which is what makes appending safe to restart.
+    Tables are partitioned by the load that brought their rows. A load counts once its files are
+    entered in the table's `ledger`. Until then the next one takes its number and overwrites its
+    partition, which is what makes appending safe to restart.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str):
@@ -42,12 +47,12 @@ class Warehouse:
     def has(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(table))
 
-    def read(self, table: str, load_id: str | None = None) -> DataFrame:
-        """The rows of a table, or only those of one load."""
-        rows = self.spark.table(self._qualified(table))
-        if load_id is not None:
-            rows = rows.where(F.col(LOAD_COLUMN) == load_id)
-        return rows.drop(LOAD_COLUMN)
+    def read(self, table: str) -> DataFrame:
+        return self.spark.table(self._qualified(table)).drop(LOAD_COLUMN)
+
+    def ledger(self, table: str) -> AppendTable:
+        """A batch for each finished load. It lies within the table, and is replaced with it."""
+        return AppendTable(Folder(self.spark, f"{self._location}/{table}/_ledger"), LEDGER)
 
     def count(self, table: str) -> int | None:
         """The number of rows in a table; None if there is no such table."""
@@ -70,9 +75,6 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame, load_id: str) -> None:
         """Make `rows`, with their columns, the table's whole content."""
-        if self.has(table):
-            # Input that cannot be read must fail before the old rows are given up.
-            rows.write.format("noop").mode("overwrite").save()
         rows.withColumn(LOAD_COLUMN, F.lit(load_id)).write.saveAsTable(
             self._qualified(table),
             "parquet",

@@ -1,3 +1,4 @@
+import os
 import uuid
 from datetime import date
 
@@ -84,6 +85,70 @@ def test_only_new_deliveries_add_rows_and_replace_restarts(spark, delivery, targ
     assert load(replace=True) == [1, 2]
 
 
+def test_a_file_is_appended_once_whatever_happens_around_it(spark, target, tmp_path):
+    folder = tmp_path / "delivery" / "pharma_sales.csv"
+    folder.mkdir(parents=True)
+
+    def deliver(name, *units):
+        lines = [f"3/9/2024,Alvora,T1,{count},1.00,1.00" for count in units]
+        header = ",".join(list(datasets.RAW_SALES.columns)[1:])
+        (folder / name).write_text("\n".join([header, *lines]))
+
+    def loaded_units():
+        warehouse.warehouse_load(spark, str(folder.parent), **target, date_formats=["month_first"])
+        sales = table(spark, target, "pharma_sales").where("sale_date = '2024-03-09'")
+        return sorted(row.units_sold for row in sales.collect())
+
+    deliver("a.csv", 1, 2)
+    assert loaded_units() == [1, 2]
+    deliver("b.csv", 3)
+    assert loaded_units() == [1, 2, 3]
+    os.utime(folder / "a.csv")
+    (folder / "b.csv").rename(folder / "c.csv")
+    assert loaded_units() == [1, 2, 3]
+
+
+def test_kpis_that_are_generated_again_append_nothing(spark, sample_dir, target, tmp_path):
+    for _ in range(2):
+        batch.generate_all_kpis(spark, sample_dir, str(tmp_path / "kpis"))
+        warehouse.warehouse_append_outputs(spark, str(tmp_path / "kpis"), **target)
+    campaigns = source_rows(sample_dir, datasets.RAW_CAMPAIGNS)
+    assert table(spark, target, "promotion_kpis").count() == len(campaigns)
+
+
+def test_an_audit_counts_unknown_and_null_keys_as_orphans(spark, delivery, target):
+    keys = {
+        "hcp_master": [{"hcp_id": "H1", "territory_id": t} for t in ("T1", "T9")],
+        "rep_activity": [{"territory_id": territory} for territory in ("T1", "t1", None)],
+        "prescriptions": [{"hcp_id": hcp} for hcp in ("H1", "H2", "H2", None)],
+    }
+    for name, rows in keys.items():
+        write_source(delivery, warehouse.RAW_TABLES[name], rows)
+    warehouse.warehouse_load(spark, str(delivery), **target)
+    orphans = warehouse.warehouse_audit(spark, **target).where("section = 'orphans'")
+    counts = dict(orphans.drop("section").collect())
+    assert counts == {"hcp_territory": 1, "activity_territory": 2, "prescription_hcp": 3}
+
+
+def test_a_missing_file_or_table_is_a_mismatch(spark, delivery, target, tmp_path, caplog):
+    write_source(tmp_path / "earlier", datasets.DRUG_REFERENCE, [(1, "Alvora")])
+    warehouse.warehouse_sync_outputs(spark, str(tmp_path / "earlier"), **target)
+    report = warehouse.reconcile_row_counts(spark, str(delivery), **target).collect()
+    assert ("drug_reference", None, 1, "MISMATCH", False) in report
+    assert ("territories", 1, None, "MISMATCH", False) in report
+    assert "The file of drug_reference is missing" in caplog.text
+    assert "The table of territories is missing" in caplog.text
+
+
+def test_all_ten_outputs_are_published(spark, target, tmp_path):
+    sizes = {name: size for size, name in enumerate(warehouse.SYNCED_OUTPUTS)}
+    for name, dataset in warehouse.SYNCED_OUTPUTS.items():
+        write_source(tmp_path / "outputs", dataset, [{}] * sizes[name])
+    report = warehouse.warehouse_sync_outputs(spark, str(tmp_path / "outputs"), **target).collect()
+    assert len(report) == 10
+    assert report == [(name, "SUCCESS", size) for name, size in sizes.items()]
+
+
 @pytest.mark.parametrize("replace", [False, True])
 def test_a_new_session_finds_all_earlier_tables_even_empty_ones(spark, delivery, target, replace):
     write_source(delivery, datasets.RAW_HCPS, [])
