@@ -5,15 +5,22 @@ writing a batch again replaces it. A job that is stopped and repeated therefore
 doubles rows, and writing a batch costs what it changes rather than what the table holds.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rxforge.operators.frames import last_per_key, matching, small_frame, union_all
 from rxforge.sources import filesystem
 from rxforge.sources.datasets import Dataset
 from rxforge.sources.folders import MARK_SUCCESS, Folder
 
+# The number of buckets that a new bucketed table gets, and then keeps.
+BUCKETS_SETTING = "spark.rxforge.table.buckets"
+DEFAULT_BUCKETS = 16
+
+_BUCKET = "bucket"
+
 
 class AppendTable:
     """A table that only grows, optionally partitioned by one of its columns within each batch."""
@@ -50,10 +57,16 @@ class AppendTable:
         """The rows of the given batches, or of all."""
         return self.read_numbered(self.batches() if batches is None else batches).drop("batch")
 
-    def read_numbered(self, batches: Iterable[int]) -> DataFrame:
-        """The rows of the given batches, each with the number of its `batch`."""
+    def read_numbered(self, batches: Iterable[int], only: Collection | None = None) -> DataFrame:
+        """The rows of the given batches, each with the number of its `batch`.
+
+        With `only`, no partition is even listed unless it has one of those plain values.
+        """
         schema = f"{self._dataset.schema}, batch bigint"
         paths = [self._path(batch) for batch in batches]
+        if only is not None:
+            wanted = f"{self._partition_by}={{{','.join(map(str, only))}}}"
+            paths = [p for path in paths for p in filesystem.glob(self._spark, f"{path}/{wanted}")]
         if not paths:
             return small_frame(self._spark, [], schema)
         rows = self._spark.read.schema(schema).option("basePath", self._root).parquet(*paths)
@@ -69,16 +82,27 @@ class UpsertTable:
     A read begins at the latest snapshot of all rows. Every `snapshot_interval` batches a new one is
     written if the changes since then have reached half its size, so that both reading and
     rewriting stay in proportion to the rows that there are.
+
+    With `bucket_by`, one of the keys, rows are stored by a hash bucket of that column. Looking up
+    a few keys then reads only their buckets.
     """
 
     def __init__(
-        self, folder: Folder, dataset: Dataset, keys: Sequence[str], snapshot_interval: int = 20
+        self,
+        folder: Folder,
+        dataset: Dataset,
+        keys: Sequence[str],
+        snapshot_interval: int = 20,
+        bucket_by: str | None = None,
     ):
         home = Folder(folder.spark, folder.path(dataset.name))
-        self.changes = AppendTable(home, Dataset("changes", dataset.columns))
-        self._snapshots = AppendTable(home, Dataset("snapshots", dataset.columns))
+        columns = dataset.columns | ({_BUCKET: "int"} if bucket_by else {})
+        self.changes = AppendTable(home, Dataset("changes", columns), bucket_by and _BUCKET)
+        self._snapshots = AppendTable(home, Dataset("snapshots", columns), bucket_by and _BUCKET)
         self._keys = keys
         self._snapshot_interval = snapshot_interval
+        self._bucket_by = bucket_by
+        self._bucket_count = _bucket_count(home) if bucket_by else None
 
     def latest_batch(self) -> int:
         """The number of the last complete batch; -1 for a table without any."""
@@ -86,11 +110,11 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace `rows`, which must not repeat a key."""
-        self.changes.append(rows, batch)
+        self.changes.append(self._with_bucket(rows), batch)
         if batch and batch % self._snapshot_interval == 0:
             snapshot, changes = self._batches_behind(batch)
             if self.changes.size(changes) > self._snapshots.size(snapshot) / 2:
-                self._snapshots.append(self.read(as_of=batch), batch)
+                self._snapshots.append(self._with_bucket(self.read(as_of=batch)), batch)
 
     def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were after batch `as_of`.
@@ -98,21 +122,40 @@ class UpsertTable:
         `among` holds values of some key columns, and narrows the read to the rows that have them.
         """
         snapshot, changes = self._batches_behind(self.latest_batch() if as_of is None else as_of)
-        rows = union_all(
-            [self._snapshots.read_numbered(snapshot), self.changes.read_numbered(changes)]
-        )
+        only = None
+        if among is not None and self._bucket_by in among.columns and (snapshot or changes):
+            only = [bucket for (bucket,) in among.select(self._bucket()).distinct().collect()]
+        parts = (self._snapshots, snapshot), (self.changes, changes)
+        rows = union_all(table.read_numbered(batches, only) for table, batches in parts)
         if among is not None:
             rows = matching(rows, among, among.columns)
         if len(snapshot) + len(changes) > 1:
             rows = last_per_key(rows, self._keys, "batch").select(*rows.columns)
-        return rows.drop("batch")
+        return rows.drop("batch", _BUCKET)
+
+    def changed_by(self, batch: int) -> DataFrame:
+        """The rows that one batch has written."""
+        return self.changes.read([batch]).drop(_BUCKET)
 
     def groups_changed_by(self, batch: int, group: Sequence[str]) -> DataFrame:
         """After `batch`, all rows that agree with one it changed in the key columns `group`."""
-        return self.read(as_of=batch, among=self.changes.read([batch]).select(*group))
+        return self.read(as_of=batch, among=self.changed_by(batch).select(*group))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._bucket_by), F.lit(self._bucket_count))
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, self._bucket()) if self._bucket_by else rows
 
     def _batches_behind(self, last: int) -> tuple[list[int], list[int]]:
         """The snapshot, if any, and the later changes that make up the table after batch `last`."""
         snapshot = [batch for batch in self._snapshots.batches() if batch <= last][-1:]
         since = max(snapshot, default=-1)
         return snapshot, [batch for batch in self.changes.batches() if since < batch <= last]
+
+
+def _bucket_count(home: Folder) -> int:
+    spark, path = home.spark, home.path("_buckets")
+    if not (home.has("_buckets") and filesystem.read_text(spark, path)):
+        filesystem.write_text(spark, path, spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    return int(filesystem.read_text(spark, path))

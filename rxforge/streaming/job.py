@@ -18,6 +18,9 @@ from rxforge.sources.folders import READ_OPTIONS, output_folder
 
 FILES_PER_BATCH = 1_000
 
+# The column with the raw text of a CSV or JSON record that does not fit the schema; else null.
+UNREADABLE = "unreadable_record"
+
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
@@ -30,10 +33,12 @@ class StreamJob(ABC):
     """Keeps tables in `store_dir` current as files of `source` land in a folder.
 
     The query's checkpoint lies beside the tables, so a job that is created again on the same
-    `store_dir` resumes where the last one stopped.
+    `store_dir` resumes where the last one stopped. A record that does not fit the schema counts
+    nowhere and stops nothing; it is kept in `unreadable_rows`, unless the job has a quarantine.
     """
 
     source: Dataset
+    has_quarantine = False
 
     def __init__(self, spark: SparkSession, store_dir: str):
         self.spark = spark
@@ -59,20 +64,21 @@ class StreamJob(ABC):
         interval: str | None = None,
     ) -> StreamingQuery:
         """Look for files at every `interval`, or without one, stop once all are processed."""
-        arrivals = self.spark.readStream.load(
-            str(landing_dir),
-            file_format,
-            self.source.schema,
-            maxFilesPerTrigger=files_per_batch,
-            **READ_OPTIONS[file_format],
-        )
+        arrivals = self._arrivals(str(landing_dir), file_format, files_per_batch)
+        readable = arrivals.where(F.isnull(UNREADABLE)).drop(UNREADABLE)
+
+        def write(changes: DataFrame, batch: int) -> None:
+            self.write_batch(changes, batch)
+            if file_format != "parquet" and not self.has_quarantine:
+                self._set_aside(arrivals.where(F.isnotnull(UNREADABLE)))
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with _default_settings(self.spark, STATE_SETTINGS):
             return (
-                self.changes(arrivals)
+                self.changes(arrivals if self.has_quarantine else readable)
                 .writeStream.outputMode("update")
                 .option("checkpointLocation", self.store.path(f"_state/{type(self).__name__}"))
-                .foreachBatch(self.write_batch)
+                .foreachBatch(write)
                 .trigger(**trigger)
                 .start()
             )
@@ -82,6 +88,23 @@ class StreamJob(ABC):
         self.start(landing_dir, *options, **named_options).awaitTermination()
         return self.result()
 
+    def _arrivals(self, landing_dir: str, file_format: str, files_per_batch: int) -> DataFrame:
+        reader = self.spark.readStream.format(file_format).options(
+            maxFilesPerTrigger=files_per_batch, **READ_OPTIONS[file_format]
+        )
+        if file_format == "parquet":
+            rows = reader.load(landing_dir, schema=self.source.schema)
+            return rows.withColumn(UNREADABLE, F.lit(None).cast("string"))
+        lenient = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=UNREADABLE)
+        return lenient.load(landing_dir, schema=f"{self.source.schema}, {UNREADABLE} string")
+
+    def _set_aside(self, unreadable: DataFrame) -> None:
+        """Catch up on the unreadable records, which as a second output need their own query."""
+        name = f"unreadable_rows/{type(self).__name__}"
+        writer = unreadable.writeStream.trigger(availableNow=True)
+        writer = writer.option("checkpointLocation", self.store.path(f"_state/{name}"))
+        writer.start(self.store.path(name), "parquet").awaitTermination()
+
 
 def first_arrivals(arrivals: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The `identity` columns of each event, the first time that they arrive.

@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxforge.functions.numbers import money_total, total
-from rxforge.operators.cleaning import clean_prescriptions, repair_prescriptions
-from rxforge.operators.frames import matching, not_matching, overall, union_all
-from rxforge.session import materialize
+from rxforge.operators.cleaning import repair_prescriptions
+from rxforge.operators.frames import not_matching, overall, union_all
 from rxforge.sources.datasets import RAW_PRESCRIPTIONS, Dataset
-from rxforge.sources.incremental import AppendTable, UpsertTable
+from rxforge.sources.incremental import UpsertTable
 from rxforge.streaming.job import StreamJob, with_arrival_time
 
 PAIR = ("hcp_id", "drug_name")
+_LINE = {"prescription_id": "string", "line_no": "bigint"}
 _FIGURES = {
     "frequency": "bigint",
     "monetary": "decimal(24,2)",
@@ -22,6 +22,7 @@ _FIGURES = {
 
 LEADING_LINES = Dataset("leading_lines", {**RAW_PRESCRIPTIONS.columns, "displaces": "boolean"})
 DRUG_TALLIES = Dataset("hcp_drug_tallies", {**dict.fromkeys(PAIR, "string"), **_FIGURES})
+TALLY_ENTRIES = Dataset("tally_entries", {**_LINE, **DRUG_TALLIES.columns})
 PRESCRIBERS = Dataset("prescribers", {"hcp_id": "string", "unique_drugs": "bigint", **_FIGURES})
 
 
@@ -31,15 +32,19 @@ class PrescriberRfm(StreamJob):
     Only the line with the lowest `line_no` counts for a prescription, and the stream's state
     knows which line leads. A line that leads from the start is simply added to the tally of its
     HCP and drug. When one displaces a line of an earlier batch, dates cannot be subtracted, so the
-    tallies of both lines are counted again; only such a batch reads the history of lines.
+    displaced line's entry is blanked and its tally is counted again from its other entries. Each
+    of these lookups reads only the buckets of the prescriptions or HCPs that it concerns.
     """
 
     source = RAW_PRESCRIPTIONS
 
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
-        self.lines = AppendTable(self.store, LEADING_LINES)
-        self.tallies = UpsertTable(self.store, DRUG_TALLIES, PAIR)
+        self.lines = UpsertTable(
+            self.store, LEADING_LINES, ["prescription_id"], bucket_by="prescription_id"
+        )
+        self.entries = UpsertTable(self.store, TALLY_ENTRIES, [*PAIR, *_LINE], bucket_by="hcp_id")
+        self.tallies = UpsertTable(self.store, DRUG_TALLIES, PAIR, bucket_by="hcp_id")
         self.prescribers = UpsertTable(self.store, PRESCRIBERS, ["hcp_id"])
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
@@ -54,29 +59,23 @@ class PrescriberRfm(StreamJob):
         return leaders.where(took_the_lead).select("line.*", displaces)
 
     def write_batch(self, changes: DataFrame, batch: int) -> None:
-        self.lines.append(changes, batch)
-        arrived = self.lines.read([batch])
-        added = _as_tallies(repair_prescriptions(arrived))
-        parts = union_all([added, self.tallies.read(as_of=batch - 1, among=added.select(*PAIR))])
-        displacing = arrived.where("displaces")
-        if not displacing.isEmpty():
-            parts = self._with_recounts(parts, displacing)
+        self.lines.upsert(changes, batch)
+        arrived = self.lines.changed_by(batch)
+        displaced = self.lines.read(batch - 1, arrived.where("displaces").select("prescription_id"))
+        blanked = repair_prescriptions(displaced).select(*_LINE, *PAIR)
+        self.entries.upsert(union_all([_as_entries(repair_prescriptions(arrived)), blanked]), batch)
+
+        entered = self.entries.changed_by(batch)
+        parts = union_all([entered, self.tallies.read(batch - 1, entered.select(*PAIR))])
+        stale = entered.where(F.isnull("frequency")).select(*PAIR)
+        if not stale.isEmpty():
+            parts = union_all([not_matching(parts, stale, PAIR), self.entries.read(batch, stale)])
         self.tallies.upsert(parts.groupBy(*PAIR).agg(*_merged_figures()), batch)
 
         drugs = F.count_if(F.col("frequency") > 0).alias("unique_drugs")
         touched = self.tallies.groups_changed_by(batch, ["hcp_id"])
         self.prescribers.upsert(touched.groupBy("hcp_id").agg(drugs, *_merged_figures()), batch)
 
-    def _with_recounts(self, parts: DataFrame, displacing: DataFrame) -> DataFrame:
-        """Replace the `parts` of every tally that a displaced or a displacing line is in."""
-        history = self.lines.read().drop("displaces")
-        contested = matching(history, displacing, ["prescription_id"])
-        stale = materialize(contested.select(*PAIR).dropna().distinct())
-        candidates = matching(history, matching(history, stale, PAIR), ["prescription_id"])
-        recounted = matching(_as_tallies(clean_prescriptions(candidates)), stale, PAIR)
-        # `stale` itself leaves a tally of zero where no line remains.
-        return union_all([not_matching(parts, stale, PAIR), recounted, stale])
-
     def result(self) -> DataFrame:
         """The stored prescribers. Recency is worked out here, since every new day changes it."""
         active = self.prescribers.read().where(F.col("frequency") > 0)
@@ -93,8 +92,9 @@ class PrescriberRfm(StreamJob):
         )
 
 
-def _as_tallies(prescriptions: DataFrame) -> DataFrame:
+def _as_entries(prescriptions: DataFrame) -> DataFrame:
     return prescriptions.select(
+        *_LINE,
         *PAIR,
         F.lit(1).alias("frequency"),
         F.col("total_value").alias("monetary"),

@@ -12,12 +12,13 @@ from rxforge.operators.territories import yearly_attainment
 from rxforge.session import checkpoint, run_all
 from rxforge.sources.datasets import DEMAND_PANEL, RAW_SALES, SALES, Dataset
 from rxforge.sources.incremental import AppendTable, UpsertTable
-from rxforge.streaming.job import StreamJob, first_arrivals, with_arrival_time
+from rxforge.streaming.job import UNREADABLE, StreamJob, first_arrivals, with_arrival_time
 
 YEAR_KEY = ("territory_id", "year")
 
-QUARANTINED_SALES = Dataset("quarantined_sales", {**RAW_SALES.columns, "reason": "string"})
-REPEATED_SALES = Dataset("repeated_sales", {**RAW_SALES.columns, "repeats": "bigint"})
+_AS_ARRIVED = {**RAW_SALES.columns, UNREADABLE: "string"}
+QUARANTINED_SALES = Dataset("quarantined_sales", {**_AS_ARRIVED, "reason": "string"})
+REPEATED_SALES = Dataset("repeated_sales", {**_AS_ARRIVED, "repeats": "bigint"})
 DAILY_REVENUE = Dataset(
     "daily_revenue",
     {"territory_id": "string", "year": "int", "sale_date": "date", "revenue": "decimal(24,2)"},
@@ -40,17 +41,18 @@ class SalesIntake(StreamJob):
     """Appends good sales to a table, quarantines unusable ones and counts the repeats."""
 
     source = RAW_SALES
+    has_quarantine = True
 
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
         self.accepted = AppendTable(self.store, SALES)
         self.quarantine = AppendTable(self.store, QUARANTINED_SALES)
-        self.repeated = UpsertTable(self.store, REPEATED_SALES, SALE_IDENTITY)
+        self.repeated = UpsertTable(self.store, REPEATED_SALES, [*SALE_IDENTITY, UNREADABLE])
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         return (
             with_arrival_time(arrivals)
-            .groupBy(*SALE_IDENTITY)
+            .groupBy(*SALE_IDENTITY, UNREADABLE)
             .agg(
                 F.min("sale_id").alias("sale_id"),
                 (F.count("*") - 1).alias("repeats"),
@@ -59,15 +61,16 @@ class SalesIntake(StreamJob):
         )
 
     def write_batch(self, changes: DataFrame, batch: int) -> None:
-        changes = checkpoint(changes)
-        new = changes.where("is_new")
-        unusable = new.withColumn("reason", _rejection()).where(F.col("reason").isNotNull())
-        run_all(
-            self.spark,
-            lambda: self.accepted.append(repair_sales(new), batch),
-            lambda: self.quarantine.append(unusable, batch),
-            lambda: self.repeated.upsert(changes.where(F.col("repeats") > 0), batch),
-        )
+        new = changes.persist().where("is_new").withColumn("reason", _rejection())
+        try:
+            run_all(
+                self.spark,
+                lambda: self.accepted.append(repair_sales(new.where(F.isnull("reason"))), batch),
+                lambda: self.quarantine.append(new.where(F.isnotnull("reason")), batch),
+                lambda: self.repeated.upsert(changes.where(F.col("repeats") > 0), batch),
+            )
+        finally:
+            changes.unpersist()
 
     def result(self) -> DataFrame:
         """Rows and revenue by month and disposition; every row that arrived counts once."""
@@ -96,7 +99,8 @@ class SalesIntake(StreamJob):
 def _rejection() -> Column:
     """The first reason why a raw sale cannot be used; null if it can."""
     return (
-        F.when(F.col("drug_name").isNull(), "missing_drug")
+        F.when(F.isnotnull(UNREADABLE), "unreadable")
+        .when(F.col("drug_name").isNull(), "missing_drug")
         .when(F.col("revenue").isNull(), "missing_revenue")
         .when(parse_iso_date("sale_date").isNull(), "bad_date")
     )
@@ -133,7 +137,9 @@ class QuotaAttainment(StreamJob):
     def __init__(self, spark: SparkSession, store_dir: str, territories: DataFrame):
         super().__init__(spark, store_dir)
         self._territories = checkpoint(territories.select("territory_id", "annual_quota"))
-        self.daily = UpsertTable(self.store, DAILY_REVENUE, [*YEAR_KEY, "sale_date"])
+        self.daily = UpsertTable(
+            self.store, DAILY_REVENUE, [*YEAR_KEY, "sale_date"], bucket_by="territory_id"
+        )
         self.attainment = UpsertTable(self.store, YEARLY_ATTAINMENT, YEAR_KEY)
 
     def changes(self, arrivals: DataFrame) -> DataFrame:

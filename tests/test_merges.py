@@ -40,6 +40,22 @@ def test_registry_values_replace_stored_ones_but_nulls_do_not(spark, data_dir, t
     assert_same_rows(again, [(*row[:-1], "unchanged") for row in catalog])
 
 
+def test_a_catalog_merge_stopped_while_writing_ends_like_one_that_was_not(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    def write_half_and_stop(table, rows, batch, upsert=UpsertTable.upsert):
+        upsert(table, rows.limit(1) if batch else rows, batch)
+        if batch:
+            next(tmp_path.rglob("batch=1/_SUCCESS")).unlink()
+            raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(UpsertTable, "upsert", write_half_and_stop)
+        merges.merge_drug_reference(spark, awkward_dir, str(tmp_path))
+    resumed = merges.merge_drug_reference(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(resumed.collect(), merges.merge_drug_reference(spark, awkward_dir).collect())
+
+
 def changed_months(spark, data_dir):
     """What merging the distributors' files should report."""
     stored = [tuple(map(sale.get, SALE_IDENTITY)) for sale in stated("clean_sales", data_dir)]

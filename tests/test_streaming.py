@@ -3,13 +3,16 @@
 from collections import Counter
 from datetime import date, timedelta
 from itertools import accumulate
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rxforge.plans import streams
+from rxforge.session import shared_folder
 from rxforge.sources import datasets
+from rxforge.sources.incremental import AppendTable
 from rxforge.streaming.activity import RepWeeklyActivity
 from rxforge.streaming.prescriptions import PrescriberRfm
 from rxforge.streaming.sales import MonthlyDemand, QuotaAttainment, SalesIntake
@@ -165,3 +168,47 @@ def test_a_running_intake_sorts_csv_rows_into_table_and_quarantine(spark, landin
     assert intake.accepted.read().collect() == [(1, date(2024, 3, 5), "Alvora", "T1", 0, 5, 0)]
     reasons = intake.quarantine.read().select("sale_id", "reason").collect()
     assert_same_rows(reasons, [(2, "missing_drug"), (4, "bad_date")])
+
+
+def test_a_value_of_the_wrong_type_stops_no_stream(spark, landing, tmp_path):
+    good, bad = "1,2024-03-05,Alvora,T1,2,5.00,10.00", "2,2024-03-06,Alvora,T1,2,5.00,unknown"
+    (landing / "0.csv").write_text("\n".join([",".join(datasets.RAW_SALES.columns), good, bad]))
+
+    intake = SalesIntake(spark, tmp_path / "intake")
+    fates = intake.run(landing, "csv").select("disposition", "row_count").collect()
+    assert dict(fates) == {"accepted": 1, "unreadable": 1}
+    assert intake.quarantine.read().select("sale_id", "unreadable_record").collect() == [(2, bad)]
+
+    demand = MonthlyDemand(spark, tmp_path / "demand").run(landing, "csv")
+    assert demand.select("units_sold", "n_transactions").collect() == [(2, 1)]
+    set_aside = spark.read.parquet(str(tmp_path / "demand" / "unreadable_rows" / "MonthlyDemand"))
+    assert [row.unreadable_record for row in set_aside.collect()] == [bad]
+
+
+@pytest.mark.parametrize("job", [PrescriberRfm, QuotaAttainment])
+def test_a_small_late_batch_reads_one_bucket_per_table_and_leaves_no_scratch(
+    spark, landing, tmp_path, monkeypatch, job
+):
+    def row(number, key):
+        if job is PrescriberRfm:
+            return number, f"RX{key}", f"H{key}", "Alvora", None, "2024-01-01", 1, number
+        return number, "2024-01-01", "Alvora", f"T{key}", 1, 1, number
+
+    territories = spark.range(1).selectExpr("'T7' AS territory_id", "100.00 AS annual_quota")
+    running = job(spark, tmp_path / "store", *([territories] if job is QuotaAttainment else []))
+    land(landing, job.source, [row(100 + key, key) for key in range(100)])
+    running.run(landing)
+
+    def spy(table, *arguments, read=AppendTable.read_numbered):
+        rows = read(table, *arguments)
+        buckets.update((file.split("/")[-5], file.split("/")[-2]) for file in rows.inputFiles())
+        return rows
+
+    shared, buckets = Path(shared_folder(spark).removeprefix("file:")), set()
+    scratch = set(shared.glob("*/*"))
+    land(landing, job.source, [row(1, 7)])
+    with monkeypatch.context() as patch:
+        patch.setattr(AppendTable, "read_numbered", spy)
+        running.start(landing).awaitTermination()
+    assert set(Counter(table for table, _ in buckets).values()) == {1}
+    assert set(shared.glob("*/*")) <= scratch
