@@ -1,14 +1,16 @@
 """Small expressions that are about neither numbers nor dates."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import reduce
-from operator import and_
+from operator import and_, ge, le
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+_RANGE_ENDS = {"from": ge, "to": le}
+
 
 def as_column(column: ColumnOrName) -> Column:
     """Accept a column or its name, as the built-in functions do."""
@@ -26,12 +28,19 @@ def all_present(*names: str) -> Column:
 
 
 def is_selected(column: ColumnOrName, selection: Collection) -> Column:
-    """A dashboard slicer: an empty selection passes every row, and `None` selects nulls."""
+    """A dashboard slicer: an empty selection passes every row, and `None` selects nulls.
+
+    A mapping selects the values `from` one `to` another, both included; either may be left out.
+    """
     if isinstance(selection, str):
         raise TypeError(f"A selection is a list of values, not the single text {selection!r}")
     if not selection:
         return F.lit(True)
     column = as_column(column)
+    if isinstance(selection, Mapping):
+        if unknown := selection.keys() - _RANGE_ENDS.keys():
+            raise ValueError(f"A range has the ends from and to, not {', '.join(sorted(unknown))}")
+        return all_of(*(_RANGE_ENDS[end](column, value) for end, value in selection.items()))
     matches = column.isin([value for value in selection if value is not None])
     return matches | column.isNull() if None in selection else matches
 

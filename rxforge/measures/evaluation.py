@@ -1,15 +1,16 @@
 """Compute measures by any attributes under any filters."""
 
 from collections.abc import Collection, Mapping, Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rxforge.functions.columns import all_of, is_selected
-from rxforge.functions.dates import calendar_parts
+from rxforge.functions.dates import Period, calendar_parts
 from rxforge.measures import star
 from rxforge.measures.definitions import MEASURES, Scope, Total
-from rxforge.operators.frames import look_up, side_by_side, small_frame
+from rxforge.operators.frames import look_up, overall, side_by_side, small_frame, union_all
 
 LEVEL = "level"
 
@@ -25,9 +26,12 @@ def evaluate(
 ) -> DataFrame:
     """One row per occurring combination of the attributes `by`, with a column per measure.
 
-    `where` maps attributes to the values that they may have. An attribute that a measure's table
-    cannot reach has no effect on that measure. Each of `subtotals` is a subset of `by` for which
-    further rows are added; a `level` column then numbers the groupings, from 0 for `by` itself.
+    `where` maps attributes to the values, or the range, that they may have. An attribute that a
+    measure's table cannot reach has no effect on that measure, which is repeated along its values.
+    Only a cut that would pair all members of two unrelated, growing dimensions is refused.
+
+    Each of `subtotals` is a subset of `by` for which further rows are added; a `level` column then
+    numbers the groupings, from 0 for `by` itself.
     """
     where = where or {}
     _require_known(measures, MEASURES, "measure")
@@ -39,7 +43,7 @@ def evaluate(
     groupings = [by, *subtotals]
 
     # Totals that know every attribute make the rows; the others are repeated along them.
-    row_makers, repeated = [], []
+    row_makers, repeated, incomplete = [], [], []
     for scope in dict.fromkeys(total.scope for total in used):
         in_reach = star.reachable(scope.table) - scope.ignored
         keys = [name for name in by if name in in_reach]
@@ -51,8 +55,11 @@ def evaluate(
             row_makers.append(grouped)
         else:
             repeated.append((grouped, keys))
+        if len(keys) < len(by) and scope == Scope(scope.table):
+            incomplete.append(partial.select(*keys).distinct())
     if not row_makers:
-        raise ValueError(f"None of the measures {list(measures)} can be grouped by all of {by}")
+        completed = union_all(_along_missing_axes(tables, rows, by, where) for rows in incomplete)
+        row_makers.append(_at_levels(completed, by, groupings).count().drop("count"))
 
     grand_totals = [(level,) for level, grouping in enumerate(groupings) if not grouping]
     if grand_totals:
@@ -85,7 +92,8 @@ def _partial_totals(
             lookups.insert(0, (dimension, sorted(needed & gained)))
             needed.add(dimension.key)
 
-    rows = getattr(tables, table.source)
+    period = _period(selections, scope.months_back)
+    rows = tables.within(table.source, period) if period else getattr(tables, table.source)
     if table.date:
         day = F.add_months(table.date, scope.months_back) if scope.months_back else table.date
         rows = rows.withColumns(calendar_parts(day))
@@ -108,18 +116,74 @@ def _grouped_totals(
     keys: Sequence[str],
     groupings: Sequence[Sequence[str]],
 ) -> DataFrame:
-    """Finish the totals for every grouping; a key that is not part of a grouping is null in it."""
+    """Finish the totals for every grouping."""
+    finished = [
+        (F.count_distinct(name) if total.is_distinct_count else F.sum(name)).alias(name)
+        for name, total in totals.items()
+    ]
+    return _at_levels(partial, keys, groupings).agg(*finished)
+
+
+def _at_levels(
+    rows: DataFrame, keys: Sequence[str], groupings: Sequence[Sequence[str]]
+) -> GroupedData:
+    """Group the rows in every way at once; a key that is not part of a grouping is null in it."""
 
     def key_at_level(key: str) -> Column:
         levels = [level for level, grouping in enumerate(groupings) if key in grouping]
         return F.when(F.col(LEVEL).isin(levels), F.col(key)).alias(key)
 
-    finished = [
-        (F.count_distinct(name) if total.is_distinct_count else F.sum(name)).alias(name)
-        for name, total in totals.items()
-    ]
-    levelled = partial.withColumn(LEVEL, F.explode(F.lit(list(range(len(groupings))))))
-    return levelled.groupBy(LEVEL, *map(key_at_level, keys)).agg(*finished)
+    levelled = rows.withColumn(LEVEL, F.explode(F.lit(list(range(len(groupings))))))
+    return levelled.groupBy(LEVEL, *map(key_at_level, keys))
+
+
+def _along_missing_axes(
+    tables: star.Frames, rows: DataFrame, by: Sequence[str], where: Selections
+) -> DataFrame:
+    """Repeat `rows`, which have some attributes of `by`, for the selected members of the others."""
+    while missing := [name for name in by if name not in rows.columns]:
+        members = _members(tables, missing[0], by, where)
+        shared = {*members.columns} & {*rows.columns}
+        added = [name for name in members.columns if name not in shared]
+        growing = [star.GROWING_ATTRIBUTES & {*names} for names in (rows.columns, added, shared)]
+        if growing[0] and growing[1] and not growing[2]:
+            raise ValueError(f"Cannot pair every {min(growing[0])} with every {min(growing[1])}")
+        if shared:
+            # Inside a struct, null joins with null.
+            link = F.struct(*sorted(shared)).alias("_link")
+            rows = rows.select("*", link).join(members.select(*added, link), "_link", "left")
+            rows = rows.drop("_link")
+        else:
+            many, few = (members, rows) if growing[1] or not rows.columns else (rows, members)
+            all_few = F.inline(overall(few, F.collect_list(F.struct("*"))))
+            rows = many.select("*", all_few) if few.columns else many
+    return rows
+
+
+def _members(
+    tables: star.Frames, attribute: str, by: Sequence[str], where: Selections
+) -> DataFrame:
+    """The selected values of an attribute, together with those of `by` that belong to them."""
+    homes = star.homes(attribute)
+    related = star.CALENDAR_ATTRIBUTES
+    if attribute not in related:
+        related = star.reachable(homes[0]) - related
+    keys = [name for name in by if name in related]
+    selections = {name: values for name, values in where.items() if name in related}
+    listed = union_all(_partial_totals(tables, Scope(home), {}, keys, selections) for home in homes)
+    return listed.select(*keys).distinct()
+
+
+def _period(selections: Selections, months_back: int) -> Period | None:
+    """The days that a range of dates or years leaves in question; scans can skip the rest."""
+    days, years = (selections.get(name) for name in ("calendar_date", "year"))
+    if not isinstance(days, Mapping):
+        if not isinstance(years, Mapping):
+            return None
+        days = {"from": date(years.get("from", 1), 1, 1), "to": date(years.get("to", 9999), 12, 31)}
+    first = date.fromisoformat(str(days.get("from", date.min))).toordinal() - 31 * months_back
+    last = date.fromisoformat(str(days.get("to", date.max)))
+    return Period(date.fromordinal(max(first, 1)), last + timedelta(last < date.max))
 
 
 def _selected(selections: Selections, attributes: Collection[str]) -> Column:

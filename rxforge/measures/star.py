@@ -8,10 +8,18 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
+from rxforge.functions.dates import Period
+
 CALENDAR_ATTRIBUTES = frozenset(
     {"calendar_date", "year", "quarter", "month", "day_of_week", "month_start", "quarter_start"}
 )
 
+# Attributes with ever more values as the business grows. All others have a fixed range.
+GROWING_ATTRIBUTES = frozenset(
+    {"hcp_id", "city", "territory_id", "territory_name", "rep_id", "rep_name"}
+    | {"campaign_id", "campaign_name", "observation"}
+)
+
 
 class Frames(Protocol):
     """The rows behind the schema. Only the frames that a measure needs are ever asked for."""
@@ -26,6 +34,9 @@ class Frames(Protocol):
     territory_forecasts: DataFrame
     demand_forecasts: DataFrame
 
+    def within(self, frame: str, period: Period) -> DataFrame:
+        """The named frame, with at least its rows of `period`."""
+
 
 class Table(NamedTuple):
     """`source` names the frame. `date` is the column that ties it to the calendar."""
@@ -101,3 +112,13 @@ def reachable(table: str) -> frozenset[str]:
 
 
 ATTRIBUTES = frozenset().union(*map(reachable, TABLES))
+
+# Dimensions come first, because they also list the members that have no facts.
+_BY_PREFERENCE = ("territories", "hcps", "segments", *TABLES)
+
+
+def homes(attribute: str) -> list[str]:
+    """The tables whose rows list the values of an attribute."""
+    if attribute in CALENDAR_ATTRIBUTES:
+        return ["sales", "prescriptions", "activities"]
+    return [next(table for table in _BY_PREFERENCE if attribute in reachable(table))]

@@ -72,7 +72,7 @@ def side_by_side(records: Iterable[DataFrame], keys: Sequence[str] = ()) -> Data
     """Merge frames with different columns and at most one row per key, keeping every key."""
     stacked = union_all(records)
     values = [F.max(name).alias(name) for name in stacked.columns if name not in keys]
-    return stacked.groupBy(*keys).agg(*values)
+    return stacked.groupBy(*keys).agg(*values) if values else stacked.distinct()
 
 
 def as_rows(records: Iterable[Mapping[str, Column]]) -> Column:

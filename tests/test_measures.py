@@ -30,7 +30,7 @@ def star(spark):
         (4, date(2024, 4, 9), "Alvora", "T9", 1, None, 700),
     ]
     prescriptions = [{"hcp_id": "H1", "total_value": 30}, {"hcp_id": "H3", "total_value": 5}]
-    activities = [{"territory_id": "T1", "hcp_id": hcp} for hcp in ("H1", "H1", None)]
+    activities = [{"rep_id": "R1", "territory_id": "T1", "hcp_id": h} for h in ("H1", "H1", None)]
     return SimpleNamespace(
         territories=frame(spark, datasets.TERRITORIES, territories),
         hcps=frame(spark, datasets.HCPS, hcps),
@@ -74,12 +74,54 @@ def test_subtotals_count_distinct_values_afresh(star):
     assert_same_rows(brands, [(0, "North", 1), (0, "South", 1), (0, None, 1), (1, None, 2)])
 
 
+@pytest.mark.parametrize(
+    ("measures", "by", "where", "expected"),
+    [
+        (["hcp_count"], ["year"], {"year": [2024]}, [(2024, 3)]),
+        (["total_budget"], ["region"], {}, [("North", 11), ("South", 11)]),
+        (["total_revenue"], ["tier"], {"region": ["South"]}, [("Tier 2", 50)]),
+        (
+            ["total_revenue"],
+            ["territory_id", "hcp_id"],
+            {},
+            [("T1", "H1", 250), ("T1", "H2", 250), ("T2", "H3", 50), ("T9", None, 700)],
+        ),
+        (
+            ["total_revenue", "total_activities"],
+            ["drug_name", "rep_id"],
+            {},
+            [("Alvora", "R1", 950, 3), ("Brexin", "R1", 50, 3)],
+        ),
+    ],
+)
+def test_a_measure_is_repeated_along_an_axis_it_cannot_reach(star, measures, by, where, expected):
+    assert_same_rows(evaluate(star, measures, by, where).collect(), expected)
+
+
+def test_a_range_includes_both_ends_and_may_be_open(star):
+    def revenue(months):
+        return evaluate(star, ["total_revenue"], where={"month": months}).first()[0]
+
+    assert [revenue({"from": 2, "to": 4}), revenue({"to": 2})] == [900, 300]
+    with pytest.raises(ValueError, match="not until"):
+        revenue({"until": 2})
+
+
+def test_a_range_of_days_selects_what_listing_them_does(spark, sample_dir):
+    def cut(days):
+        measures, where = ["revenue_mom", "total_rx_value"], {"calendar_date": days}
+        return dashboards.ad_hoc_measures(spark, sample_dir, measures, ["month"], where).collect()
+
+    listed = cut([date(2025, 3, day) for day in range(1, 32)])
+    assert listed and cut({"from": "2025-03-01", "to": "2025-03-31"}) == listed
+
+
 @pytest.mark.parametrize(
     ("measures", "by", "complaint"),
     [
         (["profit"], [], "Unknown measure 'profit'"),
         (["total_revenue"], ["colour"], "Unknown attribute 'colour'"),
-        (["total_budget"], ["region"], "can be grouped"),
+        (["total_budget"], ["campaign_id", "hcp_id"], "Cannot pair every campaign_id"),
     ],
 )
 def test_impossible_requests_are_refused(star, measures, by, complaint):

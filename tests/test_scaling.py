@@ -55,6 +55,12 @@ def test_scans_read_only_the_columns_and_rows_that_a_report_needs(spark, sample_
     assert "GreaterThanOrEqual(sale_date,2024-01-01), LessThan(sale_date,2026-01-01)" in plan
 
 
+def test_a_range_on_a_measure_reaches_the_scan_of_the_raw_facts(spark, sample_dir, plan_of):
+    where = {"calendar_date": {"from": "2025-01-01", "to": "2025-03-31"}}
+    plan = plan_of(COMMANDS["ad_hoc_measures"](spark, sample_dir, ["total_revenue"], (), where))
+    assert "GreaterThanOrEqual(sale_date,2025-01-01), LessThan(sale_date,2025-04-01)" in plan
+
+
 @pytest.mark.parametrize(
     ("dataset", "cleaner"),
     [
@@ -68,6 +74,16 @@ def test_repeats_collapse_before_the_only_shuffle(spark, sample_dir, plan_of, da
     assert "partial_min" in before_shuffle
 
 
+@pytest.mark.parametrize("name", ["rep_features", "visit_prescription_lift"])
+def test_contacts_are_read_once(spark, sample_dir, plan_of, name):
+    report = COMMANDS[name](spark, sample_dir)
+    report.collect()
+    plan = plan_of(report)
+    executed = re.findall(r"Scan parquet +\((\d+)\)", plan.partition("== Initial Plan ==")[0])
+    of_contacts = re.findall(r"\((\d+)\) Scan parquet.*\nOutput.*rep_id", plan)
+    assert len([scan for scan in executed if scan in of_contacts]) == 1
+
+
 def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(spark, plan_of):
     rows = spark.range(0, 90_000, 1, 12).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
     sizes = rows.groupBy("key").count()
