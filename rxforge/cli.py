@@ -20,6 +20,7 @@ from rxforge.plans import (
     merges,
     prescribers,
     quality,
+    releases,
     reps,
     sales,
     streams,
@@ -39,13 +40,16 @@ _MODULES = (
     prescribers,
     demand,
     dashboards,
+    releases,
     ingestion,
     merges,
     warehouse,
     streams,
 )
 
-COMMANDS: dict[str, Callable[..., DataFrame]] = {
+Commands = Mapping[str, Callable[..., DataFrame]]
+
+COMMANDS: Commands = {
     name: function
     for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
@@ -55,14 +59,14 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
 _CHOICES = {"file_format": {"choices": list(READ_OPTIONS)}}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, commands: Commands = COMMANDS) -> None:
     """Run one command, and print or save its result."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(commands).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rxforge").setLevel(logging.INFO)
 
     spark = build_session()
-    command = COMMANDS[options.command]
+    command = commands[options.command]
     arguments = {each.name: getattr(options, each.name) for each in _parameters(command)}
     try:
         target = _save_folder(spark, options.save_to, arguments) if options.save_to else None
@@ -81,13 +85,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit(f"rxforge: {options.require} is not true in every row")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("rxforge", description="Commercial analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in COMMANDS.items():
+def build_parser(commands: Commands = COMMANDS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("rxforge", description="Run a report or a job on Spark.")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, function in commands.items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=description)
+        command = subparsers.add_parser(name, help=summary, description=description)
         for parameter in _parameters(function):
             _add_argument(command, parameter)
         result = command.add_argument_group("result")

@@ -116,3 +116,35 @@ def baseline_forecast_errors(panel: DataFrame) -> DataFrame:
             F.sum("prediction").alias("predicted_units"),
         )
     )
+
+
+def seasonality(panel: DataFrame) -> DataFrame:
+    """Each drug's monthly units, split into a centred yearly trend and a seasonal index.
+
+    This is the classical multiplicative decomposition. Months without sales count as 0, and the
+    index is null for a drug that has not had a trend in each of the twelve months of the year.
+    """
+    month, units = F.col("year_month"), F.col("units_sold")
+    monthly = panel.groupBy("drug_name", month).agg(F.sum(units).alias("units_sold"))
+    series = monthly.groupBy("drug_name").agg(
+        F.sequence(F.min(month), F.max(month), F.expr("INTERVAL 1 MONTH")).alias("months"),
+        F.map_from_entries(F.collect_list(F.struct(month, units))).alias("sold"),
+    )
+    gapless = series.withColumn("year_month", F.explode("months")).select(
+        "drug_name", month, or_zero(F.col("sold")[month]).alias("units_sold")
+    )
+
+    drug = Window.partitionBy("drug_name")
+    outer, inner = (drug.orderBy(month).rowsBetween(-reach, reach) for reach in (6, 5))
+    trend = (F.sum(units).over(outer) + F.sum(units).over(inner)) / 24
+    to_trend = ratio(units, "trend")
+    factors = [F.avg(F.when(F.month(month) == each, to_trend)).over(drug) for each in range(1, 13)]
+    all_factors = F.aggregate("factors", F.lit(0.0), lambda so_far, factor: so_far + factor)
+    index = ratio(F.element_at("factors", F.month(month)), all_factors / 12)
+    return (
+        gapless.withColumn("trend", F.when(F.count("*").over(outer) == 13, trend))
+        .withColumn("factors", F.array(*factors))
+        .withColumn("seasonal_index", index)
+        .withColumn("adjusted_units", ratio(units, "seasonal_index"))
+        .drop("factors")
+    )

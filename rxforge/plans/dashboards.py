@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rxforge.measures import definitions
 from rxforge.measures.evaluation import LEVEL, evaluate
 from rxforge.measures.release import Bound, release_checks
-from rxforge.operators import profiling
+from rxforge.models.demand_model import against_history
+from rxforge.operators import demand, profiling
 from rxforge.plans.tables import SOURCES, Tables
 from rxforge.sources.datasets import FACT_DATES
 
@@ -31,6 +32,7 @@ def ad_hoc_measures(
 ) -> DataFrame:
     """Any dashboard `measures` by any attributes; `where` maps attributes to allowed values.
 
+    Values are a list, or a range such as {"from": "2025-01-01", "to": "2025-03-31"}.
     Filters and groupings pass from territories, HCPs, segments and the calendar to the facts. One
     that a measure's table cannot reach, such as a region for campaigns, does not affect it.
     """
@@ -112,6 +114,12 @@ def forecast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return page.withColumnRenamed("forecast_territory_count", "territory_count")
 
 
+def forecast_vs_actual_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast page's line chart: each drug's monthly units, as sold and as predicted."""
+    tables = Tables(spark, data_dir)
+    return against_history(demand.monthly_panel(tables.sales), tables.demand_forecasts)
+
+
 def dashboard_release_checks(
     spark: SparkSession, data_dir: str, bounds: Mapping[str, tuple[Bound, Bound]] | None = None
 ) -> DataFrame:

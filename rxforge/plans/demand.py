@@ -33,6 +33,11 @@ def baseline_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.baseline_forecast_errors(monthly_demand_panel(spark, data_dir))
 
 
+def demand_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each drug's monthly demand as trend and seasonal pattern, to tell growth from peaks."""
+    return demand.seasonality(monthly_demand_panel(spark, data_dir))
+
+
 def demand_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the demand model's errors on its held-out rows."""
     tables = Tables(spark, data_dir)

@@ -78,6 +78,12 @@ def segment_drug_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.drug_mix(tables.segments, tables.prescriptions)
 
 
+def segment_field_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts against prescription value per region and segment: where effort should shift."""
+    tables = Tables(spark, data_dir)
+    return segmentation.field_effort(tables.segments, tables.activities, tables.territories)
+
+
 def segment_migration(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, days: int = 90
 ) -> DataFrame:
