@@ -32,6 +32,9 @@ LABELS = (0, 1)
 # The row that every text has once. Its share tells the length, and it is all an empty text has.
 _END_OF_TEXT = 0
 
+# The row of all pairs that say one word twice, since repetition is alike whatever the word.
+_STUTTER = 1
+
 _EMBEDDING_STEP = 1.0
 _OUTPUT_STEP = 0.01
 
@@ -88,10 +91,11 @@ class Subwords:
         """For each pair of neighbouring words, its text and its bucket."""
         text = rows_of(bounds)
         inside = np.flatnonzero(text[:-1] == text[1:])
-        return text[inside], self._bucket(window_hashes(hashes, (0, 1))[inside])
+        pairs = self._bucket(window_hashes(hashes, (0, 1)))
+        return text[inside], np.where(hashes[:-1] == hashes[1:], _STUTTER, pairs)[inside]
 
     def _bucket(self, hashes: np.ndarray) -> np.ndarray:
-        return 1 + buckets_of(hashes, self.buckets - 1)
+        return 2 + buckets_of(hashes, self.buckets - 2)
 
 
 @dataclass(frozen=True)
