@@ -1,13 +1,12 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxforge.operators.frames import look_up
-from rxforge.session import new_run_folder
+from rxforge.session import new_run_folder, setting
 
 # A table of at most this many bytes of Parquet is broadcast; a larger one is shuffled.
 BROADCAST_BYTES = 8 << 20
@@ -25,7 +24,7 @@ class Stored:
     def __init__(self, frame: DataFrame):
         spark = frame.sparkSession
         folder = new_run_folder(spark)
-        with _freeing_shuffle_files(spark):
+        with setting(spark, _SHUFFLE_CLEANUP, "true"):
             frame.write.parquet(folder, compression="zstd")
         self.rows = spark.read.schema(frame.schema).parquet(folder)
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
@@ -41,16 +40,6 @@ class Stored:
         self._storage.delete(self._path, True)
 
 
-@contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

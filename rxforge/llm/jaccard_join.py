@@ -71,7 +71,7 @@ class Similarity:
             padded = np.zeros(words.bounds[-1] + gaps[-1], np.uint64)
             padded[np.arange(words.bounds[-1]) + gaps[rows_of(words.bounds)]] = words.hashes()
             shingles = window_hashes(padded, range(self.shingle_words))
-            for first, length in zip((words.bounds + gaps).tolist(), np.diff(words.bounds).tolist()):
+            for first, length in zip(words.bounds + gaps, np.diff(words.bounds).tolist()):
                 count = max(length - self.shingle_words + 1, min(length, 1))
                 own = np.sort(shingles[first : first + count])
                 yield own[run_starts(own)]

@@ -89,7 +89,7 @@ NOTICES = {
 }
 
 # What may stand beside a notice without changing it.
-TRIMMINGS = ("Version 2.0", "version 3", "4.0 International License", "Copyright (c)", "This work is")
+TRIMMINGS = ("Version 2.0", "version 3", "4.0 International License", "Copyright", "This work is")
 
 # Made-up sentences that share words with notices, but put nothing under a license.
 LOOKALIKES = (

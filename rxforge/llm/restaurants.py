@@ -70,7 +70,8 @@ class PitmanYor:
         logs[1, 1] = 0
         for seated in range(1, TABULATED_CUSTOMERS):
             tables = np.arange(1, seated + 1)
-            logs[seated + 1, tables] = logs[seated, tables] + np.log(seated - self.discount * tables)
+            joining = np.log(seated - self.discount * tables)
+            logs[seated + 1, tables] = logs[seated, tables] + joining
             logs[seated + 1, 1:] = np.logaddexp(logs[seated + 1, 1:], logs[seated, :-1])
         return logs
 
