@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 
 from rxforge.llm.arrays import bounds_of, row_sums, rows_of, softmax
 from rxforge.llm.frames import Stored, bounded_sample, shuffle_partitions
-from rxforge.llm.words import SLICE_BYTES, Words, map_slices, split_words, text_slices, utf8_bytes
+from rxforge.llm.words import (
+    SLICE_BYTES,
+    Words,
+    lower_case,
+    map_slices,
+    split_words,
+    text_slices,
+    utf8_bytes,
+)
 
 UNDETERMINED = "und"
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -131,9 +139,11 @@ class LanguageModel:
         if self.languages and has_letter.true_count:
             words = _words(texts.filter(has_letter))
             distinct, which = words.distinct()
-            by_word = Lattice(distinct, self.vocabulary).log_likelihoods(self.weights)
+            untrained = piece_weights(np.zeros((len(self.weights), 1)), self.vocabulary)
+            rivals = np.hstack([self.weights, untrained])
+            by_word = Lattice(distinct, self.vocabulary).log_likelihoods(rivals)
             by_text = row_sums(by_word.take(which, 0), words.bounds)
-            posteriors = softmax(by_text / np.sqrt(np.diff(words.bounds))[:, None])
+            posteriors = softmax(by_text / np.sqrt(np.diff(words.bounds))[:, None])[:, :-1]
             rows = np.flatnonzero(has_letter)
             names[rows] = np.array(self.languages, object)[posteriors.argmax(1)]
             scores[rows] = posteriors.max(1)
@@ -174,10 +184,12 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the likeliest language of the whole `text`, and its `score` from 0 to 1.
 
-    The score is a posterior under equal priors. The words of a text are not independent, so its
-    log-likelihoods are divided by the root of their number. Ties go to the first name in order.
-    A text that is null or has no letter is `und` with score 0, as is every text if the model knows
-    no language. Every row is returned, repeated ones too.
+    The score is a posterior under equal priors, in which a model that finds all pieces equally
+    likely stands for the languages that were not learned. The words of a text are not independent,
+    so its log-likelihoods are divided by the root of their number.
+
+    Ties go to the first name in order. A text that is null or has no letter is `und` with score 0,
+    as is every text if the model knows no language. Every row is returned, repeated ones too.
     """
     # Longer slices repeat more of their words, but need a number per word and language.
     slice_bytes = 32 * SLICE_BYTES // max(len(model.languages), 8)
@@ -211,7 +223,7 @@ def piece_weights(counts: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
 
 
 def _words(texts: pa.Array) -> Words:
-    runs = split_words(pc.utf8_lower(texts))
+    runs = split_words(lower_case(texts))
     parts = bounds_of(-((runs.starts - runs.ends) // MAX_WORD_BYTES))
     run = rows_of(parts)
     starts = runs.starts[run] + MAX_WORD_BYTES * (np.arange(len(run)) - parts[run])

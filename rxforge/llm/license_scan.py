@@ -13,7 +13,6 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -21,7 +20,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 from rxforge.llm.arrays import as_lists, row_sums, rows_of, run_starts, softmax, window_hashes
 from rxforge.llm.frames import bounded_sample
 from rxforge.llm.license_templates import LOOKALIKES, TRIMMINGS, standard_templates
-from rxforge.llm.words import ALPHANUMERIC, NOT_LINE_BREAK, map_slices, plain_words, split_words
+from rxforge.llm.words import (
+    ALPHANUMERIC,
+    NOT_LINE_BREAK,
+    lower_case,
+    map_slices,
+    plain_words,
+    split_words,
+)
 
 UNKNOWN = "unknown"
 NGRAM_SIZES = (1, 2, 3)
@@ -160,7 +166,7 @@ def split_paragraphs(texts: pa.Array) -> tuple[Paragraphs, np.ndarray]:
 
     One ends at an empty line, or with a line that ends a sentence, so wrapped notices stay whole.
     """
-    texts = pc.utf8_lower(texts)
+    texts = lower_case(texts)
     lines, words = split_words(texts, NOT_LINE_BREAK), split_words(texts, ALPHANUMERIC)
     line_numbers = np.searchsorted(np.flatnonzero(lines.data == ord("\n")), lines.starts)
     begins = np.isin(np.arange(len(lines.starts)), lines.bounds)

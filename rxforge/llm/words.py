@@ -61,9 +61,19 @@ def split_words(texts: pa.Array, word_bytes: bytes = NOT_SPACE) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
 
 
+def lower_case(texts: pa.Array) -> pa.Array:
+    """Texts in lower case, in any script. Bytes that are not UTF-8 are replaced."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        raw = pc.fill_null(texts.cast(pa.large_binary()), b"").to_pylist()
+        texts = pa.array([text.decode(errors="replace") for text in raw], texts.type)
+    return pc.utf8_lower(texts)
+
+
 def plain_words(texts: pa.Array) -> Words:
     """Words in lower case and without ASCII punctuation, for matching in spite of formatting."""
-    return split_words(pc.utf8_lower(texts), ALPHANUMERIC)
+    return split_words(lower_case(texts), ALPHANUMERIC)
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:

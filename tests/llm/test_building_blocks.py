@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rxforge.llm.components import connected_components
 from rxforge.llm.frames import Stored, bounded_sample, look_up_salted, salted, salts_in_use
 from rxforge.llm.parcels import Mail, Post, Tally, totals
-from rxforge.llm.words import split_words, text_slices
+from rxforge.llm.words import lower_case, split_words, text_slices
 from rxforge.operators.frames import small_frame
 from rxforge.session import shared_folder
 
@@ -40,6 +40,12 @@ def test_slices_cover_every_text_once(texts):
     assert [text for part in parts for text in texts[part]] == texts
 
 
+def test_broken_bytes_do_not_stop_lower_casing():
+    # Text that is corrupted on purpose.
+    texts = pa.array([b"A\xff\xc3", "É".encode()]).view(pa.string())
+    assert lower_case(texts).to_pylist() == ["a\ufffd\ufffd", "é"]
+
+
 @pytest.mark.parametrize("fan_out", [1024, 3])
 def test_answers_return_in_the_order_of_the_questions_however_many_stops_they_take(spark, fan_out):
     post = Post(groups=11, fan_out=fan_out)

@@ -82,7 +82,7 @@ def test_the_whole_text_counts(spark, model):
 
 
 def test_the_filter_drops_unclear_and_unwanted_languages(spark, model):
-    docs = corpus(spark, [*labelled([77]), (1, "1234 !?"), (2, "a"), (3, None)])
+    docs = corpus(spark, [*labelled([77]), (1, "1234 !?"), (2, "a"), (3, None), (4, "ещё один")])
     assert sorted(row.lang for row in keep_identified(docs, model).collect()) == ["aa", "bb", "cc"]
     assert [row.lang for row in keep_identified(docs, model, languages=["cc"]).collect()] == ["cc"]
 
@@ -90,7 +90,7 @@ def test_the_filter_drops_unclear_and_unwanted_languages(spark, model):
 def test_a_tie_goes_to_the_first_name(spark, vocabulary):
     docs = corpus(spark, [(1, "same words", "zz"), (2, "same words", "mm")])
     rows = identify_languages(docs, fit_languages(docs, vocabulary, rounds=1)).collect()
-    assert {(row.lang_pred, row.score) for row in rows} == {("mm", 0.5)}
+    assert [(row.lang_pred, row.score) for row in rows] == [("mm", pytest.approx(0.5, 1e-3))] * 2
 
 
 def test_odd_rows_and_an_empty_table(spark, vocabulary):
