@@ -128,13 +128,12 @@ def _with_originals(repeats: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy(F.col("first.key").alias("key"))
         .agg(F.collect_list(F.struct("first", "salts")).alias("wanted"))
     )
-    content = F.col("content").substr(F.col("first.start") + 1, F.col("first.size"))
+    content = F.col("text").cast("binary").substr(F.col("first.start") + 1, F.col("first.size"))
     originals = (
-        texts.groupBy("key")
-        .agg(F.first("text").cast("binary").alias("content"))
-        .join(wanted, "key")
-        .select("content", F.inline("wanted"))
+        texts.join(wanted, "key")
+        .select("text", F.inline("wanted"))
         .select("first", "salts", content.alias("original"))
+        .dropDuplicates(["first"])
     )
     suspect = F.struct("place.start", "place.size", "original")
     return (
