@@ -203,7 +203,7 @@ class _Sweep:
         if self.number == 0:
             tables = np.ceil(dishes["customers"] ** prior.discount).astype(np.int64)
         else:
-            draws, parent = shard["draws"], self.sampler.parent
+            draws, parent = shard.answers("draws", menu % groups), self.sampler.parent
             spare = self._random(0).gamma(parent.strength + parent.discount * self.parent_tables)
             in_parent = (draws["mass"] + spare / self.choices) / (self.parent_mass + spare)
             weight = draws["openness"][dishes["context"]] * in_parent[dishes["word"]]
@@ -271,19 +271,18 @@ def _averaged_chances(post: Post, shards: DataFrame, sweep: _Sweep) -> DataFrame
             samples.append(following)
         sweep = following
 
-    inputs = of_kind(shards, "dishes", "askers"), state.rows
-    chances = Stored(post.exchange(partial(_predict, samples), *inputs))
+    chances = Stored(post.exchange(partial(_predict, post.groups, samples), shards, state.rows))
     state.discard()
     return chances.rows
 
 
-def _predict(after_samples: Sequence[_Sweep], shard: Inbox) -> Iterator[Mail]:
+def _predict(groups: int, after_samples: Sequence[_Sweep], shard: Inbox) -> Iterator[Mail]:
     if "dishes" not in shard.kinds:
         return
-    dishes, askers = shard["dishes"], shard["askers"]
-    all_customers, chances = shard["sizes"]["own_customers"][dishes["context"]], 0
+    dishes, askers, buckets = shard["dishes"], shard["askers"], shard["menu"]["number"] % groups
+    all_customers, chances = shard.answers("sizes", buckets)["own_customers"][dishes["context"]], 0
     for after in after_samples:
-        words = shard[f"totals {after.number - 1}"]
+        words = shard.answers(f"totals {after.number - 1}", buckets)
         in_parent = after.sampler.parent.predictive(
             words["parent_customers"],
             words["parent_tables"],

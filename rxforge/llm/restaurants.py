@@ -13,7 +13,7 @@ from rxforge.llm.arrays import run_starts
 
 # Up to this many customers, the weights of all table counts are tabulated. For more, they are so
 # close to a binomial law that its saddle-point mean and variance suffice.
-TABULATED_CUSTOMERS = 64
+TABULATED_CUSTOMERS = 512
 
 
 @dataclass(frozen=True)
@@ -53,8 +53,8 @@ class PitmanYor:
         """
         tables = np.minimum(customers, 1)
         few = np.flatnonzero((customers > 1) & (customers <= TABULATED_CUSTOMERS))
-        few = few[np.argsort(customers[few].astype(np.uint8), kind="stable")]
-        log_stirling = self._log_stirling()
+        few = few[np.argsort(customers[few].astype(np.uint16), kind="stable")]
+        log_stirling = self._log_stirling(customers[few].max(initial=1))
         for dishes in np.split(few, run_starts(customers[few]))[1:]:
             count = customers[dishes[0]]
             options = np.arange(1, count + 1)
@@ -65,10 +65,10 @@ class PitmanYor:
         tables[many] = 1 + self._draw_further_tables(customers[many] - 1, weight[many], random)
         return tables
 
-    def _log_stirling(self) -> np.ndarray:
-        logs = np.full((TABULATED_CUSTOMERS + 1,) * 2, -np.inf)
+    def _log_stirling(self, most_customers: int) -> np.ndarray:
+        logs = np.full((most_customers + 1,) * 2, -np.inf)
         logs[1, 1] = 0
-        for seated in range(1, TABULATED_CUSTOMERS):
+        for seated in range(1, most_customers):
             tables = np.arange(1, seated + 1)
             joining = np.log(seated - self.discount * tables)
             logs[seated + 1, tables] = logs[seated, tables] + joining

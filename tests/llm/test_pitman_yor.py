@@ -42,7 +42,7 @@ def unigram_rows(rows, training):
         yield doc_id, len(seen), np.count_nonzero(seen), counts.total(), base
 
 
-@pytest.mark.parametrize("customers", [2, 9, 64, 65, 1_000])
+@pytest.mark.parametrize("customers", [2, 9, 64, 65, 512, 513, 1_000])
 @pytest.mark.parametrize("weight", [0.05, 3, 80, 5_000])
 def test_table_counts_follow_their_exact_law(customers, weight):
     logs = log_stirling(customers) + np.arange(customers + 1) * math.log(weight)
@@ -112,6 +112,16 @@ def test_contexts_are_learned_across_many_blocks_and_shards(spark):
     assert rows[-1].perplexity > 500
 
 
+def test_scores_are_exact_where_the_seating_is_certain(spark):
+    # No word is said twice, so each has one table and sampling has nothing to decide.
+    text = list(dict.fromkeys(words(40, "text")))
+    scored = [text[:3], text[::-1], ["unseen", text[9], text[10]]]
+    docs = numbered(spark, map(" ".join, [text, *scored]))
+    rows = sorted(score_texts(docs, F.col("doc_id") == 0, SHORT_CHAIN, block_bytes=50).collect())
+    exact = [np.log10(exact_predictions([" ".join(text)], " ".join(own))).sum() for own in scored]
+    assert [row.score for row in rows[1:]] == pytest.approx(exact, abs=1e-4)
+
+
 def test_odd_rows_are_counted_as_they_come(spark):
     rows = score_texts(odd_corpus(spark, "score"), F.col("doc_id") != 5, SHORT_CHAIN).collect()
     training = [text for doc_id, text, *_ in ODD_ROWS if doc_id not in (5, None)]
