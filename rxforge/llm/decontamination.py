@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxforge.llm.arrays import as_lists, bounds_of, buckets_of, window_hashes
-from rxforge.llm.frames import Stored, document_key
+from rxforge.llm.frames import Stored, carried, document_key, restored
 from rxforge.llm.words import map_slices, plain_words, text_slices
 
 # Wherever 12 of 16 words agree, one of these masks fits on agreeing words alone.
@@ -55,12 +55,12 @@ def find_overlaps(
     too. Null and empty texts overlap with nothing, on either side. Items that share an id, null
     included, are reported as one.
     """
-    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("doc"))
-    found = keyed.join(_overlaps(docs, benchmark, matching), "key", "left")
-    return found.select(
-        *(F.col("doc")[name].alias(name) for name in docs.drop("contaminated", "leaks").columns),
-        F.isnotnull("leaks").alias("contaminated"),
-        F.coalesce("leaks", F.array()).alias("leaks"),
+    return (
+        docs.select(document_key().alias("key"), *carried(docs))
+        .join(_overlaps(docs, benchmark, matching), "key", "left")
+        .withColumn("contaminated", F.isnotnull("leaks"))
+        .withColumn("leaks", F.coalesce("leaks", F.array()))
+        .select(*restored(docs, "contaminated", "leaks"))
     )
 
 
@@ -68,8 +68,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The unchanged rows in which `find_overlaps` finds nothing."""
-    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("doc"))
-    return keyed.join(_overlaps(docs, benchmark, matching), "key", "left_anti").select("doc.*")
+    keyed = docs.select(document_key().alias("key"), *carried(docs))
+    return keyed.join(_overlaps(docs, benchmark, matching), "key", "anti").select(*restored(docs))
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:

@@ -44,6 +44,21 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def carried(frame: DataFrame) -> list[Column]:
+    """All columns of `frame`, under names that cannot clash with those an operator works with.
+
+    Unlike packing them into a struct, this still lets Spark prune those that a query never uses.
+    """
+    quoted = (name.replace("`", "``") for name in frame.columns)
+    return [F.col(f"`{name}`").alias(f"carried_{place}") for place, name in enumerate(quoted)]
+
+
+def restored(frame: DataFrame, *results: str) -> list[Column]:
+    """The `carried` columns under their own names, and then `results` in place of any namesakes."""
+    own = [(place, name) for place, name in enumerate(frame.columns) if name.lower() not in results]
+    return [*(F.col(f"carried_{place}").alias(name) for place, name in own), *map(F.col, results)]
+
+
 def document_key() -> Column:
     """What tells documents apart even if ids repeat or are null. It sorts by id, nulls last."""
     return F.struct(

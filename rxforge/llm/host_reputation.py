@@ -16,7 +16,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxforge.llm.frames import Stored, look_up_salted, salted, salts_in_use
+from rxforge.llm.frames import Stored, carried, look_up_salted, restored, salted, salts_in_use
 
 # Public suffixes of more than one label. Every other host ends in a suffix of one label.
 COMPOUND_SUFFIXES = (
@@ -70,10 +70,11 @@ def judge_urls(
     if not (0 < max_bad_rate < 1 and 0.5 < confidence < 1):
         raise ValueError("Need 0 < max_bad_rate < 1 and 0.5 < confidence < 1")
     host, path = url_host(F.col("url")), url_path(F.col("url"))
-    visits = salted(pages.select(F.struct("*").alias("page"), _site(host)), "page.url")
+    parts = "url", host.alias("host"), path.alias("path"), _site(host)
+    visits = salted(pages.select(*carried(pages), *parts), "url")
     labelled = outcomes.where(F.isnotnull("is_bad")).select(_site(host), "is_bad")
     sites = (
-        labelled.unionByName(visits.drop("page"), allowMissingColumns=True)
+        labelled.unionByName(visits.select("site", "salt"), allowMissingColumns=True)
         .groupBy("site")
         .agg(F.count("is_bad").alias("pages"), F.count_if("is_bad").alias("bad"), salts_in_use())
     )
@@ -84,23 +85,14 @@ def judge_urls(
         beta_lower_bound(F.col("alpha"), F.col("beta"), confidence).alias("bad_rate_low"),
     )
 
-    judged = (
+    by_reputation = F.when(F.col("bad_rate_low") > max_bad_rate, "block").otherwise("allow")
+    return (
         look_up_salted(visits, reputations, ["site"])
-        .withColumn("url", F.col("page.url"))
-        .withColumns({"host": host, "path": path})
         .withColumn("ruling", _ruling(rules, F.col("host"), F.col("path")))
+        .withColumn("rule", F.col("ruling.rule"))
+        .withColumn("verdict", F.coalesce("ruling.verdict", by_reputation))
+        .select(*restored(pages, "host", "path", "rule", "verdict", "bad_rate", "bad_rate_low"))
     )
-    by_reputation = F.when(F.col("bad_rate_low") > max_bad_rate, "block").otherwise("allow")
-    results = {
-        "host": F.col("host"),
-        "path": F.col("path"),
-        "rule": F.col("ruling.rule"),
-        "verdict": F.coalesce("ruling.verdict", by_reputation),
-        "bad_rate": F.col("bad_rate"),
-        "bad_rate_low": F.col("bad_rate_low"),
-    }
-    kept = {name: F.col("page")[name] for name in pages.columns if name.lower() not in results}
-    return judged.select(*(column.alias(name) for name, column in (kept | results).items()))
 
 
 def junk_outcomes(pages: DataFrame, max_symbols_per_word: float = 0.1) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxforge.llm.arrays import bounds_of, row_sums, rows_of, softmax
-from rxforge.llm.frames import Stored, bounded_sample, shuffle_partitions
+from rxforge.llm.frames import Stored, bounded_sample, carried, restored, shuffle_partitions
 from rxforge.llm.words import (
     SLICE_BYTES,
     Words,
@@ -210,8 +210,8 @@ def keep_identified(
 ) -> DataFrame:
     """The unchanged rows that are clearly in one of `languages`; by default, in any learned one."""
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
-    identified = identify_languages(docs.select("text", F.struct("*").alias("doc")), model)
-    return identified.where(wanted & (F.col("score") >= min_score)).select("doc.*")
+    identified = identify_languages(docs.select("text", *carried(docs)), model)
+    return identified.where(wanted & (F.col("score") >= min_score)).select(*restored(docs))
 
 
 def piece_weights(counts: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
