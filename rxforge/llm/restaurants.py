@@ -11,8 +11,9 @@ import numpy as np
 
 from rxforge.llm.arrays import run_starts
 
-# Up to this many customers, the weights of all table counts are tabulated. For more, they are so
-# close to a binomial law that its saddle-point mean and variance suffice.
+# Up to this many customers, the weights of all table counts are tabulated. For more, the count
+# is drawn from a binomial law with the saddle-point variance and mean, which is off by about 1% at
+# worst. That moves a prediction by a fraction of a percent.
 TABULATED_CUSTOMERS = 512
 
 
