@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ BROADCAST_BYTES = 8 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# What the running `Stored.outcome_of` has stored so far.
+_stored_on_the_way: ContextVar[list["Stored"]] = ContextVar("stored_on_the_way")
+
 
 class Stored:
     """A frame that has been written to a new folder in the shared one, and is read from there.
@@ -29,6 +33,21 @@ class Stored:
         self.rows = spark.read.schema(frame.schema).parquet(folder)
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
         self._storage = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        _stored_on_the_way.get([]).append(self)
+
+    @classmethod
+    def outcome_of(cls, steps: Callable[..., DataFrame], *arguments: object) -> "Stored":
+        """Store what `steps` makes of the `arguments`, and discard all it stored on the way."""
+        on_the_way = []
+        outer = _stored_on_the_way.set(on_the_way)
+        try:
+            frame = steps(*arguments)
+        finally:
+            _stored_on_the_way.reset(outer)
+        outcome = cls(frame)
+        for stored in on_the_way:
+            stored.discard()
+        return outcome
 
     def for_join(self) -> DataFrame:
         """The rows, marked for broadcasting if they measure at most `BROADCAST_BYTES`."""
@@ -54,9 +73,12 @@ def carried(frame: DataFrame) -> list[Column]:
 
 
 def restored(frame: DataFrame, *results: str) -> list[Column]:
-    """The `carried` columns under their own names, and then `results` in place of any namesakes."""
-    own = [(place, name) for place, name in enumerate(frame.columns) if name.lower() not in results]
-    return [*(F.col(f"carried_{place}").alias(name) for place, name in own), *map(F.col, results)]
+    """The `carried` columns under their own names, with `results` added or in their places."""
+    own = [
+        F.col(name.lower()) if name.lower() in results else F.col(f"carried_{place}").alias(name)
+        for place, name in enumerate(frame.columns)
+    ]
+    return own + [F.col(name) for name in results if name not in map(str.lower, frame.columns)]
 
 
 def document_key() -> Column:

@@ -84,15 +84,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     null or has no word has no shingle and links with nothing. Repeated rows link like any other
     copies. A null id names a component only if that has no other.
     """
-    docs = docs.select("doc_id", "text")
-    texts = _distinct_texts(docs)
-    classes = _classes(texts, similarity).join(texts.drop("text", "doc"), "node")
-    classes = salted(classes, "node")
-    components = classes.groupBy("component").agg(
-        F.min("key.doc_id").alias("lowest_id"), F.sum("copies").alias("rows"), salts_in_use()
-    )
-    named = Stored(look_up_salted(classes, components, ["component"])).rows
-
+    named = Stored.outcome_of(_named_components, docs.select("doc_id", "text"), similarity).rows
     rows = salted(docs.select("doc_id", _digest()), "doc_id")
     is_linkable = F.col("n_shingles") > 0
     return look_up_salted(rows, named, ["digest"]).select(
@@ -113,6 +105,17 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
     return kept.select("doc.*").unionAll(docs.where(~has_words))
 
 
+def _named_components(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each text's `digest`, its `n_shingles` and its component's `lowest_id` and `rows`."""
+    texts = _distinct_texts(docs)
+    classes = salted(_classes(texts, similarity).join(texts, "node"), "node")
+    components = classes.groupBy("component").agg(
+        F.min("key.doc_id").alias("lowest_id"), F.sum("copies").alias("rows"), salts_in_use()
+    )
+    named = look_up_salted(classes, components, ["component"])
+    return named.select("digest", "salts", "n_shingles", "lowest_id", "rows")
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
 

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxforge.llm.arrays import as_lists, rows_of, span_hashes, window_hashes
-from rxforge.llm.frames import Stored, document_key, look_up_salted, salted, salts_in_use
+from rxforge.llm.frames import (
+    Stored,
+    carried,
+    document_key,
+    look_up_salted,
+    restored,
+    salted,
+    salts_in_use,
+)
 from rxforge.llm.words import NOT_LINE_BREAK, map_slices, split_words, utf8_bytes
 
 
@@ -83,19 +91,13 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     Every row is returned, even if nothing is left of its text. Null and empty texts stay as they
     are. Rows with the same id and text are one document delivered twice, and get the same result.
     """
-    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("doc"))
-    repeats = Stored(_repeats(docs, chunking))
-    suspects = Stored(_with_originals(repeats.rows, keyed.select("key", "doc.text")))
-    repeats.discard()
-
-    cut = F.arrow_udf(_cut_confirmed, "text string, removed_chunks int")("doc.text", "suspects")
-    columns = {
-        name: cut["text"] if name.lower() == "text" else F.col("doc")[name]
-        for name in docs.drop("removed_chunks").columns
-    }
-    return keyed.join(suspects.rows, "key", "left").select(
-        *(column.alias(name) for name, column in columns.items()),
-        cut["removed_chunks"].alias("removed_chunks"),
+    suspects = Stored.outcome_of(lambda: _with_originals(_repeats(docs, chunking), docs))
+    cut = F.arrow_udf(_cut_confirmed, "text string, removed_chunks int")("text", "suspects")
+    return (
+        docs.select(document_key().alias("key"), "text", *carried(docs))
+        .join(suspects.rows, "key", "left")
+        .withColumns({name: cut[name] for name in ("text", "removed_chunks")})
+        .select(*restored(docs, "text", "removed_chunks"))
     )
 
 
@@ -119,7 +121,7 @@ def _repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
     return matched.where(F.col("place") != F.col("first")).select("place", "first")
 
 
-def _with_originals(repeats: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_originals(repeats: DataFrame, docs: DataFrame) -> DataFrame:
     """Each document's `suspects`: where a repeat begins, and the bytes that it would have to be."""
     repeats = salted(repeats, "place")
     wanted = (
@@ -130,7 +132,8 @@ def _with_originals(repeats: DataFrame, texts: DataFrame) -> DataFrame:
     )
     content = F.col("text").cast("binary").substr(F.col("first.start") + 1, F.col("first.size"))
     originals = (
-        texts.join(wanted, "key")
+        docs.select(document_key().alias("key"), "text")
+        .join(wanted, "key")
         .select("text", F.inline("wanted"))
         .select("first", "salts", content.alias("original"))
         .dropDuplicates(["first"])

@@ -97,6 +97,18 @@ def test_stored_rows_lie_in_the_shared_folder_until_they_are_discarded(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_only_the_outcome_of_several_steps_stays_in_the_shared_folder(spark):
+    def doubled(rows):
+        return Stored(Stored(rows).rows.selectExpr("2 * id AS id")).rows
+
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    source = Stored(spark.range(3))
+    before = set(shared.glob("run-*"))
+    outcome = Stored.outcome_of(lambda: doubled(Stored.outcome_of(doubled, source.rows).rows))
+    assert sorted(outcome.rows.collect()) == [(0,), (4,), (8,)]
+    assert len(set(shared.glob("run-*")) ^ before) == 1
+
+
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = random.Random(1).sample(range(10, 60), 50)
     edges = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(100, 120))]
