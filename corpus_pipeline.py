@@ -51,7 +51,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, each to what the one before it has written."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = Stored(stage(spark, docs, sf_dir)).rows
+        written = Stored.outcome_of(stage, spark, docs, sf_dir)
+        if previous:
+            previous.discard()
+        docs, previous = written.rows, written
     return docs
