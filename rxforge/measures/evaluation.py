@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rxforge.functions.columns import all_of, is_selected
-from rxforge.functions.dates import Period, calendar_parts
+from rxforge.functions.dates import Period, calendar_parts, month_start
 from rxforge.measures import star
 from rxforge.measures.definitions import MEASURES, Scope, Total
 from rxforge.operators.frames import look_up, overall, side_by_side, small_frame, union_all
+from rxforge.session import checkpoint
 
 LEVEL = "level"
 
@@ -40,7 +41,10 @@ def evaluate(
 
     used = dict.fromkeys(total for name in measures for total in MEASURES[name].totals)
     columns = {total: f"_total_{index}" for index, total in enumerate(used)}
-    groupings = [by, *subtotals]
+    groupings, facts = [by, *subtotals], {}
+    for table in {total.scope.table for total in used}:
+        totals = {name: total for total, name in columns.items() if total.scope.table == table}
+        facts[table] = _rows_with_totals(tables, table, totals, by, where)
 
     # Totals that know every attribute make the rows; the others are repeated along them.
     row_makers, repeated, incomplete = [], [], []
@@ -49,7 +53,7 @@ def evaluate(
         keys = [name for name in by if name in in_reach]
         selections = {name: values for name, values in where.items() if name in in_reach}
         totals = {name: total for total, name in columns.items() if total.scope == scope}
-        partial = _partial_totals(tables, scope, totals, keys, selections)
+        partial = _partial_totals(tables, facts[scope.table], scope, totals, keys, selections)
         grouped = _grouped_totals(partial, totals, keys, groupings)
         if len(keys) == len(by) and scope == Scope(scope.table):
             row_makers.append(grouped)
@@ -75,34 +79,64 @@ def evaluate(
     return report.select(*([LEVEL] if subtotals else []), *by, *map(value, measures))
 
 
-def _partial_totals(
+def _rows_with_totals(
     tables: star.Frames,
-    scope: Scope,
+    name: str,
     totals: Mapping[str, Total],
-    keys: Sequence[str],
-    selections: Selections,
+    by: Sequence[str],
+    where: Selections,
 ) -> DataFrame:
-    """The selected rows of one table with `keys`, summed as far as possible before any join."""
-    table = star.TABLES[scope.table]
-    own = star.own_attributes(scope.table)
-    needed = {*keys, *(selections.keys() - own)}
-    lookups = []
-    for dimension, gained in reversed(star.gains(scope.table).items()):
+    """The rows of one table, with a column for what each adds to each of its `totals`.
+
+    Totals that see the table in different ways, such as this month's and last month's, all start
+    from one stored aggregate, so that the facts are gone through only once.
+    """
+    table, scopes = star.TABLES[name], {total.scope for total in totals.values()}
+    heeded = {a: values for a, values in where.items() if not any(a in s.ignored for s in scopes)}
+    period = _period(heeded, max((scope.months_back for scope in scopes), default=0))
+    rows = tables.within(table.source, period) if period else getattr(tables, table.source)
+    rows = rows.withColumns({column: F.expr(total.expression) for column, total in totals.items()})
+    if len(scopes) < 2 or not table.date:
+        return rows
+
+    needed, _ = _lookups(name, {*by, *where})
+    day = F.col(table.date) if needed & star.DAILY_ATTRIBUTES else month_start(table.date)
+    counted = [column for column, total in totals.items() if total.is_distinct_count]
+    sums = [F.sum(column).alias(column) for column in totals if column not in counted]
+    grain = [day.alias(table.date), *sorted(needed.intersection(table.attributes)), *counted]
+    return checkpoint(rows.groupBy(*grain).agg(F.count("*").alias("_rows"), *sums))
+
+
+def _lookups(table: str, attributes: set[str]) -> tuple[set[str], list[tuple]]:
+    """`attributes` with the keys that lead to them, and the dimensions to look them up in."""
+    needed, lookups = set(attributes), []
+    for dimension, gained in reversed(star.gains(table).items()):
         if needed & gained:
             lookups.insert(0, (dimension, sorted(needed & gained)))
             needed.add(dimension.key)
+    return needed, lookups
 
-    period = _period(selections, scope.months_back)
-    rows = tables.within(table.source, period) if period else getattr(tables, table.source)
+
+def _partial_totals(
+    tables: star.Frames,
+    rows: DataFrame,
+    scope: Scope,
+    totals: Mapping[str, Total],
+    keys: Sequence[str],
+    selections: Selections,
+) -> DataFrame:
+    """The selected `rows` of one table with `keys`, summed as far as possible before any join."""
+    table, own = star.TABLES[scope.table], star.own_attributes(scope.table)
+    needed, lookups = _lookups(scope.table, {*keys, *(selections.keys() - own)})
     if table.date:
         day = F.add_months(table.date, scope.months_back) if scope.months_back else table.date
         rows = rows.withColumns(calendar_parts(day))
-    values = {name: F.expr(total.expression) for name, total in totals.items()}
-    counted = [values.pop(name).alias(name) for name in totals if totals[name].is_distinct_count]
+    counted = [name for name, total in totals.items() if total.is_distinct_count]
+    sums = [F.sum(name).alias(name) for name in totals if name not in counted]
     rows = (
         rows.where(_selected(selections, own))
         .groupBy(*sorted(needed & own), *counted)
-        .agg(F.count("*").alias("_rows"), *(F.sum(v).alias(name) for name, v in values.items()))
+        .agg(F.count("*").alias("_rows"), *sums)
     )
     for dimension, attributes in lookups:
         members = getattr(tables, dimension.source).withColumn(dimension.marker, F.lit(True))
@@ -170,8 +204,12 @@ def _members(
         related = star.reachable(homes[0]) - related
     keys = [name for name in by if name in related]
     selections = {name: values for name, values in where.items() if name in related}
-    listed = union_all(_partial_totals(tables, Scope(home), {}, keys, selections) for home in homes)
-    return listed.select(*keys).distinct()
+
+    def listed_in(home: str) -> DataFrame:
+        rows = _rows_with_totals(tables, home, {}, keys, selections)
+        return _partial_totals(tables, rows, Scope(home), {}, keys, selections).select(*keys)
+
+    return union_all(map(listed_in, homes)).distinct()
 
 
 def _period(selections: Selections, months_back: int) -> Period | None:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 
 from rxforge.functions.dates import Period
 
-CALENDAR_ATTRIBUTES = frozenset(
-    {"calendar_date", "year", "quarter", "month", "day_of_week", "month_start", "quarter_start"}
-)
+DAILY_ATTRIBUTES = frozenset({"calendar_date", "day_of_week"})
+_MONTHLY_ATTRIBUTES = frozenset({"year", "quarter", "month", "month_start", "quarter_start"})
+CALENDAR_ATTRIBUTES = DAILY_ATTRIBUTES | _MONTHLY_ATTRIBUTES
 
 # Attributes with ever more values as the business grows. All others have a fixed range.
 GROWING_ATTRIBUTES = frozenset(
