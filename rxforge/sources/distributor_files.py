@@ -8,6 +8,7 @@ from rxforge.functions.dates import parse_iso_date
 from rxforge.functions.numbers import clip
 from rxforge.operators.frames import look_up
 from rxforge.operators.ordering import number_rows
+from rxforge.session import materialize
 from rxforge.sources.datasets import SALES
 
 # The standard sales columns, with the other header names that distributors use for them.
@@ -92,8 +93,9 @@ def assign_territories(sales: DataFrame, territories: DataFrame) -> DataFrame:
     slots, count = number_rows(candidates, ["drawn"], "slot", start=0)
     drawing = sales.withColumn("slot", F.pmod(F.xxhash64("file_id", "line_no"), max(count, 1)))
     territory = F.when(F.col("territory_assigned"), F.col("drawn")).otherwise(F.col("territory_id"))
-    assigned = look_up(drawing, slots, ["slot"]).withColumn("territory_id", territory)
-    return assigned.select(*sales.columns)
+    # Once Spark knows that the slots are small, it need not shuffle the sales.
+    assigned = look_up(drawing, materialize(slots), ["slot"])
+    return assigned.withColumn("territory_id", territory).select(*sales.columns)
 
 
 def incomplete_files(files: DataFrame) -> DataFrame:
