@@ -99,9 +99,11 @@ def standardize_source_dates(
 ) -> DataFrame:
     """Store all dated sources with their dates as yyyy-MM-dd, and report what was read as what.
 
-    A date in none of the `date_formats` becomes null. No row or other column changes.
+    A date in none of the `date_formats` becomes null. No row or other column changes, so the
+    subfolder `standardized` can serve as the raw sources of any other job.
     """
-    sources, output = Folder(spark, data_dir), output_folder(spark, output_dir)
+    sources = Folder(spark, data_dir)
+    output = Folder(spark, output_folder(spark, output_dir).path("standardized"))
 
     def standardize(dataset: datasets.Dataset) -> DataFrame:
         rows = sources.read(dataset)

@@ -213,7 +213,7 @@ def test_dates_of_three_formats_are_standardized_and_cleaning_can_opt_in(spark,
         ingestion.standardize_source_dates(spark, raw, output).collect(),
         [("pharma_sales", "sale_date", *reading, len(own)) for reading, own in readings.items()],
     )
-    stored = sorted(Folder(spark, output).read(datasets.RAW_SALES).collect())
+    stored = sorted(Folder(spark, f"{output}/standardized").read(datasets.RAW_SALES).collect())
     assert [row.sale_date for row in stored] == [read and str(read) for _, read in texts]
 
     for options, kept in [({}, 1), ({"date_formats": ["iso", "timestamp"]}, 3)]:

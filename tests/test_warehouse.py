@@ -83,6 +83,8 @@ def test_only_new_deliveries_add_rows_and_replace_restarts(spark, delivery, targ
     write_source(delivery, datasets.RAW_SALES, SALES[:2])
     assert load() == [1, 5]
     assert load(replace=True) == [1, 2]
+    write_source(delivery, datasets.RAW_SALES, SALES)
+    assert load() == [1, 5]
 
 
 def test_a_file_is_appended_once_whatever_happens_around_it(spark, target, tmp_path):
