@@ -6,7 +6,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxforge.operators.frames import look_up
+from rxforge.operators.frames import look_up, overall
 from rxforge.session import new_run_folder, setting
 
 # A table of at most this many bytes of Parquet is broadcast; a larger one is shuffled.
@@ -108,16 +108,17 @@ def look_up_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Da
     return look_up(rows, copies, [*keys, "salt"], match_nulls=True).drop("salt")
 
 
-def bounded_sample(rows: DataFrame, size: int, stratum: str) -> DataFrame:
-    """At most `size` distinct rows for each value of `stratum`: those with the lowest hashes.
+def bounded_sample(rows: DataFrame, size: int, stratum: str | None = None) -> DataFrame:
+    """The `size` distinct rows with the lowest hashes, of all or of each value of `stratum`.
 
     A first pass estimates which hashes can qualify, so that only about twice `size` rows of a
     stratum are ever shuffled.
     """
     draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2.0**53
-    rates = rows.groupBy(stratum).agg(
-        ((2 * size + 100) / F.approx_count_distinct(draw)).alias("sampling_rate")
-    )
+    rate = F.try_divide(F.lit(2 * size + 100), F.approx_count_distinct(draw))
+    if stratum is None:
+        return rows.where(draw < overall(rows, rate)).distinct().orderBy(draw).limit(size)
+    rates = rows.groupBy(stratum).agg(rate.alias("sampling_rate"))
     drawn = look_up(rows, Stored(rates).for_join(), [stratum], match_nulls=True)
     return (
         drawn.where(draw < F.col("sampling_rate"))

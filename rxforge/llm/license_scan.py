@@ -121,8 +121,7 @@ def fit_licenses(
         family: {text: Paragraphs.of([text]).word_pairs(0) for text in wordings}
         for family, wordings in templates.items()
     }
-    texts = docs.select("text", F.lit(UNKNOWN).alias("label")).dropna()
-    sample = bounded_sample(texts, background_texts, "label").collect()
+    sample = bounded_sample(docs.select("text").dropna(), background_texts).collect()
     background = _plain_lines(sorted(row.text for row in sample), pairs)
 
     classes, random = [UNKNOWN, *templates], Random(seed)

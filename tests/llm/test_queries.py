@@ -88,6 +88,15 @@ def test_the_mix_is_as_large_as_the_corpus(spark, medium_dir):
     assert sum(row.n_tokens for row in mix) == pytest.approx(tokens, rel=0.02)
 
 
+@pytest.mark.parametrize("query", [queries.text_likelihoods, queries.source_mix])
+def test_a_random_result_is_the_same_after_the_loss_of_all_shuffle_files(spark, sample_dir, query):
+    result = query(spark, sample_dir)
+    before = sorted(result.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect()) == before == sorted(query(spark, sample_dir).collect())
+
+
 def write_tables(spark, folder, rows, items):
     with_clashing_columns(corpus(spark, rows)).write.parquet(str(folder / "documents.parquet"))
     benchmark = small_frame(spark, enumerate(items), "item_id long, text string")
