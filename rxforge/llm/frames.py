@@ -81,6 +81,11 @@ def restored(frame: DataFrame, *results: str) -> list[Column]:
     return own + [F.col(name) for name in results if name not in map(str.lower, frame.columns)]
 
 
+def fields_of(costly_struct: Column) -> Column:
+    """The fields of a struct as columns, which a later filter on them will not compute again."""
+    return F.inline(F.array(costly_struct))
+
+
 def document_key() -> Column:
     """What tells documents apart even if ids repeat or are null. It sorts by id, nulls last."""
     return F.struct(

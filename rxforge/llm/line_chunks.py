@@ -18,6 +18,7 @@ from rxforge.llm.frames import (
     Stored,
     carried,
     document_key,
+    fields_of,
     look_up_salted,
     restored,
     salted,
@@ -92,11 +93,11 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     are. Rows with the same id and text are one document delivered twice, and get the same result.
     """
     suspects = Stored.outcome_of(lambda: _with_originals(_repeats(docs, chunking), docs))
-    cut = F.arrow_udf(_cut_confirmed, "text string, removed_chunks int")("text", "suspects")
+    cut = F.arrow_udf(_cut_confirmed, "text string, removed_chunks int")("uncut", "suspects")
     return (
-        docs.select(document_key().alias("key"), "text", *carried(docs))
+        docs.select(document_key().alias("key"), F.col("text").alias("uncut"), *carried(docs))
         .join(suspects.rows, "key", "left")
-        .withColumns({name: cut[name] for name in ("text", "removed_chunks")})
+        .select("*", fields_of(cut))
         .select(*restored(docs, "text", "removed_chunks"))
     )
 
