@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxforge.llm.arrays import bounds_of, row_sums, rows_of, softmax
-from rxforge.llm.frames import Stored, bounded_sample, carried, restored, shuffle_partitions
+from rxforge.llm.frames import (
+    Stored,
+    bounded_sample,
+    carried,
+    fields_of,
+    restored,
+    shuffle_partitions,
+)
 from rxforge.llm.words import (
     SLICE_BYTES,
     Words,
@@ -191,15 +198,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Ties go to the first name in order. A text that is null or has no letter is `und` with score 0,
     as is every text if the model knows no language. Every row is returned, repeated ones too.
     """
-    # Longer slices repeat more of their words, but need a number per word and language.
-    slice_bytes = 32 * SLICE_BYTES // max(len(model.languages), 8)
+    # A slice needs a number per word and language, so it shrinks where there are many of those.
+    slice_bytes = 8 * SLICE_BYTES // max(len(model.languages), 8)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         return map_slices(model.predict, texts, slice_bytes)
 
-    # A generator, unlike a projection, is not evaluated a second time by a filter on its results.
-    return docs.drop("lang_pred", "score").select("*", F.inline(F.array(predict("text"))))
+    return docs.drop("lang_pred", "score").select("*", fields_of(predict("text")))
 
 
 def keep_identified(
