@@ -1,5 +1,8 @@
 """From raw documents to a training mix, in five stages that hand over Parquet."""
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +14,33 @@ from rxforge.llm.line_chunks import remove_repeated_chunks
 from rxforge.llm.mixing import mix_sources
 from rxforge.llm.queries import language_model, read_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Hand texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Spark's default is meant for narrow rows. Each task holds several copies of a batch outside the
+    heap, which for documents comes to hundreds of megabytes.
+    """
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
+        return stage(spark, docs, sf_dir)
+
+    return limited
+
 
+@_in_small_batches
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one of the corpus's languages."""
     return keep_identified(docs, language_model(docs))
 
 
+@_in_small_batches
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated chunks of lines, and drop the documents of which nothing is left."""
     shortened = remove_repeated_chunks(docs.select("doc_id", "text", "lang", "source"))
@@ -25,16 +49,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
+@_in_small_batches
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of documents that share 80% of their five-word shingles."""
     return keep_one_per_group(docs)
 
 
+@_in_small_batches
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat small sources and thin out large ones, to as many tokens as there were."""
     return mix_sources(docs)
