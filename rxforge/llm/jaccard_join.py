@@ -57,7 +57,7 @@ class Similarity:
 
     shingle_words: int = 5
     percent: int = 80
-    tree_texts: int = 256
+    tree_texts: int = 64
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
