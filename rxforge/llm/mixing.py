@@ -14,14 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxforge.llm.frames import Stored
+from rxforge.llm.frames import Stored, carried, restored
 from rxforge.llm.words import map_slices, split_words
 
 # Without a target, the entropy rises by this part of the way to that of equal weights.
 DEFAULT_FLATTENING = 0.75
 
-_RESULTS = ("n_tokens", "weight", "epoch", "position")
-
 
 def mix_sources(
     docs: DataFrame,
@@ -46,7 +44,7 @@ def mix_sources(
     block_count = math.isqrt(docs.count()) + 1
     draw = F.xxhash64("doc_id", "text", F.lit(seed))
     rows = docs.select(
-        F.struct("*").alias("doc"),
+        *carried(docs),
         # Inside a struct, null joins with null.
         F.struct("source").alias("source"),
         F.greatest(tokens, F.lit(0)).alias("n_tokens"),
@@ -68,8 +66,7 @@ def mix_sources(
         .withColumn("position", (F.col("tokens_before") + F.col("middle")) / F.col("quota"))
         .where((F.col("position") < 1) & (F.col("n_tokens") > 0))
     )
-    kept = [F.col("doc")[name].alias(name) for name in docs.drop(*_RESULTS).columns]
-    return uses.select(*kept, *_RESULTS)
+    return uses.select(*restored(docs, "n_tokens", "weight", "epoch", "position"))
 
 
 def choose_exponent(
