@@ -23,7 +23,15 @@ Records = dict[str, np.ndarray]
 # The text that makes one block. With a group per block, a group has about a million records.
 BLOCK_BYTES = 8 << 20
 
-_COLUMN = pa.struct({"name": pa.string(), "dtype": pa.string(), "data": pa.binary()})
+_COLUMN = pa.struct(
+    {
+        "name": pa.string(),
+        "dtype": pa.string(),
+        "first_value": pa.binary(),
+        "varying_bytes": pa.binary(),
+        "data": pa.binary(),
+    }
+)
 _PARCEL = pa.schema(
     {
         "group": pa.int64(),
@@ -63,13 +71,14 @@ class Inbox:
     def __getitem__(self, kind: str) -> Records:
         """All records of a kind, with their `sender`: by sender, and then as they were sent."""
         parcels = self._parcels.filter(pc.equal(self._parcels["kind"], kind)).to_pylist()
-        parts = [_unpack(parcel["columns"], parcel["size"]) for parcel in parcels]
+        parts = [
+            {column["name"]: _unpack(column, parcel["size"]) for column in parcel["columns"]}
+            for parcel in parcels
+        ]
         parts.sort(key=lambda part: part["sender"][0])
         records = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
         senders = records["sender"]
-        if np.any(senders[1:] < senders[:-1]):
-            return take(records, np.argsort(senders, kind="stable"))
-        return records
+        return records if _is_ascending(senders) else take(records, _stable_order(senders))
 
     def keep(self, kinds: Iterable[str]) -> Iterator[Mail]:
         """Send records on to this same group, for a later step."""
@@ -83,7 +92,7 @@ class Inbox:
         """Replies, in the order of the questions that this group sent to the groups `asked`."""
         arrival = np.empty(len(asked), np.int64)
         arrival[_stable_order(asked)] = np.arange(len(asked))
-        return take(self[kind], arrival)
+        return {name: column[arrival] for name, column in self[kind].items() if name != "sender"}
 
 
 Work = Callable[[Inbox], Iterable[Mail | Tally]]
@@ -164,17 +173,20 @@ class Post:
 
     def _parcels(self, mail: Mail, sender: int, stride: int) -> Iterator[dict]:
         size = len(next(iter(mail.records.values())))
-        records = {"sender": np.full(size, sender), **mail.records}
-        stops = np.broadcast_to(mail.to, size).astype(np.int64)
+        if not size:
+            return
+        records, stops = dict(mail.records), np.atleast_1d(np.asarray(mail.to, np.int64))
         if stride > 1:
             # A range of groups has as many pools as groups, and the addresses choose among them.
-            records["addressee"], homes = stops, stops % self.groups
+            records["addressee"], homes = np.full(size, stops), stops % self.groups
             stops = homes - homes % stride + (int(homes.sum()) + sender) % stride
-        order = _stable_order(stops)
-        stops, records = stops[order], take(records, order)
+        if not _is_ascending(stops):
+            order = _stable_order(stops)
+            stops, records = stops[order], take(records, order)
         firsts = run_starts(stops).tolist()
         for first, end in zip(firsts, [*firsts[1:], size]):
-            packed = _pack(take(records, slice(first, end)))
+            own = {"sender": np.array([sender]), **take(records, slice(first, end))}
+            packed = [_pack(name, column) for name, column in own.items()]
             yield {"group": stops[first], "kind": mail.kind, "size": end - first, "columns": packed}
 
 
@@ -198,27 +210,34 @@ def take(records: Records, which: np.ndarray | slice) -> Records:
     return {name: column[which] for name, column in records.items()}
 
 
+def _is_ascending(groups: np.ndarray) -> bool:
+    return np.all(groups[:-1] <= groups[1:])
+
+
 def _stable_order(groups: np.ndarray) -> np.ndarray:
     # NumPy sorts narrow integers in linear time.
     return np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
 
 
-def _pack(records: Records) -> list[dict]:
-    """Store each column byte position by byte position, so that unused high bytes cost nothing."""
-
-    def compressed(column: np.ndarray) -> bytes:
-        planes = column.view(np.uint8).reshape(-1, column.itemsize).T
-        return b"".join(pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes)
-
-    return [
-        {"name": name, "dtype": column.dtype.str, "data": compressed(column)}
-        for name, column in records.items()
-    ]
-
+def _pack(name: str, column: np.ndarray) -> dict:
+    """Keep the first value, and compress one by one the byte positions in which others differ."""
+    bits = column.view(f"u{column.itemsize}")
+    differing = np.bitwise_or.reduce(bits, keepdims=True) ^ np.bitwise_and.reduce(bits)
+    varying = np.flatnonzero(differing.view(np.uint8)).tolist()
+    planes = (column.view(np.uint8)[position :: column.itemsize].copy() for position in varying)
+    return {
+        "name": name,
+        "dtype": column.dtype.str,
+        "first_value": column[:1].tobytes(),
+        "varying_bytes": bytes(varying),
+        "data": b"".join(pa.compress(plane, "zstd", asbytes=True) for plane in planes),
+    }
 
-def _unpack(columns: list[dict], size: int) -> Records:
-    def restored(data: bytes, dtype: np.dtype) -> np.ndarray:
-        planes = np.frombuffer(pa.decompress(data, size * dtype.itemsize, "zstd"), np.uint8)
-        return np.column_stack(planes.reshape(dtype.itemsize, size)).view(dtype).ravel()
 
-    return {each["name"]: restored(each["data"], np.dtype(each["dtype"])) for each in columns}
+def _unpack(packed: dict, size: int) -> np.ndarray:
+    column = np.full(size, np.frombuffer(packed["first_value"], packed["dtype"])[0])
+    if varying := packed["varying_bytes"]:
+        planes = np.frombuffer(pa.decompress(packed["data"], size * len(varying), "zstd"), np.uint8)
+        for position, plane in zip(varying, planes.reshape(-1, size)):
+            column.view(np.uint8)[position :: column.itemsize] = plane
+    return column

@@ -70,10 +70,9 @@ class PitmanYor:
         logs = np.full((most_customers + 1,) * 2, -np.inf)
         logs[1, 1] = 0
         for seated in range(1, most_customers):
-            tables = np.arange(1, seated + 1)
-            joining = np.log(seated - self.discount * tables)
-            logs[seated + 1, tables] = logs[seated, tables] + joining
-            logs[seated + 1, 1:] = np.logaddexp(logs[seated + 1, 1:], logs[seated, :-1])
+            before, after = logs[seated, : seated + 1], logs[seated + 1, : seated + 2]
+            after[:-1] = before + np.log(seated - self.discount * np.arange(seated + 1))
+            after[1:] = np.logaddexp(after[1:], before)
         return logs
 
     def _draw_further_tables(

@@ -84,7 +84,7 @@ def test_groups_are_those_of_all_pairs(spark, similarity):
     assert sorted(similar_groups(numbered(spark, texts), similarity).collect()) == expected
 
 
-def test_a_similarity_of_exactly_the_threshold_links(spark):
+def test_a_similarity_of_exactly_the_threshold_links(spark, pooled_parcels):
     text = words(24, "text")
     docs = numbered(spark, [" ".join(text), " ".join(text[:20]), " ".join(text[5:])])
     assert sorted(row.doc_id for row in keep_one_per_group(docs).collect()) == [0, 2]

@@ -121,7 +121,7 @@ def test_contexts_are_learned_across_many_blocks_and_shards(spark):
     assert rows[-1].perplexity > 500
 
 
-def test_scores_are_exact_where_the_seating_is_certain(spark):
+def test_scores_are_exact_where_the_seating_is_certain(spark, pooled_parcels):
     # No word is said twice, so each has one table and sampling has nothing to decide.
     text = list(dict.fromkeys(words(40, "text")))
     scored = [text[:3], text[::-1], ["unseen", text[9], text[10]]]
