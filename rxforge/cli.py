@@ -90,7 +90,7 @@ def build_parser(commands: Commands = COMMANDS) -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in commands.items():
         description = inspect.getdoc(function)
-        summary = description.splitlines()[0]
+        summary = description.splitlines()[0].replace("%", "%%")
         command = subparsers.add_parser(name, help=summary, description=description)
         for parameter in _parameters(function):
             _add_argument(command, parameter)

@@ -14,6 +14,15 @@ def test_every_command_is_listed_with_its_purpose(capsys):
     assert all(name in listing for name in cli.COMMANDS)
 
 
+def test_a_purpose_may_hold_a_percent_sign(capsys):
+    def discount(spark):
+        """Take 5% off."""
+
+    with pytest.raises(SystemExit):
+        cli.main(["--help"], {"discount": discount})
+    assert "Take 5% off." in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("arguments", "name", "value"),
     [
