@@ -6,9 +6,12 @@ share a tree:
 1. Exact copies are reduced to one text.
 2. With shingles ordered from rare to common, two similar texts share one among the first few of
    each (the prefix filter). Most texts begin with shingles of their own, and need no tree.
-3. Each other text visits the trees of its two busiest prefix shingles. That already unites nearly
-   all of a family of near copies, in time proportional to its size.
-4. Wherever a prefix shingle is still shared by different classes, all texts outside its largest
+3. The later in a text the first shared shingle comes, the shorter its partner must be (the position
+   filter). That sets aside the pages that fill one template with too much of their own.
+4. Each other text visits the trees of its two busiest prefix shingles, and meets there the shortest
+   text with that shingle. That already unites nearly all of a family of near copies, or of the
+   pages of a template, in time proportional to its size.
+5. Wherever a prefix shingle is still shared by different classes, all texts outside its largest
    class meet all its other texts. This makes the result exact.
 """
 
@@ -143,16 +146,17 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `node` with its `n_shingles`, and the lowest node that it can reach as `component`."""
     texts = texts.select("node", "text")
     profiles = Stored(_profiles(texts, similarity)).rows
+    candidates = Stored(_candidates(profiles, similarity.percent)).rows
 
-    def labelled(components: DataFrame) -> DataFrame:
-        joined = profiles.join(components, "node", "left")
+    def labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
+        joined = nodes.join(components, "node", "left")
         return joined.withColumn("component", F.coalesce("component", "node"))
 
-    likely = _likely_trees(profiles, similarity.tree_texts)
+    likely = _likely_trees(candidates, similarity.tree_texts)
     components = connected_components(_merges(likely, texts, similarity))
-    remaining = _remaining_trees(labelled(components), similarity.tree_texts)
+    remaining = _remaining_trees(labelled(candidates, components), similarity.tree_texts)
     components = connected_components(components.union(_merges(remaining, texts, similarity)))
-    return labelled(components).drop("prefix")
+    return labelled(profiles.drop("prefix"), components)
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -221,27 +225,58 @@ def _prefixes(inbox: Inbox, percent: int) -> pa.Table:
     return pa.table({"node": texts["node"], "n_shingles": sizes, "prefix": prefixes})
 
 
+def _candidates(profiles: DataFrame, percent: int) -> DataFrame:
+    """Each `node` that may have a link, with the `prefix` tokens at which an overlap could begin.
+
+    An overlap is at most the shingles from its first one on, which limits the size of the partner.
+    The two `busiest` of these tokens come with their number of `texts` and the `shortest` of those.
+    """
+    size = F.col("n_shingles")
+    # Every prefix ends where just the least overlap of a link is left.
+    overlap = F.ceil(size * percent / 100) + F.size("prefix") - 1 - F.col("place")
+    largest_partner = F.floor(overlap * (100 + percent) / percent) - size
+    postings = profiles.select("*", F.posexplode("prefix").alias("place", "token")).select(
+        "node", "n_shingles", "token", largest_partner.alias("largest_partner")
+    )
+    postings = salted(postings, "node")
+    tokens = postings.groupBy("token").agg(
+        F.count("*").alias("texts"),
+        F.min(F.struct("n_shingles", "node")).alias("shortest"),
+        F.max("largest_partner").alias("largest_wanted"),
+        salts_in_use(),
+    )
+    token = F.struct("texts", "token", F.col("shortest.node").alias("shortest"))
+    return (
+        look_up_salted(postings, tokens.where(F.col("texts") > 1), ["token"])
+        .where(F.col("shortest.n_shingles") <= F.col("largest_partner"))
+        .where(size <= F.col("largest_wanted"))
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list(token), asc=False).alias("tokens"))
+        .withColumns({"prefix": F.col("tokens.token"), "busiest": F.slice("tokens", 1, 2)})
+        .drop("tokens")
+    )
+
+
 def _pieces(texts: str | Column, tree_texts: int) -> Column:
     return F.ceil(F.try_divide(texts, F.lit(tree_texts)))
 
 
-def _likely_trees(profiles: DataFrame, tree_texts: int) -> DataFrame:
+def _likely_trees(candidates: DataFrame, tree_texts: int) -> DataFrame:
     """Seat each text in a tree of each of its two busiest tokens.
 
     A busy token has many trees, and the second token deals the same texts out differently, so the
-    trees overlap.
+    trees overlap. Those of one token and salt form a `grove`. The token's shortest text belongs in
+    all of them, and is seated once per grove, with no tree of its own.
     """
-    postings = salted(profiles.select("node", F.explode("prefix").alias("token")), "node")
-    tokens = postings.groupBy("token").agg(F.count("*").alias("texts"), salts_in_use())
-    ranked = F.sort_array(F.collect_list(F.struct("texts", "token")), asc=False)
     piece = F.pmod(F.xxhash64("token", "node"), _pieces("texts", tree_texts))
+    visits = candidates.select("node", F.inline("busiest"))
+    visits = salted(visits.withColumn("tree", F.xxhash64("token", piece)), "tree")
+    visits = visits.withColumn("grove", F.xxhash64("token", "salt"))
+    shortest = visits.where(F.col("texts") > tree_texts).selectExpr("grove", "shortest AS node")
     return (
-        look_up_salted(postings, tokens.where(F.col("texts") > 1), ["token"])
-        .where(F.isnotnull("texts"))
-        .groupBy("node")
-        .agg(F.slice(ranked, 1, 2).alias("busiest"))
-        .select("node", F.inline("busiest"))
-        .select("node", F.col("node").alias("component"), F.xxhash64("token", piece).alias("tree"))
+        visits.select("grove", "tree", "node")
+        .unionByName(shortest.distinct(), allowMissingColumns=True)
+        .withColumn("component", F.col("node"))
     )
 
 
@@ -284,31 +319,39 @@ def _remaining_trees(profiles: DataFrame, tree_texts: int) -> DataFrame:
         look_up_salted(members, sizes, ["largest"])
         .select("*", piece.alias("piece"), F.explode(partners).alias("partner"))
         .where(F.col("piece") != F.col("partner"))
-        .select("node", "component", tree.alias("tree"))
+        .select(tree.alias("grove"), tree.alias("tree"), "node", "component")
     )
 
 
 def _merges(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Join the texts of each `tree`. Returns a link per class that merges, not one per pair."""
+    """Join the texts of each `tree`, together with those that its whole `grove` shares.
+
+    Returns a link per class that merges, not one per pair.
+    """
 
     def join_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
             row
             for batch in batches
             for row in zip(
+                batch["grove"].to_pylist(),
                 batch["tree"].to_pylist(),
                 similarity.shingle_sets(batch["text"]),
                 batch["component"].to_pylist(),
             )
         )
-        for _, members in groupby(rows, itemgetter(0)):
-            _, sets, classes = zip(*members)
+        shared = {}
+        for (grove, tree), members in groupby(rows, itemgetter(0, 1)):
+            if tree is None:
+                shared = {grove: list(members)}
+                continue
+            *_, sets, classes = zip(*shared.get(grove, ()), *members)
             if merges := SignatureJoin(sets, classes, similarity.percent).merges():
                 yield pa.record_batch(list(map(list, zip(*merges))), ["node", "component"])
 
     return (
         texts.join(Stored(seats).for_join(), "node")
-        .repartition(shuffle_partitions(texts), "tree")
-        .sortWithinPartitions("tree")
+        .repartition(shuffle_partitions(texts), "grove")
+        .sortWithinPartitions("grove", F.asc_nulls_first("tree"))
         .mapInArrow(join_trees, "node long, component long")
     )

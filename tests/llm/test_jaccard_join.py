@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rxforge.llm import jaccard_join
 from rxforge.llm.jaccard_join import Similarity, keep_one_per_group, similar_groups
 from rxforge.llm.signature_tree import Node, SignatureJoin
 from tests.llm.corpora import (
@@ -84,6 +85,37 @@ def test_groups_are_those_of_all_pairs(spark, similarity):
     assert sorted(similar_groups(numbered(spark, texts), similarity).collect()) == expected
 
 
+def test_pages_of_one_template_link_exactly_and_do_not_all_meet(spark, monkeypatch):
+    def counted(seats, *arguments, merges=jaccard_join._merges):
+        seated.append(seats.count())
+        return merges(seats, *arguments)
+
+    # Up to 18 words of its own link a page with the first one, and with no other.
+    template, seated = words(100, "template"), []
+    lengths = [6, *(13 + number % 11 for number in range(330))]
+    texts = [" ".join(template + words(length, n)) for n, length in enumerate(lengths)]
+    labels = components([shingles(text, 5) for text in texts], 80)
+    assert [label == 0 for label in labels] == [length <= 18 for length in lengths]
+
+    monkeypatch.setattr(jaccard_join, "_merges", counted)
+    groups = similar_groups(numbered(spark, texts), Similarity(tree_texts=4))
+    assert [row.component_id for row in sorted(groups.collect())] == labels
+    assert sum(seated) < 2 * len(texts)
+
+
+@pytest.mark.parametrize("percent", [50, 70, 100])
+def test_no_link_is_lost_among_sets_of_all_sizes_from_few_words(spark, percent):
+    draw = random.Random(percent)
+    texts = [
+        " ".join(draw.sample(words(14, family), draw.randint(1, 14)))
+        for family in range(100)
+        for _ in range(5)
+    ]
+    labels = components([shingles(text, 1) for text in texts], percent)
+    groups = similar_groups(numbered(spark, texts), Similarity(1, percent, tree_texts=2))
+    assert [row.component_id for row in sorted(groups.collect())] == labels
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark, pooled_parcels):
     text = words(24, "text")
     docs = numbered(spark, [" ".join(text), " ".join(text[:20]), " ".join(text[5:])])
