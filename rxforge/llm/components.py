@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxforge.llm.frames import Stored
-from rxforge.operators.frames import look_up
+from rxforge.llm.frames import Stored, look_up_salted, salted, salts_in_use
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,10 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     node, target, parent = F.col("node"), F.col("component"), F.col("parent")
     current = Stored(links.distinct())
     while True:
-        edges = current.rows.select("node", "component")
-        parents = edges.groupBy("node").agg(F.min("component").alias("parent"))
-        onward = parents.toDF("component", "grandparent")
-        known = look_up(look_up(edges, parents, ["node"]), onward, ["component"])
+        known = _with_parents(current.rows.select("node", "component"))
         is_lowest = target == parent
         rewired = known.groupBy(
             F.when(is_lowest, node).otherwise(target).alias("node"),
@@ -30,3 +26,20 @@ def connected_components(links: DataFrame) -> DataFrame:
         previous.discard()
         if current.rows.where("moved").isEmpty():
             return current.rows.drop("moved")
+
+
+def _with_parents(links: DataFrame) -> DataFrame:
+    """Add the lowest neighbour below each end of a link: `parent`, and `grandparent` or null.
+
+    One node may be an end of most links, so both are looked up by salt.
+    """
+    ends = "node", "component"
+    spread = salted(links, *ends)
+    lower_ends = spread.selectExpr("component AS node", "salt")
+    parents = (
+        spread.unionByName(lower_ends, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.min("component").alias("parent"), salts_in_use())
+    )
+    known = salted(look_up_salted(spread, parents, ["node"]), *ends)
+    return look_up_salted(known, parents.toDF("component", "grandparent", "salts"), ["component"])
