@@ -5,6 +5,7 @@ at all nearby lines. That depends on those lines alone, so a passage is cut at t
 wherever it is pasted, and its inner chunks meet their copies under one hash.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -119,7 +120,7 @@ def _repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     matched = look_up_salted(chunks, repeated, ["hash"])
-    return matched.where(F.col("place") != F.col("first")).select("place", "first")
+    return matched.where(F.col("place") != F.col("first")).select("place", "first").distinct()
 
 
 def _with_originals(repeats: DataFrame, docs: DataFrame) -> DataFrame:
@@ -153,24 +154,33 @@ def _cut_confirmed(texts: pa.Array, suspects: pa.Array) -> pa.Array:
     shortened, removed = [], np.zeros(len(texts), np.int32)
     for row in np.flatnonzero(is_suspected):
         content = texts[row].as_buffer().to_pybytes()
-        spans = [
+        spans = _outermost(
             (start, start + size)
             for start, size, original in map(dict.values, suspects[row].as_py())
             if content[start : start + size] == original
-        ]
-        shortened.append(_without(content, sorted(spans)))
+        )
+        shortened.append(_without(content, spans))
         removed[row] = len(spans)
     replacements = pa.array(shortened, pa.binary()).view(pa.string()).cast(texts.type)
     result = pc.replace_with_mask(texts, is_suspected, replacements)
     return pa.StructArray.from_arrays([result, removed], ["text", "removed_chunks"])
 
 
+def _outermost(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, without those of long lines that lie in the span of a chunk."""
+    outermost = []
+    for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if not outermost or end > outermost[-1][1]:
+            outermost.append((start, end))
+    return outermost
+
+
 def _without(content: bytes, spans: list[tuple[int, int]]) -> bytes:
     if not spans:
         return content
     kept, position = [content[: spans[0][0]]], spans[0][0]
     for start, end in spans:
         kept.append(content[position:start].lstrip(b"\r\n"))
-        position = max(position, end)
+        position = end
     rest = content[position:].lstrip(b"\r\n")
     return b"".join(kept) + rest if rest else b"".join(kept).rstrip(b"\r\n")

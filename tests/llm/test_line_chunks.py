@@ -80,6 +80,13 @@ def test_a_long_passage_goes_even_on_one_line_but_a_short_line_stays(spark):
     assert dict(result.collect()) == expected
 
 
+def test_a_chunk_counts_once_however_often_its_row_comes_and_however_long_its_lines(spark):
+    short, long = "one line\nanother", f"{prose(60, 'one')}\n{prose(60, 'another')}"
+    rows = [(1, short), (2, long), *[(3, short)] * 40, (4, long)]
+    result = remove_repeated_chunks(corpus(spark, rows)).select("doc_id", "text", "removed_chunks")
+    assert sorted(result.collect()) == [(1, short, 0), (2, long, 0), *[(3, "", 1)] * 40, (4, "", 1)]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = remove_repeated_chunks(odd_corpus(spark, "removed_chunks")).collect()
     assert_same_rows([row[:4] for row in rows], ODD_ROWS)
