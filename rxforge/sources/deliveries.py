@@ -42,5 +42,4 @@ def append_unseen(warehouse: Warehouse, table: str, rows: DataFrame, files: Data
 
 def replace_all(warehouse: Warehouse, table: str, rows: DataFrame, files: DataFrame) -> None:
     """Make the `rows` of `files` all that the table holds and has seen."""
-    warehouse.replace(table, rows.drop(FILE), "0")
-    warehouse.ledger(table).append(files, 0)
+    warehouse.replace(table, rows.drop(FILE), files)

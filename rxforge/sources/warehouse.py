@@ -18,6 +18,12 @@ LEDGER = Dataset("loaded", {"digest": "string", "copy": "int"})
 # Each table's directory declares its columns in this file, since an empty table has no others.
 _SCHEMA_FILE = "_schema.ddl"
 
+# An empty file of this name and a number marks a table's directory as that complete version.
+_VERSION_MARK = "_version_"
+
+# What follows a table's name in the directory of its odd versions.
+_ALTERNATE = ".alternate"
+
 
 class Warehouse:
     """The catalog database `name`, whose tables are kept under `location`.
@@ -25,6 +31,9 @@ class Warehouse:
     Tables are partitioned by the load that brought their rows. A load counts once its files are
     entered in the table's `ledger`. Until then the next one takes its number and overwrites its
     partition, which is what makes appending safe to restart.
+
+    Replacements take turns between two directories, and count only once they are marked complete.
+    So one that stops leaves the table as it was, and a running query can finish on the old rows.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str):
@@ -52,7 +61,7 @@ class Warehouse:
 
     def ledger(self, table: str) -> AppendTable:
         """A batch for each finished load. It lies within the table, and is replaced with it."""
-        return AppendTable(Folder(self.spark, f"{self._location}/{table}/_ledger"), LEDGER)
+        return self._ledger(table, self._version(table))
 
     def count(self, table: str) -> int | None:
         """The number of rows in a table; None if there is no such table."""
@@ -61,8 +70,9 @@ class Warehouse:
     def create(self, table: str, like: DataFrame) -> None:
         """Create an empty table with the columns of `like`, unless the table exists."""
         if not self.has(table):
-            self._declare(table, like)
-            self._register(table)
+            version = self._version(table)
+            self._declare(table, version, like)
+            self._register(table, version)
 
     def append(self, table: str, rows: DataFrame, load_id: str) -> None:
         """Add `rows` as one load, in place of an earlier attempt at the same load."""
@@ -73,36 +83,68 @@ class Warehouse:
             rows=rows,
         )
 
-    def replace(self, table: str, rows: DataFrame, load_id: str) -> None:
-        """Make `rows`, with their columns, the table's whole content."""
-        rows.withColumn(LOAD_COLUMN, F.lit(load_id)).write.saveAsTable(
-            self._qualified(table),
-            "parquet",
-            "overwrite",
-            LOAD_COLUMN,
-            path=f"{self._location}/{table}",
-            partitionOverwriteMode="static",
-        )
-        self._declare(table, rows)
+    def replace(self, table: str, rows: DataFrame, files: DataFrame) -> None:
+        """Make `rows`, with their columns, the table's whole content, and `files` its ledger."""
+        version = self._version(table) + 1
+        writer = rows.withColumn(LOAD_COLUMN, F.lit("0")).write
+        writer.option("partitionOverwriteMode", "static")
+        writer.parquet(self._home(table, version).root, "overwrite", LOAD_COLUMN)
+        self._ledger(table, version).append(files, 0)
+        self._declare(table, version, rows)
+        mark = self._home(table, version).path(f"{_VERSION_MARK}{version}")
+        filesystem.write_text(self.spark, mark, "")
+        self._register(table, version)
 
     def _qualified(self, table: str) -> str:
         return f"`{self.name}`.`{table}`"
 
-    def _declare(self, table: str, like: DataFrame) -> None:
+    def _home(self, table: str, version: int) -> Folder:
+        return Folder(self.spark, f"{self._location}/{_directory(table, version)}")
+
+    def _version(self, table: str) -> int:
+        """How often the table has been replaced."""
+        patterns = [self._home(table, version).path(f"{_VERSION_MARK}*") for version in (0, 1)]
+        marks = [path for pattern in patterns for path in filesystem.glob(self.spark, pattern)]
+        return max((int(mark.rpartition(_VERSION_MARK)[2]) for mark in marks), default=0)
+
+    def _ledger(self, table: str, version: int) -> AppendTable:
+        return AppendTable(Folder(self.spark, self._home(table, version).path("_ledger")), LEDGER)
+
+    def _declare(self, table: str, version: int, like: DataFrame) -> None:
         schema = Dataset.like(like, table).schema
-        filesystem.write_text(self.spark, f"{self._location}/{table}/{_SCHEMA_FILE}", schema)
+        filesystem.write_text(self.spark, self._home(table, version).path(_SCHEMA_FILE), schema)
 
-    def _register(self, table: str) -> None:
-        schema = filesystem.read_text(self.spark, f"{self._location}/{table}/{_SCHEMA_FILE}")
+    def _register(self, table: str, version: int) -> None:
+        """Point the catalog at a version. Tables are external, so dropping one loses no file."""
+        name = self._qualified(table)
+        schema = filesystem.read_text(self.spark, self._home(table, version).path(_SCHEMA_FILE))
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
-            f"CREATE TABLE {self._qualified(table)} ({schema}, {LOAD_COLUMN} string)"
-            f" USING parquet PARTITIONED BY ({LOAD_COLUMN}) LOCATION '{table}'"
+            f"CREATE TABLE {name} ({schema}, {LOAD_COLUMN} string) USING parquet"
+            f" PARTITIONED BY ({LOAD_COLUMN}) LOCATION '{_directory(table, version)}'"
         )
+        self.spark.catalog.recoverPartitions(name)
+        self.spark.sql(f"COMMENT ON TABLE {name} IS '{_description(version)}'")
+
+    def _is_registered(self, table: str, version: int) -> bool:
+        if not self.has(table):
+            return False
+        entry = self.spark.catalog.getTable(self._qualified(table))
+        return entry.description == _description(version)
 
     def _register_stored_tables(self) -> None:
-        """Pick up the tables of earlier runs, which a catalog without a metastore forgets."""
-        for path in filesystem.glob(self.spark, f"{self._location}/*/{_SCHEMA_FILE}"):
-            table = path.split("/")[-2]
-            if not self.has(table):
-                self._register(table)
-                self.spark.catalog.recoverPartitions(self._qualified(table))
+        """Pick up what a catalog without a metastore forgets, or a stopped run did not tell it."""
+        paths = filesystem.glob(self.spark, f"{self._location}/*/{_SCHEMA_FILE}")
+        for table in {path.split("/")[-2].removesuffix(_ALTERNATE) for path in paths}:
+            version = self._version(table)
+            is_stored = self._home(table, version).has(_SCHEMA_FILE)
+            if is_stored and not self._is_registered(table, version):
+                self._register(table, version)
+
+
+def _directory(table: str, version: int) -> str:
+    return table + _ALTERNATE if version % 2 else table
+
+
+def _description(version: int) -> str:
+    return f"version {version}"

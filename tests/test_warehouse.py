@@ -1,12 +1,13 @@
 import os
 import uuid
 from datetime import date
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from rxforge.plans import batch, warehouse
-from rxforge.sources import datasets
+from rxforge.sources import datasets, deliveries
 from rxforge.sources.folders import Folder, output_folder
 from rxforge.sources.warehouse import Warehouse
 from tests.support import Stopped, assert_same_rows, source_rows, stated, write_source
@@ -87,6 +88,32 @@ def test_only_new_deliveries_add_rows_and_replace_restarts(spark, delivery, targ
     assert load() == [1, 5]
 
 
+@pytest.mark.parametrize("step, rows_left", [("_ledger", 3), ("_declare", 3), ("_register", 2)])
+def test_a_stopped_replacement_leaves_all_old_rows_or_all_new_ones(
+    spark, target, tmp_path, monkeypatch, step, rows_left
+):
+    def load(store, sales):
+        write_source(tmp_path / "delivery", datasets.RAW_SALES, sales)
+        rows = Folder(spark, tmp_path / "delivery").read_with_file(datasets.RAW_SALES)
+        opened = Warehouse(spark, target["database"], target["warehouse_dir"])
+        store(opened, "sales", rows, deliveries.digests(rows))
+        return table(spark, target, "sales")
+
+    def stop(*_):
+        raise Stopped
+
+    load(deliveries.append_unseen, SALES)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Warehouse, step, stop)
+        load(deliveries.replace_all, SALES[:2])
+    assert table(spark, target, "sales").count() == rows_left
+
+    # The ledger is that of the rows which are left, and their files outlast the next replacement.
+    old_files = load(deliveries.append_unseen, SALES[:rows_left]).inputFiles()
+    assert load(deliveries.replace_all, SALES[:1]).count() == 1
+    assert spark.read.parquet(*map(unquote, old_files)).count() == rows_left
+
+
 def test_a_file_is_appended_once_whatever_happens_around_it(spark, target, tmp_path):
     folder = tmp_path / "delivery" / "pharma_sales.csv"
     folder.mkdir(parents=True)
