@@ -5,7 +5,7 @@ A logistic regression over sparse word n-grams gives each paragraph a license fa
 then counts as confirmed only if the paragraph holds most of one of that family's templates.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise, product
 from random import Random
@@ -72,8 +72,12 @@ class Paragraphs:
         cells = cells[run_starts(cells)]
         return cells & 0xFFFFFFFF, np.searchsorted(cells >> 32, np.arange(len(self.bounds)))
 
+    def only(self, paragraph: int) -> "Paragraphs":
+        bounds = self.bounds[paragraph : paragraph + 2]
+        return Paragraphs(self.hashes[slice(*bounds)], bounds - bounds[0])
+
     def word_pairs(self, paragraph: int) -> set[tuple[int, int]]:
-        return set(pairwise(self.hashes[slice(*self.bounds[paragraph : paragraph + 2])].tolist()))
+        return set(pairwise(self.only(paragraph).hashes.tolist()))
 
 
 @dataclass(frozen=True)
@@ -91,17 +95,34 @@ class LicenseModel:
         return softmax(row_sums(self.weights.take(features, 0), bounds) + self.bias)
 
     def findings(self, texts: pa.Array) -> pa.ListArray:
-        """For each text, the paragraphs that are more likely a notice than not."""
+        """For each text, the families in the paragraphs that are more likely a notice than not."""
         paragraphs, text_bounds = split_paragraphs(texts)
         probabilities, text = self.probabilities(paragraphs), rows_of(text_bounds)
-        notices, found = np.flatnonzero(probabilities[:, 0] < 0.5), []
-        for notice in notices:
-            best = 1 + probabilities[notice, 1:].argmax()
+        places, found = [], []
+        for place in np.flatnonzero(probabilities[:, 0] < 0.5):
+            for notice in self._notices(paragraphs.only(place), probabilities[place]):
+                places.append(place)
+                found.append((place - text_bounds[text[place]], *notice))
+        return as_lists(pa.array(found, _FINDING), np.searchsorted(places, text_bounds))
+
+    def _notices(self, paragraph: Paragraphs, probabilities: np.ndarray) -> Iterator[tuple]:
+        """The likeliest family of one paragraph, then that of what its notices leave, and so on."""
+        named = set()
+        while probabilities[0] < 0.5 and (best := 1 + probabilities[1:].argmax()) not in named:
+            named.add(best)
             family = self.classes[best]
-            similarity, template = _closest(paragraphs.word_pairs(notice), self.templates[family])
-            number = notice - text_bounds[text[notice]]
-            found.append((number, family, probabilities[notice, best], template, similarity))
-        return as_lists(pa.array(found, _FINDING), np.searchsorted(notices, text_bounds))
+            similarity, template = _closest(paragraph.word_pairs(0), self.templates[family])
+            yield family, probabilities[best], template, similarity
+            paragraph = self._without_notices(paragraph, best)
+            (probabilities,) = self.probabilities(paragraph)
+
+    def _without_notices(self, paragraph: Paragraphs, label: int) -> Paragraphs:
+        """Blank out each stretch that is worded like one class, and taken for it on its own."""
+        wording = set().union(*self.templates[self.classes[label]].values())
+        breaks = [pair not in wording for pair in pairwise(paragraph.hashes.tolist())]
+        stretches = Paragraphs(paragraph.hashes, np.flatnonzero([True, *breaks, True]))
+        stays = self.probabilities(stretches).argmax(1) != label
+        return Paragraphs(paragraph.hashes * stays[rows_of(stretches.bounds)], paragraph.bounds)
 
 
 def fit_licenses(
@@ -146,9 +167,9 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
 
     A finding has the number of its `paragraph` from 0, the `family` and its `probability`, and the
     closest `template` with the share of its word pairs that are there, `similarity`. At least
-    `min_similarity` confirms it. A paragraph has one finding at most, and of equally likely
-    families that is the first. Every row is returned, repeated ones too; null and empty texts get
-    empty lists.
+    `min_similarity` confirms it. A paragraph has one finding per family at most, the likeliest
+    first, and equally likely ones in their order. Every row is returned, repeated ones too; null
+    and empty texts get empty lists.
     """
 
     @F.arrow_udf(from_arrow_type(pa.list_(_FINDING)))

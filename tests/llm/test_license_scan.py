@@ -3,6 +3,7 @@
 import pytest
 
 from rxforge.llm.license_scan import Paragraphs, fit_licenses, scan_licenses
+from rxforge.llm.license_templates import standard_templates
 from tests.llm.corpora import (
     ODD_ROWS,
     assert_clashing_columns_kept,
@@ -44,6 +45,23 @@ def test_families_are_found_and_lookalikes_are_not(spark, model):
     assert {row.text: row.licenses for row in rows} == EXPECTED
 
 
+def test_several_families_in_one_paragraph_are_all_found(spark, model):
+    expected = {
+        "Released under the MIT License, with parts licensed under the GNU GPL.": ["GPL", "MIT"],
+        "Text licensed under CC BY-SA and photos licensed under CC BY-NC": ["CC-BY-NC", "CC-BY-SA"],
+        "All rights reserved. Samples are available under the BSD License.": ["BSD", "proprietary"],
+        "Licensed under the ISC License; " * 2_000 + "released under the MPL 2.0": ["ISC", "MPL"],
+    }
+    rows = scan_licenses(numbered(spark, expected), model).collect()
+    assert {row.text: row.licenses for row in rows} == expected
+
+
+def test_no_wording_is_also_taken_for_a_related_family(spark, model):
+    families = {text: [name] for name, own in standard_templates().items() for text in own}
+    rows = scan_licenses(numbered(spark, families), model).collect()
+    assert {row.text: row.licenses for row in rows} == families
+
+
 def test_a_prediction_counts_only_if_a_template_confirms_it(spark, model):
     docs = numbered(spark, [f"First.\nSecond\n\n{WRAPPED_NOTICE}"])
     (finding,) = scan_licenses(docs, model).first().findings
