@@ -93,6 +93,16 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return scramble(np.diff(running[bounds]) + lengths.astype(np.uint64))
 
 
+def range_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each range of `hashes`, at a cost that does not grow with how far they overlap."""
+    powers = np.cumprod(np.full(len(hashes), GOLDEN))
+    running = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers, out=running[1:])
+    # The last factor gives every range the same powers, wherever it starts.
+    inverses = np.cumprod(np.full(len(hashes), pow(int(GOLDEN), -1, 2**64), np.uint64))
+    return scramble((running[ends] - running[starts]) * inverses[starts])
+
+
 def window_hashes(hashes: np.ndarray, offsets: Sequence[int]) -> np.ndarray:
     """For each start at which the window fits, a hash of the values at its ascending `offsets`."""
     count = max(len(hashes) - offsets[-1], 0)

@@ -3,6 +3,10 @@
 A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever it is lower than
 at all nearby lines. That depends on those lines alone, so a passage is cut at the same places
 wherever it is pasted, and its inner chunks meet their copies under one hash.
+
+Chunks miss a passage's edges, and all of a passage of few lines. So the shortest run of lines that
+makes a passage is also hashed from each line on, and up to each line. The runs that lie inside a
+repeated passage cover all of it, whatever stands around it.
 """
 
 from collections.abc import Iterable
@@ -11,10 +15,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxforge.llm.arrays import as_lists, rows_of, span_hashes, window_hashes
+from rxforge.llm.arrays import as_lists, range_hashes, rows_of, span_hashes, window_hashes
 from rxforge.llm.frames import (
     Stored,
     carried,
@@ -25,7 +29,7 @@ from rxforge.llm.frames import (
     salted,
     salts_in_use,
 )
-from rxforge.llm.words import NOT_LINE_BREAK, map_slices, split_words, utf8_bytes
+from rxforge.llm.words import NOT_LINE_BREAK, Words, map_slices, split_words, utf8_bytes
 
 
 @dataclass(frozen=True)
@@ -35,8 +39,8 @@ class Chunking:
     - `window`: the lines that the rolling hash covers.
     - `radius`: the lines on either side that a boundary must undercut. Chunks have more lines than
       this, and on average twice as many and one.
-    - `passage_words`: a line with more words is an unwrapped paragraph, several lines in all but
-      the line breaks, and is also compared on its own. None turns that off.
+    - `passage_words`: one or more whole lines in a row with more words are a passage, which is
+      found wherever the chunks end. None turns that off.
     - `hash_bits`: the width of the hash by which chunks meet.
     """
 
@@ -48,19 +52,50 @@ class Chunking:
     def chunks(self, texts: pa.Array) -> pa.ListArray:
         """The `start`, `size` and `hash` of the chunks of each text, counted in bytes."""
         lines = split_words(texts, NOT_LINE_BREAK)
-        lasts = np.flatnonzero(self._ends_chunk(lines.hashes(), lines.bounds))
+        line_hashes = lines.hashes()
+        return self._listed(texts, lines, line_hashes, *self._tiles(line_hashes, lines.bounds))
+
+    def chunks_and_passages(self, texts: pa.Array) -> pa.ListArray:
+        """Like `chunks`, with the shortest passages that begin or end at each line among them."""
+        if self.passage_words is None:
+            return self.chunks(texts)
+        lines = split_words(texts, NOT_LINE_BREAK)
+        line_hashes = lines.hashes()
+        runs = np.hstack([self._tiles(line_hashes, lines.bounds), self._passages(texts, lines)])
+        firsts, lasts = np.divmod(np.unique(runs[0] << 32 | runs[1]), 1 << 32)
+        return self._listed(texts, lines, line_hashes, firsts, lasts)
+
+    def _tiles(self, line_hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The first lines and the last lines of the chunks."""
+        lasts = np.flatnonzero(self._ends_chunk(line_hashes, bounds))
         firsts = np.concatenate([[0], lasts + 1])[:-1]
-        firsts, lasts = firsts[firsts < lasts], lasts[firsts < lasts]
-        if self.passage_words is not None:
-            words_before = np.searchsorted(split_words(texts).starts, [lines.starts, lines.ends])
-            long = np.flatnonzero(words_before[1] - words_before[0] > self.passage_words)
-            firsts, lasts = np.concatenate([firsts, long]), np.concatenate([lasts, long])
-            order = np.argsort(firsts, kind="stable")
-            firsts, lasts = firsts[order], lasts[order]
+        return np.stack([firsts, lasts])[:, firsts < lasts]
+
+    def _passages(self, texts: pa.Array, lines: Words) -> np.ndarray:
+        """The first lines and the last lines of the shortest passages from and up to each line."""
+        before, through = np.searchsorted(split_words(texts).starts, [lines.starts, lines.ends])
+        line, text = np.arange(len(before)), rows_of(lines.bounds)
+        lasts = np.searchsorted(through, before + self.passage_words, "right")
+        firsts = np.searchsorted(before, through - self.passage_words) - 1
+        onward = np.stack([line, lasts])[:, lasts < lines.bounds[text + 1]]
+        backward = np.stack([firsts, line])[:, firsts >= lines.bounds[text]]
+        return np.hstack([onward, backward])
+
+    def _listed(
+        self,
+        texts: pa.Array,
+        lines: Words,
+        line_hashes: np.ndarray,
+        firsts: np.ndarray,
+        lasts: np.ndarray,
+    ) -> pa.ListArray:
+        # Line breaks are hashed too, or a copy with other breaks could pass for the original.
+        pieces = np.repeat(line_hashes, 2)
+        pieces[1:-1:2] = span_hashes(lines.data, lines.ends[:-1], lines.starts[1:])
+        hashes = range_hashes(pieces, 2 * firsts, 2 * lasts + 1) >> np.uint64(64 - self.hash_bits)
 
         starts, ends = lines.starts[firsts], lines.ends[lasts]
         bounds = np.searchsorted(firsts, lines.bounds)
-        hashes = span_hashes(lines.data, starts, ends) >> np.uint64(64 - self.hash_bits)
         fields = {
             "start": (starts - utf8_bytes(texts)[1][rows_of(bounds)]).astype(np.int32),
             "size": (ends - starts).astype(np.int32),
@@ -88,12 +123,15 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
     Earlier means under a lower `doc_id`, nulls last, or higher up in the same text. A chunk goes
     only if it equals the first one of its hash byte for byte, so no line vanishes from the corpus.
-    The line breaks after it go too, or at the end of a text those before it.
+    The line breaks after it go too, or at the end of a text those before it. A passage that occurs
+    earlier goes whole in the same way, and what overlaps is counted as one chunk.
 
     Every row is returned, even if nothing is left of its text. Null and empty texts stay as they
     are. Rows with the same id and text are one document delivered twice, and get the same result.
     """
-    suspects = Stored.outcome_of(lambda: _with_originals(_repeats(docs, chunking), docs))
+    suspects = Stored.outcome_of(
+        lambda: _with_originals(_stretches(_repeats(docs, chunking)), docs)
+    )
     cut = F.arrow_udf(_cut_confirmed, "text string, removed_chunks int")("uncut", "suspects")
     return (
         docs.select(document_key().alias("key"), F.col("text").alias("uncut"), *carried(docs))
@@ -108,7 +146,7 @@ def _repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
     @F.arrow_udf("array<struct<start: int, size: int, hash: long>>")
     def chunks_of(texts: pa.Array) -> pa.Array:
-        return map_slices(chunking.chunks, texts)
+        return map_slices(chunking.chunks_and_passages, texts)
 
     found = docs.select(document_key().alias("key"), chunks_of("text").alias("chunks"))
     found = found.select("key", F.inline_outer("chunks")).where(F.isnotnull("hash"))
@@ -120,14 +158,38 @@ def _repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     matched = look_up_salted(chunks, repeated, ["hash"])
-    return matched.where(F.col("place") != F.col("first")).select("place", "first").distinct()
+    is_repeat = (F.col("place") != F.col("first")) & (F.col("place.size") == F.col("first.size"))
+    return matched.where(is_repeat).select("place", "first").distinct()
+
+
+def _stretches(repeats: DataFrame) -> DataFrame:
+    """Unite the originals that overlap, so that a document is sent each of their bytes once.
+
+    A row has a document's `key`, the place of such a stretch as `first`, and as `parts` where each
+    of its repeats begins in the document and at which `offset` in the stretch.
+    """
+    rows = repeats.selectExpr(
+        "place.*", "first.key AS source", "first.start AS low", "first.start + first.size AS high"
+    )
+    in_order = Window.partitionBy("key", "source").orderBy("low", "high", "start")
+    reached = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("low") > F.coalesce(reached, F.lit(-1)), F.col("low"))
+    part = F.struct("start", "size", (F.col("low") - F.col("opening")).alias("offset"))
+    stretches = (
+        rows.withColumn("opening", opening)
+        .withColumn("opening", F.max("opening").over(in_order))
+        .groupBy("key", "source", "opening")
+        .agg((F.max("high") - F.col("opening")).alias("size"), F.collect_list(part).alias("parts"))
+        .selectExpr("key", "struct(source AS key, opening AS start, size) AS first", "parts")
+    )
+    return Stored(stretches).rows
 
 
-def _with_originals(repeats: DataFrame, docs: DataFrame) -> DataFrame:
-    """Each document's `suspects`: where a repeat begins, and the bytes that it would have to be."""
-    repeats = salted(repeats, "place")
+def _with_originals(stretches: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each document's `suspects`: the `parts` of a stretch, and its bytes as `original`."""
+    stretches = salted(stretches, "key")
     wanted = (
-        repeats.groupBy("first")
+        stretches.groupBy("first")
         .agg(salts_in_use())
         .groupBy(F.col("first.key").alias("key"))
         .agg(F.collect_list(F.struct("first", "salts")).alias("wanted"))
@@ -140,11 +202,10 @@ def _with_originals(repeats: DataFrame, docs: DataFrame) -> DataFrame:
         .select("first", "salts", content.alias("original"))
         .dropDuplicates(["first"])
     )
-    suspect = F.struct("place.start", "place.size", "original")
     return (
-        look_up_salted(repeats, originals, ["first"])
-        .groupBy(F.col("place.key").alias("key"))
-        .agg(F.collect_list(suspect).alias("suspects"))
+        look_up_salted(stretches, originals, ["first"])
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("parts", "original")).alias("suspects"))
     )
 
 
@@ -154,10 +215,11 @@ def _cut_confirmed(texts: pa.Array, suspects: pa.Array) -> pa.Array:
     shortened, removed = [], np.zeros(len(texts), np.int32)
     for row in np.flatnonzero(is_suspected):
         content = texts[row].as_buffer().to_pybytes()
-        spans = _outermost(
+        spans = _united(
             (start, start + size)
-            for start, size, original in map(dict.values, suspects[row].as_py())
-            if content[start : start + size] == original
+            for parts, original in map(dict.values, suspects[row].as_py())
+            for start, size, offset in map(dict.values, parts)
+            if content[start : start + size] == original[offset : offset + size]
         )
         shortened.append(_without(content, spans))
         removed[row] = len(spans)
@@ -166,13 +228,15 @@ def _cut_confirmed(texts: pa.Array, suspects: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([result, removed], ["text", "removed_chunks"])
 
 
-def _outermost(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The spans in order, without those of long lines that lie in the span of a chunk."""
-    outermost = []
-    for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
-        if not outermost or end > outermost[-1][1]:
-            outermost.append((start, end))
-    return outermost
+def _united(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, with those that overlap made into one."""
+    united = []
+    for start, end in sorted(spans):
+        if united and start < united[-1][1]:
+            united[-1] = united[-1][0], max(end, united[-1][1])
+        else:
+            united.append((start, end))
+    return united
 
 
 def _without(content: bytes, spans: list[tuple[int, int]]) -> bytes:

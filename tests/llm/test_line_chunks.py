@@ -1,6 +1,7 @@
 """Repeated chunks against a plain loop with a set of the chunks seen so far."""
 
 import random
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
@@ -48,13 +49,34 @@ def test_chunks_tile_a_text_and_survive_a_shift(chunking):
     assert len(plain) > 40 and len(set(plain) - set(shifted)) <= 2
 
 
-def test_all_but_the_first_of_each_chunk_are_removed(spark, texts):
-    seen, expected = set(), []
+def without_repeats(texts, chunking):
+    """Compare every chunk, and every run of lines of any length that makes a passage."""
+    seen, limit = set(), chunking.passage_words
     for text in texts:
-        kept = [chunk for chunk in dict.fromkeys(chunks(text)) if chunk not in seen]
-        seen.update(kept)
-        expected.append((b"\n".join(kept).decode(), len(chunks(text)) - len(kept)))
-    result = remove_repeated_chunks(numbered(spark, texts).repartition(5)).orderBy("doc_id")
+        own, tiles, cut = text.encode().split(b"\n"), spans(text, chunking), []
+        starts = [sum(len(line) + 1 for line in own[:n]) for n in range(len(own) + 1)]
+
+        def is_passage(first, end):
+            return limit is not None and len(b" ".join(own[first:end]).split()) > limit
+
+        joined = set()
+        for first, end in combinations(range(len(own) + 1), 2):
+            is_tile, run = (starts[first], starts[end] - 1) in tiles, tuple(own[first:end])
+            if is_tile or is_passage(first, end):
+                if run in seen:
+                    cut += range(first, end)
+                    if is_tile or not (is_passage(first + 1, end) and is_passage(first, end - 1)):
+                        joined.update(range(first + 1, end))
+                seen.add(run)
+        kept = [line for number, line in enumerate(own) if number not in cut]
+        yield b"\n".join(kept).decode(), len(set(cut) - joined)
+
+
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(passage_words=None)])
+def test_all_but_the_first_of_each_chunk_are_removed(spark, texts, chunking):
+    expected = list(without_repeats(texts, chunking))
+    docs = numbered(spark, texts).repartition(5)
+    result = remove_repeated_chunks(docs, chunking).orderBy("doc_id")
     assert result.select("text", "removed_chunks").collect() == expected
     assert sum(len(text) for text, _ in expected) < sum(map(len, texts)) / 2
 
@@ -74,12 +96,35 @@ def test_a_long_passage_goes_even_on_one_line_but_a_short_line_stays(spark):
         (2, f"b\r\n\r\n{passage}\r\nHome\r\n"),
         (3, f"Home\n{passage}"),
         (4, f"a\n{passage}\nHome"),
+        (5, f"{passage}\na"),
     ]
     result = remove_repeated_chunks(corpus(spark, rows)).select("doc_id", "text")
-    expected = {None: "Home", 1: rows[1][1], 2: "b\r\n\r\nHome\r\n", 3: "Home", 4: ""}
+    # A short line goes only where it repeats together with the passage, as in the row without id.
+    expected = {None: "", 1: rows[1][1], 2: "b\r\n\r\nHome\r\n", 3: "Home", 4: "", 5: "a"}
     assert dict(result.collect()) == expected
 
 
+def test_a_passage_of_few_lines_goes_whole_wherever_it_stands(spark):
+    shapes = [(44, 42), (1, 50), (44, 42, 3), (2, 60, 2), (13,) * 4, (1, 30, 30, 1, 1), (9,) * 6]
+    texts, expected = [], []
+    for case, (shape, place) in enumerate(product(shapes, [0, 2, 4])):
+        passage = [prose(count, ("passage", case, line)) for line, count in enumerate(shape)]
+        original = "\n".join([*lines(1, ("top", case)), *passage, *lines(2, ("bottom", case))])
+        own = lines(4, ("own", case))
+        texts += [original, "\n".join(own[:place] + passage + own[place:])]
+        expected += [original, "\n".join(own)]
+    result = remove_repeated_chunks(numbered(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in result] == expected
+
+
+def test_fifty_words_are_no_passage_and_other_line_breaks_hide_no_copy(spark):
+    one, other, more = prose(25, "one"), prose(25, "other"), prose(26, "more")
+    middles = [*[f"{one}\n{other}"] * 2, f"{one}\r{more}", *[f"{one}\n{more}"] * 2]
+    texts = [f"top {n}\n{middle}\nbottom {n}" for n, middle in enumerate(middles)]
+    result = remove_repeated_chunks(numbered(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [*texts[:4], "top 4\nbottom 4"]
+
+
 def test_a_chunk_counts_once_however_often_its_row_comes_and_however_long_its_lines(spark):
     short, long = "one line\nanother", f"{prose(60, 'one')}\n{prose(60, 'another')}"
     rows = [(1, short), (2, long), *[(3, short)] * 40, (4, long)]
