@@ -13,6 +13,8 @@ share a tree:
    pages of a template, in time proportional to its size.
 5. Wherever a prefix shingle is still shared by different classes, all texts outside its largest
    class meet all its other texts. This makes the result exact.
+6. If links are to be counted, any two texts of a component meet in exactly one more tree, unless
+   the position filter leaves both of them only shorter partners.
 """
 
 from collections.abc import Iterator
@@ -45,7 +47,7 @@ from rxforge.llm.frames import (
     shuffle_partitions,
 )
 from rxforge.llm.parcels import BLOCK_BYTES, Inbox, Mail, Post, block_group
-from rxforge.llm.signature_tree import SignatureJoin
+from rxforge.llm.signature_tree import SignatureJoin, link_counts
 from rxforge.llm.words import split_words, text_slices
 
 
@@ -80,21 +82,29 @@ class Similarity:
                 yield own[run_starts(own)]
 
 
-def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similar_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
     """For each row its `doc_id`, `n_shingles`, `component_id` and `component_size`.
 
     A component is all the rows that links connect, and is named by its smallest id. A text that is
     null or has no word has no shingle and links with nothing. Repeated rows link like any other
     copies. A null id names a component only if that has no other.
+
+    `count_links` adds `n_links`, the exact number of other rows that a row links with. That work
+    grows with the square of the number of different texts in a component.
     """
-    named = Stored.outcome_of(_named_components, docs.select("doc_id", "text"), similarity).rows
+    docs = docs.select("doc_id", "text")
+    named = Stored.outcome_of(_named_components, docs, similarity, count_links).rows
     rows = salted(docs.select("doc_id", _digest()), "doc_id")
     is_linkable = F.col("n_shingles") > 0
+    n_links = F.when(is_linkable, F.col("n_links")).otherwise(0).alias("n_links")
     return look_up_salted(rows, named, ["digest"]).select(
         "doc_id",
         "n_shingles",
         F.when(is_linkable, F.col("lowest_id")).otherwise(F.col("doc_id")).alias("component_id"),
         F.when(is_linkable, F.col("rows")).otherwise(1).alias("component_size"),
+        *([n_links] if count_links else []),
     )
 
 
@@ -108,15 +118,19 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
     return kept.select("doc.*").unionAll(docs.where(~has_words))
 
 
-def _named_components(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _named_components(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """For each text's `digest`, its `n_shingles` and its component's `lowest_id` and `rows`."""
     texts = _distinct_texts(docs)
-    classes = salted(_classes(texts, similarity).join(texts, "node"), "node")
+    classes = _classes(texts, similarity)
+    if count_links:
+        classes = _with_links(Stored(classes).rows, texts, similarity)
+    classes = salted(classes.join(texts, "node"), "node")
     components = classes.groupBy("component").agg(
         F.min("key.doc_id").alias("lowest_id"), F.sum("copies").alias("rows"), salts_in_use()
     )
     named = look_up_salted(classes, components, ["component"])
-    return named.select("digest", "salts", "n_shingles", "lowest_id", "rows")
+    n_links = [(F.col("links") + F.col("copies") - 1).alias("n_links")] if count_links else []
+    return named.select("digest", "salts", "n_shingles", "lowest_id", "rows", *n_links)
 
 
 def _digest() -> Column:
@@ -143,7 +157,7 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
 
 
 def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `node` with its `n_shingles`, and the lowest node that it can reach as `component`."""
+    """Each `node` with `n_shingles`, `largest_partner`, and the lowest in reach as `component`."""
     texts = texts.select("node", "text")
     profiles = Stored(_profiles(texts, similarity)).rows
     candidates = Stored(_candidates(profiles, similarity.percent)).rows
@@ -156,7 +170,8 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     components = connected_components(_merges(likely, texts, similarity))
     remaining = _remaining_trees(labelled(candidates, components), similarity.tree_texts)
     components = connected_components(components.union(_merges(remaining, texts, similarity)))
-    return labelled(profiles.drop("prefix"), components)
+    sizes = profiles.select("node", "n_shingles", _largest_partner(0, similarity.percent))
+    return labelled(sizes, components)
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -225,6 +240,14 @@ def _prefixes(inbox: Inbox, percent: int) -> pa.Table:
     return pa.table({"node": texts["node"], "n_shingles": sizes, "prefix": prefixes})
 
 
+def _largest_partner(place: int | Column, percent: int) -> Column:
+    """The most shingles of a text that links with a profile from this `place` of its prefix on."""
+    size = F.col("n_shingles")
+    # Every prefix ends where just the least overlap of a link is left.
+    overlap = F.ceil(size * percent / 100) + F.size("prefix") - 1 - place
+    return (F.floor(overlap * (100 + percent) / percent) - size).alias("largest_partner")
+
+
 def _candidates(profiles: DataFrame, percent: int) -> DataFrame:
     """Each `node` that may have a link, with the `prefix` tokens at which an overlap could begin.
 
@@ -232,11 +255,8 @@ def _candidates(profiles: DataFrame, percent: int) -> DataFrame:
     The two `busiest` of these tokens come with their number of `texts` and the `shortest` of those.
     """
     size = F.col("n_shingles")
-    # Every prefix ends where just the least overlap of a link is left.
-    overlap = F.ceil(size * percent / 100) + F.size("prefix") - 1 - F.col("place")
-    largest_partner = F.floor(overlap * (100 + percent) / percent) - size
     postings = profiles.select("*", F.posexplode("prefix").alias("place", "token")).select(
-        "node", "n_shingles", "token", largest_partner.alias("largest_partner")
+        "node", "n_shingles", "token", _largest_partner(F.col("place"), percent)
     )
     postings = salted(postings, "node")
     tokens = postings.groupBy("token").agg(
@@ -303,24 +323,72 @@ def _remaining_trees(profiles: DataFrame, tree_texts: int) -> DataFrame:
     )
     members = look_up_salted(postings, disputed, ["token"]).where("is_disputed")
     members = Stored(members.select("largest", "node", "component").distinct()).rows
-    members = salted(members, "node")
+    seats = _paired_pieces(members, "largest", F.col("component") != F.col("largest"), tree_texts)
+    tree = F.xxhash64("largest", "low", "high")
+    return seats.where(F.col("low") != F.col("high")).select(
+        tree.alias("grove"), tree.alias("tree"), "node", "component"
+    )
+
+
+def _paired_pieces(members: DataFrame, by: str, is_outside: Column, tree_texts: int) -> DataFrame:
+    """Cut each family of several nodes into pieces, and pair those outside with all of them.
 
-    is_outside = F.col("component") != F.col("largest")
-    sizes = members.groupBy("largest").agg(
+    A node is returned with its `piece` once for each pair, `low` and `high`, that this is in.
+    """
+    members = salted(members, "node")
+    sizes = members.groupBy(by).agg(
         _pieces(F.count_if(is_outside), tree_texts).alias("outside"),
         _pieces(F.count_if(~is_outside), tree_texts).alias("inside"),
+        (F.count("*") > 1).alias("has_several"),
         salts_in_use(),
     )
-    draw, outside, inside = F.xxhash64("largest", "node"), F.col("outside"), F.col("inside")
+    draw, outside, inside = F.xxhash64(by, "node"), F.col("outside"), F.col("inside")
     piece = F.when(is_outside, F.pmod(draw, outside)).otherwise(outside + F.pmod(draw, inside))
     partners = F.sequence(F.lit(0), F.when(is_outside, outside + inside).otherwise(outside) - 1)
-    tree = F.xxhash64("largest", F.least("piece", "partner"), F.greatest("piece", "partner"))
     return (
-        look_up_salted(members, sizes, ["largest"])
+        look_up_salted(members, sizes.where("has_several"), [by])
+        .where("has_several")
         .select("*", piece.alias("piece"), F.explode(partners).alias("partner"))
-        .where(F.col("piece") != F.col("partner"))
-        .select(tree.alias("grove"), tree.alias("tree"), "node", "component")
+        .withColumns({"low": F.least("piece", "partner"), "high": F.greatest("piece", "partner")})
+    )
+
+
+def _counting_trees(classes: DataFrame, tree_texts: int) -> DataFrame:
+    """Seat texts so that any two that may link are counted in exactly one `tree`."""
+    # The shorter text of a link allows for a partner of at least its own size.
+    may_be_shorter = F.col("largest_partner") >= F.col("n_shingles")
+    seats = _paired_pieces(classes, "component", may_be_shorter, tree_texts)
+    return seats.select(F.concat_ws(" ", "component", "low", "high").alias("tree"), "piece", "node")
+
+
+def _with_links(classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each node's `links`: the rows of other texts that it links with. No pair is listed."""
+
+    def count_in_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            row
+            for batch in batches
+            for row in zip(
+                *(batch[name].to_pylist() for name in ("tree", "node", "copies", "piece")),
+                similarity.shingle_sets(batch["text"]),
+            )
+        )
+        for _, members in groupby(rows, itemgetter(0)):
+            _, nodes, copies, pieces, sets = zip(*members)
+            links = link_counts(sets, copies, pieces, similarity.percent)
+            yield pa.record_batch([list(nodes), links], ["node", "links"])
+
+    seats = Stored(_counting_trees(classes, similarity.tree_texts)).for_join()
+    counts = (
+        texts.select("node", "text", "copies")
+        .join(seats, "node")
+        .repartition(shuffle_partitions(texts), "tree")
+        .sortWithinPartitions("tree")
+        .mapInArrow(count_in_trees, "node long, links long")
+        .groupBy("node")
+        .agg(F.sum("links").alias("links"))
     )
+    return classes.join(Stored(counts).rows, "node", "left").fillna(0, "links")
 
 
 def _merges(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

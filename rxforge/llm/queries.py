@@ -77,9 +77,9 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, linked by 85% of their four-word shingles."""
+    """Each document's group of near copies and number of links, by 85% of four-word shingles."""
     similarity = Similarity(shingle_words=4, percent=85)
-    return similar_groups(read_table(spark, data_dir, "documents"), similarity)
+    return similar_groups(read_table(spark, data_dir, "documents"), similarity, count_links=True)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 A node holds the OR of its sets' bitmaps and the range of their sizes. Two nodes are only opened
 if the largest overlap that these allow would still reach the threshold, and if their sets are not
 already known to be linked through others.
+
+Counting links cannot skip those. Its nodes also hold the AND of the bitmaps, and where even the
+smallest overlap that these allow is enough, all pairs of two nodes are counted at once.
 """
 
 import math
@@ -11,6 +14,9 @@ from dataclasses import dataclass
 from statistics import median_high
 
 import numpy as np
+import pandas as pd
+
+from rxforge.llm.arrays import bounds_of
 
 _BITS_PER_TOKEN = 32
 
@@ -122,3 +128,87 @@ class SignatureJoin:
         while (parent := self._parents[name]) != name:
             self._parents[name] = name = self._parents[parent]
         return name
+
+
+@dataclass(slots=True)
+class CountingNode:
+    """Every token has a bit of its own here. `links` are those that each set below has gained."""
+
+    in_any: int
+    in_all: int
+    smallest: int
+    largest: int
+    copies: int
+    children: tuple["CountingNode", ...] = ()
+    links: int = 0
+
+    @classmethod
+    def leaf(cls, slots: np.ndarray, copies: int, width: int) -> "CountingNode":
+        bits = np.zeros(width, bool)
+        bits[slots] = True
+        bitmap = int.from_bytes(np.packbits(bits).tobytes(), "big")
+        return cls(bitmap, bitmap, len(slots), len(slots), copies)
+
+    @classmethod
+    def over(cls, leaves: Sequence["CountingNode"]) -> "CountingNode":
+        if len(leaves) == 1:
+            return leaves[0]
+        left, right = cls.over(leaves[: len(leaves) // 2]), cls.over(leaves[len(leaves) // 2 :])
+        return cls(
+            in_any=left.in_any | right.in_any,
+            in_all=left.in_all & right.in_all,
+            smallest=min(left.smallest, right.smallest),
+            largest=max(left.largest, right.largest),
+            copies=left.copies + right.copies,
+            children=(left, right),
+        )
+
+    def count_within(self, percent: int) -> None:
+        if self.children:
+            left, right = self.children
+            left.count_within(percent)
+            right.count_within(percent)
+            left.count_across(right, percent)
+
+    def count_across(self, other: "CountingNode", percent: int) -> None:
+        most = min((self.in_any & other.in_any).bit_count(), self.largest, other.largest)
+        if 100 * most < percent * (self.smallest + other.smallest - most):
+            return
+        least = (self.in_all & other.in_all).bit_count()
+        if 100 * least >= percent * (self.largest + other.largest - least):
+            self.links += other.copies
+            other.links += self.copies
+            return
+        # For two leaves both bounds are the overlap itself, so one of these nodes has children.
+        for left in self.children or (self,):
+            for right in other.children or (other,):
+                left.count_across(right, percent)
+
+    def hand_down(self) -> None:
+        for child in self.children:
+            child.links += self.links
+            child.hand_down()
+
+
+def link_counts(
+    sets: Sequence[np.ndarray], copies: Sequence[int], sides: Sequence[int], percent: int
+) -> list[int]:
+    """For each set, the `copies` of all others with a Jaccard similarity of `percent` or more.
+
+    `sets` are as for `SignatureJoin`. If they are on two `sides`, only links across count.
+    """
+    slots, tokens = pd.factorize(np.concatenate(sets))
+    slots = np.split(slots, bounds_of(list(map(len, sets)))[1:-1])
+    leaves = [CountingNode.leaf(*own, len(tokens)) for own in zip(slots, copies)]
+    by_side = {}
+    for leaf, side in sorted(zip(leaves, sides), key=lambda seat: seat[0].in_any):
+        by_side.setdefault(side, []).append(leaf)
+    roots = list(map(CountingNode.over, by_side.values()))
+    if len(roots) == 1:
+        roots[0].count_within(percent)
+    else:
+        one, other = roots
+        one.count_across(other, percent)
+    for root in roots:
+        root.hand_down()
+    return [leaf.links for leaf in leaves]

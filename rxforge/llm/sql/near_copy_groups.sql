@@ -18,10 +18,13 @@ WITH RECURSIVE texts AS (
           FROM shingles a JOIN shingles b USING (shingle) GROUP BY 1, 2)
     JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * shared >= 85 * (a.n_shingles + b.n_shingles - shared)
+), degrees AS (
+    SELECT one AS doc_id, count(*) AS degree FROM links WHERE one <> other GROUP BY 1
 ), reached (doc_id, other) AS (
     SELECT doc_id, doc_id FROM sizes
     UNION
     SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other
 )
-SELECT doc_id, n_shingles, min(other) AS component_id, count(*) AS component_size
-FROM sizes JOIN reached USING (doc_id) GROUP BY 1, 2
+SELECT doc_id, n_shingles, min(other) AS component_id, count(*) AS component_size,
+    coalesce(max(degree), 0) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY 1, 2

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from rxforge.llm import jaccard_join
 from rxforge.llm.jaccard_join import Similarity, keep_one_per_group, similar_groups
-from rxforge.llm.signature_tree import Node, SignatureJoin
+from rxforge.llm.signature_tree import Node, SignatureJoin, link_counts
 from tests.llm.corpora import (
     LONG_TEXT,
     ODD_ROWS,
@@ -38,6 +38,15 @@ def components(sets, percent):
     return labels
 
 
+def partners(sets, percent):
+    linked = [[] for _ in sets]
+    for (i, one), (j, other) in combinations(enumerate(sets), 2):
+        if one and 100 * len(one & other) >= percent * len(one | other):
+            linked[i].append(j)
+            linked[j].append(i)
+    return linked
+
+
 def drifting_copies(seed):
     """Families of texts, each a small edit of an earlier one, that share a common passage."""
     draw, passage = random.Random(seed), words(12, "passage")
@@ -116,6 +125,37 @@ def test_no_link_is_lost_among_sets_of_all_sizes_from_few_words(spark, percent):
     assert [row.component_id for row in sorted(groups.collect())] == labels
 
 
+@given(
+    seats=st.lists(
+        st.tuples(st.sets(st.integers(0, 7), min_size=1), st.integers(1, 5), st.booleans()),
+        min_size=1,
+        max_size=14,
+    ),
+    percent=st.integers(1, 100),
+)
+@settings(database=None, deadline=None)
+def test_a_tree_counts_the_copies_of_every_partner(seats, percent):
+    sets, copies, drawn_sides = zip(*seats)
+    hashes = [np.array(sorted(own), np.uint64) for own in sets]
+    for sides in (drawn_sides, [0] * len(sets)):
+        expected = [
+            sum(copies[j] for j in own if sides[i] != sides[j] or len(set(sides)) == 1)
+            for i, own in enumerate(partners(sets, percent))
+        ]
+        assert link_counts(hashes, copies, sides, percent) == expected
+
+
+def test_links_are_those_of_all_pairs_and_tell_a_chain_from_a_clique(spark):
+    chain = [" ".join(words(120, "chain")[start : start + 100]) for start in (0, 6, 12)]
+    clique = [" ".join([*words(100, "clique"), last]) for last in "abc"]
+    star = [" ".join(words(100, "star") + words(12 * bool(n), ("ray", n))) for n in range(11)]
+    texts = [*chain, *clique, *star, star[1], *drifting_copies(85)]
+    groups = similar_groups(numbered(spark, texts), Similarity(4, 85, 4), count_links=True)
+    links = [row.n_links for row in sorted(groups.collect())]
+    assert links[:9] == [1, 2, 1, 2, 2, 2, 11, 2, 1]
+    assert links == list(map(len, partners([shingles(text, 4) for text in texts], 85)))
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark, pooled_parcels):
     text = words(24, "text")
     docs = numbered(spark, [" ".join(text), " ".join(text[:20]), " ".join(text[5:])])
