@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxforge.functions.numbers import variance
+from rxforge.models import binned_boosting
 from rxforge.models.layout import training_partitions
 from rxforge.session import checkpoint, new_run_folder
 from rxforge.sources import filesystem
@@ -25,6 +26,9 @@ _STEPS_PER_DOUBLING = 4
 # A column has a long tail if it is more than twice as skewed as an exponential distribution.
 _LONG_TAIL_SKEWNESS = 4
 
+# MLlib's trainer starts a pass sooner, but spends far longer on a row than `binned_boosting`.
+_MAX_MLLIB_PARTITIONS = 24
+
 
 class Features(NamedTuple):
     """The columns that a model learns from, and those among them that have a long tail.
@@ -39,14 +43,20 @@ class Features(NamedTuple):
 
     def with_long_tails_of(self, training: DataFrame) -> "Features":
         """The same columns, with those marked that have a long tail among the `training` rows."""
-        skews = training.agg(*(F.when(variance(n) > 0, F.skewness(n)) for n in self.names)).first()
-        is_long = [(skew or 0) > _LONG_TAIL_SKEWNESS for skew in skews]
+        # A group per column, since the code for all aggregates at once is too long to be compiled.
+        cells = training.select(F.posexplode(F.array(*self.names).cast("array<double>")))
+        skew = F.when(variance("col") > 0, F.skewness("col"))
+        skews = dict(cells.groupBy("pos").agg(skew).collect())
+        is_long = [(skews.get(at) or 0) > _LONG_TAIL_SKEWNESS for at in range(len(self.names))]
         return Features(self.names, list(compress(self.names, is_long)))
 
-    def vector(self) -> Column:
+    def inputs(self) -> list[Column]:
         steps = [F.floor(F.log2(name) * _STEPS_PER_DOUBLING) for name in self.long_tailed]
         values = [value.cast("double") for value in (*map(F.col, self.names), *steps)]
-        return array_to_vector(F.array(*(F.coalesce(value, F.lit(MISSING)) for value in values)))
+        return [F.coalesce(value, F.lit(MISSING)) for value in values]
+
+    def vector(self) -> Column:
+        return array_to_vector(F.array(*self.inputs()))
 
 
 @dataclass(frozen=True)
@@ -69,17 +79,23 @@ class BoostedTrees:
         """Train on all `row_count` examples with the given `GBTRegressor` settings.
 
         MLlib samples rows by their place in a partition. Laying them out by their unique `key`
-        makes the model independent of input order, cluster size and lost executors.
+        makes the model independent of input order, cluster size and lost executors. Large tables
+        go to `binned_boosting`, which fits the same model and samples rows by the `key` itself.
         """
         if not row_count:
             return cls(features, None)
-        laid_out = examples.repartition(training_partitions(examples.sparkSession, row_count), *key)
+        estimator = GBTRegressor(labelCol=label, **settings)
+        partitions = training_partitions(examples.sparkSession, row_count)
+        if partitions > _MAX_MLLIB_PARTITIONS and binned_boosting.supports(settings):
+            trees = binned_boosting.fit(estimator, examples, features.inputs(), key, row_count)
+            return cls(features, trees)
+        laid_out = examples.repartition(partitions, *key)
         weight = [settings["weightCol"]] if "weightCol" in settings else []
         vectors = laid_out.sortWithinPartitions(*key).select(
             features.vector().alias("features"), label, *weight
         )
         # Every level of every tree is a job whose tasks carry the lineage, so it is cut first.
-        return cls(features, GBTRegressor(labelCol=label, **settings).fit(checkpoint(vectors)))
+        return cls(features, estimator.fit(checkpoint(vectors)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the model's output as `prediction`."""

@@ -4,6 +4,7 @@ import csv
 import math
 import os
 import re
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import ROUND_HALF_UP, Decimal
@@ -136,3 +137,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def stage_sizes(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the number of tasks of each stage that it ran."""
+    context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        sizes.extend(stage.numTasks for stage in map(tracker.getStageInfo, job.stageIds) if stage)

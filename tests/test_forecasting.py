@@ -16,7 +16,15 @@ from rxforge.operators.demand import PANEL_KEY
 from rxforge.plans import demand
 from rxforge.plans.tables import Tables
 from rxforge.sources import datasets
-from tests.support import assert_same_rows, cents, csv_records, frame, settings, stated
+from tests.support import (
+    assert_same_rows,
+    cents,
+    csv_records,
+    frame,
+    settings,
+    stage_sizes,
+    stated,
+)
 
 QUICK = {"maxIter": 3, "maxDepth": 5, "seed": 1}
 
@@ -87,6 +95,49 @@ def test_training_tasks_grow_in_proportion_to_the_rows(spark):
         assert training_partitions(spark, 10**10) == 10_000
 
 
+@pytest.fixture
+def noisy_rows(spark):
+    return spark.range(3_000).selectExpr(
+        "id",
+        "nullif(id % 7, 0) AS x",
+        "sin(id) AS z",
+        "1 + id % 5 / 3 AS w",
+        "id % 7 * sin(id) + id / 900 + cos(id * id) AS y",
+    )
+
+
+def fitted(rows, rows_per_task, **options):
+    with settings(rows.sparkSession, {ROWS_PER_TASK_SETTING: str(rows_per_task)}):
+        return BoostedTrees.fit(rows, Features(["x", "z", "id"]), "y", ["id"], 3_000, **options)
+
+
+@pytest.mark.parametrize("options", [{"maxBins": 128}, {"weightCol": "w", "stepSize": 0.15}])
+def test_a_large_table_gives_the_same_trees_without_more_tasks(spark, noisy_rows, options):
+    options = QUICK | options | {"minInstancesPerNode": 20}
+    small = fitted(noisy_rows, 3_000, **options)
+    with stage_sizes(spark) as tasks:
+        large = fitted(noisy_rows, 10, **options)
+    assert max(tasks) <= max(spark.sparkContext.defaultParallelism, 8)
+    expected, actual = (
+        dict(model.predict(noisy_rows).select("id", "prediction").collect())
+        for model in (small, large)
+    )
+    assert actual == pytest.approx(expected, abs=1e-8)
+    assert large.importances() == pytest.approx(small.importances())
+
+
+def test_a_large_table_is_sampled_alike_in_any_layout(spark, noisy_rows, tmp_path, monkeypatch):
+    monkeypatch.setattr("rxforge.models.binned_rows._TREES_PER_CHECKPOINT", 2)
+    options = QUICK | {"maxDepth": 2, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.6"}
+    first = fitted(noisy_rows, 10, **options)
+    fitted(noisy_rows.repartition(3), 20, **options).save(spark, str(tmp_path))
+    loaded = BoostedTrees.load(spark, str(tmp_path))
+    assert first.predict(noisy_rows).collect() == loaded.predict(noisy_rows).collect()
+    roots = spark.read.parquet(str(tmp_path / "trees" / "data")).where("nodeData.id = 0")
+    drawn = {root.nodeData.rawCount for root in roots.collect()}
+    assert list(drawn) == pytest.approx([2_400] * 3, abs=80)
+
+
 def test_every_month_of_a_long_silence_is_an_origin(spark):
     sold = [("Alvora", "T1", month, 7, 1, 1) for month in (date(2024, 1, 1), date(2025, 10, 1))]
     origins = outlook.forecast_origins(frame(spark, datasets.DEMAND_PANEL, sold), months=1)
