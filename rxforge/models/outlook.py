@@ -11,7 +11,7 @@ from rxforge.functions.dates import month_number
 from rxforge.models.boosting import BoostedTrees, Features
 from rxforge.operators.demand import PANEL_KEY, SERIES
 from rxforge.operators.frames import look_up
-from rxforge.session import checkpoint_and_measure
+from rxforge.session import checkpoint, checkpoint_and_measure
 
 # Factors vary far less than units do, so a small ensemble learns them.
 TREE_SETTINGS = {
@@ -72,9 +72,7 @@ def outlook(panel: DataFrame, territories: DataFrame, months: int = 3) -> DataFr
     Months without sales train the model as zeros, so a series that has fallen silent is forecast
     to stay so, and the forecasts add up to a realistic total.
     """
-    origins, counts = checkpoint_and_measure(
-        forecast_origins(panel, months), training=F.count("actual")
-    )
+    origins = forecast_origins(panel, months)
     # Weighting by level makes the errors in units, not in factors, cancel out.
     training = origins.where(F.col("actual").isNotNull()).withColumn(
         "departure", F.col("actual") / F.col("level") - 1
@@ -84,7 +82,7 @@ def outlook(panel: DataFrame, territories: DataFrame, months: int = 3) -> DataFr
         Features([*_HISTORY_FEATURES, "idle", "horizon", "month"]),
         "departure",
         (*SERIES, "forecast_month", "horizon"),
-        counts["training"],
+        training.count(),
         weightCol="level",
         **TREE_SETTINGS,
     )
@@ -139,7 +137,8 @@ def forecast_origins(panel: DataFrame, months: int) -> DataFrame:
     """A row per series, month from which a forecast could be made, and horizon.
 
     `actual` holds the units that followed, or null where they lie beyond the panel, and
-    `is_current` marks the forecasts made from the panel's last month.
+    `is_current` marks the forecasts made from the panel's last month. Only the months with sales
+    are stored; their many origins are cheaper to spell out again than to read back.
     """
     panel, last_month = _with_last_month(panel)
     by_month = Window.partitionBy(*SERIES).orderBy("year_month")
@@ -156,7 +155,8 @@ def forecast_origins(panel: DataFrame, months: int) -> DataFrame:
     target = F.col("forecast_month")
     units = [F.when(F.col(n)["year_month"] == target, F.col(n)["units_sold"]) for n in later_sales]
     return (
-        rows.withColumn("idle", F.explode(F.sequence(F.lit(0), silence)))
+        checkpoint(rows.drop("units_sold", "revenue", "n_transactions", "avg_unit_price"))
+        .withColumn("idle", F.explode(F.sequence(F.lit(0), silence)))
         .withColumn("horizon", F.explode(F.lit(list(range(1, months + 1)))))
         .withColumn("forecast_month", F.add_months("year_month", F.col("idle") + F.col("horizon")))
         .select(

@@ -145,6 +145,21 @@ def test_every_month_of_a_long_silence_is_an_origin(spark):
     assert actuals == [0] * 20 + [7, None]
 
 
+def test_the_outlook_stores_months_with_sales_rather_than_their_origins(spark, monkeypatch):
+    def spy(rows, checkpoint=type(spark.range(0)).checkpoint):
+        stored = checkpoint(rows)
+        sizes.append(stored.count())
+        return stored
+
+    sizes = []
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", spy)
+    monkeypatch.setattr(BoostedTrees, "fit", lambda _, names, *a, **k: BoostedTrees(names, None))
+    sold = [("Alvora", "T1", month, 7, 1, 1) for month in (date(2024, 1, 1), date(2025, 10, 1))]
+    panel = frame(spark, datasets.DEMAND_PANEL, sold)
+    assert outlook.outlook(panel, frame(spark, datasets.TERRITORIES, [])).count() == 3
+    assert max(sizes) == len(sold)
+
+
 def test_percentage_errors_are_worked_out_on_the_held_out_rows(spark):
     pairs = [(1, 99.0)] * 8 + [(10, 12.5), (40, 20.0)]
     rows = [
