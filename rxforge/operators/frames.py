@@ -35,14 +35,24 @@ def look_up(
     return _join(rows, table if match_nulls else table.where(all_present(*keys)), keys, "left")
 
 
-def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def matching(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], broadcast: bool = False
+) -> DataFrame:
     """The `rows` whose keys occur in `others`; null equals null."""
-    return _join(rows, others.select(*keys).distinct(), keys, "left_semi")
+    return _join(rows, _key_values(others, keys, broadcast), keys, "left_semi")
 
 
-def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def not_matching(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], broadcast: bool = False
+) -> DataFrame:
     """The `rows` whose keys do not occur in `others`; null equals null."""
-    return _join(rows, others.select(*keys).distinct(), keys, "left_anti")
+    return _join(rows, _key_values(others, keys, broadcast), keys, "left_anti")
+
+
+def _key_values(frame: DataFrame, keys: Sequence[str], broadcast: bool) -> DataFrame:
+    """Left to itself, Spark learns that keys are few only once the other side is shuffled."""
+    values = frame.select(*keys).distinct()
+    return F.broadcast(values) if broadcast else values
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -7,7 +7,7 @@ doubles rows, and writing a batch costs what it changes rather than what the tab
 
 from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxforge.operators.frames import last_per_key, matching, small_frame, union_all
@@ -19,7 +19,11 @@ from rxforge.sources.folders import MARK_SUCCESS, Folder
 BUCKETS_SETTING = "spark.rxforge.table.buckets"
 DEFAULT_BUCKETS = 16
 
+# Up to this many keys are sent to every task, which spares the rows they are sought in a shuffle.
+MAX_BROADCAST_KEYS = 500_000
+
 _BUCKET = "bucket"
+_WANTED = "_wanted"
 
 
 class AppendTable:
@@ -122,16 +126,19 @@ class UpsertTable:
         `among` holds values of some key columns, and narrows the read to the rows that have them.
         """
         snapshot, changes = self._batches_behind(self.latest_batch() if as_of is None else as_of)
-        only = None
-        if among is not None and self._bucket_by in among.columns and (snapshot or changes):
-            only = [bucket for (bucket,) in among.select(self._bucket()).distinct().collect()]
-        parts = (self._snapshots, snapshot), (self.changes, changes)
-        rows = union_all(table.read_numbered(batches, only) for table, batches in parts)
-        if among is not None:
+        rows, is_narrowed = self._versions(snapshot, changes, among)
+        if not is_narrowed and set(among.columns) == set(self._keys):
+            # One aggregation finds both the wanted keys and their latest versions.
+            values = [F.max_by(n, "batch").alias(n) for n in rows.columns if n not in self._keys]
+            marked = union_all([rows, among.withColumn(_WANTED, F.lit(True))])
+            latest = marked.groupBy(*self._keys).agg(*values, F.max(_WANTED).alias(_WANTED))
+            rows = latest.where(F.col(_WANTED) & F.isnotnull("batch")).select(*rows.columns)
+            return rows.drop("batch")
+        if not is_narrowed:
             rows = matching(rows, among, among.columns)
         if len(snapshot) + len(changes) > 1:
             rows = last_per_key(rows, self._keys, "batch").select(*rows.columns)
-        return rows.drop("batch", _BUCKET)
+        return rows.drop("batch")
 
     def changed_by(self, batch: int) -> DataFrame:
         """The rows that one batch has written."""
@@ -141,6 +148,22 @@ class UpsertTable:
         """After `batch`, all rows that agree with one it changed in the key columns `group`."""
         return self.read(as_of=batch, among=self.changed_by(batch).select(*group))
 
+    def _versions(
+        self, snapshot: list[int], changes: list[int], among: DataFrame | None
+    ) -> tuple[DataFrame, bool]:
+        """Every version in the buckets of `among`, and whether only its keys are left in them."""
+        only, is_few = None, False
+        if among is not None and (snapshot or changes):
+            is_bucketed = self._bucket_by in among.columns
+            sizes = among.groupBy(*([self._bucket()] if is_bucketed else [])).count().collect()
+            only = [bucket for bucket, _ in sizes] if is_bucketed else None
+            is_few = sum(size["count"] for size in sizes) <= MAX_BROADCAST_KEYS
+        parts = (self._snapshots, snapshot), (self.changes, changes)
+        rows = union_all(table.read_numbered(batches, only) for table, batches in parts)
+        if is_few:
+            rows = matching(rows, among, among.columns, broadcast=True)
+        return rows.drop(_BUCKET), is_few or among is None or not (snapshot or changes)
+
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self._bucket_by), F.lit(self._bucket_count))
 

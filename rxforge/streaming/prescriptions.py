@@ -7,7 +7,7 @@ from rxforge.functions.numbers import money_total, total
 from rxforge.operators.cleaning import repair_prescriptions
 from rxforge.operators.frames import not_matching, overall, union_all
 from rxforge.sources.datasets import RAW_PRESCRIPTIONS, Dataset
-from rxforge.sources.incremental import UpsertTable
+from rxforge.sources.incremental import MAX_BROADCAST_KEYS, UpsertTable
 from rxforge.streaming.job import StreamJob, with_arrival_time
 
 PAIR = ("hcp_id", "drug_name")
@@ -68,8 +68,9 @@ class PrescriberRfm(StreamJob):
         entered = self.entries.changed_by(batch)
         parts = union_all([entered, self.tallies.read(batch - 1, entered.select(*PAIR))])
         stale = entered.where(F.isnull("frequency")).select(*PAIR)
-        if not stale.isEmpty():
-            parts = union_all([not_matching(parts, stale, PAIR), self.entries.read(batch, stale)])
+        if stale_count := stale.count():
+            sound = not_matching(parts, stale, PAIR, broadcast=stale_count <= MAX_BROADCAST_KEYS)
+            parts = union_all([sound, self.entries.read(batch, stale)])
         self.tallies.upsert(parts.groupBy(*PAIR).agg(*_merged_figures()), batch)
 
         drugs = F.count_if(F.col("frequency") > 0).alias("unique_drugs")

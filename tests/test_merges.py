@@ -13,7 +13,7 @@ from rxforge.sources import datasets
 from rxforge.sources.datasets import DRUG_ATTRIBUTES, Dataset
 from rxforge.sources.folders import Folder
 from rxforge.sources.incremental import AppendTable, UpsertTable
-from tests.support import Stopped, assert_same_rows, frame, source_rows, stated
+from tests.support import Stopped, assert_same_rows, frame, settings, source_rows, stated
 
 STOCK = Dataset("stock", {"item": "string", "units": "int"})
 
@@ -139,3 +139,34 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
         table.upsert(spark.range(items).selectExpr("id AS item", f"{batch} AS units"), batch)
     snapshots = {path.name for path in (tmp_path / "stock" / "snapshots").iterdir()}
     assert snapshots == {"batch=1", "batch=3"}
+
+
+@pytest.fixture(scope="module")
+def shelves(spark, tmp_path_factory):
+    dataset = Dataset("shelves", {"shop": "string", **STOCK.columns})
+    folder = Folder(spark, tmp_path_factory.mktemp("shelves"))
+    table = UpsertTable(folder, dataset, ["shop", "item"], bucket_by="shop")
+    first = [("A", "x", 1), ("A", "y", 2), ("B", "x", 3), (None, "x", 4), (None, None, 5)]
+    table.upsert(frame(spark, dataset, first), 0)
+    table.upsert(frame(spark, dataset, [("A", "x", None), (None, None, 6)]), 1)
+    return table
+
+
+def rows_and_plan(build, spark):
+    """The rows and the executed plan, as if no table were small enough for Spark to broadcast."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = build()
+        rows = found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    return rows, plan.partition("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_looking_up_keys_shuffles_no_stored_rows_for_a_join(spark, shelves, monkeypatch, few):
+    monkeypatch.setattr("rxforge.sources.incremental.MAX_BROADCAST_KEYS", few)
+    keys = [("A", "x"), ("A", "x"), ("A", "z"), (None, None), ("B", "x")]
+    among = small_frame(spark, keys, "shop string, item string")
+    rows, plan = rows_and_plan(lambda: shelves.read(among=among), spark)
+    assert_same_rows(rows, [("A", "x", None), (None, None, 6), ("B", "x", 3)])
+    assert "SortMergeJoin" not in plan
+    assert_same_rows(shelves.read(among=among.select("shop")).collect(), shelves.read().collect())
