@@ -145,8 +145,19 @@ class UpsertTable:
         return self.changes.read([batch]).drop(_BUCKET)
 
     def groups_changed_by(self, batch: int, group: Sequence[str]) -> DataFrame:
-        """After `batch`, all rows that agree with one it changed in the key columns `group`."""
-        return self.read(as_of=batch, among=self.changed_by(batch).select(*group))
+        """After `batch`, all rows that agree with one it changed in the key columns `group`.
+
+        Rows are shuffled once, by the first of these columns, and joins, windows and aggregations
+        by that column need no further shuffle. Each of its values must have a bounded number of
+        keys, such as the days of a calendar.
+        """
+        changed = self.changed_by(batch).select(*group)
+        versions, is_narrowed = self._versions(*self._batches_behind(batch), changed)
+        rows = last_per_key(versions.repartition(group[0]), self._keys, "batch")
+        if not is_narrowed:
+            is_changed = F.max("batch").over(Window.partitionBy(*group)) == batch
+            rows = rows.withColumn(_WANTED, is_changed).where(_WANTED)
+        return rows.select(*versions.columns).drop("batch")
 
     def _versions(
         self, snapshot: list[int], changes: list[int], among: DataFrame | None

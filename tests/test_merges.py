@@ -170,3 +170,16 @@ def test_looking_up_keys_shuffles_no_stored_rows_for_a_join(spark, shelves, monk
     assert_same_rows(rows, [("A", "x", None), (None, None, 6), ("B", "x", 3)])
     assert "SortMergeJoin" not in plan
     assert_same_rows(shelves.read(among=among.select("shop")).collect(), shelves.read().collect())
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_changed_groups_are_found_and_summed_in_one_shuffle(spark, shelves, monkeypatch, few):
+    monkeypatch.setattr("rxforge.sources.incremental.MAX_BROADCAST_KEYS", few)
+    rows, plan = rows_and_plan(
+        lambda: shelves.groups_changed_by(1, ["shop"]).groupBy("shop").sum("units"), spark
+    )
+    assert dict(rows) == {"A": 2, None: 10}
+    shuffles_of_keys = 1 if few else 0
+    assert plan.count("Exchange hashpartitioning") == 1 + shuffles_of_keys
+    changed = shelves.groups_changed_by(1, ["shop", "item"]).collect()
+    assert_same_rows(changed, [("A", "x", None), (None, None, 6)])
