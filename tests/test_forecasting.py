@@ -263,6 +263,15 @@ def test_the_backtest_beats_last_month_without_seeing_the_month_it_predicts(spar
     )
 
 
+def test_the_tasks_that_report_on_a_large_backtest_do_not_grow_with_its_rows(spark):
+    months = [date(2024, month, 1) for month in range(1, 13)]
+    sold = [("Alvora", f"T{n}", month, 7, 1, 1) for n in range(40) for month in months]
+    with settings(spark, {ROWS_PER_TASK_SETTING: "1"}), stage_sizes(spark) as tasks:
+        rows = outlook.backtest(frame(spark, datasets.DEMAND_PANEL, sold)).collect()
+    assert [row.predicted for row in rows] == pytest.approx([7] * 120)
+    assert max(tasks) <= max(spark.sparkContext.defaultParallelism, 8)
+
+
 @pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
 def test_the_outlook_covers_every_series_at_a_realistic_level(spark, request, data, tmp_path):
     data_dir = request.getfixturevalue(data)
