@@ -18,7 +18,9 @@ def test_only_a_version_that_passes_is_published(spark, sample_dir, tmp_path, mo
     # What is published does not depend on how much the model learns, so it gets two trees.
     train = demand_model.train
     monkeypatch.setattr(demand_model, "train", lambda split, _: train(split, 2))
-    sources, output = shutil.copytree(sample_dir, tmp_path / "raw"), str(tmp_path / "dashboards")
+    # The samples may be read-only, so their contents are copied without their permissions.
+    sources = shutil.copytree(sample_dir, tmp_path / "raw", copy_function=shutil.copyfile)
+    output = str(tmp_path / "dashboards")
 
     def refresh(bounds):
         rows = releases.dashboard_refresh(spark, str(sources), output, bounds).collect()
