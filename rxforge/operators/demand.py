@@ -39,7 +39,11 @@ def monthly_panel(sales: DataFrame) -> DataFrame:
 
 def demand_features(sales: DataFrame) -> DataFrame:
     """The panel with calendar, lag, rolling and category features, less each first month."""
-    panel = checkpoint(monthly_panel(sales))
+    return panel_features(checkpoint(monthly_panel(sales)))
+
+
+def panel_features(panel: DataFrame) -> DataFrame:
+    """`demand_features` from a `monthly_panel`, which is read several times and best stored."""
     codes = {"drug_name": "drug_encoded", "territory_id": "territory_encoded"}
     month = F.col("year_month")
     ends_quarter = F.quarter(F.date_add(month, 1)) != F.quarter(month)

@@ -9,7 +9,7 @@ from rxforge.measures import definitions
 from rxforge.measures.evaluation import LEVEL, evaluate
 from rxforge.measures.release import Bound, release_checks
 from rxforge.models.demand_model import against_history
-from rxforge.operators import demand, profiling
+from rxforge.operators import profiling
 from rxforge.plans.tables import SOURCES, Tables
 from rxforge.sources.datasets import FACT_DATES
 
@@ -117,7 +117,7 @@ def forecast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_vs_actual_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast page's line chart: each drug's monthly units, as sold and as predicted."""
     tables = Tables(spark, data_dir)
-    return against_history(demand.monthly_panel(tables.sales), tables.demand_forecasts)
+    return against_history(tables.demand_history, tables.demand_forecasts)
 
 
 def dashboard_release_checks(

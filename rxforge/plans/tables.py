@@ -15,6 +15,7 @@ from rxforge.models.boosting import BoostedTrees
 from rxforge.models.segmentation import SegmentModel
 from rxforge.operators import cleaning, demand, prescribers, rep_scores, reps
 from rxforge.plans import lineage
+from rxforge.session import checkpoint
 from rxforge.sources import datasets, filesystem
 from rxforge.sources.datasets import Dataset
 from rxforge.sources.folders import Folder
@@ -171,9 +172,20 @@ class Tables:
             datasets.HCP_SEGMENTS, lambda: self.segment_model.assign(self.rfm_features)
         )
 
+    @cached_property
+    def _stored_panel(self) -> DataFrame:
+        return checkpoint(demand.monthly_panel(self.sales))
+
+    @cached_property
+    def demand_history(self) -> DataFrame:
+        """The monthly panel for a report. Raw sales are cleaned once for it and the features."""
+        return demand.monthly_panel(self.sales) if self.is_output else self._stored_panel
+
     @cached_property
     def demand_features(self) -> DataFrame:
-        return self._stored_or(datasets.DEMAND_FEATURES, lambda: demand.demand_features(self.sales))
+        return self._stored_or(
+            datasets.DEMAND_FEATURES, lambda: demand.panel_features(self._stored_panel)
+        )
 
     @cached_property
     def demand_split(self) -> demand_model.Split:

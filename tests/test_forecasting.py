@@ -13,7 +13,7 @@ from rxforge.models import demand_model, outlook
 from rxforge.models.boosting import BoostedTrees, Features
 from rxforge.models.layout import ROWS_PER_TASK_SETTING, training_partitions
 from rxforge.operators.demand import PANEL_KEY
-from rxforge.plans import demand
+from rxforge.plans import dashboards, demand
 from rxforge.plans.tables import Tables
 from rxforge.sources import datasets
 from tests.support import (
@@ -138,6 +138,16 @@ def test_a_large_table_is_sampled_alike_in_any_layout(spark, noisy_rows, tmp_pat
     assert list(drawn) == pytest.approx([2_400] * 3, abs=80)
 
 
+def test_the_forecast_chart_does_not_clean_the_sales_again(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(demand_model, "train", lambda _: RepeatsRollingMean())
+    chart = dashboards.forecast_vs_actual_by_month(spark, sample_dir)
+    assert not [path for path in chart.inputFiles() if datasets.RAW_SALES.name in path]
+    history = defaultdict(int)
+    for row in stated("monthly_demand_panel", sample_dir):
+        history[row["drug_name"], row["year_month"]] += row["units_sold"]
+    assert {row[:2]: row.history_units for row in chart.collect()} == history
+
+
 def test_every_month_of_a_long_silence_is_an_origin(spark):
     sold = [("Alvora", "T1", month, 7, 1, 1) for month in (date(2024, 1, 1), date(2025, 10, 1))]
     origins = outlook.forecast_origins(frame(spark, datasets.DEMAND_PANEL, sold), months=1)
