@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxforge.models import kmeans, segmentation
+from rxforge.models.layout import ROWS_PER_TASK_SETTING
 from rxforge.models.points import Points, uniform_draw
 from rxforge.models.segmentation import FEATURES, SEGMENT_NAMES, SegmentModel
 from rxforge.models.silhouette import mean_silhouettes
@@ -15,7 +16,7 @@ from rxforge.operators.frames import small_frame
 from rxforge.plans import batch, prescribers
 from rxforge.plans.tables import SEGMENT_MODEL, Tables
 from rxforge.sources import datasets
-from tests.support import assert_same_rows, frame, stated, write_source
+from tests.support import assert_same_rows, frame, settings, stage_sizes, stated, write_source
 
 
 def distances(points, others):
@@ -214,3 +215,11 @@ def test_migration_scores_an_earlier_snapshot_with_the_saved_model(spark, data_d
         return *figures, segment(then), segment(now), ["same", "up", "down"][np.sign(gain)]
 
     assert_same_rows(moves, map(move, current))
+
+
+def test_a_pass_over_many_points_takes_one_task_per_core(spark):
+    with settings(spark, {ROWS_PER_TASK_SETTING: "2"}):
+        points = Points(spark.range(1_000), [F.col("id")], F.lit(1), F.lit(0), 1_000)
+    with stage_sizes(spark) as tasks:
+        assert points.total(lambda block: block.coordinates.sum(axis=0)).tolist() == [499_500]
+    assert max(tasks) <= max(spark.sparkContext.defaultParallelism, 8)
