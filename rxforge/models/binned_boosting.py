@@ -115,7 +115,7 @@ def _edges(values: np.ndarray, weights: np.ndarray | None, bins: int) -> np.ndar
 
 
 def _grow(rows: BinnedRows, estimator: GBTRegressor, random: np.random.Generator) -> _Tree:
-    """One tree on the current residuals, at one pass over the rows for each level."""
+    """One tree on the current residuals, with at most one pass over the rows for each level."""
     draw = (*random.integers(2**32, size=2).tolist(), estimator.getSubsamplingRate())
     strategy, feature_count = estimator.getFeatureSubsetStrategy(), len(rows.bin_counts)
     offered = feature_count if strategy == "all" else math.ceil(float(strategy) * feature_count)
@@ -124,7 +124,7 @@ def _grow(rows: BinnedRows, estimator: GBTRegressor, random: np.random.Generator
         weight = int(sums[-2]) * rows.weight_unit
         return int(sums[0]), weight, int(sums[-1]) * rows.residual_unit / weight if weight else 0.0
 
-    level = rows.histograms([], [0], draw)
+    level = rows.histograms([], {0: math.inf}, draw)
     tree = _Tree(nodes=[described(level[0][:, : rows.bin_counts[0]].sum(axis=1))])
     for depth in range(1, estimator.getMaxDepth() + 1):
         families = []
@@ -141,7 +141,8 @@ def _grow(rows: BinnedRows, estimator: GBTRegressor, random: np.random.Generator
                 tree.nodes += [described(left), described(right)]
         if not families or depth == estimator.getMaxDepth():
             break
-        summed = rows.histograms(tree.forks, [smaller for _, smaller, _ in families], draw)
+        sizes = {smaller: tree.nodes[smaller][0] for _, smaller, _ in families}
+        summed = rows.histograms(tree.forks, sizes, draw)
         level = summed | {large: level[parent] - summed[small] for parent, small, large in families}
     return tree
 

@@ -27,6 +27,10 @@ _BATCHES_PER_BLOCK = 12
 _TASKS_PER_REDUCER = 16
 _TREES_PER_CHECKPOINT = 25
 
+# A feature's tail is its lowest or highest bins, as far as they stay within both of these bounds.
+_MAX_TAIL_ROWS = 25_000
+_MAX_TAIL_SHARE = 0.005
+
 # A total takes up this many of a double's 53 bits, which leaves room for residuals to grow.
 _TOTAL_BITS = 49
 
@@ -47,6 +51,9 @@ class BinnedRows:
 
     `examples` has a column for each feature's `edges`, followed by a random-looking `tag`, the
     `label` and optionally a `weight`.
+
+    Many splits only cut a few extreme rows off a large node. A copy of the rows in the features'
+    tails is therefore kept at hand, and a node that holds no other rows needs no pass.
     """
 
     def __init__(self, examples: DataFrame, edges: Sequence[np.ndarray], row_count: int):
@@ -66,26 +73,33 @@ class BinnedRows:
         weight, squares = self._blocks.map(_magnitudes).sum()
         self.weight_unit = _unit(weight) if self._is_weighted else 1.0
         self.residual_unit = _unit(math.sqrt(weight * squares))
+        self._tails = self._collect_tails()
         return self
 
     def __exit__(self, *_: object) -> None:
         self._superseded.append(self._blocks)
         self._release()
 
-    def histograms(self, forks: Sequence[Fork], nodes: Sequence[int], draw: Draw) -> dict:
+    def histograms(self, forks: Sequence[Fork], sizes: Mapping[int, float], draw: Draw) -> dict:
         """For each node, the count, weight and weighted residual of its drawn rows by bin.
 
         These are the first and the last two rows of a matrix; without weights the count serves
-        for both. The bins of all features stand side by side.
+        for both. The bins of all features stand side by side. `sizes` gives each node's number of
+        drawn rows, or infinity if that is not known.
         """
         units = self.weight_unit, self.residual_unit
-        measure = partial(_histograms, forks, nodes, draw, self.bin_counts, units)
-        sums = self._blocks.flatMap(measure).reduceByKey(np.add, self._reducers).collectAsMap()
-        self._release()
+        in_tails = _histograms(forks, list(sizes), draw, self.bin_counts, units, self._tails)
+        first_bins = self.bin_counts[0]
+        sums = {node: own for node, own in in_tails if own[0, :first_bins].sum() == sizes[node]}
+        if nodes := [node for node in sizes if node not in sums]:
+            measure = partial(_histograms, forks, nodes, draw, self.bin_counts, units)
+            sums |= self._blocks.flatMap(measure).reduceByKey(np.add, self._reducers).collectAsMap()
+            self._release()
         return sums
 
     def subtract(self, forks: Sequence[Fork], leaves: Mapping[int, float]) -> None:
         """Lower each row's residual by the value of its leaf."""
+        self._tails = _less_tree(forks, leaves, self._tails)
         self._superseded.append(self._blocks)
         self._blocks = self._blocks.map(partial(_less_tree, forks, leaves))
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
@@ -93,6 +107,14 @@ class BinnedRows:
         if self._trees % _TREES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
 
+    def _collect_tails(self) -> Block:
+        counts = self._blocks.map(_rows_by_bin).treeReduce(np.add)
+        up_to, from_on = counts.cumsum(axis=1), counts[:, ::-1].cumsum(axis=1)[:, ::-1]
+        most = min(_MAX_TAIL_ROWS, _MAX_TAIL_SHARE * counts[0].sum())
+        is_tail = np.minimum(up_to, from_on) <= most
+        parts = [vars(part) for part in self._blocks.map(partial(_in_bins, is_tail)).collect()]
+        return Block(**{name: np.hstack([part[name] for part in parts]) for name in _BLOCK_FIELDS})
+
     def _release(self) -> None:
         while self._superseded:
             self._superseded.pop().unpersist()
@@ -130,6 +152,16 @@ def _magnitudes(block: Block) -> np.ndarray:
     return np.array([weights.sum(), (weights * block.residuals**2).sum()])
 
 
+def _rows_by_bin(block: Block) -> np.ndarray:
+    return np.array([np.bincount(bins, minlength=MAX_BINS) for bins in block.bins])
+
+
+def _in_bins(is_wanted: np.ndarray, block: Block) -> Block:
+    """The rows that lie in a wanted bin of any feature."""
+    rows = np.any([own[bins] for own, bins in zip(is_wanted, block.bins)], axis=0)
+    return Block(**{name: own[..., rows] if own.size else own for name, own in vars(block).items()})
+
+
 def _members(block: Block, forks: Sequence[Fork], among: np.ndarray) -> dict[int, np.ndarray]:
     """For each leaf, a mask of the rows that reach it."""
     masks = {0: among}

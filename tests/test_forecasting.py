@@ -148,6 +148,23 @@ def test_the_forecast_chart_does_not_clean_the_sales_again(spark, sample_dir, mo
     assert {row[:2]: row.history_units for row in chart.collect()} == history
 
 
+@pytest.mark.parametrize("options", [{"subsamplingRate": 0.8}, {"weightCol": "w"}])
+def test_cutting_off_extreme_rows_takes_no_pass_and_changes_no_tree(
+    spark, noisy_rows, monkeypatch, options
+):
+    extreme = F.when(F.col("id") < 12, F.col("id") + 10).otherwise(F.col("x"))
+    rows = noisy_rows.withColumn("x", extreme).withColumn("y", F.expr("y + pow(nvl(x, 0), 5)"))
+    tasks, predictions = [], []
+    for most in (100, 0):
+        monkeypatch.setattr("rxforge.models.binned_rows._MAX_TAIL_ROWS", most)
+        with stage_sizes(spark) as sizes:
+            model = fitted(rows, 10, **QUICK | options | {"maxIter": 2, "maxDepth": 3})
+        tasks.append(sum(sizes))
+        predictions.append(model.predict(rows).collect())
+    assert tasks[0] < tasks[1]
+    assert predictions[0] == predictions[1]
+
+
 def test_every_month_of_a_long_silence_is_an_origin(spark):
     sold = [("Alvora", "T1", month, 7, 1, 1) for month in (date(2024, 1, 1), date(2025, 10, 1))]
     origins = outlook.forecast_origins(frame(spark, datasets.DEMAND_PANEL, sold), months=1)
