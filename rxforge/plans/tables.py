@@ -189,7 +189,11 @@ class Tables:
 
     @cached_property
     def demand_split(self) -> demand_model.Split:
-        return demand_model.split_by_position(self.demand_features)
+        # Sorting reads its input twice, which would run the features' windows twice.
+        features = self._stored_or(
+            datasets.DEMAND_FEATURES, lambda: checkpoint(self.demand_features)
+        )
+        return demand_model.split_by_position(features)
 
     @cached_property
     def demand_model(self) -> BoostedTrees:

@@ -165,6 +165,15 @@ def test_cutting_off_extreme_rows_takes_no_pass_and_changes_no_tree(
     assert predictions[0] == predictions[1]
 
 
+def test_the_split_works_each_feature_row_out_once(spark, sample_dir):
+    tables, visits = Tables(spark, sample_dir), spark.sparkContext.accumulator(0)
+    visited = F.udf(lambda name: visits.add(1) or name)
+    rows = frame(spark, datasets.DEMAND_FEATURES, [{"drug_name": f"D{n}"} for n in range(10)])
+    tables.demand_features = rows.withColumn("drug_name", visited("drug_name"))
+    assert tables.demand_split.training_rows == 8
+    assert visits.value == 10
+
+
 def test_every_month_of_a_long_silence_is_an_origin(spark):
     sold = [("Alvora", "T1", month, 7, 1, 1) for month in (date(2024, 1, 1), date(2025, 10, 1))]
     origins = outlook.forecast_origins(frame(spark, datasets.DEMAND_PANEL, sold), months=1)
