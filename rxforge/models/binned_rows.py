@@ -4,9 +4,10 @@ Every term of a sum is a whole number of small units. Sums are thus exact, and d
 order of the rows or on the number of tasks.
 """
 
+import gc
 import math
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import islice
 from types import SimpleNamespace
@@ -27,6 +28,12 @@ _BATCHES_PER_BLOCK = 12
 _TASKS_PER_REDUCER = 16
 _TREES_PER_CHECKPOINT = 25
 
+# So few histograms of all tasks together are collected as they are, without a stage to add them.
+_MAX_UNSHUFFLED_HISTOGRAMS = 16
+
+# A worker holds more Python objects than this only when it has just imported libraries.
+_MAX_UNFROZEN_OBJECTS = 20_000
+
 # A feature's tail is its lowest or highest bins, as far as they stay within both of these bounds.
 _MAX_TAIL_ROWS = 25_000
 _MAX_TAIL_SHARE = 0.005
@@ -63,7 +70,7 @@ class BinnedRows:
         batches = examples.mapInArrow(partial(_binned, edges), schema).repartition(tasks)
         self._blocks = batches.rdd.mapPartitions(partial(_as_blocks, len(edges)))
         self._superseded = []
-        self._reducers = math.ceil(tasks / _TASKS_PER_REDUCER)
+        self._tasks = tasks
         self._is_weighted = "weight" in examples.columns
         self._trees = 0
         self.bin_counts = [len(own) + 1 for own in edges]
@@ -93,7 +100,7 @@ class BinnedRows:
         sums = {node: own for node, own in in_tails if own[0, :first_bins].sum() == sizes[node]}
         if nodes := [node for node in sizes if node not in sums]:
             measure = partial(_histograms, forks, nodes, draw, self.bin_counts, units)
-            sums |= self._blocks.flatMap(measure).reduceByKey(np.add, self._reducers).collectAsMap()
+            sums |= self._total(measure, len(nodes))
             self._release()
         return sums
 
@@ -107,6 +114,12 @@ class BinnedRows:
         if self._trees % _TREES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
 
+    def _total(self, measure: Callable[[Block], Iterator], node_count: int) -> dict:
+        parts = self._blocks.mapPartitions(_with_frozen_imports).flatMap(measure)
+        if self._tasks * node_count <= _MAX_UNSHUFFLED_HISTOGRAMS:
+            return parts.reduceByKeyLocally(np.add)
+        return parts.reduceByKey(np.add, math.ceil(self._tasks / _TASKS_PER_REDUCER)).collectAsMap()
+
     def _collect_tails(self) -> Block:
         counts = self._blocks.map(_rows_by_bin).treeReduce(np.add)
         up_to, from_on = counts.cumsum(axis=1), counts[:, ::-1].cumsum(axis=1)[:, ::-1]
@@ -147,6 +160,13 @@ def _as_blocks(features: int, batches: Iterator) -> Iterator[Block]:
         )
 
 
+def _with_frozen_imports(blocks: Iterator[Block]) -> Iterator[Block]:
+    """A worker collects garbage after each task, and would walk all imported modules every time."""
+    if len(gc.get_objects()) > _MAX_UNFROZEN_OBJECTS:
+        gc.freeze()
+    return blocks
+
+
 def _magnitudes(block: Block) -> np.ndarray:
     weights = block.weights if block.weights.size else np.ones_like(block.residuals)
     return np.array([weights.sum(), (weights * block.residuals**2).sum()])

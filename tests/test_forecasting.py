@@ -6,10 +6,11 @@ from datetime import date
 from decimal import Decimal
 from statistics import mean, median, pvariance
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rxforge.models import demand_model, outlook
+from rxforge.models import binned_rows, demand_model, outlook
 from rxforge.models.boosting import BoostedTrees, Features
 from rxforge.models.layout import ROWS_PER_TASK_SETTING, training_partitions
 from rxforge.operators.demand import PANEL_KEY
@@ -174,6 +175,19 @@ def test_the_split_works_each_feature_row_out_once(spark, sample_dir):
     assert visits.value == 10
 
 
+def test_few_histograms_are_added_up_without_a_shuffle(spark, monkeypatch):
+    examples = spark.range(100).selectExpr("double(id % 2) AS x", "id AS tag", "1D AS label")
+    stages = []
+    with binned_rows.BinnedRows(examples, [np.array([0.5])], 100) as rows:
+        for most in (spark.sparkContext.defaultParallelism, 0):
+            monkeypatch.setattr(binned_rows, "_MAX_UNSHUFFLED_HISTOGRAMS", most)
+            with stage_sizes(spark) as sizes:
+                counts, residuals = rows.histograms([], {0: math.inf}, (1, 0, 1.0))[0]
+            assert list(counts) == list(residuals * rows.residual_unit) == [50, 50]
+            stages.append(len(sizes))
+    assert stages[0] == stages[1] - 1
+
+
 def test_every_month_of_a_long_silence_is_an_origin(spark):
     sold = [("Alvora", "T1", month, 7, 1, 1) for month in (date(2024, 1, 1), date(2025, 10, 1))]
     origins = outlook.forecast_origins(frame(spark, datasets.DEMAND_PANEL, sold), months=1)
