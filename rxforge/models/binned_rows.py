@@ -38,6 +38,10 @@ _MAX_UNFROZEN_OBJECTS = 20_000
 _MAX_TAIL_ROWS = 25_000
 _MAX_TAIL_SHARE = 0.005
 
+# A cross table of features pays off while it is well filled and fits the processor's cache.
+_MIN_ROWS_PER_CELL = 3
+_MAX_CELLS = 2**14
+
 # A total takes up this many of a double's 53 bits, which leaves room for residuals to grow.
 _TOTAL_BITS = 49
 
@@ -204,8 +208,8 @@ def _histograms(
     is_drawn = block.tags * np.uint32(factor | 1) + np.uint32(shift) <= int(share * (2**32 - 1))
     masks = _members(block, forks, is_drawn)
     members = [np.flatnonzero(masks[node]) for node in nodes]
-    rows, width = np.concatenate(members), max(bin_counts)
-    node_starts = np.repeat(np.arange(len(nodes)) * width, [len(own) for own in members])
+    rows = np.concatenate(members)
+    places = np.repeat(np.arange(len(nodes)), [len(own) for own in members])
 
     terms, residuals = [None], block.residuals[rows]
     if block.weights.size:
@@ -214,16 +218,39 @@ def _histograms(
         residuals = residuals * weights
     terms.append(np.rint(residuals / residual_unit))
 
-    sums = []
-    for bins, bin_count in zip(block.bins, bin_counts):
-        cells = node_starts + bins.take(rows)
-        own = np.array([np.bincount(cells, term, len(nodes) * width) for term in terms], np.int64)
-        sums.append(own.reshape(len(terms), len(nodes), width)[:, :, :bin_count])
-    return zip(nodes, np.concatenate(sums, axis=2).swapaxes(0, 1))
+    sums, most_cells = [], min(len(rows) // (_MIN_ROWS_PER_CELL * len(nodes)), _MAX_CELLS)
+    for shape, cells in _crossed(block.bins, bin_counts, most_cells):
+        size = math.prod(shape)
+        cells = places * size + cells.take(rows)
+        table = np.array([np.bincount(cells, term, len(nodes) * size) for term in terms])
+        for bin_count in shape[:-1]:
+            table = table.reshape(len(terms), len(nodes), bin_count, -1)
+            sums.append(table.sum(axis=3))
+            table = table.sum(axis=2)
+        sums.append(table.reshape(len(terms), len(nodes), -1))
+    return zip(nodes, np.concatenate(sums, axis=2).astype(np.int64).swapaxes(0, 1))
+
+
+def _crossed(
+    bins: np.ndarray, bin_counts: Sequence[int], most_cells: int
+) -> Iterator[tuple[list[int], np.ndarray]]:
+    """Neighbouring features as cross tables, each with its shape and the cell of every row.
+
+    One sweep over the rows fills a table, whose margins are the histograms of all its features.
+    """
+    shape, cells = [bin_counts[0]], bins[0]
+    for own, bin_count in zip(bins[1:], bin_counts[1:]):
+        if math.prod(shape) * bin_count <= most_cells:
+            shape, cells = [*shape, bin_count], cells.astype(np.uint16) * bin_count + own
+        else:
+            yield shape, cells
+            shape, cells = [bin_count], own
+    yield shape, cells
 
 
 def _less_tree(forks: Sequence[Fork], leaves: Mapping[int, float], block: Block) -> Block:
-    residuals = block.residuals.copy()
-    for leaf, mask in _members(block, forks, np.ones(len(residuals), bool)).items():
-        residuals[np.flatnonzero(mask)] -= leaves[leaf]
-    return Block(**vars(block) | {"residuals": residuals})
+    masks = _members(block, forks, np.ones(len(block.residuals), bool))
+    numbers = np.arange(len(masks), dtype=np.min_scalar_type(len(masks)))
+    places = sum(mask.view(np.uint8) * number for mask, number in zip(masks.values(), numbers))
+    values = np.array([leaves[leaf] for leaf in masks])
+    return Block(**vars(block) | {"residuals": block.residuals - values.take(places)})

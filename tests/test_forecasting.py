@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import date
 from decimal import Decimal
 from statistics import mean, median, pvariance
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -188,6 +189,23 @@ def test_few_histograms_are_added_up_without_a_shuffle(spark, monkeypatch):
     assert stages[0] == stages[1] - 1
 
 
+def test_features_share_a_sweep_over_the_rows_but_keep_their_own_histograms(monkeypatch):
+    random, bin_counts, size = np.random.default_rng(1), [3, 1, 12, 256, 40], 70_000
+    bins = np.array([random.integers(count, size=size) for count in bin_counts], np.uint8)
+    residuals = random.integers(-9, 9, size).astype(float)
+    block = binned_rows.Block(
+        bins=bins, tags=np.zeros(size, np.uint32), residuals=residuals, weights=np.empty(0)
+    )
+    expected = [
+        [np.hstack([np.bincount(own, terms * mask) for own in bins]) for terms in (1, residuals)]
+        for mask in (bins[2] <= 4, bins[2] > 4)
+    ]
+    monkeypatch.setattr(np, "bincount", Mock(wraps=np.bincount))
+    sums = binned_rows._histograms([(0, 2, 4)], [1, 2], (1, 0, 1.0), bin_counts, (1, 1), block)
+    assert np.array_equal([own for _, own in sums], expected)
+    assert np.bincount.call_count == 4
+
+
 def test_every_month_of_a_long_silence_is_an_origin(spark):
     sold = [("Alvora", "T1", month, 7, 1, 1) for month in (date(2024, 1, 1), date(2025, 10, 1))]
     origins = outlook.forecast_origins(frame(spark, datasets.DEMAND_PANEL, sold), months=1)
