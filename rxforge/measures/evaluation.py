@@ -1,6 +1,6 @@
 """Compute measures by any attributes under any filters."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -41,20 +41,17 @@ def evaluate(
 
     used = dict.fromkeys(total for name in measures for total in MEASURES[name].totals)
     columns = {total: f"_total_{index}" for index, total in enumerate(used)}
-    groupings, facts = [by, *subtotals], {}
-    for table in {total.scope.table for total in used}:
-        totals = {name: total for total, name in columns.items() if total.scope.table == table}
-        facts[table] = _rows_with_totals(tables, table, totals, by, where)
+    groupings = [by, *subtotals]
 
     # Totals that know every attribute make the rows; the others are repeated along them.
     row_makers, repeated, incomplete = [], [], []
-    for scope in dict.fromkeys(total.scope for total in used):
+    for scope, totals, facts in _readings(tables, columns, by, where):
         in_reach = star.reachable(scope.table) - scope.ignored
         keys = [name for name in by if name in in_reach]
         selections = {name: values for name, values in where.items() if name in in_reach}
-        totals = {name: total for total, name in columns.items() if total.scope == scope}
-        partial = _partial_totals(tables, facts[scope.table], scope, totals, keys, selections)
-        grouped = _grouped_totals(partial, totals, keys, groupings)
+        partial = _partial_totals(tables, facts, scope, totals, keys, selections)
+        is_by_keys = {*keys, *selections} <= star.own_attributes(scope.table)
+        grouped = _grouped_totals(partial, totals, keys, groupings, is_by_keys)
         if len(keys) == len(by) and scope == Scope(scope.table):
             row_makers.append(grouped)
         else:
@@ -79,6 +76,24 @@ def evaluate(
     return report.select(*([LEVEL] if subtotals else []), *by, *map(value, measures))
 
 
+def _readings(
+    tables: star.Frames, columns: Mapping[Total, str], by: Sequence[str], where: Selections
+) -> Iterator[tuple[Scope, dict[str, Total], DataFrame]]:
+    """Totals that are taken together, with their scope and the rows that they start from.
+
+    Beside a distinct count, sums are shuffled for every value that is counted. Where the tables
+    are stored, and so cheap to read again, each distinct count therefore reads its own columns.
+    """
+    is_stored, together = getattr(tables, "is_output", False), {}
+    for total, name in columns.items():
+        apart = name if is_stored and total.is_distinct_count else None
+        together.setdefault((total.scope.table, apart), {})[name] = total
+    for (table, _), totals in together.items():
+        facts = _rows_with_totals(tables, table, totals, by, where)
+        for scope in dict.fromkeys(total.scope for total in totals.values()):
+            yield scope, {name: own for name, own in totals.items() if own.scope == scope}, facts
+
+
 def _rows_with_totals(
     tables: star.Frames,
     name: str,
@@ -149,10 +164,26 @@ def _grouped_totals(
     totals: Mapping[str, Total],
     keys: Sequence[str],
     groupings: Sequence[Sequence[str]],
+    is_by_keys: bool,
 ) -> DataFrame:
-    """Finish the totals for every grouping."""
+    """Finish the totals for every grouping.
+
+    If `partial` `is_by_keys` and one counted column alone, a grouping with all keys meets each
+    value once. Those values are simply counted, and not shuffled a second time.
+    """
+    finest = [level for level, grouping in enumerate(groupings) if {*keys} <= {*grouping}]
+    counts_one = sum(total.is_distinct_count for total in totals.values()) == 1
+
+    def distinct_count(name: str) -> Column:
+        if not (is_by_keys and counts_one):
+            return F.count_distinct(name)
+        if len(finest) == len(groupings):
+            return F.count(name)
+        is_unique, value = F.col(LEVEL).isin(finest), F.col(name)
+        return F.count(F.when(is_unique, value)) + F.count_distinct(F.when(~is_unique, value))
+
     finished = [
-        (F.count_distinct(name) if total.is_distinct_count else F.sum(name)).alias(name)
+        (distinct_count(name) if total.is_distinct_count else F.sum(name)).alias(name)
         for name, total in totals.items()
     ]
     return _at_levels(partial, keys, groupings).agg(*finished)

@@ -22,7 +22,10 @@ GROWING_ATTRIBUTES = frozenset(
 
 
 class Frames(Protocol):
-    """The rows behind the schema. Only the frames that a measure needs are ever asked for."""
+    """The rows behind the schema. Only the frames that a measure needs are ever asked for.
+
+    An attribute `is_output` may say that they are stored, and cost little to read again.
+    """
 
     sales: DataFrame
     prescriptions: DataFrame

@@ -1,4 +1,4 @@
-"""Training rows as blocks of one byte per feature, and the sums that a tree needs from them.
+"""Training rows as blocks of at most a byte per feature, and the sums that a tree needs from them.
 
 Every term of a sum is a whole number of small units. Sums are thus exact, and do not depend on the
 order of the rows or on the number of tasks.
@@ -8,8 +8,9 @@ import gc
 import math
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
+from operator import attrgetter
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
+from rxforge.models.bundles import Bundles
 from rxforge.models.layout import summing_partitions
 from rxforge.session import shared_folder
 
@@ -40,19 +42,20 @@ _MAX_TAIL_SHARE = 0.005
 
 # A cross table of features pays off while it is well filled and fits the processor's cache.
 _MIN_ROWS_PER_CELL = 3
-_MAX_CELLS = 2**14
+_MAX_CELLS = 2**15
 
 # A total takes up this many of a double's 53 bits, which leaves room for residuals to grow.
 _TOTAL_BITS = 49
 
 # A node, a feature, and the last bin that goes left. Fork k of a tree makes nodes 2k+1 and 2k+2.
-Fork = tuple[int, int, int]
+# A fork on a bundle names every bin after which the side changes, and so may have several.
+Fork = tuple[int, ...]
 
 # Two random numbers that shuffle the rows' tags, and the share of rows that is then taken.
 Draw = tuple[int, int, float]
 
-# A block's `bins` have a row per feature and a column per example. Its `weights` are empty if all
-# are 1. It is a standard type, so that executors can read it without having this package.
+# A block's `bins` have a row per feature or bundle, and a column per example. Its `weights` are
+# empty if all are 1. It is a standard type, so that executors can read it without this package.
 Block = SimpleNamespace
 _BLOCK_FIELDS = ("bins", "tags", "residuals", "weights")
 
@@ -84,7 +87,9 @@ class BinnedRows:
         weight, squares = self._blocks.map(_magnitudes).sum()
         self.weight_unit = _unit(weight) if self._is_weighted else 1.0
         self.residual_unit = _unit(math.sqrt(weight * squares))
+        self._bundles = Bundles(self._blocks.map(attrgetter("bins")), self.bin_counts)
         self._tails = self._collect_tails()
+        self._change(partial(_with_bins, self._bundles.packed))
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -98,26 +103,32 @@ class BinnedRows:
         for both. The bins of all features stand side by side. `sizes` gives each node's number of
         drawn rows, or infinity if that is not known.
         """
-        units = self.weight_unit, self.residual_unit
-        in_tails = _histograms(forks, list(sizes), draw, self.bin_counts, units, self._tails)
-        first_bins = self.bin_counts[0]
-        sums = {node: own for node, own in in_tails if own[0, :first_bins].sum() == sizes[node]}
+        forks, widths = self._on_bundles(forks), self._bundles.sizes
+        units, sums = (self.weight_unit, self.residual_unit), {}
+        if small := [node for node, size in sizes.items() if size <= len(self._tails.tags)]:
+            in_tails = _histograms(forks, small, draw, widths, units, self._tails)
+            sums = {node: own for node, own in in_tails if own[0, : widths[0]].sum() == sizes[node]}
         if nodes := [node for node in sizes if node not in sums]:
-            measure = partial(_histograms, forks, nodes, draw, self.bin_counts, units)
+            measure = partial(_histograms, forks, nodes, draw, widths, units)
             sums |= self._total(measure, len(nodes))
             self._release()
-        return sums
+        return {node: self._bundles.by_feature(own) for node, own in sums.items()}
 
     def subtract(self, forks: Sequence[Fork], leaves: Mapping[int, float]) -> None:
         """Lower each row's residual by the value of its leaf."""
-        self._tails = _less_tree(forks, leaves, self._tails)
-        self._superseded.append(self._blocks)
-        self._blocks = self._blocks.map(partial(_less_tree, forks, leaves))
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._change(partial(_less_tree, self._on_bundles(forks), leaves))
         self._trees += 1
         if self._trees % _TREES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
 
+    def _on_bundles(self, forks: Sequence[Fork]) -> list[Fork]:
+        return [(node, *self._bundles.cuts(*split)) for node, *split in forks]
+
+    def _change(self, change: Callable[[Block], Block]) -> None:
+        self._tails = change(self._tails)
+        self._superseded.append(self._blocks)
+        self._blocks = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+
     def _total(self, measure: Callable[[Block], Iterator], node_count: int) -> dict:
         parts = self._blocks.mapPartitions(_with_frozen_imports).flatMap(measure)
         if self._tasks * node_count <= _MAX_UNSHUFFLED_HISTOGRAMS:
@@ -186,12 +197,16 @@ def _in_bins(is_wanted: np.ndarray, block: Block) -> Block:
     return Block(**{name: own[..., rows] if own.size else own for name, own in vars(block).items()})
 
 
+def _with_bins(convert: Callable[[np.ndarray], np.ndarray], block: Block) -> Block:
+    return Block(**vars(block) | {"bins": convert(block.bins)})
+
+
 def _members(block: Block, forks: Sequence[Fork], among: np.ndarray) -> dict[int, np.ndarray]:
     """For each leaf, a mask of the rows that reach it."""
     masks = {0: among}
-    for number, (node, feature, last_left) in enumerate(forks):
+    for number, (node, feature, *cuts) in enumerate(forks):
         parent = masks.pop(node)
-        left = parent & (block.bins[feature] <= last_left)
+        left = parent & reduce(np.not_equal, (block.bins[feature] <= cut for cut in cuts))
         masks[2 * number + 1], masks[2 * number + 2] = left, parent ^ left
     return masks
 
@@ -209,7 +224,7 @@ def _histograms(
     masks = _members(block, forks, is_drawn)
     members = [np.flatnonzero(masks[node]) for node in nodes]
     rows = np.concatenate(members)
-    places = np.repeat(np.arange(len(nodes)), [len(own) for own in members])
+    ends = np.cumsum([len(own) for own in members]).tolist()
 
     terms, residuals = [None], block.residuals[rows]
     if block.weights.size:
@@ -221,7 +236,9 @@ def _histograms(
     sums, most_cells = [], min(len(rows) // (_MIN_ROWS_PER_CELL * len(nodes)), _MAX_CELLS)
     for shape, cells in _crossed(block.bins, bin_counts, most_cells):
         size = math.prod(shape)
-        cells = places * size + cells.take(rows)
+        cells = cells.take(rows).astype(np.intp)
+        for place, own in enumerate(np.split(cells, ends)[1:-1], 1):
+            own += place * size
         table = np.array([np.bincount(cells, term, len(nodes) * size) for term in terms])
         for bin_count in shape[:-1]:
             table = table.reshape(len(terms), len(nodes), bin_count, -1)

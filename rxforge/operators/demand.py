@@ -23,11 +23,11 @@ LAGS = (1, 3, 6)
 ROLLING_ROWS = 3
 
 
-def monthly_panel(sales: DataFrame) -> DataFrame:
-    """Demand per drug, territory and month with sales. Works on batches and on streams."""
+def monthly_panel(sales: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+    """Demand in territories, per `series` and month with sales. Works on batches and streams."""
     return (
         sales.where(F.col("territory_id").isNotNull())
-        .groupBy(*SERIES, month_start("sale_date").alias("year_month"))
+        .groupBy(*series, month_start("sale_date").alias("year_month"))
         .agg(
             total("units_sold").alias("units_sold"),
             money_total("revenue").alias("revenue"),

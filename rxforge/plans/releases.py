@@ -18,7 +18,7 @@ from rxforge.measures.release import Bound
 from rxforge.operators.frames import union_all
 from rxforge.plans import batch, dashboards, stages
 from rxforge.plans.tables import SOURCES
-from rxforge.session import run_concurrently
+from rxforge.session import run_all, run_concurrently
 from rxforge.sources import datasets, filesystem
 from rxforge.sources.folders import Folder, output_folder
 
@@ -37,6 +37,15 @@ CONTROL_COLUMNS = {
     dashboards.dashboard_release_checks: "passed",
 }
 
+# These need the cleaned tables alone, and so do not have to wait for features and models.
+_REPORTS_WITHOUT_MODELS = (
+    dashboards.calendar_dimension,
+    dashboards.executive_measures,
+    dashboards.territory_measures,
+    dashboards.rep_measures,
+    dashboards.promotion_measures,
+)
+
 
 def dashboard_refresh(
     spark: SparkSession,
@@ -54,8 +63,10 @@ def dashboard_refresh(
     rules = hashlib.sha256(json.dumps(dict(bounds or {}), sort_keys=True).encode()).hexdigest()
     name = f"{inputs}-{rules[:8]}"
     version = output_folder(spark, output.path(f"versions/{name}"))
-    build = Folder(spark, output.path(f"builds/{inputs}"))
-    stages.run_once(version, "dashboards", name, lambda: _build(sources, build, version, bounds))
+    build = output_folder(spark, output.path(f"builds/{inputs}"))
+    stages.run_once(
+        version, "dashboards", name, lambda: _build(sources, inputs, build, version, bounds)
+    )
 
     failures = _page(version, "dashboard_release_checks").where(~F.col("passed")).collect()
     for rule, actual, low, high, _ in failures:
@@ -83,15 +94,27 @@ def published_dashboard(spark: SparkSession, output_dir: str, dataset: str) -> D
     return _page(Folder(spark, output.path(f"versions/{releases[-1]}")), dataset)
 
 
-def _build(sources: Folder, build: Folder, version: Folder, bounds: Mapping | None) -> None:
+def _build(
+    sources: Folder, inputs: str, build: Folder, version: Folder, bounds: Mapping | None
+) -> None:
     spark = version.spark
 
     def store(report: Callable[..., DataFrame]) -> None:
         options = {"bounds": bounds} if report is dashboards.dashboard_release_checks else {}
         version.export(report.__name__, report(spark, build.root, **options))
 
-    batch.full_analytics_run(spark, sources.root, build.root)
-    run_concurrently(spark, store, CONTROL_COLUMNS)
+    def store_models_and_their_reports() -> None:
+        batch.full_analytics_run(spark, sources.root, build.root)
+        reports = [report for report in CONTROL_COLUMNS if report not in _REPORTS_WITHOUT_MODELS]
+        run_concurrently(spark, store, reports)
+
+    # The batch finds this stage finished, and goes on from there.
+    stages.run_once(build, "clean", inputs, lambda: stages.clean(sources, build))
+    run_all(
+        spark,
+        store_models_and_their_reports,
+        lambda: run_concurrently(spark, store, _REPORTS_WITHOUT_MODELS),
+    )
     for dataset in (datasets.DEMAND_MODEL_METRICS, datasets.FEATURE_IMPORTANCE):
         version.write(dataset.stored_as("parquet"), build.read(dataset))
 

@@ -178,8 +178,10 @@ class Tables:
 
     @cached_property
     def demand_history(self) -> DataFrame:
-        """The monthly panel for a report. Raw sales are cleaned once for it and the features."""
-        return demand.monthly_panel(self.sales) if self.is_output else self._stored_panel
+        """The panel for a report by drug. Raw sales are cleaned once for it and the features."""
+        if self.is_output:
+            return demand.monthly_panel(self.sales, series=["drug_name"])
+        return self._stored_panel
 
     @cached_property
     def demand_features(self) -> DataFrame:

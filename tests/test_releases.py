@@ -1,14 +1,16 @@
 """Dashboard versions: what is stored, and when it is published."""
 
 import shutil
+from collections import Counter
 
 import pytest
 
 from rxforge.measures.release import DEFAULT_BOUNDS
 from rxforge.models import demand_model
-from rxforge.plans import releases
+from rxforge.plans import batch, dashboards, releases
+from rxforge.plans.tables import Tables
 from rxforge.sources import datasets
-from tests.support import assert_same_rows, source_rows, stated, write_source
+from tests.support import Stopped, assert_same_rows, source_rows, stated, write_source
 
 ANYTHING_GOES = dict.fromkeys(DEFAULT_BOUNDS, (-1e15, 1e15))
 
@@ -47,3 +49,42 @@ def test_only_a_version_that_passes_is_published(spark, sample_dir, tmp_path, mo
     assert second["rep_measures"].control_total == len(stated("clean_rep_activity", str(sources)))
     assert "FAIL segments: 5.0 is not between 6.0 and 6.0" in caplog.text
     assert published_contacts() == contacts
+
+
+def test_pages_without_models_do_not_wait_for_them(spark, awkward_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise Stopped
+
+    monkeypatch.setattr(batch.stages, "build_features", stop)
+    with pytest.raises(Stopped):
+        releases.dashboard_refresh(spark, awkward_dir, str(tmp_path), ANYTHING_GOES)
+    for name in ("executive_measures", "territory_measures", "rep_measures", "promotion_measures"):
+        [page] = tmp_path.glob(f"versions/*/{name}.parquet")
+        expected = [row.values() for row in stated(name, awkward_dir)]
+        assert_same_rows(spark.read.parquet(str(page)).collect(), expected)
+    with pytest.raises(FileNotFoundError, match="No version"):
+        releases.published_dashboard(spark, str(tmp_path), "rep_measures")
+
+
+@pytest.fixture(scope="module")
+def cleaned_dir(spark, awkward_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("cleaned"))
+    batch.clean_all_sources(spark, awkward_dir, folder, "parquet")
+    return folder
+
+
+@pytest.mark.parametrize("page", [dashboards.executive_measures, dashboards.rep_measures])
+def test_distinct_counts_do_not_multiply_stored_facts(spark, cleaned_dir, capsys, page):
+    page(spark, cleaned_dir).explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
+def test_the_history_of_stored_sales_has_a_row_per_drug_and_month(spark, awkward_dir, cleaned_dir):
+    units = Counter()
+    for row in stated("monthly_demand_panel", awkward_dir):
+        units[row["drug_name"], row["year_month"]] += row["units_sold"]
+    history = Tables(spark, cleaned_dir).demand_history
+    assert_same_rows(
+        history.select("drug_name", "year_month", "units_sold").collect(),
+        [(*key, sold) for key, sold in units.items()],
+    )
