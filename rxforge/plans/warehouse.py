@@ -301,7 +301,8 @@ def _load(
     as_sent = files.read_with_file(dataset.without_arrival_numbers()) if dataset.defaults else rows
     if as_one_file:
         rows = as_sent = rows.withColumn(FILE, F.lit(dataset.name))
-    digests = deliveries.digests(as_sent)
+    as_json = not replace and deliveries.has_json_digests(warehouse, table)
+    digests = deliveries.digests(as_sent, as_json)
     store = deliveries.replace_all if replace else deliveries.append_unseen
     store(warehouse, table, quality.with_typed_dates(rows, date_formats), digests)
     return digests.agg(total("row_count")).first()[0]

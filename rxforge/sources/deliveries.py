@@ -12,21 +12,42 @@ from rxforge.session import materialize
 from rxforge.sources.delivered_csv import FILE
 from rxforge.sources.warehouse import LEDGER, Warehouse
 
+# Digests that begin with this come from typed values; all others from the rows' JSON text.
+_TYPED = "typed"
 
-def digests(rows: DataFrame) -> DataFrame:
+# Hashes are summed in parts of so few bits that a trillion rows do not overflow a bigint.
+_PART_BITS = 22
+
+
+def digests(rows: DataFrame, as_json: bool = False) -> DataFrame:
     """For each `FILE` of `rows`, its `row_count` and its entry for the ledger.
 
     This reads every row, so input that cannot be read fails before any table is touched.
+    `as_json` is far slower, and only for adding to a table that `has_json_digests`.
     """
-    row_hash = F.xxhash64(F.to_json(F.struct(*rows.drop(FILE).columns))).cast("decimal(28,0)")
-    files = rows.groupBy(FILE).agg(
-        F.count("*").alias("row_count"),
-        F.concat_ws(":", F.count("*"), F.sum(row_hash)).alias("digest"),
+    names = rows.drop(FILE).columns
+    if as_json:
+        values = [F.to_json(F.struct(*names))]
+        digest = [F.count("*"), F.sum(F.col("hash").cast("decimal(28,0)"))]
+    else:
+        # The hash skips nulls, and so has to be told which of the columns they are in.
+        values = [*names, *map(F.isnull, names)]
+        parts = [F.shiftrightunsigned("hash", bits) for bits in range(0, 64, _PART_BITS)]
+        digest = [F.lit(_TYPED), F.count("*"), *(F.sum(part % 2**_PART_BITS) for part in parts)]
+    files = (
+        rows.select(FILE, F.xxhash64(*values).alias("hash"))
+        .groupBy(FILE)
+        .agg(F.count("*").alias("row_count"), F.concat_ws(":", *digest).alias("digest"))
     )
     among_equals = Window.partitionBy("digest").orderBy(FILE)
     return materialize(files.withColumn("copy", F.row_number().over(among_equals)))
 
 
+def has_json_digests(warehouse: Warehouse, table: str) -> bool:
+    """Whether a table knows its files as earlier releases did, which lasts until it is replaced."""
+    return not warehouse.ledger(table).read().where(~F.col("digest").startswith(_TYPED)).isEmpty()
+
+
 def append_unseen(warehouse: Warehouse, table: str, rows: DataFrame, files: DataFrame) -> None:
     """Append the `rows` of those `files` whose digests the table has not seen."""
     ledger = warehouse.ledger(table)

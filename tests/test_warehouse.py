@@ -5,9 +5,11 @@ from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 
 from rxforge.plans import batch, warehouse
 from rxforge.sources import datasets, deliveries
+from rxforge.sources.delivered_csv import FILE
 from rxforge.sources.folders import Folder, output_folder
 from rxforge.sources.warehouse import Warehouse
 from tests.support import Stopped, assert_same_rows, source_rows, stated, write_source
@@ -114,6 +116,33 @@ def test_a_stopped_replacement_leaves_all_old_rows_or_all_new_ones(
     assert spark.read.parquet(*map(unquote, old_files)).count() == rows_left
 
 
+def test_files_are_told_apart_without_turning_their_rows_into_text(spark, monkeypatch):
+    monkeypatch.delattr(F, "to_json")
+    files = {
+        "sent": [("a", None), ("b", "c")],
+        "sent in another order": [("b", "c"), ("a", None)],
+        "null in another column": [(None, "a"), ("b", "c")],
+        "empty instead of null": [("a", ""), ("b", "c")],
+        "cut elsewhere": [("a", None), ("bc", "")],
+        "paired otherwise": [("a", "c"), ("b", None)],
+    }
+    rows = [(*row, name) for name, own in files.items() for row in own]
+    digests = deliveries.digests(spark.createDataFrame(rows, ["x", "y", FILE]))
+    copies = dict(digests.select(FILE, "copy").collect())
+    assert copies == dict.fromkeys(files, 1) | {"sent in another order": 2}
+
+
+def test_a_ledger_of_json_digests_still_knows_its_files(spark, delivery, target):
+    rows = Folder(spark, delivery).read(datasets.RAW_TERRITORIES)
+    entry = rows.selectExpr("concat('1:', xxhash64(to_json(struct(*)))) AS digest", "1 AS copy")
+    opened = Warehouse(spark, target["database"], target["warehouse_dir"])
+    opened.replace("territories", rows, entry)
+    warehouse.warehouse_load(spark, str(delivery), **target)
+    assert table(spark, target, "territories").count() == 1
+    assert deliveries.has_json_digests(opened, "territories")
+    assert not deliveries.has_json_digests(opened, "pharma_sales")
+
+
 def test_a_file_is_appended_once_whatever_happens_around_it(spark, target, tmp_path):
     folder = tmp_path / "delivery" / "pharma_sales.csv"
     folder.mkdir(parents=True)
